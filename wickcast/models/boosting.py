@@ -1,0 +1,135 @@
+"""Gradient-boosted trees from sums over all samples, in few passes.
+
+Grown one at a time, 500 trees of depth 3 take 2,000 passes over the data. Here a pass serves
+several *cohorts* of consecutive trees, each at another stage: a cohort gains one level per pass,
+and its leaf values in the pass after the last level.
+
+Splits are thus chosen from gradients that do not yet include the trees just ahead. Leaf values are
+still fitted tree after tree: the pass also sums the curvature shared by every two leaves of the
+cohort, which tells how each tree changes the gradients of the next.
+"""
+
+import math
+
+import numpy as np
+
+from wickcast.models.blocks import DRAW_RANGE, Block
+from wickcast.models.fitted import TreeModel, sigmoid
+from wickcast.models.specs import Boosting
+
+# Gradients and leaf values lie on binary grids, on which single-precision sums are exact. So the
+# trees do not depend on how the samples are partitioned.
+_GRADIENT_GRID = 2.0**-12
+_LEAF_GRID = 2.0**-18
+
+
+def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
+    return (np.rint(values / grid) * grid).astype(np.float32)
+
+
+class BoostingFit:
+    """The state of one fit. Tasks compute ``terms``; their sum goes to ``advance``."""
+
+    def __init__(self, spec: Boosting, class_weights: np.ndarray, thresholds: np.ndarray) -> None:
+        self.spec, self.class_weights, self.thresholds = spec, class_weights, thresholds
+        random = np.random.default_rng(spec.seed)
+        feature_rank = random.random((spec.trees, len(thresholds))).argsort(axis=1)
+        self.may_use = feature_rank < max(1, int(spec.feature_share * len(thresholds)))
+        self.salts = random.integers(0, DRAW_RANGE, spec.trees, dtype=np.uint32) | 1
+        # A split is a place in the flattened thresholds. An infinite one sends every sample left.
+        self.splits = np.full((spec.trees, 2**spec.depth - 1), spec.bins - 1, np.int32)
+        self.leaves = np.zeros((spec.trees, 2**spec.depth), np.float32)
+        self.finished = self.started = 0
+        # The trees under construction, oldest first, each cohort with its number of levels.
+        self.cohorts: list[tuple[slice, int]] = []
+        self._start_cohort()
+
+    @property
+    def done(self) -> bool:
+        return not self.cohorts
+
+    def terms(self, block: Block) -> np.ndarray:
+        """The block's sums for every cohort, flattened in their order."""
+        columns = np.ascontiguousarray(block.x.T)
+        goes_left = (columns[:, None] <= self.thresholds[..., None]).reshape(-1, len(block.x))
+        finished = slice(self.finished)
+        in_leaf = self._members(finished, self.spec.depth, goes_left).reshape(-1, len(block.x))
+        p = sigmoid((self.leaves[finished].ravel() @ in_leaf.astype(np.float32)).astype(float))
+        weight = self.class_weights[block.label]
+        slopes = _on_grid(weight * np.stack([p - block.label, p * (1 - p)]), _GRADIENT_GRID)
+
+        sums, growing = [], []
+        for trees, level in self.cohorts:
+            members = self._members(trees, level, goes_left)
+            lots = self.salts[trees, None, None] * block.draw.astype(np.uint32)
+            sampled = members & (lots < self.spec.row_share * DRAW_RANGE)
+            by_node = sampled.reshape(-1, 1, len(p)) * slopes
+            if level < self.spec.depth:
+                growing.append(by_node.reshape(-1, len(p)))
+            else:
+                shared = by_node[:, 1] @ members.reshape(-1, len(p)).T.astype(np.float32)
+                sums.append(np.column_stack([by_node[:, 0].sum(axis=1), shared]))
+        if growing:
+            sums.append(np.concatenate(growing) @ goes_left.astype(np.float32).T)
+        return np.concatenate([part.ravel() for part in sums])
+
+    def advance(self, total: np.ndarray) -> None:
+        cohorts, self.cohorts = self.cohorts, []
+        for trees, level in cohorts:
+            nodes = (trees.stop - trees.start) * 2**level
+            if level < self.spec.depth:
+                sums, total = np.split(total, [nodes * 2 * self.thresholds.size])
+                self._split(trees, level, sums.reshape(nodes, 2, -1))
+                self.cohorts.append((trees, level + 1))
+            else:
+                sums, total = np.split(total, [nodes * (nodes + 1)])
+                self._fit_leaves(trees, sums.reshape(nodes, -1).astype(float))
+        self._start_cohort()
+
+    def model(self) -> TreeModel:
+        features, thresholds = self.splits // self.spec.bins, self.thresholds.take(self.splits)
+        return TreeModel(features, thresholds, self.leaves.astype(float), True)
+
+    def _start_cohort(self) -> None:
+        spec = self.spec
+        size = math.ceil(spec.trees_at_once / (spec.depth + 1))
+        stop = min(self.started + size, self.finished + spec.trees_at_once, spec.trees)
+        if stop > self.started:
+            self.cohorts.append((slice(self.started, stop), 0))
+            self.started = stop
+
+    def _members(self, trees: slice, level: int, goes_left: np.ndarray) -> np.ndarray:
+        """Per tree, node of the level and sample: whether the sample reaches the node."""
+        splits, samples = self.splits[trees], goes_left.shape[1]
+        members = np.ones((len(splits), 1, samples), bool)
+        for width in (2**above for above in range(level)):
+            left = members & goes_left[splits[:, width - 1 : 2 * width - 1]]
+            members = np.stack([left, members ^ left], axis=2).reshape(-1, 2 * width, samples)
+        return members
+
+    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        return gradient - np.clip(gradient, -self.spec.l1, self.spec.l1)
+
+    def _split(self, trees: slice, level: int, left: np.ndarray) -> None:
+        """Choose each node's split from the gradient and curvature left of every threshold."""
+        spec, width = self.spec, 2**level
+        nodes = np.flatnonzero(left[:, 1, -1] >= 2 * spec.min_child_weight)
+        tree, left = trees.start + nodes // width, left[nodes]
+        sides = np.stack([left, left[..., -1:] - left]).astype(np.float32, copy=False)
+        gradient, curvature = sides[:, :, 0], sides[:, :, 1]
+        score = (self._shrunk(gradient) ** 2 / (curvature + spec.l2)).sum(axis=0)
+        allowed = curvature.min(axis=0) >= spec.min_child_weight
+        allowed &= self.may_use[tree].repeat(spec.bins, axis=1)
+        gain = (score - score[:, -1:]) * allowed
+        best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), spec.bins - 1)
+        self.splits[tree, width - 1 + nodes % width] = best
+
+    def _fit_leaves(self, trees: slice, sums: np.ndarray) -> None:
+        gradient, shared = sums[:, 0], sums[:, 1:]
+        width = 2**self.spec.depth
+        for place, tree in enumerate(range(trees.start, trees.stop)):
+            own = slice(place * width, (place + 1) * width)
+            step = -self._shrunk(gradient[own]) / (shared.diagonal()[own] + self.spec.l2)
+            self.leaves[tree] = _on_grid(self.spec.learning_rate * step, _LEAF_GRID)
+            gradient += shared[:, own] @ self.leaves[tree]
+        self.finished = trees.stop

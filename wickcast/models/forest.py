@@ -1,0 +1,113 @@
+"""The random forest: by MLlib across the cluster, or within a task for one short series."""
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickcast.models.blocks import FEATURE_VECTOR, Block
+from wickcast.models.fitted import TreeModel
+from wickcast.models.specs import Forest
+from wickcast.schema import LABEL
+from wickcast.session import scratch_path
+
+# Trees grown together in a task hold about this many (tree, sample) pairs.
+_PAIRS_AT_ONCE = 100_000
+
+
+def fit_forest(samples: DataFrame, spec: Forest, class_weights: np.ndarray) -> TreeModel:
+    """Fit on samples of both classes, of any number."""
+    training = samples.select(
+        array_to_vector(F.expr(FEATURE_VECTOR)).alias("features"),
+        F.col(LABEL).alias("label"),
+        F.get(F.lit(class_weights.tolist()), LABEL).alias("weight"),
+    )
+    classifier = RandomForestClassifier(
+        weightCol="weight",
+        numTrees=spec.trees,
+        maxDepth=spec.depth,
+        minInstancesPerNode=spec.min_leaf,
+        featureSubsetStrategy=str(spec.split_features),
+        maxBins=spec.bins,
+        seed=spec.seed,
+    )
+    return as_tree_model(samples.sparkSession, classifier.fit(training))
+
+
+def as_tree_model(spark: SparkSession, forest: RandomForestClassificationModel) -> TreeModel:
+    """Read an MLlib forest's nodes, which it exposes only through its saved form."""
+    path, depth = scratch_path(spark, "forest"), forest.getMaxDepth()
+    forest.save(path)
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toArrow()
+    nodes = {(node["treeID"], node["id"]): node for node in saved.to_pylist()}
+    model = TreeModel.unsplit(forest.getNumTrees, depth)
+    pending = [(tree, 0, 0, 0) for tree in range(forest.getNumTrees)]
+    while pending:
+        tree, node_id, level, place = pending.pop()
+        node = nodes[tree, node_id]
+        if node["leftChild"] < 0:
+            down, up = node["impurityStats"]
+            model.leaves[tree, place << (depth - level)] = up / (down + up) if down + up else 0.5
+            continue
+        at = (tree, 2**level - 1 + place)
+        model.split_features[at] = node["split"]["featureIndex"]
+        model.thresholds[at] = node["split"]["leftCategoriesOrThreshold"][0]
+        pending.append((tree, node["leftChild"], level + 1, 2 * place))
+        pending.append((tree, node["rightChild"], level + 1, 2 * place + 1))
+    return model
+
+
+def grow_forest(
+    block: Block, spec: Forest, class_weights: np.ndarray, thresholds: np.ndarray
+) -> TreeModel:
+    """Fit on one block by MLlib's method: binned features, Poisson bootstrap, Gini splits."""
+    random = np.random.default_rng(spec.seed)
+    binned = np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, block.x.T)])
+    model = TreeModel.unsplit(spec.trees, spec.depth)
+    at_once = max(1, _PAIRS_AT_ONCE // len(binned))
+    for first in range(0, spec.trees, at_once):
+        draws = random.poisson(1, (min(at_once, spec.trees - first), len(binned)))
+        # Within a level, nodes are numbered on from tree to tree.
+        node, sample = np.nonzero(draws)
+        copies, label = draws[node, sample], block.label[sample]
+        for width in (2**level for level in range(spec.depth)):
+            is_open = np.bincount(node, copies) >= 2 * spec.min_leaf
+            opened, active = np.flatnonzero(is_open), is_open[node]
+            slot, rows = (np.cumsum(is_open) - 1)[node[active]], sample[active]
+            offered = random.random((len(opened), binned.shape[1])).argsort()
+            offered = offered[:, : spec.split_features]
+            shape = (2, *offered.shape, spec.bins)
+            first_cell = (label[active] * len(opened) + slot)[:, None] * offered.shape[1]
+            cells = (first_cell + np.arange(offered.shape[1])) * spec.bins
+            cells += binned[rows[:, None], offered[slot]]
+            weights = copies[active].repeat(offered.shape[1])
+            counts = np.bincount(cells.ravel(), weights, np.prod(shape)).reshape(shape)
+
+            choice, last_left = _best_splits(counts, class_weights, spec.min_leaf)
+            feature = offered[np.arange(len(opened)), choice]
+            at = (first + opened // width, width - 1 + opened % width)
+            model.split_features[at], model.thresholds[at] = feature, thresholds[feature, last_left]
+            node = 2 * node
+            node[active] += binned[rows, feature[slot]] > last_left[slot]
+
+        weight, leaves = copies * class_weights[label], len(draws) * 2**spec.depth
+        ups, total = (np.bincount(node, values, leaves) for values in (weight * label, weight))
+        shares = np.divide(ups, total, out=np.full(leaves, 0.5), where=total > 0)
+        model.leaves[first : first + len(draws)] = shares.reshape(len(draws), -1)
+    return model
+
+
+def _best_splits(
+    counts: np.ndarray, class_weights: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by class, node, offered feature and bin: the feature and last bin to go left."""
+    _, nodes, features, bins = counts.shape
+    left = counts.cumsum(axis=-1).reshape(2, nodes, features * bins)
+    impurity, allowed = 0, True
+    for side in (left, left[..., -1:] - left):
+        down, up = side * class_weights[:, None, None]
+        impurity = impurity + down * up / np.maximum(down + up, np.finfo(float).tiny)
+        allowed = allowed & (side.sum(axis=0) >= min_leaf)
+    gain = (impurity[:, -1:] - impurity) * allowed
+    return np.divmod(np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), bins - 1), bins)
