@@ -3,6 +3,7 @@
 from wickcast.functions.numbers import floor_divide
 from wickcast.settings import DAY
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LARGEST_EPOCH_SECOND = (2**63 - 1) // 1_000_000
 _WRITTEN_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d([+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 
@@ -33,7 +34,7 @@ def last_closed_open(as_of: int, step: str = "step") -> str:
 
 
 def _seconds_since_epoch(wall_clock: str) -> str:
-    return f"cast({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18, 6))"
+    return f"cast({wall_clock} - {_EPOCH} AS decimal(18, 6))"
 
 
 def as_utc(column: str, sql_type: str) -> str:
@@ -45,6 +46,11 @@ def as_utc(column: str, sql_type: str) -> str:
     return f"timestamp_seconds({_seconds_since_epoch(f'cast({column} AS timestamp_ntz)')})"
 
 
+def utc_wall_clock(instant: str) -> str:
+    """A timestamp as its UTC reading, without a zone."""
+    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant}))"
+
+
 def parse_time(text: str) -> str:
     """Epoch seconds of ``YYYY-MM-DD HH:MM:SS[+HH:MM]``; NULL unless that is a real time."""
     wall_clock = _seconds_since_epoch(f"try_cast(left({text}, 19) AS timestamp_ntz)")

@@ -5,8 +5,7 @@ Windows count rows, not time, so they reach across missing candles.
 
 from wickcast.functions.numbers import change
 
-SEGMENT = "symbol, interval_name, segment"
-IN_ORDER = f"PARTITION BY {SEGMENT} ORDER BY ts"
+IN_ORDER = "PARTITION BY symbol, interval_name, segment ORDER BY ts"
 
 
 def lag(x: str, rows: int = 1) -> str:
@@ -25,13 +24,3 @@ def difference(x: str) -> str:
 def relative_change(x: str) -> str:
     """The relative change of ``x`` from the previous row; NULL after a zero."""
     return change(x, lag(x))
-
-
-def rolling(aggregate: str, x: str, size: int, *, nullable: bool = True) -> str:
-    """An aggregate of the last ``size`` values of ``x``; NULL unless all of them are there.
-
-    For an input without NULLs, ``nullable=False`` saves counting the values in every frame.
-    """
-    frame = f"OVER ({IN_ORDER} ROWS {size - 1} PRECEDING)"
-    filled = f"count({x}) {frame} = {size}" if nullable else f"row_no >= {size}"
-    return f"if({filled}, {aggregate}({x}) {frame}, NULL)"

@@ -17,7 +17,7 @@ DRAW_RANGE = 2**32
 FEATURE_VECTOR = f"array({', '.join(FEATURES)})"
 PACKED_SAMPLE = f"array(ts, {LABEL}, {DRAW}, {', '.join(FEATURES)}) AS packed"
 
-BLOCK_ROWS = 1_024
+BLOCK_ROWS = 2_048
 # About this many samples place the candidate thresholds of the trees.
 THRESHOLD_SAMPLES = 10_000
 # Partial sums that one task, or the job itself, adds up.
@@ -87,10 +87,17 @@ def add_up(terms: Iterable[Sums]) -> Sums:
     total: Sums = {}
     for term in terms:
         for key, values in term.items():
-            total[key] = np.add(total[key], values, dtype=np.float64) if key in total else values
+            total[key] = np.add(total[key], values, dtype=float) if key in total else values
     return total
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The same numbers in half the bytes, if they are all whole and small enough."""
+    if np.abs(values).max() < 2**31 and np.array_equal(whole := values.astype(np.int32), values):
+        return whole
+    return values
+
+
 def sum_over_blocks(blocks: DataFrame, tasks: int, terms: Callable[[int, Block], Sums]) -> Sums:
     """One pass: add up ``terms(group_no, block)`` over blocks held in ``tasks`` partitions.
 
@@ -98,7 +105,8 @@ def sum_over_blocks(blocks: DataFrame, tasks: int, terms: Callable[[int, Block],
     """
 
     def as_batch(total: Sums) -> pa.RecordBatch:
-        return pa.record_batch({"total": [pickle.dumps(total)]})
+        compact = {key: _narrowed(values) for key, values in total.items()}
+        return pa.record_batch({"total": [pickle.dumps(compact)]})
 
     def first_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -13,18 +13,14 @@ import math
 
 import numpy as np
 
-from wickcast.models.blocks import DRAW_RANGE, Block
+from wickcast.models.blocks import BLOCK_ROWS, DRAW_RANGE, Block
 from wickcast.models.fitted import TreeModel, sigmoid
 from wickcast.models.specs import Boosting
 
-# Gradients and leaf values lie on binary grids, on which single-precision sums are exact. So the
-# trees do not depend on how the samples are partitioned.
-_GRADIENT_GRID = 2.0**-12
-_LEAF_GRID = 2.0**-18
-
-
-def _on_grid(values: np.ndarray, grid: float) -> np.ndarray:
-    return (np.rint(values / grid) * grid).astype(np.float32)
+# Gradient and curvature are counted in whole units, so their sums are exact and the trees do not
+# depend on how samples are partitioned. Within a block, one double holds both sums, this far apart.
+_APART = 2**26
+_UNITS_PER_WEIGHT = _APART // BLOCK_ROWS
 
 
 class BoostingFit:
@@ -32,13 +28,14 @@ class BoostingFit:
 
     def __init__(self, spec: Boosting, class_weights: np.ndarray, thresholds: np.ndarray) -> None:
         self.spec, self.class_weights, self.thresholds = spec, class_weights, thresholds
+        self.unit = class_weights.max() / _UNITS_PER_WEIGHT
         random = np.random.default_rng(spec.seed)
-        feature_rank = random.random((spec.trees, len(thresholds))).argsort(axis=1)
-        self.may_use = feature_rank < max(1, int(spec.feature_share * len(thresholds)))
+        shuffled = random.random((spec.trees, len(thresholds))).argsort().astype(np.int16)
+        self.offered = np.sort(shuffled[:, : max(1, int(spec.feature_share * len(thresholds)))])
         self.salts = random.integers(0, DRAW_RANGE, spec.trees, dtype=np.uint32) | 1
         # A split is a place in the flattened thresholds. An infinite one sends every sample left.
         self.splits = np.full((spec.trees, 2**spec.depth - 1), spec.bins - 1, np.int32)
-        self.leaves = np.zeros((spec.trees, 2**spec.depth), np.float32)
+        self.leaves = np.zeros((spec.trees, 2**spec.depth))
         self.finished = self.started = 0
         # The trees under construction, oldest first, each cohort with its number of levels.
         self.cohorts: list[tuple[slice, int]] = []
@@ -50,45 +47,58 @@ class BoostingFit:
 
     def terms(self, block: Block) -> np.ndarray:
         """The block's sums for every cohort, flattened in their order."""
-        columns = np.ascontiguousarray(block.x.T)
-        goes_left = (columns[:, None] <= self.thresholds[..., None]).reshape(-1, len(block.x))
-        finished = slice(self.finished)
-        in_leaf = self._members(finished, self.spec.depth, goes_left).reshape(-1, len(block.x))
-        p = sigmoid((self.leaves[finished].ravel() @ in_leaf.astype(np.float32)).astype(float))
-        weight = self.class_weights[block.label]
-        slopes = _on_grid(weight * np.stack([p - block.label, p * (1 - p)]), _GRADIENT_GRID)
-
-        sums, growing = [], []
+        spec = self.spec
+        goes_right = np.ascontiguousarray(block.x.T)[:, None] > self.thresholds[..., None]
+        bins = goes_right.sum(axis=1, dtype=np.uint8)
+        first_bins = spec.bins * np.arange(self.offered.shape[1], dtype=np.int32)[:, None]
+        goes_right = goes_right.reshape(self.thresholds.size, -1)
+
+        reached = self._nodes(slice(self.finished), spec.depth, goes_right)
+        p = sigmoid(sum(map(np.take, self.leaves, reached), np.zeros(len(block.x))))
+        weight = self.class_weights[block.label] / self.unit
+        gradient, curvature = np.rint(weight * [p - block.label, p * (1 - p)])
+        both = np.tile(gradient * _APART + curvature, len(first_bins))
+        cells_per_node = len(first_bins) * spec.bins
+
+        sums = []
         for trees, level in self.cohorts:
-            members = self._members(trees, level, goes_left)
-            lots = self.salts[trees, None, None] * block.draw.astype(np.uint32)
-            sampled = members & (lots < self.spec.row_share * DRAW_RANGE)
-            by_node = sampled.reshape(-1, 1, len(p)) * slopes
-            if level < self.spec.depth:
-                growing.append(by_node.reshape(-1, len(p)))
+            width, nodes = 2**level, self._nodes(trees, level, goes_right).astype(np.int32)
+            lots = self.salts[trees, None] * block.draw.astype(np.uint32)
+            # Samples that a tree leaves out go to a spare node.
+            drawn = np.where(lots < spec.row_share * DRAW_RANGE, nodes, width)
+            if level < spec.depth:
+                size = width * cells_per_node
+                for offered, first_cell in zip(self.offered[trees], drawn * cells_per_node):
+                    cells = bins[offered] + first_bins + first_cell
+                    packed = np.bincount(cells.ravel(), both, size)[:size]
+                    upper = np.floor(packed / _APART)
+                    sums += [upper, packed - upper * _APART]
             else:
-                shared = by_node[:, 1] @ members.reshape(-1, len(p)).T.astype(np.float32)
-                sums.append(np.column_stack([by_node[:, 0].sum(axis=1), shared]))
-        if growing:
-            sums.append(np.concatenate(growing) @ goes_left.astype(np.float32).T)
-        return np.concatenate([part.ravel() for part in sums])
+                drawn_in, lands_in = (
+                    (of[:, None] == np.arange(width)[:, None]).reshape(-1, len(p)).astype(float)
+                    for of in (drawn, nodes)
+                )
+                sums += [drawn_in @ gradient, ((drawn_in * curvature) @ lands_in.T).ravel()]
+        return np.concatenate(sums)
 
     def advance(self, total: np.ndarray) -> None:
-        cohorts, self.cohorts = self.cohorts, []
+        cohorts, self.cohorts, total = self.cohorts, [], total * self.unit
         for trees, level in cohorts:
             nodes = (trees.stop - trees.start) * 2**level
             if level < self.spec.depth:
-                sums, total = np.split(total, [nodes * 2 * self.thresholds.size])
-                self._split(trees, level, sums.reshape(nodes, 2, -1))
+                histogram = (self.offered.shape[1], self.spec.bins)
+                sums, total = np.split(total, [2 * nodes * math.prod(histogram)])
+                by_kind = sums.reshape(-1, 2, 2**level, *histogram).swapaxes(0, 1)
+                self._split(trees, level, by_kind.reshape(2, nodes, *histogram))
                 self.cohorts.append((trees, level + 1))
             else:
-                sums, total = np.split(total, [nodes * (nodes + 1)])
-                self._fit_leaves(trees, sums.reshape(nodes, -1).astype(float))
+                gradient, shared, total = np.split(total, [nodes, nodes * (nodes + 1)])
+                self._fit_leaves(trees, gradient, shared.reshape(nodes, nodes))
         self._start_cohort()
 
     def model(self) -> TreeModel:
         features, thresholds = self.splits // self.spec.bins, self.thresholds.take(self.splits)
-        return TreeModel(features, thresholds, self.leaves.astype(float), True)
+        return TreeModel(features, thresholds, self.leaves, True)
 
     def _start_cohort(self) -> None:
         spec = self.spec
@@ -98,38 +108,42 @@ class BoostingFit:
             self.cohorts.append((slice(self.started, stop), 0))
             self.started = stop
 
-    def _members(self, trees: slice, level: int, goes_left: np.ndarray) -> np.ndarray:
-        """Per tree, node of the level and sample: whether the sample reaches the node."""
-        splits, samples = self.splits[trees], goes_left.shape[1]
-        members = np.ones((len(splits), 1, samples), bool)
+    def _nodes(self, trees: slice, level: int, goes_right: np.ndarray) -> np.ndarray:
+        """Per tree and sample, the node of the level that the sample reaches."""
+        splits = self.splits[trees]
+        nodes = np.zeros((len(splits), goes_right.shape[1]), np.uint8)
         for width in (2**above for above in range(level)):
-            left = members & goes_left[splits[:, width - 1 : 2 * width - 1]]
-            members = np.stack([left, members ^ left], axis=2).reshape(-1, 2 * width, samples)
-        return members
+            turns = np.zeros(nodes.shape, bool)
+            for node in range(width):
+                turns |= (nodes == node) & goes_right[splits[:, width - 1 + node]]
+            nodes += nodes + turns.view(np.uint8)
+        return nodes
 
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.spec.l1, self.spec.l1)
 
-    def _split(self, trees: slice, level: int, left: np.ndarray) -> None:
-        """Choose each node's split from the gradient and curvature left of every threshold."""
+    def _split(self, trees: slice, level: int, sums: np.ndarray) -> None:
+        """Choose each node's split from its gradient and curvature per feature and bin."""
         spec, width = self.spec, 2**level
-        nodes = np.flatnonzero(left[:, 1, -1] >= 2 * spec.min_child_weight)
-        tree, left = trees.start + nodes // width, left[nodes]
-        sides = np.stack([left, left[..., -1:] - left]).astype(np.float32, copy=False)
-        gradient, curvature = sides[:, :, 0], sides[:, :, 1]
-        score = (self._shrunk(gradient) ** 2 / (curvature + spec.l2)).sum(axis=0)
-        allowed = curvature.min(axis=0) >= spec.min_child_weight
-        allowed &= self.may_use[tree].repeat(spec.bins, axis=1)
+        nodes = np.flatnonzero(sums[1, :, 0].sum(axis=1) >= 2 * spec.min_child_weight)
+        if len(nodes) == 0:
+            return
+        left = sums[:, nodes].cumsum(axis=-1).reshape(2, len(nodes), -1)
+        score, allowed = 0, True
+        for gradient, curvature in (left, left[..., -1:] - left):
+            score = score + self._shrunk(gradient) ** 2 / (curvature + spec.l2)
+            allowed = allowed & (curvature >= spec.min_child_weight)
         gain = (score - score[:, -1:]) * allowed
         best = np.where(gain.max(axis=1) > 0, gain.argmax(axis=1), spec.bins - 1)
-        self.splits[tree, width - 1 + nodes % width] = best
+        tree = trees.start + nodes // width
+        feature = self.offered[tree, best // spec.bins].astype(int)
+        self.splits[tree, width - 1 + nodes % width] = feature * spec.bins + best % spec.bins
 
-    def _fit_leaves(self, trees: slice, sums: np.ndarray) -> None:
-        gradient, shared = sums[:, 0], sums[:, 1:]
+    def _fit_leaves(self, trees: slice, gradient: np.ndarray, shared: np.ndarray) -> None:
         width = 2**self.spec.depth
         for place, tree in enumerate(range(trees.start, trees.stop)):
             own = slice(place * width, (place + 1) * width)
             step = -self._shrunk(gradient[own]) / (shared.diagonal()[own] + self.spec.l2)
-            self.leaves[tree] = _on_grid(self.spec.learning_rate * step, _LEAF_GRID)
-            gradient += shared[:, own] @ self.leaves[tree]
+            self.leaves[tree] = self.spec.learning_rate * step
+            gradient = gradient + shared[:, own] @ self.leaves[tree]
         self.finished = trees.stop

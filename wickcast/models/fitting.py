@@ -28,7 +28,7 @@ from wickcast.session import concurrently
 
 # Tasks get at least this many samples, so that a pass is not all overhead, and at most that many.
 _TASK_ROWS = (2_000, 250_000)
-_TASK_ROWS_OF_FOREST = (20_000, 250_000)
+_TASK_ROWS_OF_FOREST = (4_000, 50_000)
 
 
 class Cut(NamedTuple):

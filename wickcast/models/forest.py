@@ -1,29 +1,46 @@
 """The random forest: by MLlib across the cluster, or within a task for one short series."""
 
+import re
+
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.models.blocks import FEATURE_VECTOR, Block
 from wickcast.models.fitted import TreeModel
 from wickcast.models.specs import Forest
 from wickcast.schema import LABEL
-from wickcast.session import scratch_path
 
 # Trees grown together in a task hold about this many (tree, sample) pairs.
 _PAIRS_AT_ONCE = 100_000
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+class _Forest(RandomForestRegressionModel):
+    # PySpark would wrap each tree in a Python object right after the fit, which takes seconds.
+    trees = ()
+
+
+class _Regressor(RandomForestRegressor):
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return _Forest(java_model)
 
 
 def fit_forest(samples: DataFrame, spec: Forest, class_weights: np.ndarray) -> TreeModel:
-    """Fit on samples of both classes, of any number."""
+    """Fit on samples of both classes, of any number.
+
+    On a 0/1 label a regression forest makes the Gini splits and its leaves hold the share of up.
+    MLlib's classifier would merge leaves that favour the same class, and so blur probabilities.
+    """
     training = samples.select(
         array_to_vector(F.expr(FEATURE_VECTOR)).alias("features"),
         F.col(LABEL).alias("label"),
         F.get(F.lit(class_weights.tolist()), LABEL).alias("weight"),
-    )
-    classifier = RandomForestClassifier(
+    ).persist()
+    regressor = _Regressor(
         weightCol="weight",
         numTrees=spec.trees,
         maxDepth=spec.depth,
@@ -32,29 +49,30 @@ def fit_forest(samples: DataFrame, spec: Forest, class_weights: np.ndarray) -> T
         maxBins=spec.bins,
         seed=spec.seed,
     )
-    return as_tree_model(samples.sparkSession, classifier.fit(training))
+    try:
+        return as_tree_model(regressor.fit(training))
+    finally:
+        training.unpersist()
 
 
-def as_tree_model(spark: SparkSession, forest: RandomForestClassificationModel) -> TreeModel:
-    """Read an MLlib forest's nodes, which it exposes only through its saved form."""
-    path, depth = scratch_path(spark, "forest"), forest.getMaxDepth()
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toArrow()
-    nodes = {(node["treeID"], node["id"]): node for node in saved.to_pylist()}
+def as_tree_model(forest: RandomForestRegressionModel) -> TreeModel:
+    """Python sees an MLlib forest's nodes only in its description, which lists them depth first."""
+    depth = forest.getMaxDepth()
     model = TreeModel.unsplit(forest.getNumTrees, depth)
-    pending = [(tree, 0, 0, 0) for tree in range(forest.getNumTrees)]
-    while pending:
-        tree, node_id, level, place = pending.pop()
-        node = nodes[tree, node_id]
-        if node["leftChild"] < 0:
-            down, up = node["impurityStats"]
-            model.leaves[tree, place << (depth - level)] = up / (down + up) if down + up else 0.5
-            continue
+    nodes = iter(_DESCRIBED_NODE.findall(forest.toDebugString))
+
+    def read(tree: int, level: int, place: int) -> None:
+        feature, threshold, share_up = next(nodes)
+        if share_up:
+            model.leaves[tree, place << (depth - level)] = float(share_up)
+            return
         at = (tree, 2**level - 1 + place)
-        model.split_features[at] = node["split"]["featureIndex"]
-        model.thresholds[at] = node["split"]["leftCategoriesOrThreshold"][0]
-        pending.append((tree, node["leftChild"], level + 1, 2 * place))
-        pending.append((tree, node["rightChild"], level + 1, 2 * place + 1))
+        model.split_features[at], model.thresholds[at] = int(feature), float(threshold)
+        read(tree, level + 1, 2 * place)
+        read(tree, level + 1, 2 * place + 1)
+
+    for tree in range(len(model.leaves)):
+        read(tree, 0, 0)
     return model
 
 

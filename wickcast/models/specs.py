@@ -51,6 +51,10 @@ class Boosting:
     seed: int = SEED
     trees_at_once: int = 40
 
+    def __post_init__(self) -> None:
+        if self.depth > 8 or self.bins > 256 or self.l2 <= 0:
+            raise ValueError("boosting needs a depth up to 8, up to 256 bins and a positive l2")
+
 
 Spec = Logistic | Forest | Boosting
 CLASSIFIERS: tuple[Spec, ...] = (Logistic(), Forest(), Boosting())

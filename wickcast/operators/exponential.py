@@ -1,122 +1,82 @@
-"""Exponential averages of the close and MACD, in built-in window functions.
+"""Exponential averages of the close, MACD and its signal line.
 
-An exponential average is a recurrence, which no window function computes. Its *gap* to the close,
-though, is a plain weighted sum of the price moves so far. With ``decay = 1 - 2 / (span + 1)``:
-
-    close[t] - average[t] = sum over i <= t of move[i] * decay ** (t - i + 1)
-
-That is a running sum once every move is weighted for a common point in time. The weights span
-too many magnitudes for a whole series, so the sum restarts in every *chunk* of rows, and what the
-earlier chunks left over is added afterwards.
-
-The signal line averages MACD in turn. By partial fractions, an average of an average is a linear
-combination of the two single averages, so a third gap replaces a second pass.
+An average starts at the first value and then moves ``2 / (span + 1)`` of the way to each new one.
+That is a recurrence, which no window function computes, so it runs in pandas, a segment at a time.
 """
 
 import math
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.functions.numbers import named
-from wickcast.functions.windows import SEGMENT, difference
 from wickcast.operators.cleaning import keep_greatest
+from wickcast.operators.rolling import Recurrence
 from wickcast.schema import SERIES
 
-FAST, SLOW, SIGNAL = SPANS = (12, 26, 9)
-SEED_COLUMNS = tuple(f"seed{span}" for span in SPANS)
-
-_DECAY = {span: 1 - 2 / (span + 1) for span in SPANS}
-_CHUNK = 2_048
-
-
-def _chunks_remembered(span: int) -> int:
-    """Chunks after which the weight of a move underflows to exactly zero in a double."""
-    return math.ceil(math.log(math.ulp(0.0)) / math.log(_DECAY[span]) / _CHUNK)
+FAST, SLOW, SIGNAL = 12, 26, 9
+AVERAGES = ("ema12", "ema26", "macd", "macd_signal")
+# Columns from which a series goes on instead of starting afresh: its first row's earlier results.
+SEEDS = {f"seed_{name}": name for name in ("ema12", "ema26", "macd_signal")}
 
 
-# A segment that borrows this many rows has every move whose weight is not zero.
-MEMORY = _CHUNK * _chunks_remembered(SLOW)
+def _decay(span: int) -> float:
+    return 1 - 2 / (span + 1)
 
 
-def _mix(span: int) -> float:
-    """The weight of the span's own average in its average over the signal span."""
-    return (1 - _DECAY[SIGNAL]) * _DECAY[span] / (_DECAY[span] - _DECAY[SIGNAL])
+# After this many rows, the weight of all that came before underflows to zero in a double. A
+# segment that borrows as many has every close that can have any effect.
+MEMORY = math.ceil((math.log(math.ulp(0.0)) - math.log(2)) / math.log(_decay(SLOW)))
 
 
-AVERAGES = {
-    "ema12": f"close - gap{FAST}",
-    "ema26": f"close - gap{SLOW}",
-    "macd": f"gap{SLOW} - gap{FAST}",
-    "macd_signal": (
-        f"{_mix(FAST)}D * (gap{SIGNAL} - gap{FAST}) - {_mix(SLOW)}D * (gap{SIGNAL} - gap{SLOW})"
-    ),
-}
+def _averages(segment: pa.Table) -> list[np.ndarray]:
+    def smoothed(values: np.ndarray, span: int, seed: str) -> np.ndarray:
+        if seed in segment.column_names and segment[seed][0].is_valid:
+            values = np.append(segment[seed][0].as_py(), values[1:])
+        return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
 
-# The inverse of AVERAGES: the gaps behind a written row, from which its series can go on.
-SEEDS = {
-    f"seed{FAST}": "close - ema12",
-    f"seed{SLOW}": "close - ema26",
-    f"seed{SIGNAL}": (
-        f"(macd_signal + {_mix(FAST)}D * (close - ema12) - {_mix(SLOW)}D * (close - ema26))"
-        f" / {_mix(FAST) - _mix(SLOW)}D"
-    ),
-}
+    close = segment["close"].to_numpy()
+    fast, slow = smoothed(close, FAST, "seed_ema12"), smoothed(close, SLOW, "seed_ema26")
+    return [fast, slow, fast - slow, smoothed(fast - slow, SIGNAL, "seed_macd_signal")]
 
 
-def with_exponential_averages(bars: DataFrame) -> DataFrame:
-    """Add ``ema12``, ``ema26``, ``macd`` and ``macd_signal`` to bars in segments.
-
-    The segments must borrow ``MEMORY`` earlier rows. A series' averages start at its first close,
-    unless its first row carries the ``SEEDS`` of an earlier run.
-    """
-    seeded = set(SEED_COLUMNS) <= set(bars.columns)
-    in_chunk = f"PARTITION BY {SEGMENT}, chunk ORDER BY ts ROWS UNBOUNDED PRECEDING"
-    in_segment = f"PARTITION BY {SEGMENT} ORDER BY chunk, ts"
-    recent, left_over, gaps = {}, {}, {}
-    for span, decay in _DECAY.items():
-        impulse = f"coalesce({decay}D * price_move, {f'seed{span}' if seeded else 'NULL'}, 0D)"
-        weight = f"exp({math.log(decay)}D * ({_CHUNK} - place))"
-        recent[f"recent{span}"] = f"sum({impulse} * {weight}) OVER ({in_chunk}) / {weight}"
-        left_over[f"left{span}"] = (
-            f"last(if(place = {_CHUNK}, recent{span}, NULL), true)"
-            f" OVER ({in_segment} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
-        inherited = " + ".join(
-            f"{decay**rows}D * coalesce(lag(left{span}, {rows}) OVER ({in_segment}), 0D)"
-            for rows in range(0, _CHUNK * _chunks_remembered(span), _CHUNK)
-        )
-        gaps[f"gap{span}"] = f"recent{span} + exp({math.log(decay)}D * place) * ({inherited})"
-
-    position = {
-        "price_move": difference("close"),
-        "chunk": f"(row_no - 1) div {_CHUNK}",
-        "place": f"(row_no - 1) % {_CHUNK} + 1",
-    }
-    for layer in (position, recent, left_over, gaps, AVERAGES):
-        bars = bars.selectExpr("*", *named(layer))
-    return bars.drop(*position, *recent, *left_over, *gaps)
+RECURRENCE = Recurrence(("close", *SEEDS), AVERAGES, _averages)
 
 
 def latest_averages(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """Each series' newest averages from a warm-up stretch in place of its whole history.
+    """Each series' newest ``AVERAGES``, from a warm-up stretch in place of its whole history.
 
-    The stretch is long enough that no value is off by more than ``tolerance`` times the series'
-    greatest absolute close: a forgotten gap is at most twice that close, it decays with every
-    row, and the signal line mixes the gaps with known weights.
+    For one row the recurrence is a plain aggregate: the gap between close and average is the sum
+    of the price moves, each decayed by its age. The signal line is an average of averages, which
+    by partial fractions is a fixed mix of three such gaps.
+
+    The stretch is so long that no value is off by more than ``tolerance`` times the series'
+    greatest absolute close, since the gap that it forgets was at most twice that close.
     """
-    worst_case = 4 * (_mix(FAST) + _mix(SLOW))
-    warm_up = math.ceil(math.log(tolerance / worst_case) / math.log(_DECAY[SLOW])) + 1
+    fast_mix, slow_mix = (
+        (1 - _decay(SIGNAL)) * _decay(span) / (_decay(span) - _decay(SIGNAL))
+        for span in (FAST, SLOW)
+    )
+    worst_case = 4 * (fast_mix + slow_mix)
+    warm_up = math.ceil(math.log(tolerance / worst_case) / math.log(_decay(SLOW))) + 1
     previous_close = f"lead(close) OVER (PARTITION BY {', '.join(SERIES)} ORDER BY ts DESC)"
     gaps = {
-        f"gap{span}": f"coalesce(sum(price_move * pow({decay}D, recency)), 0D)"
-        for span, decay in _DECAY.items()
+        f"{name}_gap": f"coalesce(sum(move * pow({_decay(span)}D, recency)), 0D)"
+        for name, span in (("fast", FAST), ("slow", SLOW), ("signal", SIGNAL))
+    }
+    averages = {
+        "ema12": "close - fast_gap",
+        "ema26": "close - slow_gap",
+        "macd": "ema12 - ema26",
+        "macd_signal": f"{fast_mix}D * (signal_gap - fast_gap) - {slow_mix}D * (signal_gap - slow_gap)",
     }
     return (
         keep_greatest(bars, warm_up, ["ts"], SERIES)
-        .selectExpr("*", f"close - {previous_close} AS price_move")
+        .selectExpr("*", f"close - {previous_close} AS move")
         .groupBy(*SERIES)
         .agg(*map(F.expr, named({"ts": "max(ts)", "close": "max_by(close, ts)", **gaps})))
-        .selectExpr(*SERIES, "ts", "close", *named(AVERAGES))
-        .withColumn("macd", F.expr("ema12 - ema26"))
+        .selectExpr(*SERIES, "ts", "close", *named(averages))
     )

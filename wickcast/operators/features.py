@@ -4,14 +4,16 @@ Every feature looks only backwards, within one series. An unfilled window, a mis
 zero divisor gives NULL, so a series' first complete row is its 99th.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wickcast.functions.numbers import finite, named, positive_part
 from wickcast.functions.times import as_time
-from wickcast.functions.windows import difference, lag, lead, relative_change, rolling
+from wickcast.functions.windows import difference, lag, lead, relative_change
 from wickcast.operators import exponential
+from wickcast.operators.rolling import NO_RECURRENCE, Rolling, with_statistics
 from wickcast.operators.segments import in_segments
 from wickcast.schema import EXPORT_COLUMNS, KEY
 from wickcast.settings import WINDOW
@@ -25,30 +27,31 @@ LOOKBACK = max(MOVING_AVERAGES) - 1
 
 # A candle against an earlier one.
 _STEPS = {
-    "move": difference("close"),
+    "rise": positive_part(difference("close")),
+    "fall": positive_part(f"-{difference('close')}"),
     "up_candle": "if(close > open, 1, 0)",
     "close_return_1": relative_change("close"),
     "volume_change": relative_change("volume"),
     "window_open": lag("open", WINDOW - 1),
 }
 
-# Aggregates of the latest candles and steps.
+# Statistics of the latest candles and steps.
 _ROLLING = {
-    "window_high": rolling("max", "high", WINDOW, nullable=False),
-    "window_low": rolling("min", "low", WINDOW, nullable=False),
-    "window_volume_sum": rolling("sum", "volume", WINDOW, nullable=False),
-    "window_volume_std": rolling("stddev_samp", "volume", WINDOW, nullable=False),
-    "up_candle_ratio": rolling("avg", "up_candle", WINDOW, nullable=False),
-    "mean_15m_return": rolling("avg", "close_return_1", WINDOW),
-    "std_15m_return": rolling("stddev_samp", "close_return_1", WINDOW),
-    "max_15m_return": rolling("max", "close_return_1", WINDOW),
-    "min_15m_return": rolling("min", "close_return_1", WINDOW),
-    "volatility_32": rolling("stddev_samp", "close_return_1", 2 * WINDOW),
-    **{f"ma{size}": rolling("avg", "close", size, nullable=False) for size in MOVING_AVERAGES},
-    "mean_rise": rolling("avg", positive_part("move"), RSI_WINDOW),
-    "mean_fall": rolling("avg", positive_part("-move"), RSI_WINDOW),
-    "band_middle": rolling("avg", "close", BAND_WINDOW, nullable=False),
-    "band_deviation": rolling("stddev_samp", "close", BAND_WINDOW, nullable=False),
+    "window_high": Rolling("max", "high", WINDOW),
+    "window_low": Rolling("min", "low", WINDOW),
+    "window_volume_sum": Rolling("sum", "volume", WINDOW),
+    "window_volume_std": Rolling("std", "volume", WINDOW),
+    "up_candle_ratio": Rolling("mean", "up_candle", WINDOW),
+    "mean_15m_return": Rolling("mean", "close_return_1", WINDOW),
+    "std_15m_return": Rolling("std", "close_return_1", WINDOW),
+    "max_15m_return": Rolling("max", "close_return_1", WINDOW),
+    "min_15m_return": Rolling("min", "close_return_1", WINDOW),
+    "volatility_32": Rolling("std", "close_return_1", 2 * WINDOW),
+    **{f"ma{size}": Rolling("mean", "close", size) for size in MOVING_AVERAGES},
+    "mean_rise": Rolling("mean", "rise", RSI_WINDOW),
+    "mean_fall": Rolling("mean", "fall", RSI_WINDOW),
+    "band_middle": Rolling("mean", "close", BAND_WINDOW),
+    "band_deviation": Rolling("std", "close", BAND_WINDOW),
 }
 
 # Formulas within one row.
@@ -73,8 +76,6 @@ _FORMULAS = {
     **{f"distance_ma{n}": f"try_divide(close - ma{n}, ma{n})" for n in MOVING_AVERAGES},
 }
 
-_COMPUTED = {*_STEPS, *_ROLLING, *_FORMULAS, *exponential.AVERAGES}
-
 
 def compute_features(
     bars: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS, *, version: Sequence[str] = ()
@@ -84,23 +85,18 @@ def compute_features(
     ``bars`` must have finite values. If a candle occurs more than once, the greatest ``version``
     counts. Only the windows behind the chosen columns are computed.
     """
-    if any(name in exponential.AVERAGES for name in columns):
-        rows = in_segments(bars, before=exponential.MEMORY, version=version)
-        rows = exponential.with_exponential_averages(rows)
+    formulas = {"iso": as_time("ts")} | {x: finite(_FORMULAS.get(x, x)) for x in _STEPS | _FORMULAS}
+    outputs = {name: formulas.get(name, name) for name in columns}
+    used = set(re.findall(r"\w+", " ".join(outputs.values())))
+    statistics = {name: statistic for name, statistic in _ROLLING.items() if name in used}
+    if used.isdisjoint(exponential.AVERAGES):
+        lookback, recurrence = LOOKBACK, NO_RECURRENCE
     else:
-        rows = in_segments(bars, before=LOOKBACK, version=version)
-    return (
-        rows.selectExpr("*", *named(_STEPS))
-        .selectExpr("*", *named(_ROLLING))
-        .where("is_own")
-        .selectExpr(*KEY, *named({name: _output(name) for name in columns}))
-    )
-
+        lookback, recurrence = exponential.MEMORY, exponential.RECURRENCE
 
-def _output(name: str) -> str:
-    if name == "iso":
-        return as_time("ts")
-    return finite(_FORMULAS.get(name, name)) if name in _COMPUTED else name
+    rows = in_segments(bars, before=lookback, version=version).selectExpr("*", *named(_STEPS))
+    keep = [name for name in rows.columns if name in used]
+    return with_statistics(rows, keep, statistics, recurrence).selectExpr(*KEY, *named(outputs))
 
 
 def shifted_values(rows: DataFrame, *, version: Sequence[str] = ()) -> DataFrame:
@@ -125,15 +121,11 @@ def trailing_statistics(
     rows: DataFrame, column: str, sizes: Sequence[int], *, version: Sequence[str] = ()
 ) -> DataFrame:
     """Per row and window size, the sum, mean, sample deviation and extremes of ``column``."""
-    aggregates = {"sum": "sum", "mean": "avg", "std": "stddev_samp", "max": "max", "min": "min"}
-
-    def statistics(size: int) -> str:
-        values = {f"{column}_{name}": rolling(f, column, size) for name, f in aggregates.items()}
-        return f"struct({size} AS window_size, {', '.join(named(values))})"
-
-    return (
-        in_segments(rows, before=max(sizes) - 1, version=version)
-        .selectExpr(*KEY, "is_own", f"array({', '.join(map(statistics, sizes))}) AS windows")
-        .where("is_own")
-        .selectExpr(*KEY, "inline(windows)")
+    kinds = ("sum", "mean", "std", "max", "min")
+    statistics = {f"{kind}_{size}": Rolling(kind, column, size) for size in sizes for kind in kinds}
+    rows = in_segments(rows, before=max(sizes) - 1, version=version)
+    cells = ", ".join(f"{size}, " + ", ".join(f"{kind}_{size}" for kind in kinds) for size in sizes)
+    names = ", ".join(f"{column}_{kind}" for kind in kinds)
+    return with_statistics(rows, (), statistics).selectExpr(
+        *KEY, f"stack({len(sizes)}, {cells}) AS (window_size, {names})"
     )

@@ -19,7 +19,9 @@ _FINDINGS = {
     "repeated": f"filter({_REQUIRED}, wanted -> size(filter(names, name -> name = wanted)) > 1)",
     "extra": f"array_remove(array_except(names, {_REQUIRED}), '')",
 }
-_PASSED = f"size({_FINDINGS['missing']}) + size({_FINDINGS['repeated']}) = 0"
+_PASSED = (
+    f"sort_array(filter(names, name -> name IN {EXPORT_COLUMNS})) = sort_array({_REQUIRED})"
+)
 
 
 def check_headers(lines: DataFrame) -> DataFrame:

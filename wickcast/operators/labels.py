@@ -19,7 +19,7 @@ from wickcast.settings import HORIZON, THRESHOLD, Steps
 log = logging.getLogger(__name__)
 
 FUTURE_COLUMNS = ("future_time", "future_close_4h", "valid_future_window", "future_return_4h", LABEL)
-IS_SAMPLE = f"({LABEL} IS NOT NULL AND {IS_COMPLETE})"
+IS_SAMPLE = f"({LABEL} IS NOT NULL AND is_complete)"
 
 
 def with_labels(
@@ -62,11 +62,12 @@ def with_labels(
 def label_store(
     store: DataFrame, steps: Steps, horizon: int = HORIZON, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The current, cleaned rows of a feature store with their labels. Incomplete rows count."""
-    labelled = with_labels(
-        clean_values(store), steps, horizon, threshold, version=store_version(store)
-    )
-    return labelled.drop("store_id")
+    """The current, cleaned rows of a feature store with their labels. Incomplete rows count.
+
+    ``is_complete`` is decided before the shuffle, so that features nobody reads are not moved.
+    """
+    rows = clean_values(store).selectExpr("*", f"{IS_COMPLETE} AS is_complete")
+    return with_labels(rows, steps, horizon, threshold, version=store_version(store)).drop("store_id")
 
 
 def samples_of(labelled: DataFrame) -> DataFrame:

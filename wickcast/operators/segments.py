@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wickcast.operators.cleaning import keep_latest
 from wickcast.schema import SERIES
-from wickcast.session import broadcast_if_small, materialize
+from wickcast.session import broadcast_if_small, full_parallelism, materialize
 from wickcast.settings import SEGMENT_ROWS
 
 # A series has at most one row per second, so a span of time bounds a number of rows. Rows are
@@ -25,6 +25,7 @@ _SLOTS_PER_ERA = 256
 # With more copies and old versions than this many segments' worth in one segment, they are
 # dropped before the shuffle.
 _CROWDED = 2
+_LEAST_TASK_ROWS = 4_000
 
 
 def in_segments(
@@ -52,16 +53,26 @@ def in_segments(
     row_no = f"bigint(row_number() OVER ({partition} ORDER BY ts))"
     series_rows = f"count(*) OVER ({partition})"
 
-    if rows.groupBy(*keys).count().where(f"count > {size}").isEmpty():
-        whole = _drop_superseded(rows.selectExpr("*", "0L AS segment"), partition, version)
+    # Each long series sets one of 64 bits: a fixed-size filter that passes few of the short ones.
+    own_bit = f"shiftleft(1L, pmod(hash({', '.join(keys)}), 64))"
+    lengths = rows.groupBy(*keys).count()
+    total, long_bits = lengths.selectExpr(
+        "ifnull(sum(count), 0)", f"bit_or({own_bit}) FILTER (WHERE count > {size})"
+    ).first()
+    tasks = min(full_parallelism(rows.sparkSession), 1 + total // _LEAST_TASK_ROWS)
+    if long_bits is None:
+        whole = rows.repartition(tasks, *keys).selectExpr("*", "0L AS segment")
+        whole = _drop_superseded(whole, partition, version)
         return whole.selectExpr(
             "*", f"{row_no} AS row_no", f"{series_rows} AS series_rows", "true AS is_own"
         )
 
-    routes = materialize(_routes(rows, keys, size, before, after))
+    maybe_long = rows.where(f"({own_bit} & {long_bits}L) != 0")
+    routes = materialize(_routes(maybe_long, keys, size, before, after))
     if version and _is_crowded(routes, keys, size):
         rows = keep_latest(rows, *version, keys=(*keys, "ts"))
-    routed = _drop_superseded(_follow(rows, routes, keys, size), partition, version)
+    routed = _follow(rows, routes, keys, size).repartition(tasks, *keys, "segment")
+    routed = _drop_superseded(routed, partition, version)
     skipped = f"first(rows_before) OVER ({partition} ORDER BY ts ROWS UNBOUNDED PRECEDING)"
     return (
         routed.selectExpr(

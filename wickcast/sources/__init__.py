@@ -1 +1,17 @@
 """Reading and writing: landed pages, keyed Parquet tables, CSV files and relational databases."""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+
+
+class Store(Protocol):
+    """Where the jobs keep feature rows: a ``KeyedTable`` or a ``DatabaseStore``."""
+
+    @property
+    def name(self) -> str:
+        """How a saved model refers to its source. It never holds credentials."""
+
+    def read(self) -> DataFrame: ...
+
+    def upsert(self, batch: DataFrame) -> None: ...

@@ -56,6 +56,10 @@ class KeyedTable:
         self.version = tuple(version)
         self._manifests = _ManifestFolder(spark, f"{self.path}/manifests")
 
+    @property
+    def name(self) -> str:
+        return self.path
+
     def exists(self) -> bool:
         return self._manifests.newest() is not None
 
