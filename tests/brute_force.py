@@ -35,7 +35,8 @@ def logistic_optimum(
         gradient = z.T @ (weight * (1 / (1 + np.exp(-z @ beta)) - y)) + ridge * beta
         beta -= bound @ gradient
         if np.abs(gradient).max() < 1e-8:
-            return 1 / (1 + np.exp(-z_scored @ beta))
+            with np.errstate(over="ignore"):
+                return 1 / (1 + np.exp(-z_scored @ beta))
     raise AssertionError("the slow solver did not converge")
 
 

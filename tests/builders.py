@@ -1,7 +1,7 @@
 """Small inputs, all made up for the tests."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wickcast.schema import CANDLE_SCHEMA, FEATURES, LABEL
+from wickcast.schema import CANDLE_SCHEMA, FEATURES, INTEGER_FEATURES, LABEL
 
 START = 1_704_067_200
 STEP = 900
@@ -83,6 +83,11 @@ def page(page_id: int, body: str | Sequence | None, symbol: str = "AAA", **chang
     }
 
 
+def planted_signal(x: Mapping[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The linear and the bent part of the log odds behind ``planted_samples``."""
+    return 2 * x["rsi"] - 1.5 * x["window_return"], 2 * (np.abs(x["macd"]) - 0.8)
+
+
 def planted_samples(count: int, symbol: str = "AAA", seed: int = 0, sign: int = 1) -> pa.Table:
     """Samples whose label follows three features, one of them not linearly.
 
@@ -90,8 +95,9 @@ def planted_samples(count: int, symbol: str = "AAA", seed: int = 0, sign: int =
     """
     random = np.random.default_rng(seed)
     x = dict(zip(FEATURES, random.normal(size=(len(FEATURES), count))))
-    margin = sign * (2 * x["rsi"] - 1.5 * x["window_return"] + 2 * (np.abs(x["macd"]) - 0.8))
+    margin = sign * sum(planted_signal(x))
     x |= {"window_close": x["close"], "ma7": np.full(count, 0.1), "volume": x["volume"] + 1e7}
+    x |= {name: (x[name] > 0).astype(np.int32) for name in INTEGER_FEATURES}
     return pa.table(
         {
             "symbol": [symbol] * count,

@@ -8,7 +8,9 @@ _ROWS_AT_ONCE = 512
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * margin)
+    """In this form, tiny probabilities stay distinct, so they still rank their samples."""
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-margin))
 
 
 class LinearModel(NamedTuple):

@@ -111,6 +111,9 @@ FROM measured m JOIN measured b USING (run_id, fold)
 WHERE m.model != 'Random Walk' AND b.model = 'Random Walk' GROUP BY 1, 2
 """
 
+# Parquet statistics ignore NaN, and DuckDB skips a range test that they seem to settle.
 EXACT_POOLED_AREAS = AREAS_OF.format(
-    keys="model", rows=f"SELECT *, y_prob AS score FROM ({VALID}) WHERE y_prob BETWEEN 0 AND 1"
+    keys="model",
+    rows=f"""SELECT *, y_prob AS score FROM ({VALID})
+             WHERE isfinite(y_prob) AND y_prob BETWEEN 0 AND 1""",
 )
