@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.brute_force import boosted_margins, logistic_optimum, pairwise_auc
-from tests.builders import START, STEP, planted_samples
+from tests.builders import START, STEP, planted_samples, planted_signal
 from tests.comparing import assert_same_rows
 from wickcast.errors import SchemaError
 from wickcast.models import blocks, fitting
