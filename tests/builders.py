@@ -17,7 +17,7 @@ SECOND = 1_000_000
 
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
-    """Rows as tuples, or as dicts in which absent columns are NULL. Times are epoch microseconds."""
+    """Rows as tuples, or as dicts whose absent columns are NULL. Times are epoch microseconds."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(records, fields)

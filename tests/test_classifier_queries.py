@@ -46,7 +46,9 @@ def fold_optimum(quarter_hours):
         tests = []
         for _, fold in sides.groupby("fold"):
             train, test = fold[~fold.is_test], fold[fold.is_test]
-            tests.append(test.assign(prob_up=logistic_optimum(train[X], train[LABEL], test[X], penalty)))
+            tests.append(
+                test.assign(prob_up=logistic_optimum(train[X], train[LABEL], test[X], penalty))
+            )
         return by_candle(pd.concat(tests))
 
     return scores
@@ -65,7 +67,9 @@ def mean_area(scores: pd.DataFrame) -> float:
 
 
 def assert_ranked(summary: pd.DataFrame) -> None:
-    ranked = summary.round(9).sort_values([*SELECTION_ORDER, "model"], ascending=[False] * 3 + [True])
+    ranked = summary.round(9).sort_values(
+        [*SELECTION_ORDER, "model"], ascending=[False] * 3 + [True]
+    )
     assert list(ranked.model_rank) == list(range(1, len(ranked) + 1))
     assert list(ranked[ranked.saved].model) == list(ranked[ranked.model != BASELINE].model[:1])
 
@@ -84,12 +88,16 @@ def assert_forecasts(found: pd.DataFrame, newest: pd.DataFrame) -> None:
 
 
 def test_logistic_walk_forward(spark, data_dir, fold_optimum):
-    found, exact = by_candle(classifiers.logistic_walk_forward(spark, data_dir).toPandas()), fold_optimum()
+    found, exact = by_candle(
+        classifiers.logistic_walk_forward(spark, data_dir).toPandas()
+    ), fold_optimum()
     for name in ("fold", LABEL, "prob_up"):
         assert_close(found[name], exact[name])
 
 
-@pytest.mark.parametrize("query", [classifiers.forest_walk_forward, classifiers.boosted_walk_forward])
+@pytest.mark.parametrize(
+    "query", [classifiers.forest_walk_forward, classifiers.boosted_walk_forward]
+)
 def test_trees_keep_up_with_the_logistic_regression(spark, data_dir, fold_optimum, query):
     found, logistic = by_candle(query(spark, data_dir).toPandas()), fold_optimum()
     assert_close(found.fold, logistic.fold)
@@ -109,12 +117,16 @@ def test_walk_forward_evaluation(spark, data_dir, fold_optimum):
 
 
 def test_penalty_search(spark, data_dir, fold_optimum):
-    found = classifiers.logistic_penalty_search(spark, data_dir).toPandas().sort_values("penalty_rank")
+    found = classifiers.logistic_penalty_search(spark, data_dir).toPandas().sort_values(
+        "penalty_rank"
+    )
     assert sorted(found.penalty) == list(classifiers.PENALTIES)
     assert found.macro_f1.is_monotonic_decreasing
     for row in found.itertuples():
         exact = fold_optimum(row.penalty)
-        assert (row.test_rows, row.roc_auc) == pytest.approx((len(exact), mean_area(exact)), abs=1e-4)
+        assert (row.test_rows, row.roc_auc) == pytest.approx(
+            (len(exact), mean_area(exact)), abs=1e-4
+        )
 
 
 def test_tree_search(spark, small_data_dir):
@@ -136,7 +148,9 @@ def test_published_coefficients_reproduce_the_optimum(spark, data_dir, quarter_h
     ("query", "rows"),
     [(classifiers.saved_model_scoring, "STORED"), (live.stream_model_scoring, "CHANGES")],
 )
-def test_a_saved_model_scores_every_complete_row(spark, data_dir, quarter_hours, optimum, query, rows):
+def test_a_saved_model_scores_every_complete_row(
+    spark, data_dir, quarter_hours, optimum, query, rows
+):
     complete = quarter_hours(getattr(store_sql, rows), store_sql.IS_COMPLETE)
     assert_close(by_candle(query(spark, data_dir).toPandas()).prob_up, optimum(complete))
 
@@ -152,7 +166,9 @@ def test_final_model_bundle(spark, data_dir, quarter_hours):
 
 @pytest.mark.parametrize("query", [classifiers.latest_forecast, jobs.train_select_forecast])
 def test_forecasts(spark, data_dir, quarter_hours, optimum, query):
-    found, newest = query(spark, data_dir).toArrow().to_pandas(), quarter_hours(store_sql.NEWEST_COMPLETE)
+    found, newest = query(spark, data_dir).toArrow().to_pandas(), quarter_hours(
+        store_sql.NEWEST_COMPLETE
+    )
     assert_forecasts(found, newest)
     assert_close(by_candle(found[found.model == Logistic.name]).prob_up, optimum(newest))
     if "saved" in found:
@@ -169,7 +185,11 @@ def test_per_series_logistic_forecast(spark, data_dir):
     series = ["symbol", "interval_name"]
     newest = run_sql(data_dir, store_sql.NEWEST_COMPLETE).to_pandas().set_index(series)
     expected = {
-        key: (len(own), own[LABEL].sum(), *logistic_optimum(own[X], own[LABEL], newest.loc[[key], X]))
+        key: (
+            len(own),
+            own[LABEL].sum(),
+            *logistic_optimum(own[X], own[LABEL], newest.loc[[key], X]),
+        )
         for key, own in run_sql(data_dir, samples_sql.SAMPLES).to_pandas().groupby(series)
         if own[LABEL].nunique() == 2
     }
@@ -183,7 +203,9 @@ def test_per_series_model_selection(spark, data_dir, quarter_hours):
     found = classifiers.per_series_model_selection(spark, data_dir).toPandas()
     rule = quarter_hours(samples_sql.BASELINE_BY_SERIES).groupby("symbol")
     for name in SELECTION_ORDER:
-        assert_close(found[found.model == BASELINE].set_index("symbol").sort_index()[name], rule[name].mean())
+        assert_close(
+            found[found.model == BASELINE].set_index("symbol").sort_index()[name], rule[name].mean()
+        )
     for _, summary in found.groupby("symbol"):
         assert set(summary.model) == MODELS
         assert_ranked(summary)

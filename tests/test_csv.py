@@ -74,9 +74,15 @@ def test_import_reads_offsets_and_rejects_what_is_no_time(spark):
     body = [HEADER, *map(line, [*good, *bad]), HEADER, line() + ",1", ""]
     screened = imports.screen_lines(files(spark, body, ["iso,open", line()]))
 
-    assert sorted(row.ts - START for row in imports.imported_rows(screened).collect()) == [*good.values()]
+    assert sorted(row.ts - START for row in imports.imported_rows(screened).collect()) == [
+        *good.values()
+    ]
     reasons = imports.rejected_lines(screened).groupBy("reason").count()
-    assert dict(reasons.collect()) == {"bad_time": len(bad) + 1, "wrong_cell_count": 2, "bad_header": 2}
+    assert dict(reasons.collect()) == {
+        "bad_time": len(bad) + 1,
+        "wrong_cell_count": 2,
+        "bad_header": 2,
+    }
 
 
 def test_import_matches_columns_by_name_and_the_latest_line_wins_whole(spark):

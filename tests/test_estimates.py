@@ -10,7 +10,16 @@ from tests.comparing import assert_same_rows, run_sql
 from wickcast.operators import profiling
 from wickcast.operators.candles import monthly_coverage
 from wickcast.operators.exponential import AVERAGES
-from wickcast.queries import features, features_sql, feed, feed_sql, scores, scores_sql, store, store_sql
+from wickcast.queries import (
+    features,
+    features_sql,
+    feed,
+    feed_sql,
+    scores,
+    scores_sql,
+    store,
+    store_sql,
+)
 from wickcast.schema import FEATURES, SERIES
 
 
@@ -20,7 +29,11 @@ def test_quantiles_hold_their_positions(spark, data_dir):
     assert len(found) == len(exact)
     for feature in exact:
         row, values = found[feature["interval_name"], feature["feature"]], feature["ascending"]
-        assert (row.value_count, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        assert (row.value_count, row.min_value, row.max_value) == (
+            len(values),
+            values[0],
+            values[-1],
+        )
         slack = 0.001 * len(values) + 1
         for name, quantile in profiling.QUANTILES.items():
             first, last = bisect_left(values, row[name]) + 1, bisect_right(values, row[name])
@@ -31,7 +44,9 @@ def test_quantiles_hold_their_positions(spark, data_dir):
 def test_latest_averages_are_within_a_millionth_of_the_greatest_close(spark, data_dir):
     exact = run_sql(data_dir, features_sql.EXACT_LATEST_AVERAGES).to_pandas()
     found = features.approx_latest_ema(spark, data_dir).toPandas()
-    exact, found = (rows.set_index([*SERIES, "ts", "close"]).sort_index() for rows in (exact, found))
+    exact, found = (
+        rows.set_index([*SERIES, "ts", "close"]).sort_index() for rows in (exact, found)
+    )
     assert found.index.equals(exact.index)
     assert (found.macd == found.ema12 - found.ema26).all()
     for name in AVERAGES:

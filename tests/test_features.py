@@ -131,8 +131,10 @@ def test_averages_of_a_cut_series_follow_the_recurrence_through_a_collapse(spark
     set_limit(SEGMENT_ROWS, 4_000)
     close = 100 + np.random.default_rng(2).normal(size=30_000).cumsum()
     close[15_000] = 1e200
-    rows = spark.createDataFrame(pa.table({"ts": np.arange(len(close)), "close": close})).selectExpr(
-        "'HOT' AS symbol", "'1s' AS interval_name", "*", "close AS open", "1D AS volume"
+    rows = spark.createDataFrame(
+        pa.table({"ts": np.arange(len(close)), "close": close})
+    ).selectExpr(
+        "'HOT' AS symbol", "'1s' AS interval_name", "*"
     )
     found = compute_features(rows, exponential.AVERAGES).toPandas().sort_values("ts")
 

@@ -22,7 +22,9 @@ KNOWN_RESULTS = {
 
 
 def evaluated(spark, rows):
-    return {row.model: row for row in metrics.evaluate(table(spark, SCORES, rows), ["model"]).collect()}
+    return {
+        row.model: row for row in metrics.evaluate(table(spark, SCORES, rows), ["model"]).collect()
+    }
 
 
 @pytest.fixture
@@ -43,31 +45,46 @@ def test_known_confusion_matrices(spark):
     found = evaluated(spark, rows)
     for cells, expected in KNOWN_RESULTS.items():
         row = found[str(cells)]
-        assert (row.accuracy, row.balanced_accuracy, row.macro_f1) == pytest.approx(expected, abs=1e-6)
+        assert (row.accuracy, row.balanced_accuracy, row.macro_f1) == pytest.approx(
+            expected, abs=1e-6
+        )
         assert row.hard_scores and row.roc_auc == row.balanced_accuracy
 
 
 def test_ties_absent_classes_and_unusable_scores(spark):
     rows = [("ties", y, y, p) for y, p in ((0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9))]
     rows += [("zeros", 0, 0, 0.0), ("zeros", 1, 0, -0.0)]
-    rows += [("all up", 1, 1, 0.7), ("all up", 1, 1, 0.8), ("one miss", 1, 1, 0.7), ("one miss", 1, 0, 0.2)]
+    rows += [
+        ("all up", 1, 1, 0.7),
+        ("all up", 1, 1, 0.8),
+        ("one miss", 1, 1, 0.7),
+        ("one miss", 1, 0, 0.2),
+    ]
     for model, unusable in (("nan", float("nan")), ("hole", None)):
         rows += [(model, 0, 0, 0.1), (model, 1, 1, 0.9), (model, 1, 1, unusable)]
     found = evaluated(spark, rows)
 
     areas = {model: row.roc_auc for model, row in found.items() if row.roc_auc is not None}
     assert areas == {"ties": 0.875, "zeros": 0.5}
-    assert (found["all up"].macro_f1, found["all up"].balanced_accuracy, found["all up"].f1_down) == (1, 1, 0)
+    assert (
+        found["all up"].macro_f1,
+        found["all up"].balanced_accuracy,
+        found["all up"].f1_down,
+    ) == (1, 1, 0)
     assert (found["one miss"].macro_f1, found["one miss"].balanced_accuracy) == (1 / 3, 0.5)
 
 
 def test_exact_area_over_many_score_ranges(spark, many_ranges):
     random = np.random.default_rng(3)
     group, label = random.choice(3, 3_000, p=[0.8, 0.19, 0.01]), random.integers(0, 2, 3_000)
-    score = np.where(random.random(3_000) < 0.3, 0, (random.standard_cauchy(3_000) + label).round(2))
+    score = np.where(
+        random.random(3_000) < 0.3, 0, (random.standard_cauchy(3_000) + label).round(2)
+    )
     rows = spark.createDataFrame(pa.table({"g": group, "label": label, "score": score}))
     found = dict(exact_auc(rows, ["g"], "label", "score").select("g", "roc_auc").collect())
-    assert found == pytest.approx({g: pairwise_auc(label[group == g], score[group == g]) for g in range(3)})
+    assert found == pytest.approx(
+        {g: pairwise_auc(label[group == g], score[group == g]) for g in range(3)}
+    )
 
 
 def test_binned_area_keeps_its_tolerance_when_scores_crowd_into_one_bin(spark):

@@ -28,7 +28,9 @@ TRAINING, HELD_OUT = planted_samples(3_000), planted_samples(1_000, seed=1)
 
 def as_block(samples: pa.Table) -> blocks.Block:
     draws = np.random.default_rng(0).integers(0, blocks.DRAW_RANGE, len(samples))
-    return blocks.Block.of(np.column_stack([samples["ts"], samples[LABEL], draws, *samples.select(FEATURES)]))
+    return blocks.Block.of(
+        np.column_stack([samples["ts"], samples[LABEL], draws, *samples.select(FEATURES)])
+    )
 
 
 def log_loss(model, block):
@@ -48,7 +50,7 @@ def fitted(samples):
 
 @pytest.mark.parametrize("spec", CLASSIFIERS, ids=lambda spec: spec.name)
 def test_held_out_accuracy_across_the_cluster_and_in_a_task(fitted, spec):
-    """The regression comes close to the true linear signal; trees also find the bend and beat it."""
+    """The regression nears the true linear signal; trees also find the bend and beat it."""
     test, (linear, _) = as_block(HELD_OUT), planted_signal(HELD_OUT.to_pandas())
     least = pairwise_auc(test.label, linear) + (-0.02 if isinstance(spec, Logistic) else 0.01)
     for model in (fitted[spec.name], fit_block(as_block(TRAINING), spec)):
@@ -57,7 +59,10 @@ def test_held_out_accuracy_across_the_cluster_and_in_a_task(fitted, spec):
 
 def test_logistic_regression_reaches_the_optimum(fitted):
     training, test = as_block(TRAINING), as_block(HELD_OUT)
-    for model, penalty in ((fitted[Logistic.name], 1), (fit_block(training, Logistic(penalty=100)), 100)):
+    for model, penalty in (
+        (fitted[Logistic.name], 1),
+        (fit_block(training, Logistic(penalty=100)), 100),
+    ):
         exact = logistic_optimum(training.x, training.label, test.x, penalty)
         np.testing.assert_allclose(model.prob_up(test.x), exact, atol=1e-6)
 
@@ -71,15 +76,21 @@ def test_logistic_regression_with_one_rare_outlying_class():
 
 def test_boosting_one_tree_at_a_time_is_textbook_boosting():
     block = as_block(TRAINING.slice(0, 400))
-    spec = Boosting(trees=6, learning_rate=0.3, row_share=1, feature_share=1, l1=0, bins=8, trees_at_once=1)
+    spec = Boosting(
+        trees=6, learning_rate=0.3, row_share=1, feature_share=1, l1=0, bins=8, trees_at_once=1
+    )
     thresholds = blocks.candidate_thresholds(block.x, spec.bins)
-    margins = boosted_margins(block.x, block.label, thresholds, spec.trees, spec.depth, spec.learning_rate)
+    margins = boosted_margins(
+        block.x, block.label, thresholds, spec.trees, spec.depth, spec.learning_rate
+    )
     np.testing.assert_allclose(fit_block(block, spec).prob_up(block.x), sigmoid(margins), atol=1e-4)
 
 
 def test_growing_trees_together_costs_almost_no_fit():
     training, test = as_block(TRAINING), as_block(HELD_OUT)
-    together, singly = (fit_block(training, spec) for spec in (Boosting(), Boosting(trees_at_once=1)))
+    together, singly = (
+        fit_block(training, spec) for spec in (Boosting(), Boosting(trees_at_once=1))
+    )
     assert together.leaves.shape == (500, 8) and together.leaves.any(axis=1).all()
     assert log_loss(together, training) < 1.05 * log_loss(singly, training)
     assert log_loss(together, test) < 1.02 * log_loss(singly, test)
@@ -87,10 +98,14 @@ def test_growing_trees_together_costs_almost_no_fit():
 
 def test_both_forests_agree_and_balance_the_classes(fitted):
     training = as_block(TRAINING)
-    across, within = (m.prob_up(training.x) for m in (fitted[Forest.name], fit_block(training, Forest())))
+    across, within = (
+        m.prob_up(training.x) for m in (fitted[Forest.name], fit_block(training, Forest()))
+    )
     assert np.abs(across - within).mean() < 0.02
     for p in (across, within):
-        assert p[training.label == 0].mean() + p[training.label == 1].mean() == pytest.approx(1, abs=0.01)
+        assert p[training.label == 0].mean() + p[
+            training.label == 1
+        ].mean() == pytest.approx(1, abs=0.01)
 
 
 def test_a_converted_forest_scores_like_mllib(samples):
@@ -120,17 +135,26 @@ def test_one_class_gets_probability_one(samples, label):
         assert set(model.prob_up(block.x)) == {label}
 
 
-def test_a_reloaded_bundle_scores_like_the_model_and_matches_features_by_name(spark, fitted, tmp_path):
-    rows = spark.createDataFrame(HELD_OUT).select("ts", *reversed(FEATURES), F.lit("x").alias("extra"))
+def test_a_reloaded_bundle_scores_like_the_model_and_matches_features_by_name(
+    spark, fitted, tmp_path
+):
+    rows = spark.createDataFrame(HELD_OUT).select(
+        "ts", *reversed(FEATURES), F.lit("x").alias("extra")
+    )
     for name, model in fitted.items():
-        Bundles(spark, str(tmp_path)).save(model, Experiment(), STANDARD_STEPS, "test", name=name, train_size=9)
+        Bundles(spark, str(tmp_path)).save(
+            model, Experiment(), STANDARD_STEPS, "test", name=name, train_size=9
+        )
         bundle = Bundles(spark, str(tmp_path)).load()
         found = bundle.score(rows).toPandas().sort_values("ts").prob_up
         np.testing.assert_allclose(found, model.prob_up(as_block(HELD_OUT).x), atol=1e-14)
         assert bundle.metadata["best_ml_model"] == name
 
     assert bundle.metadata["feature_list"] == list(FEATURES)
-    assert (bundle.metadata["source"], bundle.metadata["label_map"]) == ("test", {0: "DOWN", 1: "UP"})
+    assert (bundle.metadata["source"], bundle.metadata["label_map"]) == (
+        "test",
+        {0: "DOWN", 1: "UP"},
+    )
     with pytest.raises(SchemaError, match="rsi"):
         bundle.score(rows.drop("rsi"))
     with pytest.raises(LookupError):
@@ -140,8 +164,14 @@ def test_a_reloaded_bundle_scores_like_the_model_and_matches_features_by_name(sp
 @pytest.fixture(scope="module")
 def opposed(spark):
     """Series whose features mean opposite things, and one too short for folds."""
-    parts = [planted_samples(700, "A"), planted_samples(500, "B", 2, sign=-1), planted_samples(300, "C", 3)]
-    return materialize(spark.createDataFrame(pa.concat_tables([*parts, planted_samples(20, "D", 4)])))
+    parts = [
+        planted_samples(700, "A"),
+        planted_samples(500, "B", 2, sign=-1),
+        planted_samples(300, "C", 3),
+    ]
+    return materialize(
+        spark.createDataFrame(pa.concat_tables([*parts, planted_samples(20, "D", 4)]))
+    )
 
 
 def test_a_long_series_is_validated_like_a_short_one(opposed, set_limit):
@@ -156,7 +186,9 @@ def test_a_long_series_is_validated_like_a_short_one(opposed, set_limit):
 
 def test_each_series_gets_the_optimum_of_its_own_samples(opposed, set_limit):
     set_limit(TASK_SAMPLES, 400)
-    choices = opposed.groupBy(*SERIES).agg(F.count("*").alias("samples"), F.lit(Logistic.name).alias("model"))
+    choices = opposed.groupBy(*SERIES).agg(
+        F.count("*").alias("samples"), F.lit(Logistic.name).alias("model")
+    )
     models = fit_each(opposed, choices, [Logistic()]).collect()
     assert sorted(row.symbol for row in models) == list("ABCD")
     for row in models:

@@ -26,7 +26,16 @@ def test_windows_see_the_whole_series_wherever_it_is_cut(spark, set_limit, segme
     ).where("is_own")
 
     expected = [
-        (name, ts, ts % 3, at + 1, len(own), ([None] * 7 + own)[at], (own + [None] * 5)[at + 5], True)
+        (
+            name,
+            ts,
+            ts % 3,
+            at + 1,
+            len(own),
+            ([None] * 7 + own)[at],
+            (own + [None] * 5)[at + 5],
+            True,
+        )
         for name, own in times.items()
         for at, ts in enumerate(own)
     ]

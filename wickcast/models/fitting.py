@@ -163,7 +163,9 @@ def _newton_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[L
     }
 
 
-def _boosting_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Boosting]) -> _Fits:
+def _boosting_fits(
+    samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Boosting]
+) -> _Fits:
     cuts, bin_counts = list(classes), sorted({spec.bins for spec in specs})
 
     def place(group: pa.Table) -> pa.Table:
@@ -182,7 +184,9 @@ def _boosting_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list
     )
     return {
         (cuts[row.cut_no], spec.name): BoostingFit(
-            spec, classes[cuts[row.cut_no]].boosting_weight, np.reshape(row.thresholds, (-1, row.bins))
+            spec, classes[cuts[row.cut_no]].boosting_weight, np.reshape(
+                row.thresholds, (-1, row.bins)
+            )
         )
         for row in placed.collect()
         for spec in specs

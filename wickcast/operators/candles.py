@@ -161,6 +161,5 @@ def bars_from_trades(trades: DataFrame, interval: str, step: int) -> DataFrame:
         F.expr("max(price) AS high"),
         F.expr("min(price) AS low"),
         F.expr(f"max({in_order}).price AS close"),
-        F.expr("double(count(*)) AS volume"),
         F.expr("count(*) AS trades"),
     )

@@ -71,7 +71,9 @@ def latest_averages(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         "ema12": "close - fast_gap",
         "ema26": "close - slow_gap",
         "macd": "ema12 - ema26",
-        "macd_signal": f"{fast_mix}D * (signal_gap - fast_gap) - {slow_mix}D * (signal_gap - slow_gap)",
+        "macd_signal": (
+            f"{fast_mix}D * (signal_gap - fast_gap) - {slow_mix}D * (signal_gap - slow_gap)"
+        ),
     }
     return (
         keep_greatest(bars, warm_up, ["ts"], SERIES)

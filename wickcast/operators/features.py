@@ -89,12 +89,14 @@ def compute_features(
     outputs = {name: formulas.get(name, name) for name in columns}
     used = set(re.findall(r"\w+", " ".join(outputs.values())))
     statistics = {name: statistic for name, statistic in _ROLLING.items() if name in used}
+    rolled = {statistic.column for statistic in statistics.values()}
+    steps = {name: step for name, step in _STEPS.items() if name in used | rolled}
     if used.isdisjoint(exponential.AVERAGES):
         lookback, recurrence = LOOKBACK, NO_RECURRENCE
     else:
         lookback, recurrence = exponential.MEMORY, exponential.RECURRENCE
 
-    rows = in_segments(bars, before=lookback, version=version).selectExpr("*", *named(_STEPS))
+    rows = in_segments(bars, before=lookback, version=version).selectExpr("*", *named(steps))
     keep = [name for name in rows.columns if name in used]
     return with_statistics(rows, keep, statistics, recurrence).selectExpr(*KEY, *named(outputs))
 

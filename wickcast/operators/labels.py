@@ -18,7 +18,13 @@ from wickcast.settings import HORIZON, THRESHOLD, Steps
 
 log = logging.getLogger(__name__)
 
-FUTURE_COLUMNS = ("future_time", "future_close_4h", "valid_future_window", "future_return_4h", LABEL)
+FUTURE_COLUMNS = (
+    "future_time",
+    "future_close_4h",
+    "valid_future_window",
+    "future_return_4h",
+    LABEL,
+)
 IS_SAMPLE = f"({LABEL} IS NOT NULL AND is_complete)"
 
 
@@ -67,7 +73,8 @@ def label_store(
     ``is_complete`` is decided before the shuffle, so that features nobody reads are not moved.
     """
     rows = clean_values(store).selectExpr("*", f"{IS_COMPLETE} AS is_complete")
-    return with_labels(rows, steps, horizon, threshold, version=store_version(store)).drop("store_id")
+    labelled = with_labels(rows, steps, horizon, threshold, version=store_version(store))
+    return labelled.drop("store_id")
 
 
 def samples_of(labelled: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wickcast.operators.auc import exact_auc
 from wickcast.operators.cleaning import IS_COMPLETE
 from wickcast.operators.scaling import EACH_FEATURE, FEATURE_NAME, feature_name
 from wickcast.schema import FEATURES, LABEL
+from wickcast.session import broadcast_if_small, materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # The quantile sketch is off by about one part in this many of a feature's values.
@@ -20,23 +21,26 @@ _ROWS_PER_SUMMARY = 100_000
 
 
 def feature_quantiles(rows: DataFrame) -> DataFrame:
-    """Per interval and feature, the exact count and extremes and the sketched ``QUANTILES``."""
+    """Per interval and feature, the exact count and extremes and the sketched ``QUANTILES``.
+
+    A sketch always keeps the least and the greatest value, so quantiles 0 and 1 are exact.
+    """
+    wanted = {"min_value": 0.0, "max_value": 1.0, **QUANTILES}
+    points = f"array({', '.join(f'{quantile}D' for quantile in wanted.values())})"
+    profiles = ", ".join(
+        f"struct(count({x}) AS value_count,"
+        f" percentile_approx(double({x}), {points}, {_RANK_ACCURACY}) AS found)"
+        for x in FEATURES
+    )
     return (
-        rows.selectExpr("interval_name", EACH_FEATURE)
-        .groupBy("interval_name", "feature_no")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.percentile_approx("value", list(QUANTILES.values()), _RANK_ACCURACY).alias("found"),
-        )
+        rows.groupBy("interval_name")
+        .agg(F.expr(f"array({profiles}) AS profiles"))
+        .selectExpr("interval_name", "posexplode(profiles) AS (feature_no, profile)")
         .selectExpr(
             "interval_name",
             FEATURE_NAME,
-            "value_count",
-            "min_value",
-            "max_value",
-            *(f"found[{place}] AS {name}" for place, name in enumerate(QUANTILES)),
+            "profile.value_count",
+            *(f"profile.found[{place}] AS {name}" for place, name in enumerate(wanted)),
         )
     )
 
@@ -56,7 +60,7 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
     far from zero lose no precision, and a constant feature has a variation of exactly zero.
     """
     width = len(FEATURES)
-    summaries = (
+    summaries = materialize(
         rows.where(IS_COMPLETE)
         .select("interval_name", *FEATURES)
         .mapInPandas(
@@ -64,19 +68,19 @@ def feature_correlations(rows: DataFrame) -> DataFrame:
             "interval_name string, size bigint, means array<double>, products array<double>",
         )
     )
-    pair = "OVER (PARTITION BY interval_name, a, b)"
+    origins = summaries.groupBy("interval_name").agg(F.min("means").alias("origin"))
     pairs = (
-        summaries.selectExpr("*", f"explode(sequence(0, {width - 2})) AS a")
+        summaries.join(broadcast_if_small(origins, row_weight=width), "interval_name")
+        .selectExpr("*", f"explode(sequence(0, {width - 2})) AS a")
         .selectExpr("*", f"explode(sequence(a + 1, {width - 1})) AS b")
         .selectExpr(
             "interval_name",
             "a",
             "b",
             "size",
-            *(f"means[{x}] AS mean_{x}" for x in "ab"),
+            *(f"means[{x}] - origin[{x}] AS shift_{x}" for x in "ab"),
             *(f"products[{x} * {width} + {y}] AS within_{x}{y}" for x, y in ("aa", "ab", "bb")),
         )
-        .selectExpr("*", *(f"mean_{x} - min(mean_{x}) {pair} AS shift_{x}" for x in "ab"))
     )
 
     def variation(x: str, y: str) -> str:

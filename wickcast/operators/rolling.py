@@ -43,9 +43,10 @@ class Rolling(NamedTuple):
         values = segment[self.column].to_numpy()
         padded = np.concatenate([np.full(self.size - 1, np.nan), values])
         windows = sliding_window_view(padded, len(values))
-        if self.statistic == "std":
-            return (windows - values).std(axis=0, ddof=1)
-        return getattr(windows, self.statistic)(axis=0)
+        if self.statistic != "std":
+            return getattr(windows, self.statistic)(axis=0)
+        mean = values + sum(earlier - values for earlier in windows) / self.size
+        return np.sqrt(sum((earlier - mean) ** 2 for earlier in windows) / (self.size - 1))
 
 
 class Recurrence(NamedTuple):
@@ -72,8 +73,9 @@ def with_statistics(
     """
     kept = list(dict.fromkeys([*KEY, *keep]))
     if not recurrence.outputs and sum(s.size for s in statistics.values()) <= _FRAME_BUDGET:
+        frames = {name: statistic.sql() for name, statistic in statistics.items()}
         return (
-            segments.selectExpr(*kept, "is_own", *named({x: s.sql() for x, s in statistics.items()}))
+            segments.selectExpr(*kept, "is_own", *named(frames))
             .where("is_own")
             .selectExpr(*kept, *named({name: finite(name) for name in statistics}))
         )
@@ -87,7 +89,9 @@ def with_statistics(
         rows = pa.table(segment.select(kept).columns + columns, kept + added)
         return rows.filter(segment["is_own"])
 
-    inputs = [*kept, "segment", "is_own", *recurrence.inputs, *(s.column for s in statistics.values())]
+    rolled = [statistic.column for statistic in statistics.values()]
+    inputs = {*kept, "segment", "is_own", *recurrence.inputs, *rolled}
     segments = segments.select(*(name for name in segments.columns if name in inputs))
-    fields = [segments.schema[name] for name in kept] + [StructField(x, DoubleType()) for x in added]
+    fields = [segments.schema[name] for name in kept]
+    fields += [StructField(name, DoubleType()) for name in added]
     return segments.groupBy(*SERIES, "segment").applyInArrow(add, StructType(fields))

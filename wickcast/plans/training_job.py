@@ -97,12 +97,12 @@ def select_model(
     experiment: Experiment,
     source: str,
     *,
-    refit_all: bool = True,
+    refit_all: bool = False,
 ) -> Selection:
     """Rank the baseline and the classifiers, and save the best classifier fitted on all samples.
 
-    Refitting every classifier rides along with the folds. Among many candidates it is cheaper to
-    refit only the winner afterwards.
+    Only the winner is refitted, unless ``refit_all`` has every classifier refitted in the passes
+    that fit the folds.
     """
     counts = require_both_classes(samples)
     validation = walk_forward(samples, experiment, refit=refit_all)
@@ -172,7 +172,8 @@ def train(
     """
     selected = checked_selection(store, experiment.interval, experiment.symbol)
     labelled = materialize(load_labelled(selected, steps, experiment))
-    selection = select_model(samples_of(labelled), output, steps, experiment, source)
+    samples = samples_of(labelled)
+    selection = select_model(samples, output, steps, experiment, source, refit_all=True)
 
     is_saved = F.col("model") == selection.best.best_ml_model
     last_fold = selection.detail.where(is_saved).where(f"fold = {experiment.folds}")
@@ -189,6 +190,8 @@ def train(
 def _publish_forecasts(
     newest: DataFrame, models: dict[str, Model], output: str, steps: Steps, experiment: Experiment
 ) -> DataFrame:
-    forecasts = materialize(forecast(newest, models, steps[experiment.interval], experiment.horizon))
+    forecasts = materialize(
+        forecast(newest, models, steps[experiment.interval], experiment.horizon)
+    )
     write_result(forecasts, output, "latest_prediction", "symbol", "model")
     return forecasts

@@ -97,7 +97,6 @@ def tree_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
         read_steps(spark, data_dir),
         Experiment(classifiers=TREE_CANDIDATES),
         table_path(data_dir, "feature_store"),
-        refit_all=False,
     )
     settings = {
         "model": [spec.name for spec in TREE_CANDIDATES],

@@ -1,7 +1,12 @@
 """The results of ``jobs`` in plain DuckDB SQL, over views named like the tables."""
 
 from wickcast.queries.features_sql import FEATURES_OF
-from wickcast.queries.feed_sql import CLOSED_CANDLES, CLOSED_CANDLES_UP_TO, DECODED_CANDLES, LAST_CLOSED
+from wickcast.queries.feed_sql import (
+    CLOSED_CANDLES,
+    CLOSED_CANDLES_UP_TO,
+    DECODED_CANDLES,
+    LAST_CLOSED,
+)
 from wickcast.queries.jobs import EARLIER_AS_OF
 from wickcast.queries.store_sql import IS_COMPLETE, RETAINED_OF, STORED
 
@@ -22,7 +27,9 @@ def _with_latest_batch(store: str) -> str:
 
 BUILT_STORE = _with_latest_batch(STORED)
 
-STORE_OF_TWO_RUNS = _with_latest_batch(_batch(f"({EARLIER_AS_OF} // step_seconds - 1) * step_seconds"))
+STORE_OF_TWO_RUNS = _with_latest_batch(
+    _batch(f"({EARLIER_AS_OF} // step_seconds - 1) * step_seconds")
+)
 
 ROW_AUDIT = f"""
 WITH decoded AS (SELECT symbol, interval_name, count(*) AS n FROM ({DECODED_CANDLES}) GROUP BY ALL),

@@ -28,7 +28,8 @@ WITH closed AS (
     SELECT * FROM candles JOIN bar_intervals USING (interval_name)
     WHERE {IS_USABLE} AND epoch_us(received_at) >= (ts + step_seconds) * 1000000
     QUALIFY row_number() OVER (PARTITION BY symbol, interval_name, ts ORDER BY arrival_id DESC) = 1)
-SELECT symbol, interval_name, ts, make_timestamp((ts + 16 * step_seconds) * 1000000) AS forecast_end,
+SELECT symbol, interval_name, ts,
+       make_timestamp((ts + 16 * step_seconds) * 1000000) AS forecast_end,
        (close - lag(open, 15) OVER w) / nullif(lag(open, 15) OVER w, 0) AS window_return,
        CASE WHEN window_return > 0 THEN 'UP' WHEN window_return <= 0 THEN 'DOWN' END AS prediction
 FROM closed WINDOW w AS (PARTITION BY symbol, interval_name ORDER BY ts)

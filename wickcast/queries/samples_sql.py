@@ -137,5 +137,6 @@ FROM (SELECT *, (tp * tn + (tp * fp + fn * tn) / 2) / nullif((tp + fn) * (tn + f
 FEATURE_AREAS = AREAS_OF.format(
     keys="interval_name, feature",
     rows=f"""SELECT *, value AS score
-             FROM (SELECT interval_name, target_up_4h AS y_true, {EACH_FEATURE} FROM ({SAMPLES}))""",
+             FROM (SELECT interval_name, target_up_4h AS y_true, {EACH_FEATURE}
+                   FROM ({SAMPLES}))""",
 )

@@ -33,7 +33,9 @@ GROUP BY {keys}
 
 VALID = "SELECT DISTINCT * FROM fold_scores WHERE y_true IN (0, 1) AND y_pred IN (0, 1)"
 
-_MEASURED = METRICS_OF.format(cells=f"SELECT run_id, model, fold, {CELLS} FROM ({VALID}) GROUP BY ALL")
+_MEASURED = METRICS_OF.format(
+    cells=f"SELECT run_id, model, fold, {CELLS} FROM ({VALID}) GROUP BY ALL"
+)
 
 FOLD_METRICS = f"""
 SELECT run_id, model, fold, tn + fp + fn + tp AS test_size, {METRIC_LIST.replace("roc_auc,", "")}

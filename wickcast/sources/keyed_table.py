@@ -141,7 +141,8 @@ class KeyedTable:
 
     def _touched(self, manifest: Manifest, rows: DataFrame) -> set[tuple[int, int]]:
         """The partitions of ``rows``. The calendar and the bucket count bound their number."""
-        return set(map(tuple, rows.selectExpr(*self._partition_columns(manifest)).distinct().collect()))
+        partitions = rows.selectExpr(*self._partition_columns(manifest)).distinct()
+        return set(map(tuple, partitions.collect()))
 
     def _path_of(self, period: int, bucket: int, folder: str) -> str:
         return f"{self.path}/data/{folder}/table_period={period}/table_bucket={bucket}"
@@ -169,7 +170,9 @@ class KeyedTable:
             "true AS is_incoming",
         )
         if stored:
-            rows = rows.union(self._read(manifest, stored).selectExpr("*", *partition_columns, "false"))
+            rows = rows.union(
+                self._read(manifest, stored).selectExpr("*", *partition_columns, "false")
+            )
 
         place = (*_PARTITION, *self.keys)
         newest_first = ", ".join(f"{name} DESC" for name in (*self.version, "is_incoming"))

@@ -7,7 +7,13 @@ from wickcast.functions.calls import class_name
 from wickcast.functions.times import as_time, floor_to_grid
 from wickcast.operators import klines
 from wickcast.operators.candles import roll_up
-from wickcast.operators.cleaning import keep_greatest, keep_latest, listed, usable_arrivals, with_step
+from wickcast.operators.cleaning import (
+    keep_greatest,
+    keep_latest,
+    listed,
+    usable_arrivals,
+    with_step,
+)
 from wickcast.plans.refresh import FeatureTable, LabelTable
 from wickcast.schema import CANDLE_SCHEMA, KEY, PAGE_SCHEMA, RAW_VALUES, SERIES
 from wickcast.session import concurrently, materialize
@@ -33,7 +39,9 @@ class PageIngest(StreamJob):
         faults, quarantine = klines.faults_of(entries), f"{self.location}/quarantine"
         writes = [
             lambda: write_table(faults, quarantine, f"batch={batch_id}"),
-            lambda: self.candles.upsert(keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)),
+            lambda: self.candles.upsert(
+                keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
+            ),
         ]
         concurrently(self.spark, writes)
 
@@ -46,7 +54,9 @@ class LiveResample(StreamJob):
 
     schema = CANDLE_SCHEMA
 
-    def __init__(self, spark: SparkSession, location: str, step: int = STANDARD_STEPS["4h"]) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, step: int = STANDARD_STEPS["4h"]
+    ) -> None:
         super().__init__(spark, location)
         self.step = step
         self.bars = KeyedTable(spark, f"{location}/bars", version=["arrival_id"])
