@@ -26,7 +26,8 @@ def logistic_optimum(
     """
     x, scored, y = np.asarray(x, float), np.asarray(scored, float), np.asarray(labels)
     scale = np.where(x.min(axis=0) == x.max(axis=0), 1, x.std(axis=0))
-    z, z_scored = (np.c_[(rows - x.mean(axis=0)) / scale, np.ones(len(rows))] for rows in (x, scored))
+    z = np.c_[(x - x.mean(axis=0)) / scale, np.ones(len(x))]
+    z_scored = np.c_[(scored - x.mean(axis=0)) / scale, np.ones(len(scored))]
     weight = len(y) / (2 * np.bincount(y))[y]
     ridge = np.r_[np.full(x.shape[1], penalty), 0]
     bound = np.linalg.inv(z.T * weight / 4 @ z + np.diag(ridge))

@@ -42,7 +42,10 @@ def test_retention_is_inclusive_and_then_drops_the_oldest_surplus_row(complete_r
 
     counts, kept = cuts(complete_rows)
     assert counts == [200, 97, 97, 96]
-    assert tuple(kept.selectExpr("min(ts)", "max(ts)").first()) == (START + 54 * STEP, START + 149 * STEP)
+    assert tuple(kept.selectExpr("min(ts)", "max(ts)").first()) == (
+        START + 54 * STEP,
+        START + 149 * STEP,
+    )
     assert cuts(kept)[0] == [96] * 4
     holed = complete_rows.withColumn("rsi", F.expr(f"if(ts = {START + 99 * STEP}, NULL, rsi)"))
     assert cuts(holed)[0] == [200, 97, 96, 96]
@@ -50,8 +53,14 @@ def test_retention_is_inclusive_and_then_drops_the_oldest_surplus_row(complete_r
 
 def test_both_thresholds_are_strict_and_no_label_spans_a_gap(spark):
     later = {"above": 126, "at top": 125, "at bottom": 75, "below": 74}
-    rows = [candle(place, close, name) for name in later for place, close in enumerate((100, later[name]))]
-    rows += [candle(0, 100, "gap"), candle(2, 200, "gap"), candle(0, 0, "zero"), candle(1, 9, "zero")]
+    rows = [candle(0, 100, name) for name in later]
+    rows += [candle(1, close, name) for name, close in later.items()]
+    rows += [
+        candle(0, 100, "gap"),
+        candle(2, 200, "gap"),
+        candle(0, 0, "zero"),
+        candle(1, 9, "zero"),
+    ]
     rows += [candle(place, 100**place, "unlisted", interval_name="15M") for place in (0, 1)]
     labelled = labels.with_labels(candles(spark, rows), STANDARD_STEPS, horizon=1, threshold=0.25)
     found = labelled.where(f"ts = {START}").select("symbol", "valid_future_window", LABEL).collect()
@@ -75,13 +84,21 @@ def test_fold_sizes(spark, set_limit):
         "even": [84, 184, 284, 384, 484],
         "enough": [1, 13, 25, 37, 49],
     }
-    assert set(zip(found.symbol, found.test_size)) == {("year", 4_491), ("even", 100), ("enough", 12)}
+    assert set(zip(found.symbol, found.test_size)) == {
+        ("year", 4_491),
+        ("even", 100),
+        ("enough", 12),
+    }
     assert set(found.test_from - found.train_to) == {17}
 
 
 def test_readiness_names_the_first_obstacle(spark):
-    rows = numbered(spark, no_samples=600, one_class=600, too_short=90, one_class_fold=600, ready=600)
-    label = "CASE symbol WHEN 'one_class' THEN 1 WHEN 'ready' THEN int(ts > 82) ELSE int(ts > 83) END"
+    rows = numbered(
+        spark, no_samples=600, one_class=600, too_short=90, one_class_fold=600, ready=600
+    )
+    label = """CASE symbol WHEN 'one_class' THEN 1
+                           WHEN 'ready' THEN int(ts > 82)
+                           ELSE int(ts > 83) END"""
     labelled = rows.selectExpr("*", f"{label} AS {LABEL}", "symbol != 'no_samples' AS is_complete")
     found = folds.readiness(labelled).collect()
     assert len(found) == 5
@@ -89,7 +106,9 @@ def test_readiness_names_the_first_obstacle(spark):
 
 
 def test_scales_and_weights_ignore_the_test_side(spark):
-    sides = spark.createDataFrame(planted_samples(300)).selectExpr("*", f"ts >= {START + 200 * STEP} AS is_test")
+    sides = spark.createDataFrame(planted_samples(300)).selectExpr(
+        "*", f"ts >= {START + 200 * STEP} AS is_test"
+    )
     sides = sides.withColumn("ma7", F.expr("if(is_test, 5.1D, ma7)"))
     rows = scaling.standardize(sides, ["interval_name"]).toPandas()
     train, test = rows[rows.side == "train"], rows[rows.side == "test"]

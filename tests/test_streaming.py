@@ -40,7 +40,10 @@ def test_features_survive_disorder_pauses_and_a_failed_batch(spark, deliver):
             super().apply(batch, batch_id)
 
     # A pause of 100 days after every 40 bars, so that windows reach over several partitions.
-    bars = [{**bar, "ts": bar["ts"] + place // 40 * 100 * DAY} for place, bar in enumerate(wandering(260))]
+    bars = [
+        {**bar, "ts": bar["ts"] + place // 40 * 100 * DAY}
+        for place, bar in enumerate(wandering(260))
+    ]
     revised = {**bars[170], "arrival_id": 900, "close": 150.0}
     broken = {**bars[171], "arrival_id": 901, "close": float("nan")}
     late = [*bars[:5], bars[170], candle(0, 7, "NEW", arrival_id=902)]
@@ -95,17 +98,24 @@ def test_momentum_waits_for_sixteen_closed_bars(deliver):
 def changes(*versions):
     """Feature rows, each given as its place in the series, its change id and its RSI."""
     rows = planted_samples(3).to_pylist()
-    return [{**rows[place], "change_id": change_id, "rsi": rsi} for place, change_id, rsi in versions]
+    return [
+        {**rows[place], "change_id": change_id, "rsi": rsi} for place, change_id, rsi in versions
+    ]
 
 
 def test_the_store_ignores_a_change_that_comes_after_a_later_one(deliver):
     deliver(LiveStore, changes((0, 5, 50.0), (1, 1, 10.0)))
     found = deliver(LiveStore, changes((0, 4, 40.0), (1, 2, float("inf")), (1, 1, 10.0)))
-    assert [(row.change_id, row.rsi) for row in found.orderBy("ts").collect()] == [(5, 50), (2, None)]
+    assert [(row.change_id, row.rsi) for row in found.orderBy("ts").collect()] == [
+        (5, 50),
+        (2, None),
+    ]
 
 
 def test_an_incomplete_version_withdraws_a_score_in_either_order(deliver):
-    bundle = Bundle(single_class_model(1), {"symbol": POOLED, "interval_name": "15m", "feature_list": FEATURES})
+    bundle = Bundle(
+        single_class_model(1), {"symbol": POOLED, "interval_name": "15m", "feature_list": FEATURES}
+    )
     assert deliver(LiveScoring, changes((0, 1, 1.0), (1, 4, None)), bundle).count() == 1
     found = deliver(LiveScoring, changes((0, 2, None), (1, 3, 1.0), (2, 5, 1.0)), bundle)
     assert [(row.change_id, row.prediction) for row in found.collect()] == [(5, "UP")]
@@ -123,7 +133,9 @@ def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, del
     bars = wandering(520)
 
     def forecaster(session, location):
-        return LiveForecaster(session, location, history, experiment=Experiment(classifiers=(Logistic(),)))
+        return LiveForecaster(
+            session, location, history, experiment=Experiment(classifiers=(Logistic(),))
+        )
 
     for part in (bars[:150], bars[140:400], bars[400:]):
         found = deliver(forecaster, part).toPandas().sort_values("ts")

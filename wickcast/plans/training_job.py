@@ -148,7 +148,10 @@ def fit_and_save(
 
 
 def forecast_latest(
-    store: DataFrame, output: str, steps: Steps = STANDARD_STEPS, experiment: Experiment = Experiment()
+    store: DataFrame,
+    output: str,
+    steps: Steps = STANDARD_STEPS,
+    experiment: Experiment = Experiment(),
 ) -> DataFrame:
     """Fit every classifier on all samples and forecast each symbol, without validating."""
     labelled = materialize(load_labelled(store, steps, experiment))

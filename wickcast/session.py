@@ -28,9 +28,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -46,11 +43,12 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_rows(spark: SparkSession) -> None:
-    """Give a session made elsewhere the ``WIDE_ROW_SETTINGS`` that it has not set itself."""
-    for name, value in WIDE_ROW_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has not set itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def is_single_machine(spark: SparkSession) -> bool:

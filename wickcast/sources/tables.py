@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickcast.session import tune_for_wide_rows
+from wickcast.session import WIDE_ROW_SETTINGS, set_defaults
 from wickcast.settings import Steps
 
 MAX_INTERVALS = 1_000
@@ -13,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    tune_for_wide_rows(spark)
+    set_defaults(spark, WIDE_ROW_SETTINGS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
