@@ -51,6 +51,7 @@ STATED_QUERIES = {
     store.store_database_sync: store_sql.RECONCILIATION,
     store.store_retention: store_sql.RETAINED,
     store.store_missing_values: store_sql.MISSING_VALUES,
+    store.store_gaps: store_sql.GAPS,
     store.latest_complete_row: store_sql.NEWEST_COMPLETE,
     store.momentum_baseline: store_sql.MOMENTUM_CALLS,
     store.feature_csv_export: store_sql.EXPORTED,

@@ -199,6 +199,21 @@ def test_per_series_logistic_forecast(spark, data_dir):
         assert (row.samples, row.ups, row.prob_up) == pytest.approx(expected[row[:2]], abs=1e-6)
 
 
+def test_per_series_latest_forecast(spark, data_dir, quarter_hours):
+    found = classifiers.per_series_latest_forecast(spark, data_dir).toArrow().to_pandas()
+    samples, newest = quarter_hours(samples_sql.SAMPLES), quarter_hours(store_sql.NEWEST_COMPLETE)
+    samples = samples[samples.groupby("symbol")[LABEL].transform("nunique") == 2]
+    is_trained = found.symbol.isin(samples.symbol)
+    assert_forecasts(found[is_trained], newest[newest.symbol.isin(samples.symbol)])
+    assert set(found.symbol) == set(newest.symbol)
+    assert set(found[~is_trained].model) == {BASELINE}
+
+    logistic = found[found.model == Logistic.name].set_index("symbol").prob_up
+    for symbol, own in samples.groupby("symbol"):
+        (exact,) = logistic_optimum(own[X], own[LABEL], newest[newest.symbol == symbol][X])
+        assert logistic[symbol] == pytest.approx(exact, abs=1e-6)
+
+
 def test_per_series_model_selection(spark, data_dir, quarter_hours):
     found = classifiers.per_series_model_selection(spark, data_dir).toPandas()
     rule = quarter_hours(samples_sql.BASELINE_BY_SERIES).groupby("symbol")

@@ -1,8 +1,9 @@
 """Gradient-boosted trees from sums over all samples, in few passes.
 
-Grown one at a time, 500 trees of depth 3 take 2,000 passes over the data. Here a pass serves
-several *cohorts* of consecutive trees, each at another stage: a cohort gains one level per pass,
-and its leaf values in the pass after the last level.
+MLlib's boosting has no Newton leaves, leaf penalties or least child weight, and it passes over the
+data once per level of every tree of every fold: 7,500 times for five folds of 500 trees. Here a
+pass serves all folds and several *cohorts* of consecutive trees, each at another stage. A cohort
+gains one level per pass, and its leaf values in the pass after the last level.
 
 Splits are thus chosen from gradients that do not yet include the trees just ahead. Leaf values are
 still fitted tree after tree: the pass also sums the curvature shared by every two leaves of the
@@ -10,6 +11,7 @@ cohort, which tells how each tree changes the gradients of the next.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -48,17 +50,15 @@ class BoostingFit:
     def terms(self, block: Block) -> np.ndarray:
         """The block's sums for every cohort, flattened in their order."""
         spec = self.spec
-        goes_right = np.ascontiguousarray(block.x.T)[:, None] > self.thresholds[..., None]
-        bins = goes_right.sum(axis=1, dtype=np.uint8)
-        first_bins = spec.bins * np.arange(self.offered.shape[1], dtype=np.int32)[:, None]
-        goes_right = goes_right.reshape(self.thresholds.size, -1)
+        exceeds = np.ascontiguousarray(block.x.T)[:, None] > self.thresholds[..., None]
+        bins = exceeds.sum(axis=1, dtype=np.uint8)
+        goes_right = exceeds.reshape(self.thresholds.size, -1)
 
+        # Margins are recomputed from the finished trees, so tasks hold no state between passes.
         reached = self._nodes(slice(self.finished), spec.depth, goes_right)
         p = sigmoid(sum(map(np.take, self.leaves, reached), np.zeros(len(block.x))))
         weight = self.class_weights[block.label] / self.unit
-        gradient, curvature = np.rint(weight * [p - block.label, p * (1 - p)])
-        both = np.tile(gradient * _APART + curvature, len(first_bins))
-        cells_per_node = len(first_bins) * spec.bins
+        slopes = np.rint(weight * [p - block.label, p * (1 - p)])
 
         sums = []
         for trees, level in self.cohorts:
@@ -67,18 +67,9 @@ class BoostingFit:
             # Samples that a tree leaves out go to a spare node.
             drawn = np.where(lots < spec.row_share * DRAW_RANGE, nodes, width)
             if level < spec.depth:
-                size = width * cells_per_node
-                for offered, first_cell in zip(self.offered[trees], drawn * cells_per_node):
-                    cells = bins[offered] + first_bins + first_cell
-                    packed = np.bincount(cells.ravel(), both, size)[:size]
-                    upper = np.floor(packed / _APART)
-                    sums += [upper, packed - upper * _APART]
+                sums += self._histograms(trees, width, drawn, bins, slopes)
             else:
-                drawn_in, lands_in = (
-                    (of[:, None] == np.arange(width)[:, None]).reshape(-1, len(p)).astype(float)
-                    for of in (drawn, nodes)
-                )
-                sums += [drawn_in @ gradient, ((drawn_in * curvature) @ lands_in.T).ravel()]
+                sums += _leaf_sums(width, drawn, nodes, slopes)
         return np.concatenate(sums)
 
     def advance(self, total: np.ndarray) -> None:
@@ -119,6 +110,19 @@ class BoostingFit:
             nodes += nodes + turns.view(np.uint8)
         return nodes
 
+    def _histograms(
+        self, trees: slice, width: int, drawn: np.ndarray, bins: np.ndarray, slopes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Per tree, its gradients and then its curvatures, by node, offered feature and bin."""
+        first_bins = self.spec.bins * np.arange(self.offered.shape[1], dtype=np.int32)[:, None]
+        per_node = len(first_bins) * self.spec.bins
+        both = np.tile(slopes[0] * _APART + slopes[1], len(first_bins))
+        for offered, first_cells in zip(self.offered[trees], drawn * per_node):
+            cells = bins[offered] + first_bins + first_cells
+            packed = np.bincount(cells.ravel(), both, width * per_node)[: width * per_node]
+            gradients = np.floor(packed / _APART)
+            yield from (gradients, packed - gradients * _APART)
+
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.spec.l1, self.spec.l1)
 
@@ -140,6 +144,7 @@ class BoostingFit:
         self.splits[tree, width - 1 + nodes % width] = feature * spec.bins + best % spec.bins
 
     def _fit_leaves(self, trees: slice, gradient: np.ndarray, shared: np.ndarray) -> None:
+        """A Newton step per tree, each on the gradients that the trees before it leave."""
         width = 2**self.spec.depth
         for place, tree in enumerate(range(trees.start, trees.stop)):
             own = slice(place * width, (place + 1) * width)
@@ -147,3 +152,15 @@ class BoostingFit:
             self.leaves[tree] = self.spec.learning_rate * step
             gradient = gradient + shared[:, own] @ self.leaves[tree]
         self.finished = trees.stop
+
+
+def _leaf_sums(
+    width: int, drawn: np.ndarray, nodes: np.ndarray, slopes: np.ndarray
+) -> list[np.ndarray]:
+    """The gradient of each leaf of a cohort, and the curvature it shares with every other."""
+    gradient, curvature = slopes
+    drawn_in, lands_in = (
+        (leaf[:, None] == np.arange(width)[:, None]).reshape(-1, len(gradient)).astype(float)
+        for leaf in (drawn, nodes)
+    )
+    return [drawn_in @ gradient, ((drawn_in * curvature) @ lands_in.T).ravel()]

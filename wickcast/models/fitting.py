@@ -7,7 +7,7 @@ fixed-size sums leave the executors.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -52,6 +52,11 @@ class _Classes(NamedTuple):
     boosting_weight: np.ndarray
 
 
+def in_groups(samples: DataFrame) -> DataFrame:
+    """Samples without a ``group_no`` are pooled as group 0."""
+    return samples if "group_no" in samples.columns else samples.selectExpr("*", "0L AS group_no")
+
+
 def fit_on_all(samples: DataFrame, specs: Sequence[Spec]) -> dict[str, Model]:
     """Each classifier, by name, fitted on all samples pooled."""
     fitted = fit_models(samples, [ALL_SAMPLES], specs)
@@ -61,11 +66,11 @@ def fit_on_all(samples: DataFrame, specs: Sequence[Spec]) -> dict[str, Model]:
 def fit_models(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Spec]) -> Fitted:
     """Fit every classifier on every cut, each from that cut's samples alone.
 
-    ``samples`` is read several times and should be materialized. Without a ``group_no`` column
-    it is one group, number 0.
+    ``samples`` is read several times and should be materialized.
     """
-    if "group_no" not in samples.columns:
-        samples = samples.selectExpr("*", "0L AS group_no")
+    if not cuts:
+        return {}
+    samples = in_groups(samples)
     classes = _count_classes(samples, cuts)
     fitted = {
         (cut, spec.name): single_class_model(int(counts.samples.argmax()))
@@ -90,7 +95,10 @@ def fit_models(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Spec]) -
 
 
 def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFrame:
-    """Each sample once for every cut that trains on it, with its place in ``cuts``."""
+    """Each sample once for every cut that trains on it, with its place in ``cuts``.
+
+    The list of cuts is set by the folds and the size of a wave, not by the amount of data.
+    """
     table = pa.table(
         {
             "cut_no": range(len(cuts)),
@@ -105,7 +113,7 @@ def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFr
 
 def _count_classes(samples: DataFrame, cuts: Sequence[Cut]) -> dict[Cut, _Classes]:
     classes = defaultdict(lambda: _Classes(*np.zeros((3, 2))))
-    for row in class_weights(_per_cut(samples, cuts), ["cut_no"]).collect() if cuts else []:
+    for row in class_weights(_per_cut(samples, cuts), ["cut_no"]).collect():
         for name, values in classes[cuts[row.cut_no]]._asdict().items():
             values[row[LABEL]] = row[name]
     return dict(classes)
@@ -137,7 +145,7 @@ def _fit_in_passes(samples: DataFrame, classes: dict[Cut, _Classes], specs: list
     packed = spread.sortWithinPartitions("group_no", "ts").selectExpr("*", blocks.PACKED_SAMPLE)
     cached = blocks.pack_blocks(packed).persist()
 
-    def run(kind: type, prepare) -> Fitted:
+    def run(kind: type, prepare: Callable[..., _Fits]) -> Fitted:
         of_kind = [spec for spec in specs if isinstance(spec, kind)]
         return _run_passes(cached, tasks, prepare(samples, classes, of_kind)) if of_kind else {}
 
@@ -150,6 +158,7 @@ def _fit_in_passes(samples: DataFrame, classes: dict[Cut, _Classes], specs: list
 
 
 def _newton_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Logistic]) -> _Fits:
+    """Start each fit with its cut's standardisation: one aggregated row per cut and feature."""
     cuts = list(classes)
     means, scales = np.zeros((2, len(cuts), len(FEATURES)))
     training = _per_cut(samples, cuts).selectExpr("*", "false AS is_test")
@@ -166,6 +175,7 @@ def _newton_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[L
 def _boosting_fits(
     samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Boosting]
 ) -> _Fits:
+    """Start each fit with thresholds at the quantiles of a bounded draw, as MLlib's trees do."""
     cuts, bin_counts = list(classes), sorted({spec.bins for spec in specs})
 
     def place(group: pa.Table) -> pa.Table:
@@ -182,15 +192,14 @@ def _boosting_fits(
         .groupBy("cut_no")
         .applyInArrow(place, "cut_no bigint, bins bigint, thresholds array<double>")
     )
-    return {
-        (cuts[row.cut_no], spec.name): BoostingFit(
-            spec, classes[cuts[row.cut_no]].boosting_weight, np.reshape(
-                row.thresholds, (-1, row.bins)
-            )
-        )
+    thresholds = {
+        (cuts[row.cut_no], row.bins): np.reshape(row.thresholds, (-1, row.bins))
         for row in placed.collect()
+    }
+    return {
+        (cut, spec.name): BoostingFit(spec, counts.boosting_weight, thresholds[cut, spec.bins])
+        for cut, counts in classes.items()
         for spec in specs
-        if spec.bins == row.bins
     }
 
 

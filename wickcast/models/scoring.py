@@ -11,7 +11,7 @@ from wickcast.functions.calls import MOMENTUM_CALL, class_name, likelier_class
 from wickcast.functions.times import as_time
 from wickcast.models.blocks import FEATURE_VECTOR, as_matrix
 from wickcast.models.fitted import LinearModel, Model
-from wickcast.models.fitting import Cut, Fitted
+from wickcast.models.fitting import Cut, Fitted, in_groups
 from wickcast.schema import FEATURES, KEY, LABEL
 from wickcast.settings import BASELINE, HORIZON, WINDOW
 
@@ -65,11 +65,10 @@ def score_folds(samples: DataFrame, folds: Sequence[Row], fitted: Fitted) -> Dat
         **{name: [fold[name] for fold in folds] for name in ("fold", "test_from", "test_to")},
     }
     sides = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    if "group_no" not in samples.columns:
-        samples = samples.selectExpr("*", "0L AS group_no")
     by_model = F.map_from_arrays(F.lit([*names, BASELINE]), F.expr("array_append(scores, NULL)"))
     return (
-        samples.join(F.broadcast(samples.sparkSession.createDataFrame(sides)), "group_no")
+        in_groups(samples)
+        .join(F.broadcast(samples.sparkSession.createDataFrame(sides)), "group_no")
         .where("ts >= test_from AND ts <= test_to")
         .withColumn("scores", score("place", F.expr(FEATURE_VECTOR)))
         .select("*", F.explode(by_model).alias("model", "y_prob"))
@@ -84,13 +83,16 @@ def score_folds(samples: DataFrame, folds: Sequence[Row], fitted: Fitted) -> Dat
     )
 
 
-def forecast(
-    newest: DataFrame, models: Mapping[str, Model], step: int, horizon: int = HORIZON
-) -> DataFrame:
-    """Per complete row, the call of the baseline and of each model, and the times it covers."""
+def score_with_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Per complete row, the ``prob_up`` of the baseline and of each named ``model``."""
     probabilities = [F.expr(f"double({MOMENTUM_CALL})"), *map(prob_up, models.values())]
     by_model = F.map_from_arrays(F.lit([BASELINE, *models]), F.array(probabilities))
-    return newest.select("symbol", "ts", F.explode(by_model).alias("model", "prob_up")).selectExpr(
+    return rows.select(*KEY, F.explode(by_model).alias("model", "prob_up"))
+
+
+def as_forecasts(scores: DataFrame, step: int, horizon: int = HORIZON) -> DataFrame:
+    """Scores as calls, with the start of the window they rest on and the time they look to."""
+    return scores.selectExpr(
         "symbol",
         "model",
         "ts",

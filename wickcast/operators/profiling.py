@@ -14,8 +14,8 @@ from wickcast.schema import FEATURES, LABEL
 from wickcast.session import broadcast_if_small, materialize
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
-# The quantile sketch is off by about one part in this many of a feature's values.
-_RANK_ACCURACY = 5_000
+# A sketched quantile is off by at most one part in this many of the values.
+_RANK_ACCURACY = 2_000
 # Rows that a task sums up before it hands Spark their cross products.
 _ROWS_PER_SUMMARY = 100_000
 

@@ -5,20 +5,20 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wickcast.errors import NotEnoughData
 from wickcast.models.bundles import Bundles
 from wickcast.models.fitted import Model
 from wickcast.models.fitting import ALL_SAMPLES, fit_models, fit_on_all
-from wickcast.models.scoring import cut_of, forecast, score_folds
+from wickcast.models.scoring import as_forecasts, cut_of, score_folds, score_with_all
 from wickcast.models.specs import Experiment, Spec
 from wickcast.operators import metrics
 from wickcast.operators.cleaning import select_series
 from wickcast.operators.folds import FOLD_COLUMNS, fold_bounds, with_fold_times
-from wickcast.operators.labels import label_store, require_both_classes, samples_of
+from wickcast.operators.labels import label_counts, label_store, require_both_classes, samples_of
 from wickcast.operators.store import checked_selection, forecast_inputs
+from wickcast.schema import SERIES
 from wickcast.session import concurrently, materialize
 from wickcast.settings import STANDARD_STEPS, Steps
 from wickcast.sources.files import write_result
@@ -47,7 +47,6 @@ class Selection(NamedTuple):
 
     detail: DataFrame
     summary: DataFrame
-    best: Row
     final_models: dict[str, Model]
 
 
@@ -90,6 +89,29 @@ def write_evaluation(
     concurrently(detail.sparkSession, writes)
 
 
+def write_last_fold_report(
+    detail: DataFrame, summary: DataFrame, output: str, fold: int, within: Sequence[str] = ()
+) -> None:
+    """Replace the saved classifier's ``class_report`` and ``confusion_matrix`` in ``output``."""
+    keys = [*within, "model", "fold"]
+    last = detail.where(f"fold = {fold}").join(summary.where("saved"), keys[:-1], "left_semi")
+    report, matrix = metrics.class_report(last, keys), metrics.confusion_matrix(last, keys)
+    writes = [
+        partial(write_result, report, output, "class_report", *within, "report_line"),
+        partial(write_result, matrix, output, "confusion_matrix", *within, "y_true"),
+    ]
+    concurrently(detail.sparkSession, writes)
+
+
+def publish_forecasts(
+    scores: DataFrame, output: str, steps: Steps, experiment: Experiment
+) -> DataFrame:
+    """Turn the scores of the newest rows into calls, and replace ``latest_prediction``."""
+    forecasts = materialize(as_forecasts(scores, steps[experiment.interval], experiment.horizon))
+    write_result(forecasts, output, "latest_prediction", "symbol", "model")
+    return forecasts
+
+
 def select_model(
     samples: DataFrame,
     output: str,
@@ -125,7 +147,7 @@ def select_model(
         train_size=counts.samples,
         best_overall=best.best_overall_model,
     )
-    return Selection(detail, summary, best, final_models)
+    return Selection(detail, summary, final_models)
 
 
 def fit_and_save(
@@ -158,7 +180,7 @@ def forecast_latest(
     newest, samples = forecast_inputs(labelled), samples_of(labelled)
     require_both_classes(samples)
     models = fit_on_all(samples, experiment.classifiers)
-    return _publish_forecasts(newest, models, output, steps, experiment)
+    return publish_forecasts(score_with_all(newest, models), output, steps, experiment)
 
 
 def train(
@@ -170,31 +192,17 @@ def train(
 ) -> DataFrame:
     """Run the whole job; return each symbol's forecasts with their models' validation results.
 
-    ``output`` receives ``cv_detail``, ``cv_summary``, ``models``, ``latest_prediction``, and the
-    saved classifier's ``class_report`` and ``confusion_matrix`` on the last fold.
+    ``output`` receives ``label_distribution``, ``cv_detail``, ``cv_summary``, ``models``,
+    ``class_report``, ``confusion_matrix`` and ``latest_prediction``.
     """
     selected = checked_selection(store, experiment.interval, experiment.symbol)
     labelled = materialize(load_labelled(selected, steps, experiment))
+    write_result(materialize(label_counts(labelled)), output, "label_distribution", *SERIES)
     samples = samples_of(labelled)
     selection = select_model(samples, output, steps, experiment, source, refit_all=True)
+    write_last_fold_report(selection.detail, selection.summary, output, experiment.folds)
 
-    is_saved = F.col("model") == selection.best.best_ml_model
-    last_fold = selection.detail.where(is_saved).where(f"fold = {experiment.folds}")
-    keys = ["model", "fold"]
-    write_result(metrics.class_report(last_fold, keys), output, "class_report", "report_line")
-    write_result(metrics.confusion_matrix(last_fold, keys), output, "confusion_matrix", "y_true")
-
-    newest = forecast_inputs(labelled)
-    forecasts = _publish_forecasts(newest, selection.final_models, output, steps, experiment)
+    scores = score_with_all(forecast_inputs(labelled), selection.final_models)
+    forecasts = publish_forecasts(scores, output, steps, experiment)
     results = (*metrics.SELECTION_ORDER, "model_rank", "saved")
     return forecasts.join(selection.summary, "model").select(*forecasts.columns, *results)
-
-
-def _publish_forecasts(
-    newest: DataFrame, models: dict[str, Model], output: str, steps: Steps, experiment: Experiment
-) -> DataFrame:
-    forecasts = materialize(
-        forecast(newest, models, steps[experiment.interval], experiment.horizon)
-    )
-    write_result(forecasts, output, "latest_prediction", "symbol", "model")
-    return forecasts

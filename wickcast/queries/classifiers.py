@@ -198,6 +198,12 @@ def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_series_logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series of any interval, forecast by a logistic regression on its own samples."""
     store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
+    return series_training.logistic_per_series(store, scratch_path(spark, "forecast"), steps)
+
+
+def per_series_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``latest_forecast``, but each symbol's classifiers see only that symbol's samples."""
+    store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
     return series_training.forecast_per_series(store, scratch_path(spark, "forecast"), steps)
 
 

@@ -109,15 +109,17 @@ FROM ({ARRIVALS}) LEFT JOIN bar_intervals USING (interval_name)
 WHERE missing_value OR bad_price OR bad_amount OR bad_range OR off_grid
 """
 
-GAPS = f"""
+GAPS_OF = """
 SELECT symbol, interval_name, ts, lead(ts) OVER w AS next_ts,
        ceil((next_ts - ts) / step_seconds)::BIGINT - 1 AS missing_bars,
        least(row_number() OVER w, 16)::INTEGER AS spanning_labels
-FROM ({BARS}) JOIN bar_intervals USING (interval_name)
+FROM ({rows}) JOIN bar_intervals USING (interval_name)
 WINDOW w AS (PARTITION BY symbol, interval_name ORDER BY ts)
 QUALIFY next_ts - ts > step_seconds
 """
 
+GAPS = GAPS_OF.format(rows=BARS)
+
 DAILY_REVISIONS = f"""
 WITH timed AS (
     SELECT *, (epoch_us(received_at) - (ts + step_seconds) * 1000000) / 1e6 AS delay,

@@ -1,6 +1,6 @@
 """The results of ``store`` in plain DuckDB SQL, over views named like the tables."""
 
-from wickcast.queries.feed_sql import DECIMAL, FINITE_VALUES, LAST_CLOSED
+from wickcast.queries.feed_sql import DECIMAL, FINITE_VALUES, GAPS_OF, LAST_CLOSED
 from wickcast.schema import EXPORT_COLUMNS, FEATURES, INTEGER_FEATURES
 
 FEATURE_LIST = ", ".join(FEATURES)
@@ -84,6 +84,8 @@ USING (symbol, interval_name)
 GROUP BY 1, 2, 3, 4
 """
 
+GAPS = GAPS_OF.format(rows=STORED)
+
 NEWEST_COMPLETE = f"""
 SELECT * REPLACE (make_timestamp(ts * 1000000) AS iso)
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval_name ORDER BY ts DESC) - 1
