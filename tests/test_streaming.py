@@ -3,7 +3,17 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, STEP, candle, candles, planted_samples, table, wandering
+from tests.builders import (
+    START,
+    STEP,
+    candle,
+    candles,
+    entry,
+    page,
+    planted_samples,
+    table,
+    wandering,
+)
 from tests.comparing import assert_same_rows
 from wickcast.models.bundles import POOLED, Bundle
 from wickcast.models.fitted import single_class_model
@@ -13,8 +23,14 @@ from wickcast.operators.features import compute_features
 from wickcast.plans.refresh import FeatureTable
 from wickcast.schema import FEATURES
 from wickcast.session import materialize
-from wickcast.settings import DAY
-from wickcast.streaming.candles import LiveFeatures, LiveLabels, LiveMomentum, LiveResample
+from wickcast.settings import DAY, STANDARD_STEPS
+from wickcast.streaming.candles import (
+    LiveFeatures,
+    LiveLabels,
+    LiveMomentum,
+    LiveResample,
+    PageIngest,
+)
 from wickcast.streaming.models import LiveForecaster, LiveScoring, ScoreMonitor
 from wickcast.streaming.store import LiveStore
 
@@ -68,6 +84,15 @@ def test_a_refresh_leaves_older_partitions_alone_and_a_repeat_writes_nothing(spa
     assert features.rows.manifest() == manifest
 
 
+def test_a_page_that_lands_again_repeats_neither_candles_nor_faults(spark, deliver, tmp_path):
+    later = page(2, [entry(candle(0, 102)), []])
+    deliver(PageIngest, [later])
+    found = deliver(PageIngest, [page(1, [entry(candle(0, 101))]), later, page(3, "[")])
+    assert [(row.page_id, row.close) for row in found.collect()] == [(2, 102)]
+    faults = PageIngest(spark, str(tmp_path)).faults.read()
+    assert sorted(row.reason for row in faults.collect()) == ["bad_body", "short_entry"]
+
+
 def test_labels_mature_change_and_lapse(deliver):
     def matured(rows):
         found = deliver(LiveLabels, rows).collect()
@@ -143,3 +168,10 @@ def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, del
     assert list(found.model_version) == [1] * (400 - 98) + [2] * 120
     rose = [later["close"] > bar["close"] for bar, later in zip(bars[98:], bars[98 + 16 :])]
     assert ((found.prediction[: len(rose)] == "UP") == rose).mean() > 0.55
+
+
+def test_without_history_the_forecaster_starts_once_the_feed_can_train_it(spark, deliver):
+    history, bars = compute_features(candles(spark, [])), wandering(320)
+    arguments = (history, STANDARD_STEPS, Experiment(classifiers=(Logistic(),)))
+    assert deliver(LiveForecaster, bars[:300], *arguments).isEmpty()
+    assert deliver(LiveForecaster, bars[300:], *arguments).count() == 20

@@ -46,7 +46,8 @@ def in_segments(
     * ``series_rows``: the length of the whole series;
     * ``is_own``: false on borrowed neighbours. Filter on it once the windows are computed.
 
-    The keys and times of ``rows`` are counted first, so materialize an expensive input.
+    The keys and times of ``rows`` are counted first, so materialize an input that is expensive
+    or may change between reads.
     """
     size = SEGMENT_ROWS.of(rows.sparkSession)
     partition = f"PARTITION BY {', '.join(keys)}, segment"

@@ -39,7 +39,8 @@ def kline_closed_range(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -
 def kline_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Failed fetches, unreadable pages and malformed entries, as set aside with their reasons."""
     output = scratch_path(spark, "faults")
-    return quarantine_faults(_entries(spark, data_dir), output, strict=strict).drop("raw_text")
+    faults = quarantine_faults(_entries(spark, data_dir), output, strict=strict)
+    return faults.drop("raw_text", "fetched_at")
 
 
 def fetch_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:

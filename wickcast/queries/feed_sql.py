@@ -13,7 +13,7 @@ SELECT * FROM candles WHERE {IS_USABLE}
 QUALIFY row_number() OVER (PARTITION BY symbol, interval_name, ts ORDER BY arrival_id DESC) = 1
 """
 
-JUDGED_PAGES = """
+CHECKED_PAGES = """
 SELECT *, CASE WHEN http_status IS NULL THEN 'no_answer'
                WHEN http_status != 200 THEN 'http_error'
                WHEN json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'ARRAY' THEN 'bad_body'
@@ -43,7 +43,7 @@ FROM (
         SELECT page_id, symbol, interval_name, fetched_at, unnest(entries) AS entry,
                (generate_subscripts(entries, 1) - 1)::INTEGER AS entry_no
         FROM (SELECT *, json_extract(try_cast(body AS JSON), '$[*]') AS entries
-              FROM ({JUDGED_PAGES}) WHERE fault IS NULL)))
+              FROM ({CHECKED_PAGES}) WHERE fault IS NULL)))
 """
 
 DECODED_CANDLES = f"""
@@ -64,7 +64,7 @@ CLOSED_CANDLES = CLOSED_CANDLES_UP_TO.format(end=LAST_CLOSED)
 
 PAGE_FAULTS = f"""
 SELECT page_id, -1 AS entry_no, symbol, interval_name, fault AS reason, NULL::INTEGER AS bad_slot
-FROM ({JUDGED_PAGES}) WHERE fault IS NOT NULL
+FROM ({CHECKED_PAGES}) WHERE fault IS NOT NULL
 UNION ALL
 SELECT page_id, entry_no, symbol, interval_name,
        if(json_array_length(entry) < 9, 'short_entry', 'bad_value'),
@@ -81,7 +81,7 @@ WITH closed AS (
 SELECT symbol, interval_name, count(*) AS page_count, count(fault) AS failed_pages,
        last(fault IS NOT NULL ORDER BY fetched_at, page_id) AS last_failed, last_open_ms,
        coalesce(last_open_ms + 1, min(start_ms)) AS next_start_ms
-FROM ({JUDGED_PAGES}) JOIN bar_intervals USING (interval_name)
+FROM ({CHECKED_PAGES}) JOIN bar_intervals USING (interval_name)
 LEFT JOIN closed USING (symbol, interval_name)
 GROUP BY symbol, interval_name, last_open_ms
 """

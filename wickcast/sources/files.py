@@ -1,9 +1,12 @@
 """Files with one folder per series, and result files.
 
-A writer that replaces earlier output does so in a subfolder whose name it chooses itself, so
-nothing else at the given location is ever touched.
+Only the CSV files, which other programs pick up at a fixed place, replace their earlier version.
+They live in subfolders that the library names itself, so nothing else at a location is touched.
 """
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickcast.schema import (
@@ -63,9 +66,13 @@ def write_result(rows: DataFrame, location: str, name: str, *order: str) -> None
 
 
 def write_table(rows: DataFrame, location: str, name: str) -> DataFrame:
-    """Replace the Parquet table ``name`` with ``rows`` and return it as read back."""
-    path = f"{location}/{name}"
-    rows.write.parquet(path, mode="overwrite")
+    """Add ``rows`` to the Parquet table ``name`` and return them as read back.
+
+    Earlier runs' rows stay. The partition column ``written`` tells the runs apart, in time order.
+    """
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = f"{location}/{name}/written={stamp}"
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

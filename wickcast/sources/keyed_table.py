@@ -41,6 +41,9 @@ class KeyedTable:
 
     With ``version`` columns, the row with the greatest version wins whenever it arrives, so
     batches may be repeated and reordered. Without them the latest upsert wins.
+
+    The first key chooses a row's bucket, and ``time_key``, in epoch seconds, its period. A table
+    without that key has a single period.
     """
 
     def __init__(
@@ -49,11 +52,13 @@ class KeyedTable:
         path: str,
         keys: Sequence[str] = KEY,
         version: Sequence[str] = (),
+        time_key: str = "ts",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.version = tuple(version)
+        self.time_key = time_key if time_key in keys else None
         self._manifests = _ManifestFolder(spark, f"{self.path}/manifests")
 
     @property
@@ -134,7 +139,7 @@ class KeyedTable:
         return replace(current, number=current.number + 1, columns={**current.columns, **added})
 
     def _partition_columns(self, manifest: Manifest) -> list[str]:
-        period = floor_divide("ts", manifest.period_seconds) if "ts" in self.keys else "0L"
+        period = floor_divide(self.time_key, manifest.period_seconds) if self.time_key else "0L"
         leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
         bucket = f"pmod(xxhash64({leading_key}), {manifest.buckets})"
         return [f"{value} AS {name}" for value, name in zip((period, bucket), _PARTITION)]

@@ -18,7 +18,6 @@ from wickcast.plans.refresh import FeatureTable, LabelTable
 from wickcast.schema import CANDLE_SCHEMA, KEY, PAGE_SCHEMA, RAW_VALUES, SERIES
 from wickcast.session import concurrently, materialize
 from wickcast.settings import HORIZON, STANDARD_STEPS, WINDOW, Steps
-from wickcast.sources.files import write_table
 from wickcast.sources.keyed_table import KeyedTable
 from wickcast.streaming.job import StreamJob
 
@@ -32,17 +31,15 @@ class PageIngest(StreamJob):
         super().__init__(spark, location)
         self.steps = steps
         self.candles = KeyedTable(spark, f"{location}/candles", version=klines.ENTRY_ORDER)
+        fault_key = (*klines.ENTRY_ORDER, "fetch_ts")
+        self.faults = KeyedTable(spark, f"{location}/quarantine", fault_key, time_key="fetch_ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = materialize(klines.parse_entries(klines.distinct_pages(batch)))
         closed = klines.closed_when_fetched(klines.candles_of(entries), self.steps)
-        faults, quarantine = klines.faults_of(entries), f"{self.location}/quarantine"
-        writes = [
-            lambda: write_table(faults, quarantine, f"batch={batch_id}"),
-            lambda: self.candles.upsert(
-                keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
-            ),
-        ]
+        latest = keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
+        faults = klines.faults_of(entries).selectExpr("*", "unix_seconds(fetched_at) AS fetch_ts")
+        writes = [lambda: self.faults.upsert(faults), lambda: self.candles.upsert(latest)]
         concurrently(self.spark, writes)
 
     def read(self) -> DataFrame:
