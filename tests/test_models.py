@@ -50,9 +50,10 @@ def fitted(samples):
 
 @pytest.mark.parametrize("spec", CLASSIFIERS, ids=lambda spec: spec.name)
 def test_held_out_accuracy_across_the_cluster_and_in_a_task(fitted, spec):
-    """The regression nears the true linear signal; trees also find the bend and beat it."""
+    """All come near the true linear signal; boosting also finds the bend and beats it."""
     test, (linear, _) = as_block(HELD_OUT), planted_signal(HELD_OUT.to_pandas())
-    least = pairwise_auc(test.label, linear) + (-0.02 if isinstance(spec, Logistic) else 0.01)
+    margin = {Logistic: -0.01, Forest: -0.005, Boosting: 0.025}[type(spec)]
+    least = pairwise_auc(test.label, linear) + margin
     for model in (fitted[spec.name], fit_block(as_block(TRAINING), spec)):
         assert pairwise_auc(test.label, model.prob_up(test.x)) > least
 

@@ -36,17 +36,19 @@ def clean_values(rows: DataFrame) -> DataFrame:
 
     Features that arrive as text are converted. All other columns pass unchanged.
     """
-    return rows.selectExpr(*(f"{_cleaned(name, kind)} AS `{name}`" for name, kind in rows.dtypes))
+    return rows.selectExpr(*(_cleaned(name, sql_type) for name, sql_type in rows.dtypes))
 
 
 def _cleaned(name: str, sql_type: str) -> str:
-    column, name = f"`{name}`", name.lower()
+    value = column = f"`{name}`"
     number = column if sql_type == "double" else f"try_cast({column} AS double)"
-    if name == "iso":
-        return as_utc(column, sql_type)
-    if name in INTEGER_FEATURES:
-        return column if sql_type in ("int", "bigint") else whole_number(number)
-    return finite(number) if name in FEATURES else column
+    if name.lower() == "iso":
+        value = as_utc(column, sql_type)
+    elif name.lower() in INTEGER_FEATURES:
+        value = column if sql_type in ("int", "bigint") else whole_number(number)
+    elif name.lower() in FEATURES:
+        value = finite(number)
+    return column if value == column else f"{value} AS {column}"
 
 
 def store_version(store: DataFrame) -> tuple[str, ...]:

@@ -42,7 +42,7 @@ def export_features(rows: DataFrame, location: str, *, keep_other_series: bool =
         require_columns(rows, EXPORT_COLUMNS)
         .repartitionByRange(*KEY)
         .sortWithinPartitions(*KEY)
-        .selectExpr(*SERIES, *(f"{name} AS {name}" for name in EXPORT_HEADER))
+        .selectExpr(*SERIES, *(x if x.islower() else f"{x.lower()} AS {x}" for x in EXPORT_HEADER))
         .write.partitionBy(*SERIES)
         .options(**_CSV_OPTIONS)
         .option("partitionOverwriteMode", "dynamic" if keep_other_series else "static")

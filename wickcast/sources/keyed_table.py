@@ -11,6 +11,7 @@ import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,27 +165,26 @@ class KeyedTable:
         Ranges of keys spread a hot series over many tasks, bring the versions of a key together
         and leave each file in key order, so that readers skip row groups by series and time.
         """
-        given = {name.lower() for name in batch.columns}
-        partition_columns = self._partition_columns(manifest)
-        rows = batch.selectExpr(
-            *(
-                f"cast({f'`{name}`' if name in given else 'NULL'} AS {sql_type}) AS `{name}`"
-                for name, sql_type in manifest.columns.items()
-            ),
-            *partition_columns,
-            "true AS is_incoming",
-        )
+        given = {name.lower(): sql_type for name, sql_type in batch.dtypes}
+
+        def conformed(name: str, sql_type: str) -> str:
+            # Each needless alias doubles the constraints that Spark derives from a wide filter.
+            if name in spelled and given[name] == sql_type:
+                return f"`{name}`"
+            return f"cast({f'`{name}`' if name in given else 'NULL'} AS {sql_type}) AS `{name}`"
+
+        spelled, partition = batch.columns, self._partition_columns(manifest)
+        columns = starmap(conformed, manifest.columns.items())
+        rows = batch.selectExpr(*columns, *partition, "true AS is_incoming")
         if stored:
-            rows = rows.union(
-                self._read(manifest, stored).selectExpr("*", *partition_columns, "false")
-            )
+            rows = rows.union(self._read(manifest, stored).selectExpr("*", *partition, "false"))
 
         place = (*_PARTITION, *self.keys)
         newest_first = ", ".join(f"{name} DESC" for name in (*self.version, "is_incoming"))
         versions = f"OVER (PARTITION BY {', '.join(place)} ORDER BY {newest_first})"
         kept = {
             name: F.expr(f"coalesce(`{name}`, lead(`{name}`) {versions})")
-            for name in manifest.columns.keys() - given
+            for name in manifest.columns.keys() - given.keys()
         }
         return (
             rows.repartitionByRange(*place)
