@@ -87,6 +87,7 @@ def compute_features(
     """
     formulas = {"iso": as_time("ts")} | {x: finite(_FORMULAS.get(x, x)) for x in _STEPS | _FORMULAS}
     outputs = {name: formulas.get(name, name) for name in columns}
+    # Spark cannot prune columns through a Python pass, so the unused ones are never asked for.
     used = set(re.findall(r"\w+", " ".join(outputs.values())))
     statistics = {name: statistic for name, statistic in _ROLLING.items() if name in used}
     rolled = {statistic.column for statistic in statistics.values()}

@@ -60,6 +60,27 @@ def read_feature_export(spark: SparkSession, location: str) -> DataFrame:
     return _with_folder_names(rows).select(*SERIES, *EXPORT_COLUMNS)
 
 
+def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The raw lines of untrusted CSV files in one folder per series, for ``operators.imports``.
+
+    A file changed later has a greater ``file_id``. ``line_no`` is 1 on the header and rises through
+    the file, with a jump wherever a large file was split between tasks.
+    """
+    changed = "unix_seconds(_metadata.file_modification_time)"
+    in_split = "row_number() OVER (PARTITION BY file_id, split_start ORDER BY read_no)"
+    lines = spark.read.schema("value string, symbol string, interval_name string").text(location)
+    placed = lines.selectExpr(
+        *SERIES,
+        "value AS line",
+        f"shiftleft({changed}, 31) + pmod(xxhash64(_metadata.file_path), {2**31}) AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS read_no",
+    )
+    return _with_folder_names(placed).selectExpr(
+        "file_id", f"split_start + {in_split} AS line_no", *SERIES, "line"
+    )
+
+
 def write_result(rows: DataFrame, location: str, name: str, *order: str) -> None:
     """Replace the result ``name`` with CSV files that hold ``rows`` in the given order."""
     rows.orderBy(*order).write.options(**_CSV_OPTIONS).csv(f"{location}/{name}", mode="overwrite")

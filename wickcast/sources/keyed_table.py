@@ -132,6 +132,8 @@ class KeyedTable:
 
     def _widened(self, current: Manifest | None, columns: Iterable[tuple[str, str]]) -> Manifest:
         if current is None:
+            if self._manifests.siblings() - {"data", "manifests"}:
+                raise FileExistsError(f"{self.path} holds other files, which a table would hide")
             cores = self.spark.sparkContext.defaultParallelism
             buckets = math.ceil(cores / TABLE_CORES_PER_BUCKET.of(self.spark))
             current = Manifest(0, TABLE_PERIOD_DAYS.of(self.spark) * DAY, buckets, {}, [])
@@ -166,14 +168,15 @@ class KeyedTable:
         and leave each file in key order, so that readers skip row groups by series and time.
         """
         given = {name.lower(): sql_type for name, sql_type in batch.dtypes}
+        exact = set(batch.dtypes)
 
         def conformed(name: str, sql_type: str) -> str:
             # Each needless alias doubles the constraints that Spark derives from a wide filter.
-            if name in spelled and given[name] == sql_type:
+            if (name, sql_type) in exact:
                 return f"`{name}`"
             return f"cast({f'`{name}`' if name in given else 'NULL'} AS {sql_type}) AS `{name}`"
 
-        spelled, partition = batch.columns, self._partition_columns(manifest)
+        partition = self._partition_columns(manifest)
         columns = starmap(conformed, manifest.columns.items())
         rows = batch.selectExpr(*columns, *partition, "true AS is_incoming")
         if stored:
@@ -204,6 +207,7 @@ class _ManifestFolder:
         self._newest: Manifest | None = None
 
     def newest(self) -> Manifest | None:
+        """Numbers have no holes, so doubling strides find the last without listing them all."""
         known = self._newest.number if self._newest else 0
         number = known
         while self._files.exists(self._file(number + 1)):
@@ -215,6 +219,12 @@ class _ManifestFolder:
             self._newest = self._load(number)
         return self._newest
 
+    def siblings(self) -> set[str]:
+        """The names in the table's own folder."""
+        table = self._folder.getParent()
+        entries = self._files.listStatus(table) if self._files.exists(table) else []
+        return {entry.getPath().getName() for entry in entries}
+
     def add(self, manifest: Manifest) -> None:
         draft = self._hadoop_path(self._folder, f"draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
