@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import table
 from wickcast.functions.windows import lag, lead
 from wickcast.operators.segments import in_segments
+from wickcast.session import full_parallelism
 from wickcast.settings import SEGMENT_ROWS
 
 SCHEMA = "symbol string, interval_name string, ts bigint, version int"
@@ -50,6 +52,20 @@ def test_no_window_partition_grows_with_a_hot_series(spark, set_limit):
     assert sizes.max() <= 1_600 + 98 + 16 + 2 * 100
 
 
+def test_a_large_input_gets_more_tasks_and_keeps_middling_series_whole(spark, set_limit):
+    set_limit(SEGMENT_ROWS, 1_600)
+    cores = full_parallelism(spark)
+    total = 16 * cores * 1_600
+    rows = spark.range(total).selectExpr(
+        "if(id < 5000, 'MIDDLING', 'HOT') AS symbol", "'1s' AS interval_name", "id AS ts"
+    )
+    own = in_segments(rows, before=98).where("is_own").selectExpr("*", "spark_partition_id() task")
+    figures = map(F.expr, ("count(*)", "max(segment)", "count(DISTINCT task)"))
+    hot, middling = own.groupBy("symbol").agg(*figures).orderBy("symbol").collect()
+    assert middling[1:] == (5_000, 0, 1)
+    assert hot[1] == total - 5_000 and hot[3] > cores
+
+
 def test_a_flood_of_copies_is_reduced_before_the_shuffle(spark, set_limit, capsys):
     set_limit(SEGMENT_ROWS, 100)
     flood = spark.range(30_000).selectExpr(

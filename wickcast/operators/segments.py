@@ -1,7 +1,7 @@
 """Ordered windows over series of any length.
 
 A window partitioned by series puts each series in one task, and a single series may be a large
-part of the table. So a long series is cut into *segments* of a fixed number of rows, and each
+part of the table. So a long series is cut into *segments* of a bounded number of rows, and each
 segment also receives copies of the neighbouring rows that its windows reach. Windows count rows
 and series have gaps, so the cuts come from counted rows, never from clock time.
 
@@ -9,6 +9,7 @@ The rows themselves are shuffled once. That shuffle also serves to drop supersed
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ _SLOTS_PER_ERA = 256
 # With more copies and old versions than this many segments' worth in one segment, they are
 # dropped before the shuffle.
 _CROWDED = 2
+# Where every core has many segments' worth of rows anyway, a series of up to this many stays whole.
+# That spares two years of 5- or 15-minute candles the routing.
+_WHOLE_SEGMENTS = 4
+# The shuffle has no task of fewer rows than this, and grows with the input up to so many per core.
 _LEAST_TASK_ROWS = 4_000
+_MOST_TASKS_PER_CORE = 16
 
 
 def in_segments(
@@ -54,50 +60,67 @@ def in_segments(
     row_no = f"bigint(row_number() OVER ({partition} ORDER BY ts))"
     series_rows = f"count(*) OVER ({partition})"
 
-    # Each long series sets one of 64 bits: a fixed-size filter that passes few of the short ones.
-    own_bit = f"shiftleft(1L, pmod(hash({', '.join(keys)}), 64))"
-    lengths = rows.groupBy(*keys).count()
-    total, long_bits = lengths.selectExpr(
-        "ifnull(sum(count), 0)", f"bit_or({own_bit}) FILTER (WHERE count > {size})"
-    ).first()
-    tasks = min(full_parallelism(rows.sparkSession), 1 + total // _LEAST_TASK_ROWS)
-    if long_bits is None:
-        whole = rows.repartition(tasks, *keys).selectExpr("*", "0L AS segment")
+    census = _take_census(rows, keys, size)
+    if census.maybe_long is None:
+        whole = rows.repartition(census.tasks, *keys).selectExpr("*", "0L AS segment")
         whole = _drop_superseded(whole, partition, version)
         return whole.selectExpr(
-            "*", f"{row_no} AS row_no", f"{series_rows} AS series_rows", "true AS is_own"
+            "*", "true AS is_own", f"{row_no} AS row_no", f"{series_rows} AS series_rows"
         )
 
-    maybe_long = rows.where(f"({own_bit} & {long_bits}L) != 0")
-    routes = materialize(_routes(maybe_long, keys, size, before, after))
+    slots = _long_slots(rows.where(census.maybe_long), keys, size, census.longest_whole)
+    routes = materialize(_routes(slots, keys, size, before, after))
     if version and _is_crowded(routes, keys, size):
         rows = keep_latest(rows, *version, keys=(*keys, "ts"))
-    routed = _follow(rows, routes, keys, size).repartition(tasks, *keys, "segment")
-    routed = _drop_superseded(routed, partition, version)
+    routed = _follow(rows, routes, keys, size).repartition(census.tasks, *keys, "segment")
     skipped = f"first(rows_before) OVER ({partition} ORDER BY ts ROWS UNBOUNDED PRECEDING)"
     return (
-        routed.selectExpr(
+        _drop_superseded(routed, partition, version)
+        .selectExpr(
             "*",
             f"coalesce({skipped}, 0) + {row_no} AS row_no",
             f"coalesce(counted_rows, {series_rows}) AS series_rows",
         )
-        .selectExpr("*", f"(row_no - 1) div {size} = segment AS is_own")
         .drop("rows_before", "counted_rows")
     )
 
 
+class _Census(NamedTuple):
+    """What follows from the lengths of the series."""
+
+    tasks: int
+    longest_whole: int
+    # A condition that all longer series meet, and few others. None if there is no such series.
+    maybe_long: str | None
+
+
+def _take_census(rows: DataFrame, keys: Sequence[str], size: int) -> _Census:
+    """Count the series. Each long one sets one of 64 bits, so the answer has a fixed size."""
+    own_bit = f"shiftleft(1L, pmod(hash({', '.join(keys)}), 64))"
+    limits = (size, _WHOLE_SEGMENTS * size)
+    longer = (f"bit_or({own_bit}) FILTER (WHERE count > {limit})" for limit in limits)
+    total, *bits = rows.groupBy(*keys).count().selectExpr("ifnull(sum(count), 0)", *longer).first()
+
+    cores = full_parallelism(rows.sparkSession)
+    tasks_per_core = min(max(total // (cores * size), 1), _MOST_TASKS_PER_CORE)
+    chosen = 1 if tasks_per_core == _MOST_TASKS_PER_CORE else 0
+    return _Census(
+        tasks=min(cores * tasks_per_core, 1 + total // _LEAST_TASK_ROWS),
+        longest_whole=limits[chosen],
+        maybe_long=f"({own_bit} & {bits[chosen]}L) != 0" if bits[chosen] else None,
+    )
+
+
 def _slot(size: int) -> str:
     return f"(ts div {max(1, size // _SLOTS_PER_SEGMENT)})"
 
 
-def _routes(rows: DataFrame, keys: Sequence[str], size: int, before: int, after: int) -> DataFrame:
-    """For every long series and era, the range of slots that each segment needs.
+def _long_slots(rows: DataFrame, keys: Sequence[str], size: int, longest_whole: int) -> DataFrame:
+    """For every long series and slot: its ``arrivals``, distinct ``times`` and ``rows_before``.
 
     The only window over a whole series runs here, on one row per slot of the calendar.
     """
     series = f"PARTITION BY {', '.join(keys)}"
-    first_segment = f"greatest(rows_before - {after}, 0) div {size}"
-    last_segment = f"(least(rows_before + times + {before}, counted_rows) - 1) div {size}"
     return (
         rows.groupBy(*keys, F.expr(f"{_slot(size)} AS slot"))
         .agg(F.count("*").alias("arrivals"), F.size(F.collect_set("ts")).alias("times"))
@@ -105,16 +128,35 @@ def _routes(rows: DataFrame, keys: Sequence[str], size: int, before: int, after:
             "*",
             f"sum(times) OVER ({series} ORDER BY slot) - times AS rows_before",
             f"sum(times) OVER ({series}) AS counted_rows",
-            f"sum(arrivals) OVER ({series}) > {size} AS is_long",
-            f"slot div {_SLOTS_PER_ERA} AS era",
+            f"max(times) OVER ({series}) AS fullest_slot",
+            f"sum(arrivals) OVER ({series}) > {longest_whole} AS is_long",
         )
         .where("is_long")
-        .selectExpr("*", f"explode(sequence({first_segment}, {last_segment})) AS segment")
+    )
+
+
+def _routes(slots: DataFrame, keys: Sequence[str], size: int, before: int, after: int) -> DataFrame:
+    """For every long series and era, the range of slots that each segment needs, and owns.
+
+    A slot belongs wholly to the segment of its first row, so it may overhang that segment's end.
+    """
+    reach = f"(fullest_slot - 1 + {after})" if after else "0"
+    first_segment = f"greatest(rows_before - {reach}, 0) div {size}"
+    last_segment = f"(least(rows_before + times + {before}, counted_rows) - 1) div {size}"
+    own_slot = f"if(rows_before div {size} = segment, slot, NULL)"
+    return (
+        slots.selectExpr(
+            "*",
+            f"slot div {_SLOTS_PER_ERA} AS era",
+            f"explode(sequence({first_segment}, {last_segment})) AS segment",
+        )
         .groupBy(*keys, "era", "segment", "counted_rows")
         .agg(
-            F.min("slot").alias("first_slot"),
-            F.max("slot").alias("last_slot"),
-            F.min("rows_before").alias("rows_before"),
+            F.expr("min(slot) AS first_slot"),
+            F.expr("max(slot) AS last_slot"),
+            F.expr(f"min({own_slot}) AS first_own_slot"),
+            F.expr(f"max({own_slot}) AS last_own_slot"),
+            F.expr("min(rows_before) AS rows_before"),
             F.expr("sum(arrivals - times) AS copies"),
         )
     )
@@ -132,10 +174,17 @@ def _follow(rows: DataFrame, routes: DataFrame, keys: Sequence[str], size: int)
         f"{_slot(size)} div {_SLOTS_PER_ERA} = route.era",
         f"{_slot(size)} >= route.first_slot AND {_slot(size)} <= route.last_slot",
     ]
+    is_owned = f"{_slot(size)} >= first_own_slot AND {_slot(size)} <= last_own_slot"
     return (
         rows.alias("source")
         .join(broadcast_if_small(routes).alias("route"), F.expr(" AND ".join(conditions)), "left")
-        .selectExpr("source.*", "coalesce(segment, 0) AS segment", "rows_before", "counted_rows")
+        .selectExpr(
+            "source.*",
+            "coalesce(route.segment, 0) AS segment",
+            f"route.segment IS NULL OR ({is_owned}) IS TRUE AS is_own",
+            "rows_before",
+            "counted_rows",
+        )
     )
 
 
