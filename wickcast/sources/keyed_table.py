@@ -4,19 +4,24 @@ Rows are partitioned by period of time and bucket of symbols. An upsert merges t
 its batch touches into a fresh folder, then publishes a small manifest that says which folder holds
 each partition. Nothing is overwritten, so a write that fails or is stopped leaves the table as it
 was, and a reader keeps the state it started with. One job writes to a table at a time.
+
+A partition that is sent the same rows as last time is left alone. So a retry writes nothing, and a
+daily run that sends a whole year of features rewrites only that year's two ends.
 """
 
 import json
 import math
 import uuid
+import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickcast.functions.numbers import floor_divide
+from wickcast.functions.numbers import floor_divide, named
 from wickcast.schema import KEY, require_columns
 from wickcast.session import materialize
 from wickcast.settings import DAY, TABLE_CORES_PER_BUCKET, TABLE_PERIOD_DAYS
@@ -24,6 +29,19 @@ from wickcast.settings import DAY, TABLE_CORES_PER_BUCKET, TABLE_PERIOD_DAYS
 _PARTITION = ("table_period", "table_bucket")
 
 
+class Partition(NamedTuple):
+    """A period and bucket of a table, its folder, and the hash of the rows last sent to it."""
+
+    period: int
+    bucket: int
+    folder: str
+    last_sent: int | None = None
+
+    @property
+    def place(self) -> tuple[int, int]:
+        return self.period, self.bucket
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One published state of a table."""
@@ -33,8 +51,7 @@ class Manifest:
     buckets: int
     # SQL types by lower-case column name, in table order.
     columns: dict[str, str]
-    # The period, bucket and folder of every partition.
-    partitions: list[tuple[int, int, str]]
+    partitions: list[Partition]
 
 
 class KeyedTable:
@@ -83,14 +100,22 @@ class KeyedTable:
         manifest = self.manifest()
         return self._read(manifest, manifest.partitions)
 
+    def read_one(self, value: str | int) -> DataFrame:
+        """The rows whose first key, usually the symbol, has this value. Opens only its bucket."""
+        manifest, name = self.manifest(), self.keys[0]
+        wanted = self.spark.range(1).select(F.lit(value).alias(name))
+        (bucket,) = wanted.selectExpr(self._bucket(manifest)).first()
+        rows = self._read(manifest, [p for p in manifest.partitions if p.bucket == bucket])
+        return rows.where(F.col(name) == value)
+
     def read_near(self, rows: DataFrame, *, and_later: bool = False) -> DataFrame:
         """Only the partitions where the keys of ``rows`` belong, and if asked all later ones."""
         manifest = self.manifest()
         touched = self._touched(manifest, rows)
         if not and_later:
-            return self._read(manifest, [p for p in manifest.partitions if p[:2] in touched])
+            return self._read(manifest, [p for p in manifest.partitions if p.place in touched])
         first = {bucket: period for period, bucket in sorted(touched, reverse=True)}
-        later = [p for p in manifest.partitions if p[0] >= first.get(p[1], math.inf)]
+        later = [p for p in manifest.partitions if p.period >= first.get(p.bucket, math.inf)]
         return self._read(manifest, later)
 
     def widen(self, columns: Iterable[tuple[str, str]]) -> None:
@@ -111,21 +136,29 @@ class KeyedTable:
         """
         batch = materialize(require_columns(batch, {*self.keys, *self.version, *batch.columns}))
         manifest = self._widened(self._manifests.newest(), batch.dtypes)
-        touched = self._touched(manifest, batch)
+        known = {p.place: p.last_sent for p in manifest.partitions}
+        hashes = self._hashes(manifest, batch)
+        touched = {place for place, sent in hashes.items() if sent != known.get(place)}
         if not touched:
             self.widen(batch.dtypes)
             return
         folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
-        stored = [p for p in manifest.partitions if p[:2] in touched]
-        merged = self._merge(manifest, stored, batch)
-        merged.write.partitionBy(*_PARTITION).parquet(f"{self.path}/data/{folder}")
-        untouched = [p for p in manifest.partitions if p[:2] not in touched]
-        rewritten = [(period, bucket, folder) for period, bucket in sorted(touched)]
+        stored = [p for p in manifest.partitions if p.place in touched]
+        # Measured values hardly repeat, so a dictionary of them would be built only to be dropped.
+        plain = {
+            f"parquet.enable.dictionary#{name}": False
+            for name, sql_type in manifest.columns.items()
+            if sql_type == "double"
+        }
+        writer = self._merge(manifest, stored, batch).write.options(**plain)
+        writer.partitionBy(*_PARTITION).parquet(f"{self.path}/data/{folder}")
+        untouched = [p for p in manifest.partitions if p.place not in touched]
+        rewritten = [Partition(*place, folder, hashes[place]) for place in sorted(touched)]
         self._publish(replace(manifest, partitions=untouched + rewritten))
 
     def live_paths(self) -> list[str]:
         """The folders that hold the current rows. Other data is history and may be expired."""
-        return [self._path_of(*partition) for partition in self.manifest().partitions]
+        return list(map(self._path_of, self.manifest().partitions))
 
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.add(manifest)
@@ -143,24 +176,39 @@ class KeyedTable:
 
     def _partition_columns(self, manifest: Manifest) -> list[str]:
         period = floor_divide(self.time_key, manifest.period_seconds) if self.time_key else "0L"
+        return named(dict(zip(_PARTITION, (period, self._bucket(manifest)))))
+
+    def _bucket(self, manifest: Manifest) -> str:
         leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
-        bucket = f"pmod(xxhash64({leading_key}), {manifest.buckets})"
-        return [f"{value} AS {name}" for value, name in zip((period, bucket), _PARTITION)]
+        return f"pmod(xxhash64({leading_key}), {manifest.buckets})"
 
     def _touched(self, manifest: Manifest, rows: DataFrame) -> set[tuple[int, int]]:
         """The partitions of ``rows``. The calendar and the bucket count bound their number."""
         partitions = rows.selectExpr(*self._partition_columns(manifest)).distinct()
         return set(map(tuple, partitions.collect()))
 
-    def _path_of(self, period: int, bucket: int, folder: str) -> str:
+    def _hashes(self, manifest: Manifest, batch: DataFrame) -> dict[tuple[int, int], int]:
+        """For each partition of the batch, a hash of its rows that ignores their order."""
+        # Spark's hash skips NULL, so every value follows its column's number.
+        cells = ", ".join(
+            f"{number}, to_json(`{name}`)" if "<" in sql_type else f"{number}, `{name}`"
+            for number, (name, sql_type) in enumerate(batch.dtypes)
+        )
+        layout = zlib.crc32(str(batch.dtypes).encode())
+        total = F.expr(f"sum(cast(xxhash64({layout}L, {cells}) AS decimal(28)))")
+        sums = batch.groupBy(*map(F.expr, self._partition_columns(manifest))).agg(total)
+        return {(period, bucket): int(sent) for period, bucket, sent in sums.collect()}
+
+    def _path_of(self, partition: Partition) -> str:
+        period, bucket, folder, _ = partition
         return f"{self.path}/data/{folder}/table_period={period}/table_bucket={bucket}"
 
-    def _read(self, manifest: Manifest, partitions: Sequence[tuple[int, int, str]]) -> DataFrame:
+    def _read(self, manifest: Manifest, partitions: Sequence[Partition]) -> DataFrame:
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in manifest.columns.items())
-        return self.spark.read.schema(schema).parquet(*(self._path_of(*p) for p in partitions))
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, partitions))
 
     def _merge(
-        self, manifest: Manifest, stored: Sequence[tuple[int, int, str]], batch: DataFrame
+        self, manifest: Manifest, stored: Sequence[Partition], batch: DataFrame
     ) -> DataFrame:
         """The new content of the touched partitions, in one shuffle and one sort.
 
@@ -246,4 +294,5 @@ class _ManifestFolder:
             content = json.loads(stream.readAllBytes())
         finally:
             stream.close()
-        return Manifest(**{**content, "partitions": list(map(tuple, content["partitions"]))})
+        partitions = list(starmap(Partition, content.pop("partitions")))
+        return Manifest(**content, partitions=partitions)
