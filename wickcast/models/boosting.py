@@ -11,7 +11,6 @@ cohort, which tells how each tree changes the gradients of the next.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
@@ -51,8 +50,8 @@ class BoostingFit:
         """The block's sums for every cohort, flattened in their order."""
         spec = self.spec
         exceeds = np.ascontiguousarray(block.x.T)[:, None] > self.thresholds[..., None]
-        bins = exceeds.sum(axis=1, dtype=np.uint8)
         goes_right = exceeds.reshape(self.thresholds.size, -1)
+        bins = np.ascontiguousarray(exceeds.sum(axis=1, dtype=np.uint8).T)
 
         # Margins are recomputed from the finished trees, so tasks hold no state between passes.
         reached = self._nodes(slice(self.finished), spec.depth, goes_right)
@@ -60,14 +59,15 @@ class BoostingFit:
         weight = self.class_weights[block.label] / self.unit
         slopes = np.rint(weight * [p - block.label, p * (1 - p)])
 
-        sums = []
+        binned, sums = _BinnedBlock(bins, slopes, spec.bins), []
         for trees, level in self.cohorts:
             width, nodes = 2**level, self._nodes(trees, level, goes_right).astype(np.int32)
             lots = self.salts[trees, None] * block.draw.astype(np.uint32)
             # Samples that a tree leaves out go to a spare node.
             drawn = np.where(lots < spec.row_share * DRAW_RANGE, nodes, width)
             if level < spec.depth:
-                sums += self._histograms(trees, width, drawn, bins, slopes)
+                for offered, own_nodes in zip(self.offered[trees], drawn):
+                    sums += binned.histograms(own_nodes, width, offered)
             else:
                 sums += _leaf_sums(width, drawn, nodes, slopes)
         return np.concatenate(sums)
@@ -110,19 +110,6 @@ class BoostingFit:
             nodes += nodes + turns.view(np.uint8)
         return nodes
 
-    def _histograms(
-        self, trees: slice, width: int, drawn: np.ndarray, bins: np.ndarray, slopes: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """Per tree, its gradients and then its curvatures, by node, offered feature and bin."""
-        first_bins = self.spec.bins * np.arange(self.offered.shape[1], dtype=np.int32)[:, None]
-        per_node = len(first_bins) * self.spec.bins
-        both = np.tile(slopes[0] * _APART + slopes[1], len(first_bins))
-        for offered, first_cells in zip(self.offered[trees], drawn * per_node):
-            cells = bins[offered] + first_bins + first_cells
-            packed = np.bincount(cells.ravel(), both, width * per_node)[: width * per_node]
-            gradients = np.floor(packed / _APART)
-            yield from (gradients, packed - gradients * _APART)
-
     def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.spec.l1, self.spec.l1)
 
@@ -154,6 +141,35 @@ class BoostingFit:
         self.finished = trees.stop
 
 
+class _BinnedBlock:
+    """A block's samples by bin of every feature, with their gradients and curvatures."""
+
+    def __init__(self, bins: np.ndarray, slopes: np.ndarray, bin_count: int) -> None:
+        self.shape = (bins.shape[1], bin_count)
+        self.cells = bins + bin_count * np.arange(bins.shape[1], dtype=np.int32)
+        self.both = slopes[0] * _APART + slopes[1]
+        (self.total,) = self._sums(np.arange(len(bins)), np.zeros(len(bins), np.intp), 1)
+
+    def histograms(self, nodes: np.ndarray, width: int, offered: np.ndarray) -> list[np.ndarray]:
+        """A tree's gradients and its curvatures, each by node, offered feature and bin.
+
+        Most samples share one node. Its sums are what the others leave of the block's total.
+        """
+        fullest = np.bincount(nodes).argmax()
+        others = np.flatnonzero(nodes != fullest)
+        sums = self._sums(others, nodes[others].astype(np.intp), width + 1)
+        sums[fullest] = self.total - sums.sum(axis=0)
+        packed = sums[:width].take(offered, axis=1).ravel()
+        gradients = np.floor(packed / _APART)
+        return [gradients, packed - gradients * _APART]
+
+    def _sums(self, samples: np.ndarray, nodes: np.ndarray, width: int) -> np.ndarray:
+        per_node = math.prod(self.shape)
+        cells = self.cells.take(samples, axis=0) + per_node * nodes[:, None]
+        weights = self.both[samples].repeat(self.shape[0])
+        return np.bincount(cells.ravel(), weights, width * per_node).reshape(width, *self.shape)
+
+
 def _leaf_sums(
     width: int, drawn: np.ndarray, nodes: np.ndarray, slopes: np.ndarray
 ) -> list[np.ndarray]:
