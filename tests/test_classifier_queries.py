@@ -88,9 +88,8 @@ def assert_forecasts(found: pd.DataFrame, newest: pd.DataFrame) -> None:
 
 
 def test_logistic_walk_forward(spark, data_dir, fold_optimum):
-    found, exact = by_candle(
-        classifiers.logistic_walk_forward(spark, data_dir).toPandas()
-    ), fold_optimum()
+    found = by_candle(classifiers.logistic_walk_forward(spark, data_dir).toPandas())
+    exact = fold_optimum()
     for name in ("fold", LABEL, "prob_up"):
         assert_close(found[name], exact[name])
 
@@ -117,9 +116,7 @@ def test_walk_forward_evaluation(spark, data_dir, fold_optimum):
 
 
 def test_penalty_search(spark, data_dir, fold_optimum):
-    found = classifiers.logistic_penalty_search(spark, data_dir).toPandas().sort_values(
-        "penalty_rank"
-    )
+    found = classifiers.logistic_penalty_search(spark, data_dir).orderBy("penalty_rank").toPandas()
     assert sorted(found.penalty) == list(classifiers.PENALTIES)
     assert found.macro_f1.is_monotonic_decreasing
     for row in found.itertuples():
@@ -166,9 +163,8 @@ def test_final_model_bundle(spark, data_dir, quarter_hours):
 
 @pytest.mark.parametrize("query", [classifiers.latest_forecast, jobs.train_select_forecast])
 def test_forecasts(spark, data_dir, quarter_hours, optimum, query):
-    found, newest = query(spark, data_dir).toArrow().to_pandas(), quarter_hours(
-        store_sql.NEWEST_COMPLETE
-    )
+    found = query(spark, data_dir).toArrow().to_pandas()
+    newest = quarter_hours(store_sql.NEWEST_COMPLETE)
     assert_forecasts(found, newest)
     assert_close(by_candle(found[found.model == Logistic.name]).prob_up, optimum(newest))
     if "saved" in found:

@@ -12,7 +12,7 @@ from tests.builders import START, STEP, planted_samples, planted_signal
 from tests.comparing import assert_same_rows
 from wickcast.errors import SchemaError
 from wickcast.models import blocks, fitting
-from wickcast.models.bundles import Bundles, from_parameters
+from wickcast.models.bundles import POOLED, Bundle, Bundles, from_parameters
 from wickcast.models.fitted import sigmoid
 from wickcast.models.fitting import Cut, fit_models, fit_on_all
 from wickcast.models.forest import as_tree_model
@@ -104,9 +104,8 @@ def test_both_forests_agree_and_balance_the_classes(fitted):
     )
     assert np.abs(across - within).mean() < 0.02
     for p in (across, within):
-        assert p[training.label == 0].mean() + p[
-            training.label == 1
-        ].mean() == pytest.approx(1, abs=0.01)
+        down, up = (p[training.label == label].mean() for label in (0, 1))
+        assert down + up == pytest.approx(1, abs=0.01)
 
 
 def test_a_converted_forest_scores_like_mllib(samples):
@@ -162,6 +161,23 @@ def test_a_reloaded_bundle_scores_like_the_model_and_matches_features_by_name(
         Bundles(spark, str(tmp_path)).load(symbol="AAA")
 
 
+@pytest.mark.parametrize("spec", CLASSIFIERS, ids=lambda spec: spec.name)
+def test_an_incomplete_version_in_a_store_hides_the_score_of_an_older_one(spark, fitted, spec):
+    rows = HELD_OUT.slice(0, 3)
+    # The first candle's newer version is broken, and the second candle's older one.
+    is_broken = f"(ts = {START} AND store_id = 2) OR (ts = {START + STEP} AND store_id = 1)"
+    store = (
+        spark.createDataFrame(rows)
+        .selectExpr("*", "explode(array(1, 2)) AS store_id")
+        .withColumn("rsi", F.expr(f"if({is_broken}, double('NaN'), rsi)"))
+    )
+    model = fitted[spec.name]
+    bundle = Bundle(model, {"symbol": POOLED, "interval_name": "15m", "feature_list": FEATURES})
+    found = bundle.score_store(store).toPandas().sort_values("ts")
+    assert list(found.ts) == [START + STEP, START + 2 * STEP]
+    np.testing.assert_allclose(found.prob_up, model.prob_up(as_block(rows).x)[1:], atol=1e-14)
+
+
 @pytest.fixture(scope="module")
 def opposed(spark):
     """Series whose features mean opposite things, and one too short for folds."""

@@ -24,6 +24,7 @@ SCALE_SENSITIVE = [
     features.incremental_feature_refresh,
     store.store_series_scan,
     store.store_retention,
+    store.store_missing_values,
     store.store_database_sync,
     store.latest_complete_row,
     store.feature_csv_export,

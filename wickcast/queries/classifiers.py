@@ -14,7 +14,6 @@ from wickcast.models.scoring import CALL_COLUMNS
 from wickcast.models.specs import CLASSIFIERS, Boosting, Experiment, Forest, Logistic, Spec
 from wickcast.operators import metrics
 from wickcast.operators.auc import exact_auc
-from wickcast.operators.cleaning import stored_rows
 from wickcast.operators.labels import require_both_classes
 from wickcast.plans import series_training, training_job
 from wickcast.queries.scores import logged_detail
@@ -144,9 +143,8 @@ def saved_logistic(spark: SparkSession, data_dir: str) -> Bundle:
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete stored row, labelled or not, scored in bulk by a model loaded from disk."""
-    bundle = saved_logistic(spark, data_dir)
-    rows = stored_rows(bundle.select_own(read_table(spark, data_dir, "feature_store")))
-    scores = bundle.score(rows).selectExpr("symbol", "ts", *CALL_COLUMNS)
+    bundle, store = saved_logistic(spark, data_dir), read_table(spark, data_dir, "feature_store")
+    scores = bundle.score_store(store).selectExpr("symbol", "ts", *CALL_COLUMNS)
     written = write_table(scores, scratch_path(spark, "scoring"), "scores")
     return written.select("symbol", "ts", "prob_down", "prob_up", "prediction")
 
