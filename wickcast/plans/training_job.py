@@ -132,21 +132,25 @@ def select_model(
         raise NotEnoughData(f"{counts.samples} samples are too few for {experiment.folds} folds")
     detail = validation.detail()
     summary = materialize(metrics.leaderboard(detail))
-    write_evaluation(detail, summary, output)
-
-    best = metrics.best_models(summary).first()
-    log.info("best model: %s; best classifier: %s", best.best_overall_model, best.best_ml_model)
-    winner = [spec for spec in experiment.classifiers if spec.name == best.best_ml_model]
-    final_models = validation.final_models or fit_on_all(samples, winner)
-    Bundles(samples.sparkSession, output).save(
-        final_models[best.best_ml_model],
-        experiment,
-        steps,
-        source,
-        name=best.best_ml_model,
-        train_size=counts.samples,
-        best_overall=best.best_overall_model,
-    )
+
+    def save_winner() -> dict[str, Model]:
+        best = metrics.best_models(summary).first()
+        log.info("best model: %s; best classifier: %s", best.best_overall_model, best.best_ml_model)
+        winner = [spec for spec in experiment.classifiers if spec.name == best.best_ml_model]
+        models = validation.final_models or fit_on_all(samples, winner)
+        Bundles(samples.sparkSession, output).save(
+            models[best.best_ml_model],
+            experiment,
+            steps,
+            source,
+            name=best.best_ml_model,
+            train_size=counts.samples,
+            best_overall=best.best_overall_model,
+        )
+        return models
+
+    writes = [save_winner, partial(write_evaluation, detail, summary, output)]
+    final_models, _ = concurrently(samples.sparkSession, writes)
     return Selection(detail, summary, final_models)
 
 
@@ -197,12 +201,21 @@ def train(
     """
     selected = checked_selection(store, experiment.interval, experiment.symbol)
     labelled = materialize(load_labelled(selected, steps, experiment))
-    write_result(materialize(label_counts(labelled)), output, "label_distribution", *SERIES)
     samples = samples_of(labelled)
-    selection = select_model(samples, output, steps, experiment, source, refit_all=True)
-    write_last_fold_report(selection.detail, selection.summary, output, experiment.folds)
 
-    scores = score_with_all(forecast_inputs(labelled), selection.final_models)
-    forecasts = publish_forecasts(scores, output, steps, experiment)
+    def write_label_distribution() -> None:
+        write_result(materialize(label_counts(labelled)), output, "label_distribution", *SERIES)
+
+    preparations = [
+        partial(select_model, samples, output, steps, experiment, source, refit_all=True),
+        partial(forecast_inputs, labelled),
+        write_label_distribution,
+    ]
+    (detail, summary, models), newest, _ = concurrently(store.sparkSession, preparations)
+    writes = [
+        partial(publish_forecasts, score_with_all(newest, models), output, steps, experiment),
+        partial(write_last_fold_report, detail, summary, output, experiment.folds),
+    ]
+    forecasts, _ = concurrently(store.sparkSession, writes)
     results = (*metrics.SELECTION_ORDER, "model_rank", "saved")
-    return forecasts.join(selection.summary, "model").select(*forecasts.columns, *results)
+    return forecasts.join(summary, "model").select(*forecasts.columns, *results)

@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates several hundred classes, and a stream the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
