@@ -25,6 +25,7 @@ STATED_QUERIES = {
     feed.kline_closed_range: feed_sql.CLOSED_CANDLES,
     feed.kline_quarantine: feed_sql.PAGE_FAULTS,
     feed.fetch_resume_points: feed_sql.RESUME_POINTS,
+    feed.backfill_requests: feed_sql.MISSING_PAGES,
     feed.candle_keep_last: feed_sql.LATEST_VERSIONS,
     feed.candle_validation: feed_sql.INVALID_ARRIVALS,
     feed.candle_gaps: feed_sql.GAPS,

@@ -49,6 +49,12 @@ def fetch_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return klines.resume_points(pages, read_steps(spark, data_dir))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+    """The page requests that would fill every hole in each series' last two years of candles."""
+    pages = read_table(spark, data_dir, "kline_pages")
+    return klines.missing_pages(pages, read_steps(spark, data_dir), as_of)
+
+
 def candle_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each candle, and how many versions arrived."""
     return candles.latest_versions(read_table(spark, data_dir, "candles"))

@@ -86,6 +86,31 @@ LEFT JOIN closed USING (symbol, interval_name)
 GROUP BY symbol, interval_name, last_open_ms
 """
 
+MISSING_PAGES = f"""
+WITH ranges AS (
+    SELECT DISTINCT symbol, interval_name, step_seconds, {LAST_CLOSED} AS end_ts
+    FROM kline_pages JOIN bar_intervals USING (interval_name)),
+wanted AS (
+    SELECT *, least(first_ts + 999 * step_seconds, end_ts) AS last_ts
+    FROM (SELECT *, unnest(range(end_ts - 730 * 86400, end_ts + 1, 1000 * step_seconds)) AS first_ts
+          FROM ranges)),
+closed AS (
+    SELECT DISTINCT symbol, interval_name, floor(open_ms / 1000)::BIGINT AS ts
+    FROM ({ENTRIES}) JOIN bar_intervals USING (interval_name)
+    WHERE bad_slot IS NULL AND ts % step_seconds = 0
+      AND (ts + step_seconds) * 1000000 <= epoch_us(fetched_at)),
+found AS (
+    SELECT w.symbol, w.interval_name, w.first_ts, count(*) AS candles
+    FROM closed c ASOF JOIN wanted w
+      ON c.symbol = w.symbol AND c.interval_name = w.interval_name AND c.ts >= w.first_ts
+    WHERE c.ts <= w.last_ts GROUP BY ALL)
+SELECT symbol, interval_name, first_ts * 1000 AS start_ms, last_ts * 1000 AS end_ms,
+       ((last_ts - first_ts) // step_seconds + 1)::INTEGER AS expected,
+       coalesce(candles, 0)::INTEGER AS held
+FROM wanted LEFT JOIN found USING (symbol, interval_name, first_ts)
+WHERE held < expected
+"""
+
 LATEST_VERSIONS = f"""
 SELECT symbol, interval_name, ts, arrival_id, iso::TIMESTAMP AS iso, {FINITE_VALUES},
        count(DISTINCT arrival_id) OVER (PARTITION BY symbol, interval_name, ts) AS versions
