@@ -5,6 +5,7 @@ That is a recurrence, which no window function computes, so it runs in pandas, a
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.functions.numbers import named
-from wickcast.operators.cleaning import keep_greatest
+from wickcast.functions.times import floor_to_grid
+from wickcast.operators.cleaning import keep_greatest, keep_latest
 from wickcast.operators.rolling import Recurrence
 from wickcast.schema import SERIES
+from wickcast.session import broadcast_if_small, materialize
+from wickcast.settings import DAY
 
 FAST, SLOW, SIGNAL = 12, 26, 9
 AVERAGES = ("ema12", "ema26", "macd", "macd_signal")
@@ -46,7 +50,28 @@ def _averages(segment: pa.Table) -> list[np.ndarray]:
 RECURRENCE = Recurrence(("close", *SEEDS), AVERAGES, _averages)
 
 
-def latest_averages(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def recent_days(rows: DataFrame, candles: int) -> DataFrame:
+    """Each series' rows on as many of its newest days as surely hold that many ``candles``.
+
+    Every time sets one of its day's 64 bits. The bits never outnumber the distinct times, however
+    often a candle is repeated, so older history is ruled out without being shuffled.
+    """
+    newest_first = f"PARTITION BY {', '.join(SERIES)} ORDER BY day_ts DESC"
+    starts = materialize(
+        rows.groupBy(*SERIES, F.expr(f"{floor_to_grid('ts', DAY)} AS day_ts"))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, pmod(hash(ts), 64)))) AS at_least"))
+        .selectExpr("*", f"sum(at_least) OVER ({newest_first}) - at_least AS newer")
+        .where(f"newer < {candles}")
+        .groupBy(*SERIES)
+        .agg(F.min("day_ts").alias("start_ts"))
+    )
+    joined = rows.join(broadcast_if_small(starts), list(SERIES))
+    return joined.where("ts >= start_ts").drop("start_ts")
+
+
+def latest_averages(
+    bars: DataFrame, tolerance: float = 1e-6, *, version: Sequence[str] = ()
+) -> DataFrame:
     """Each series' newest ``AVERAGES``, from a warm-up stretch in place of its whole history.
 
     For one row the recurrence is a plain aggregate: the gap between close and average is the sum
@@ -75,8 +100,9 @@ def latest_averages(bars: DataFrame, tolerance: float = 1e-6) -> DataFrame:
             f"{fast_mix}D * (signal_gap - fast_gap) - {slow_mix}D * (signal_gap - slow_gap)"
         ),
     }
+    recent = keep_latest(recent_days(bars, warm_up), *version)
     return (
-        keep_greatest(bars, warm_up, ["ts"], SERIES)
+        keep_greatest(recent, warm_up, ["ts"], SERIES)
         .selectExpr("*", f"close - {previous_close} AS move")
         .groupBy(*SERIES)
         .agg(*map(F.expr, named({"ts": "max(ts)", "close": "max_by(close, ts)", **gaps})))

@@ -10,7 +10,7 @@ from wickcast.functions.numbers import change, is_finite
 from wickcast.functions.times import as_utc, utc_month
 from wickcast.operators import exponential, features, metrics
 from wickcast.operators.candles import bars_from_trades
-from wickcast.operators.cleaning import IS_COMPLETE, clean_values, keep_latest, usable_arrivals
+from wickcast.operators.cleaning import IS_COMPLETE, clean_values, usable_arrivals
 from wickcast.operators.labels import with_labels
 from wickcast.plans.refresh import FeatureTable
 from wickcast.queries import AS_OF
@@ -96,7 +96,7 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latest_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' current averages and MACD, within a millionth of its greatest close."""
-    return exponential.latest_averages(keep_latest(_arrivals(spark, data_dir), *_VERSION))
+    return exponential.latest_averages(_arrivals(spark, data_dir), version=_VERSION)
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
