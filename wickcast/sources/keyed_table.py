@@ -142,6 +142,8 @@ class KeyedTable:
         if not touched:
             self.widen(batch.dtypes)
             return
+        if len(touched) < len(hashes):
+            batch = batch.where(self._lies_in(manifest, touched))
         folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
         stored = [p for p in manifest.partitions if p.place in touched]
         # Measured values hardly repeat, so a dictionary of them would be built only to be dropped.
@@ -175,8 +177,15 @@ class KeyedTable:
         return replace(current, number=current.number + 1, columns={**current.columns, **added})
 
     def _partition_columns(self, manifest: Manifest) -> list[str]:
-        period = floor_divide(self.time_key, manifest.period_seconds) if self.time_key else "0L"
-        return named(dict(zip(_PARTITION, (period, self._bucket(manifest)))))
+        return named(dict(zip(_PARTITION, (self._period(manifest), self._bucket(manifest)))))
+
+    def _lies_in(self, manifest: Manifest, places: Iterable[tuple[int, int]]) -> str:
+        numbers = ", ".join(f"{period * manifest.buckets + bucket}L" for period, bucket in places)
+        number = f"{self._period(manifest)} * {manifest.buckets} + {self._bucket(manifest)}"
+        return f"{number} IN ({numbers})"
+
+    def _period(self, manifest: Manifest) -> str:
+        return floor_divide(self.time_key, manifest.period_seconds) if self.time_key else "0L"
 
     def _bucket(self, manifest: Manifest) -> str:
         leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
