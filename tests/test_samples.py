@@ -120,6 +120,22 @@ def test_scales_and_weights_ignore_the_test_side(spark):
     assert test.weight.isna().all()
 
 
+def test_scales_merged_from_stretches_equal_those_of_each_fold_alone(spark):
+    samples = spark.createDataFrame(planted_samples(300))
+    # Constant within the first folds' training sides, but not between them.
+    samples = samples.withColumn("ma25", F.expr(f"double(ts >= {START + 84 * STEP})"))
+    bounds = folds.fold_bounds(samples, SERIES)
+    found = folds.fold_scales(samples, bounds, SERIES).toPandas().sort_values("feature_no")
+    values = samples.toPandas().set_index("ts").sort_index()[list(FEATURES)]
+    for fold in bounds.collect():
+        train, test = values.loc[: fold.train_to], values.loc[fold.test_from : fold.test_to]
+        scale, own = train.std(ddof=0).where(train.nunique() > 1, 1), found[found.fold == fold.fold]
+        assert list(own.train_mean) == pytest.approx(list(train.mean()), rel=1e-12)
+        assert list(own.train_scale) == pytest.approx(list(scale), rel=1e-8)
+        drift = (test.mean() - train.mean()) / scale
+        assert list(own.test_mean_z) == pytest.approx(list(drift), abs=1e-7)
+
+
 def test_an_older_version_never_stands_in_for_an_incomplete_newer_one(complete_rows):
     broken = complete_rows.where(f"ts > {START + 197 * STEP}").withColumns(
         {"store_id": F.expr("store_id + 1"), "rsi": F.lit(float("inf"))}

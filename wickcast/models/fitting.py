@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickcast.models import blocks
@@ -22,7 +22,7 @@ from wickcast.models.fitted import Model, single_class_model
 from wickcast.models.forest import fit_forest
 from wickcast.models.newton import NewtonFit
 from wickcast.models.specs import Boosting, Forest, Logistic, Spec
-from wickcast.operators.scaling import class_weights, feature_scales
+from wickcast.operators import scaling
 from wickcast.schema import FEATURES, KEY, LABEL
 from wickcast.session import concurrently
 
@@ -94,10 +94,10 @@ def fit_models(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Spec]) -
     return fitted
 
 
-def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFrame:
-    """Each sample once for every cut that trains on it, with its place in ``cuts``.
+def _cut_table(spark: SparkSession, cuts: Sequence[Cut], **columns: list) -> DataFrame:
+    """The cuts as rows, each with its place in ``cuts``.
 
-    The list of cuts is set by the folds and the size of a wave, not by the amount of data.
+    They may be broadcast: the folds and the size of a wave set their number, not the data.
     """
     table = pa.table(
         {
@@ -107,13 +107,18 @@ def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFr
             **columns,
         }
     )
-    listed = F.broadcast(samples.sparkSession.createDataFrame(table))
+    return spark.createDataFrame(table)
+
+
+def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFrame:
+    """Each sample once for every cut that trains on it."""
+    listed = F.broadcast(_cut_table(samples.sparkSession, cuts, **columns))
     return samples.join(listed, "group_no").where("ts <= train_to")
 
 
 def _count_classes(samples: DataFrame, cuts: Sequence[Cut]) -> dict[Cut, _Classes]:
     classes = defaultdict(lambda: _Classes(*np.zeros((3, 2))))
-    for row in class_weights(_per_cut(samples, cuts), ["cut_no"]).collect():
+    for row in scaling.class_weights(_per_cut(samples, cuts), ["cut_no"]).collect():
         for name, values in classes[cuts[row.cut_no]]._asdict().items():
             values[row[LABEL]] = row[name]
     return dict(classes)
@@ -161,8 +166,11 @@ def _newton_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[L
     """Start each fit with its cut's standardisation: one aggregated row per cut and feature."""
     cuts = list(classes)
     means, scales = np.zeros((2, len(cuts), len(FEATURES)))
-    training = _per_cut(samples, cuts).selectExpr("*", "false AS is_test")
-    for row in feature_scales(training, ["cut_no"]).collect():
+    ends = _cut_table(samples.sparkSession, cuts).withColumnRenamed("train_to", "end_ts")
+    stretches = F.broadcast(scaling.stretches_between(ends, ["group_no"]))
+    moments = scaling.stretch_moments(samples, stretches, ["group_no"])
+    training = _per_cut(moments, cuts).selectExpr("*", "false AS is_test")
+    for row in scaling.feature_scales(training, ["cut_no"]).collect():
         means[row.cut_no, row.feature_no] = row.train_mean
         scales[row.cut_no, row.feature_no] = row.train_scale
     return {

@@ -15,6 +15,7 @@ from wickcast.functions.numbers import named
 from wickcast.functions.times import as_time
 from wickcast.operators.labels import IS_SAMPLE
 from wickcast.operators.metrics import HARD_SCORE_AUC, confusion_cells, with_metrics
+from wickcast.operators.scaling import feature_scales, stretch_moments, stretches_between
 from wickcast.operators.segments import in_segments
 from wickcast.schema import KEY, LABEL, SERIES
 from wickcast.session import broadcast_if_small, materialize
@@ -79,6 +80,15 @@ def assign_folds(samples: DataFrame, bounds: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def fold_scales(samples: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``feature_scales`` of every fold in ``bounds``, from one pass over the samples."""
+    bounds = materialize(bounds)
+    ends = bounds.selectExpr(*keys, "explode(array(train_to, test_from - 1, test_to)) AS end_ts")
+    stretches = broadcast_if_small(stretches_between(ends, keys))
+    sides = assign_folds(stretch_moments(samples, stretches, keys), bounds, keys)
+    return feature_scales(sides, [*keys, "fold"])
+
+
 def baseline_by_series(samples: DataFrame, folds: int = FOLDS, gap: int = HORIZON) -> DataFrame:
     """The momentum rule's metrics on each series' own folds, beside the ``FOLD_COLUMNS``."""
     calls = materialize(samples.selectExpr(*KEY, LABEL, f"{MOMENTUM_CALL} AS y_pred"))

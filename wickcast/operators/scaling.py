@@ -38,20 +38,62 @@ def class_weights(training: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_scales(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
+def feature_moments(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and ``feature_no``, a summary of the values that can be merged with others."""
+    return (
+        samples.selectExpr(*keys, EACH_FEATURE)
+        .groupBy(*keys, "feature_no")
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr("min(value) AS lowest"),
+            F.expr("max(value) AS highest"),
+        )
+    )
+
+
+def stretches_between(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut each group's time after every one of its few ``end_ts``."""
+    previous = f"lag(end_ts) OVER (PARTITION BY {', '.join(keys)} ORDER BY end_ts)"
+    return ends.selectExpr(*keys, f"{previous} AS previous_end", "end_ts")
+
+
+def stretch_moments(samples: DataFrame, stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``feature_moments`` of each stretch, with the stretch's end as their ``ts``.
+
+    Expanding folds share most of their samples. If no fold's limit falls inside a stretch, these
+    summaries can be given to the folds in place of the samples, which are then summed only once.
+    """
+    inside = "(previous_end IS NULL OR ts > previous_end) AND ts <= end_ts"
+    placed = samples.join(stretches, list(keys)).where(inside)
+    return feature_moments(placed, [*keys, "end_ts"]).withColumnRenamed("end_ts", "ts")
+
+
+def feature_scales(moments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and ``feature_no``: the training mean and scale, and the test side's drift.
 
-    The scale is the population deviation, or 1 for a constant feature. ``test_mean_z`` is the
-    mean of the standardised test values.
+    ``moments`` are the ``feature_moments`` of a group's few parts, each with its side in
+    ``is_test``. The scale is the population deviation, or 1 for a constant feature.
+    ``test_mean_z`` is the mean of the standardised test values.
     """
+
+    def mean_of(value: str, side: str, over: str = "") -> str:
+        weight = f"if({side}, size, NULL)"
+        return f"sum({weight} * ({value})) {over} / sum({weight}) {over}"
+
+    group, trained = [*keys, "feature_no"], "NOT is_test"
+    centre = mean_of("mean", trained, f"OVER (PARTITION BY {', '.join(group)})")
+    variance = mean_of("variance + pow(mean - centre, 2)", trained)
+    lowest = f"min(if({trained}, lowest, NULL))"
+    is_constant = f"{lowest} = max(if({trained}, highest, NULL))"
     return (
-        sides.selectExpr(*keys, "is_test", EACH_FEATURE)
-        .selectExpr("*", "if(is_test, NULL, value) AS trained")
-        .groupBy(*keys, "feature_no")
+        moments.selectExpr("*", f"{centre} AS centre")
+        .groupBy(*group)
         .agg(
-            F.expr("if(min(trained) = max(trained), min(trained), avg(trained)) AS train_mean"),
-            F.expr("if(min(trained) = max(trained), 1D, stddev_pop(trained)) AS train_scale"),
-            F.expr("avg(if(is_test, value, NULL)) AS test_mean"),
+            F.expr(f"if({is_constant}, {lowest}, min(centre)) AS train_mean"),
+            F.expr(f"if({is_constant}, 1D, sqrt({variance})) AS train_scale"),
+            F.expr(f"{mean_of('mean', 'is_test')} AS test_mean"),
         )
         .selectExpr("*", "try_divide(test_mean - train_mean, train_scale) AS test_mean_z")
         .drop("test_mean")
@@ -61,7 +103,7 @@ def feature_scales(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
 def standardize(sides: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One fold per group as model-ready rows: ``side``, label, ``weight`` and ``z_`` features."""
     scales = (
-        feature_scales(sides, keys)
+        feature_scales(feature_moments(sides, [*keys, "is_test"]), keys)
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(feature_no, train_mean, train_scale))) AS s"))
         .selectExpr(*keys, "s.train_mean AS means", "s.train_scale AS scales")

@@ -76,7 +76,8 @@ def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pooled fold's standardisation of every feature, and the test side's drift from it."""
-    scales = scaling.feature_scales(_pooled_sides(_samples(spark, data_dir)), _POOLED_FOLD)
+    samples = materialize(_samples(spark, data_dir))
+    scales = folds.fold_scales(samples, folds.fold_bounds(samples, _POOL), _POOL)
     return scales.selectExpr(
         *_POOLED_FOLD, scaling.FEATURE_NAME, "train_mean", "train_scale", "test_mean_z"
     )
