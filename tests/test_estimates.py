@@ -5,11 +5,11 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from tests.builders import planted_samples
+from tests.builders import START, candle, candles, planted_samples
 from tests.comparing import assert_same_rows, run_sql
 from wickcast.operators import profiling
 from wickcast.operators.candles import monthly_coverage
-from wickcast.operators.exponential import AVERAGES
+from wickcast.operators.exponential import AVERAGES, recent_days
 from wickcast.queries import (
     features,
     features_sql,
@@ -21,6 +21,7 @@ from wickcast.queries import (
     store_sql,
 )
 from wickcast.schema import FEATURES, SERIES
+from wickcast.settings import DAY
 
 
 def test_quantiles_hold_their_positions(spark, data_dir):
@@ -53,6 +54,16 @@ def test_latest_averages_are_within_a_millionth_of_the_greatest_close(spark, dat
         assert ((found[name] - exact[name]).abs() <= 1e-6 * exact.greatest_close).all()
 
 
+def test_recent_days_hold_enough_candles_however_often_the_newest_is_repeated(spark):
+    dense = [candle(place, 100, "dense") for place in range(2_000)]
+    sparse = [candle(0, 100, "sparse", ts=START - place * 500 * DAY) for place in range(150)]
+    rows = candles(spark, [*dense, *dense[-1:] * 500, *sparse, candle(0, 100, "single")])
+    kept = recent_days(rows, 100).toPandas().groupby("symbol").ts.agg(set)
+    assert kept["single"] == {START}
+    assert kept["sparse"] == {bar["ts"] for bar in sparse[:100]}
+    assert {bar["ts"] for bar in dense[-100:]} <= kept["dense"] < {b["ts"] for b in dense[-400:]}
+
+
 def test_pooled_area(spark, data_dir):
     exact = run_sql(data_dir, scores_sql.EXACT_POOLED_AREAS)
     assert_same_rows(scores.approx_pooled_auc(spark, data_dir), exact, tolerance=0.001)

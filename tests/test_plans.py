@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tests.builders import page, table
+from wickcast.operators.klines import landed_entries
 from wickcast.queries import features, feed, samples, scores, store
+from wickcast.schema import PAGE_SCHEMA
 
 
 @pytest.fixture
@@ -33,6 +36,16 @@ def test_a_page_is_parsed_once(plan_of):
     assert plan_of(feed.kline_closed_range).count("from_json") == 1
 
 
+def test_pages_are_moved_only_if_their_files_would_leave_cores_idle(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    pages = table(spark, PAGE_SCHEMA, [page(number, []) for number in range(cores)]).coalesce(1)
+    pages.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/many")
+    pages.write.parquet(f"{tmp_path}/one")
+    many, one = (landed_entries(spark.read.parquet(f"{tmp_path}/{x}")) for x in ("many", "one"))
+    assert "Exchange" not in plan_of(lambda *_: many)
+    assert ("Exchange" in plan_of(lambda *_: one)) == (cores > 2)
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

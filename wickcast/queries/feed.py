@@ -16,13 +16,10 @@ from wickcast.sources.tables import read_steps, read_table
 log = logging.getLogger(__name__)
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return klines.parse_entries(klines.distinct_pages(read_table(spark, data_dir, "kline_pages")))
-
-
 def kline_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed entry of the readable pages as a typed candle. Logs what is left out."""
-    entries = materialize(_entries(spark, data_dir))
+    pages = klines.distinct_pages(read_table(spark, data_dir, "kline_pages"))
+    entries = materialize(klines.parse_entries(pages))
     log.info("left out %d pages and %d entries", *klines.count_faults(klines.faults_of(entries)))
     return klines.candles_of(entries).drop("fetched_at")
 
@@ -38,8 +35,8 @@ def kline_closed_range(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -
 
 def kline_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Failed fetches, unreadable pages and malformed entries, as set aside with their reasons."""
-    output = scratch_path(spark, "faults")
-    faults = quarantine_faults(_entries(spark, data_dir), output, strict=strict)
+    entries = klines.landed_entries(read_table(spark, data_dir, "kline_pages"))
+    faults = quarantine_faults(entries, scratch_path(spark, "faults"), strict=strict)
     return faults.drop("raw_text", "fetched_at")
 
 

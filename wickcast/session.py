@@ -103,6 +103,12 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a scan of few splits among the cores. One that already keeps them busy is not moved."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -35,7 +35,7 @@ class PageIngest(StreamJob):
         self.faults = KeyedTable(spark, f"{location}/quarantine", fault_key, time_key="fetch_ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        entries = materialize(klines.parse_entries(klines.distinct_pages(batch)))
+        entries = materialize(klines.landed_entries(batch))
         closed = klines.closed_when_fetched(klines.candles_of(entries), self.steps)
         latest = keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
         faults = klines.faults_of(entries).selectExpr("*", "unix_seconds(fetched_at) AS fetch_ts")
