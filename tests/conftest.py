@@ -10,10 +10,13 @@ from wickcast.settings import Limit
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session whose zone is far from UTC and has summer time, which no result may notice."""
+    """A session whose zone is far from UTC and has summer time, which no result may notice.
+
+    As on a cluster, a failed task is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = create_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
