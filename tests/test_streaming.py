@@ -78,7 +78,10 @@ def test_a_refresh_leaves_older_partitions_alone_and_a_repeat_writes_nothing(spa
     features.refresh(candles(spark, bars[:-1]))
     before = set(features.rows.live_paths())
     features.refresh(candles(spark, bars[-1:]))
+    assert before < set(features.rows.live_paths())
+    features.refresh(candles(spark, [{**bars[-2], "arrival_id": 900}]))
     assert len(before - set(features.rows.live_paths())) == 1
+    assert features.coverage.read().selectExpr("sum(bars)").first()[0] == len(bars)
     manifest = features.rows.manifest()
     features.refresh(candles(spark, bars))
     assert features.rows.manifest() == manifest

@@ -64,7 +64,7 @@ def threshold_draws(samples: float) -> float:
 def candidate_thresholds(x: np.ndarray, bins: int) -> np.ndarray:
     """Per feature, the upper ends of ``bins`` equally filled bins; the last one is infinite."""
     inner = np.quantile(x, np.arange(1, bins) / bins, axis=0, method="lower").T
-    return np.column_stack([inner, np.full(len(inner), np.inf)])
+    return np.ascontiguousarray(np.column_stack([inner, np.full(len(inner), np.inf)]))
 
 
 def pack_blocks(samples: DataFrame) -> DataFrame:

@@ -6,19 +6,22 @@ each partition. Nothing is overwritten, so a write that fails or is stopped leav
 was, and a reader keeps the state it started with. One job writes to a table at a time.
 
 A partition that is sent the same rows as last time is left alone. So a retry writes nothing, and a
-daily run that sends a whole year of features rewrites only that year's two ends.
+daily run that sends a whole year of features rewrites only that year's two ends. Rows later than
+those stored are added as a further *part* of their partition, so a live feed does not rewrite the
+whole period with every batch.
 """
 
 import json
 import math
 import uuid
 import zlib
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import starmap
+from itertools import dropwhile, starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wickcast.functions.numbers import floor_divide, named
@@ -27,21 +30,42 @@ from wickcast.session import materialize
 from wickcast.settings import DAY, TABLE_CORES_PER_BUCKET, TABLE_PERIOD_DAYS
 
 _PARTITION = ("table_period", "table_bucket")
+# The period and bucket of a partition.
+Place = tuple[int, int]
 
 
-class Partition(NamedTuple):
-    """A period and bucket of a table, its folder, and the hash of the rows last sent to it."""
+class Part(NamedTuple):
+    """A stretch of time in one partition, its folder, and the hash of the rows last sent to it."""
 
     period: int
     bucket: int
     folder: str
-    last_sent: int | None = None
+    first_ts: int
+    last_ts: int
+    last_sent: int
 
     @property
-    def place(self) -> tuple[int, int]:
+    def place(self) -> Place:
         return self.period, self.bucket
 
 
+def absorb(stored: Sequence[Part], sent: Part) -> tuple[list[Part], Part]:
+    """Of a partition's parts, oldest first, those to merge with the rows sent, and the outcome.
+
+    A part stays if it ends before these rows and is longer than all that follows it. So no key is
+    in two parts, and as the parts at least halve, even a period filled row by row has only a few.
+    """
+    last_ts = max(part.last_ts for part in (*stored, sent))
+
+    def stays(part: Part) -> bool:
+        is_long = part.last_ts - part.first_ts > last_ts - part.last_ts
+        return is_long and part.last_ts < sent.first_ts
+
+    merged = list(dropwhile(stays, stored))
+    first_ts = min(part.first_ts for part in (*merged, sent))
+    return merged, sent._replace(first_ts=first_ts, last_ts=last_ts)
+
+
 @dataclass(frozen=True)
 class Manifest:
     """One published state of a table."""
@@ -51,7 +75,8 @@ class Manifest:
     buckets: int
     # SQL types by lower-case column name, in table order.
     columns: dict[str, str]
-    partitions: list[Partition]
+    # In the order of their writing.
+    parts: list[Part]
 
 
 class KeyedTable:
@@ -76,7 +101,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.version = tuple(version)
-        self.time_key = time_key if time_key in keys else None
+        self._time = time_key if time_key in keys else "0L"
         self._manifests = _ManifestFolder(spark, f"{self.path}/manifests")
 
     @property
@@ -98,25 +123,28 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         manifest = self.manifest()
-        return self._read(manifest, manifest.partitions)
+        return self._read(manifest, manifest.parts)
 
     def read_one(self, value: str | int) -> DataFrame:
         """The rows whose first key, usually the symbol, has this value. Opens only its bucket."""
         manifest, name = self.manifest(), self.keys[0]
         wanted = self.spark.range(1).select(F.lit(value).alias(name))
         (bucket,) = wanted.selectExpr(self._bucket(manifest)).first()
-        rows = self._read(manifest, [p for p in manifest.partitions if p.bucket == bucket])
+        rows = self._read(manifest, [p for p in manifest.parts if p.bucket == bucket])
         return rows.where(F.col(name) == value)
 
     def read_near(self, rows: DataFrame, *, and_later: bool = False) -> DataFrame:
-        """Only the partitions where the keys of ``rows`` belong, and if asked all later ones."""
+        """The partitions where the keys of ``rows`` belong, and if asked all later ones.
+
+        Parts that end before the earliest of those keys are not opened.
+        """
         manifest = self.manifest()
-        touched = self._touched(manifest, rows)
-        if not and_later:
-            return self._read(manifest, [p for p in manifest.partitions if p.place in touched])
-        first = {bucket: period for period, bucket in sorted(touched, reverse=True)}
-        later = [p for p in manifest.partitions if p.period >= first.get(p.bucket, math.inf)]
-        return self._read(manifest, later)
+        starts = self._starts(manifest, rows)
+        if and_later:
+            first = {bucket: ts for (_, bucket), ts in sorted(starts.items(), reverse=True)}
+            starts = {p.place: first[p.bucket] for p in manifest.parts if p.bucket in first}
+        near = [p for p in manifest.parts if p.last_ts >= starts.get(p.place, math.inf)]
+        return self._read(manifest, near)
 
     def widen(self, columns: Iterable[tuple[str, str]]) -> None:
         """Create the table if it is absent and add the ``(name, type)`` columns that it lacks.
@@ -136,16 +164,16 @@ class KeyedTable:
         """
         batch = materialize(require_columns(batch, {*self.keys, *self.version, *batch.columns}))
         manifest = self._widened(self._manifests.newest(), batch.dtypes)
-        known = {p.place: p.last_sent for p in manifest.partitions}
-        hashes = self._hashes(manifest, batch)
-        touched = {place for place, sent in hashes.items() if sent != known.get(place)}
-        if not touched:
+        folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
+        sent = self._as_parts(manifest, batch, folder)
+        known = {p.place: p.last_sent for p in manifest.parts}
+        changed = {p.place: p for p in sent if p.last_sent != known.get(p.place)}
+        if not changed:
             self.widen(batch.dtypes)
             return
-        if len(touched) < len(hashes):
-            batch = batch.where(self._lies_in(manifest, touched))
-        folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
-        stored = [p for p in manifest.partitions if p.place in touched]
+        if len(changed) < len(sent):
+            batch = batch.where(self._lies_in(manifest, changed))
+        stored, parts = _rearranged(manifest.parts, changed)
         # Measured values hardly repeat, so a dictionary of them would be built only to be dropped.
         plain = {
             f"parquet.enable.dictionary#{name}": False
@@ -154,13 +182,11 @@ class KeyedTable:
         }
         writer = self._merge(manifest, stored, batch).write.options(**plain)
         writer.partitionBy(*_PARTITION).parquet(f"{self.path}/data/{folder}")
-        untouched = [p for p in manifest.partitions if p.place not in touched]
-        rewritten = [Partition(*place, folder, hashes[place]) for place in sorted(touched)]
-        self._publish(replace(manifest, partitions=untouched + rewritten))
+        self._publish(replace(manifest, parts=parts))
 
     def live_paths(self) -> list[str]:
         """The folders that hold the current rows. Other data is history and may be expired."""
-        return list(map(self._path_of, self.manifest().partitions))
+        return list(map(self._path_of, self.manifest().parts))
 
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.add(manifest)
@@ -179,47 +205,52 @@ class KeyedTable:
     def _partition_columns(self, manifest: Manifest) -> list[str]:
         return named(dict(zip(_PARTITION, (self._period(manifest), self._bucket(manifest)))))
 
-    def _lies_in(self, manifest: Manifest, places: Iterable[tuple[int, int]]) -> str:
+    def _lies_in(self, manifest: Manifest, places: Iterable[Place]) -> str:
         numbers = ", ".join(f"{period * manifest.buckets + bucket}L" for period, bucket in places)
         number = f"{self._period(manifest)} * {manifest.buckets} + {self._bucket(manifest)}"
         return f"{number} IN ({numbers})"
 
     def _period(self, manifest: Manifest) -> str:
-        return floor_divide(self.time_key, manifest.period_seconds) if self.time_key else "0L"
+        return floor_divide(self._time, manifest.period_seconds)
 
     def _bucket(self, manifest: Manifest) -> str:
         leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
         return f"pmod(xxhash64({leading_key}), {manifest.buckets})"
 
-    def _touched(self, manifest: Manifest, rows: DataFrame) -> set[tuple[int, int]]:
-        """The partitions of ``rows``. The calendar and the bucket count bound their number."""
-        partitions = rows.selectExpr(*self._partition_columns(manifest)).distinct()
-        return set(map(tuple, partitions.collect()))
+    def _per_partition(self, manifest: Manifest, rows: DataFrame, *aggregates: str) -> list[Row]:
+        """One row per partition of ``rows``. The calendar and the buckets bound their number."""
+        partitions = rows.groupBy(*map(F.expr, self._partition_columns(manifest)))
+        return sorted(partitions.agg(*map(F.expr, aggregates)).collect())
 
-    def _hashes(self, manifest: Manifest, batch: DataFrame) -> dict[tuple[int, int], int]:
-        """For each partition of the batch, a hash of its rows that ignores their order."""
+    def _starts(self, manifest: Manifest, rows: DataFrame) -> dict[Place, int]:
+        starts = self._per_partition(manifest, rows, f"min({self._time})")
+        return {(period, bucket): first_ts for period, bucket, first_ts in starts}
+
+    def _as_parts(self, manifest: Manifest, batch: DataFrame, folder: str) -> list[Part]:
+        """The batch's share of each partition, with a hash that ignores the order of the rows."""
         # Spark's hash skips NULL, so every value follows its column's number.
         cells = ", ".join(
             f"{number}, to_json(`{name}`)" if "<" in sql_type else f"{number}, `{name}`"
             for number, (name, sql_type) in enumerate(batch.dtypes)
         )
         layout = zlib.crc32(str(batch.dtypes).encode())
-        total = F.expr(f"sum(cast(xxhash64({layout}L, {cells}) AS decimal(28)))")
-        sums = batch.groupBy(*map(F.expr, self._partition_columns(manifest))).agg(total)
-        return {(period, bucket): int(sent) for period, bucket, sent in sums.collect()}
-
-    def _path_of(self, partition: Partition) -> str:
-        period, bucket, folder, _ = partition
-        return f"{self.path}/data/{folder}/table_period={period}/table_bucket={bucket}"
-
-    def _read(self, manifest: Manifest, partitions: Sequence[Partition]) -> DataFrame:
+        total = f"sum(cast(xxhash64({layout}L, {cells}) AS decimal(28)))"
+        span = f"min({self._time})", f"max({self._time})"
+        return [
+            Part(period, bucket, folder, *times, int(hashed))
+            for period, bucket, *times, hashed in self._per_partition(manifest, batch, *span, total)
+        ]
+
+    def _path_of(self, part: Part) -> str:
+        partition = f"table_period={part.period}/table_bucket={part.bucket}"
+        return f"{self.path}/data/{part.folder}/{partition}"
+
+    def _read(self, manifest: Manifest, parts: Sequence[Part]) -> DataFrame:
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in manifest.columns.items())
-        return self.spark.read.schema(schema).parquet(*map(self._path_of, partitions))
+        return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
 
-    def _merge(
-        self, manifest: Manifest, stored: Sequence[Partition], batch: DataFrame
-    ) -> DataFrame:
-        """The new content of the touched partitions, in one shuffle and one sort.
+    def _merge(self, manifest: Manifest, stored: Sequence[Part], batch: DataFrame) -> DataFrame:
+        """The content of the new parts, in one shuffle and one sort.
 
         Ranges of keys spread a hot series over many tasks, bring the versions of a key together
         and leave each file in key order, so that readers skip row groups by series and time.
@@ -254,6 +285,17 @@ class KeyedTable:
         )
 
 
+def _rearranged(parts: Sequence[Part], sent: Mapping[Place, Part]) -> tuple[list[Part], list[Part]]:
+    """The stored parts that a batch is merged with, and the table's parts afterwards."""
+    by_place = defaultdict(list)
+    for part in parts:
+        by_place[part.place].append(part)
+    outcomes = [absorb(by_place[place], part) for place, part in sent.items()]
+    merged = {part for absorbed, _ in outcomes for part in absorbed}
+    staying = [part for part in parts if part not in merged]
+    return sorted(merged), staying + [written for _, written in outcomes]
+
+
 class _ManifestFolder:
     """Numbered JSON files on any Hadoop file system. A file appears whole, through a rename."""
 
@@ -303,5 +345,5 @@ class _ManifestFolder:
             content = json.loads(stream.readAllBytes())
         finally:
             stream.close()
-        partitions = list(starmap(Partition, content.pop("partitions")))
-        return Manifest(**content, partitions=partitions)
+        parts = list(starmap(Part, content.pop("parts")))
+        return Manifest(**content, parts=parts)

@@ -69,7 +69,9 @@ class LiveResample(StreamJob):
         # A bucket may reach over several of the table's periods.
         period, last = self.bars.period_seconds(), f"bucket_start + {self.step - 1}"
         times = f"explode(sequence({floor_to_grid('bucket_start', period)}, {last}, {period}L))"
-        near = self.bars.read_near(changed.selectExpr(*SERIES, f"{times} AS ts"))
+        periods = changed.selectExpr("*", f"{times} AS period_ts")
+        starts = periods.selectExpr(*SERIES, "greatest(period_ts, bucket_start) AS ts")
+        near = self.bars.read_near(starts)
         members = near.selectExpr("*", bucket).join(changed, [*SERIES, "bucket_start"], "left_semi")
         self.buckets.upsert(roll_up(members, self.step))
 
