@@ -94,16 +94,18 @@ def keep_passing(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def measure(docs: DataFrame) -> DataFrame:
     """The counts that the rules rest on, and the verdict of the base rules."""
     lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
-    parts = keyed(docs, *_GROUP, "text", words_of("text").alias("words"), lines.alias("lines"))
+    # Most of a text is plain small letters and spaces, which no count of characters looks for.
+    rest = F.regexp_replace("text", "[a-z ]+", "").alias("rest")
+    parts = keyed(docs, *_GROUP, rest, words_of("text").alias("words"), lines.alias("lines"))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": count_matches("text", "[#*$%&|<>]"),
+        "n_symbols": count_matches("rest", "[#*$%&|<>]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_capitals": count_matches("text", r"\p{Lu}"),
-        "n_non_letters": count_matches("text", rf"[^\p{{L}}{WHITE_SPACE}\p{{M}}]"),
+        "n_capitals": count_matches("rest", r"\p{Lu}"),
+        "n_non_letters": count_matches("rest", rf"[^\p{{L}}{WHITE_SPACE}\p{{M}}]"),
     }
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     return parts.select(
@@ -173,8 +175,11 @@ def _repeated_words(words: Column) -> Column:
     """The words inside windows that occur twice. Texts whose windows all hash apart have none."""
     starts = indexes(F.size(words) - (REPEAT_WINDOW - 1))
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, REPEAT_WINDOW))]
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -189,10 +194,7 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start + 1, REPEAT_WINDOW)))
-    entries = F.transform(
-        starts, lambda start: F.struct(window(start).alias("window"), start.alias("start"))
-    )
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(starts)
-    exact = let(let(F.sort_array(entries), repeated_starts), covered)
+    exact = let(let(F.sort_array(F.transform(starts, spelled_out)), repeated_starts), covered)
     return F.when(has_repeats, exact).otherwise(0)
