@@ -103,7 +103,7 @@ def find_revisits(index: DataFrame, min_bytes: int, precedence: Column | str) ->
     """
     captures = index.where(F.col("payload_bytes") >= min_bytes)
     original = F.struct("record_id", "url", "date").alias("original")
-    ranked = F.struct(F.isnull(precedence), precedence, "path", "record_no", original)
+    ranked = F.struct(F.struct(F.isnull(precedence), precedence), "path", "record_no", original)
     originals = (
         captures.groupBy("payload_sha256")
         .agg(F.min(ranked)["original"].alias("original"), F.count("*").alias("captures"))
