@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickcast.models.specs import Boosting, Forest, Logistic
 from wickcast.schema import CANDLE_SCHEMA, FEATURES, INTEGER_FEATURES, LABEL
 
 START = 1_704_067_200
 STEP = 900
 SECOND = 1_000_000
+# For tests of what surrounds the fits. Each boosting round takes several Spark jobs.
+QUICK_CLASSIFIERS = (Logistic(), Forest(trees=20), Boosting(trees=5))
 
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:

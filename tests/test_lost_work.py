@@ -1,5 +1,7 @@
 """Results after failed tasks, and after the loss of everything that an executor holds."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -7,6 +9,7 @@ from pyspark import TaskContext
 from tests.builders import planted_samples
 from tests.comparing import assert_same_rows
 from wickcast.models.fitting import fit_on_all
+from wickcast.models.scoring import with_prob_up
 from wickcast.models.specs import Boosting, Logistic
 from wickcast.queries import features, samples, scores
 from wickcast.schema import FEATURES
@@ -37,7 +40,7 @@ def test_a_result_is_rebuilt_exactly(spark, small_data_dir, set_limit, query):
 def test_a_fit_survives_a_loss_before_every_pass(spark, monkeypatch):
     training = planted_samples(5_000)
     rows, x = materialize(spark.createDataFrame(training)), np.array(training.select(FEATURES))
-    specs = (Logistic(), Boosting(trees=20))
+    specs = (Logistic(),)
     undisturbed, run_pass, passes = fit_on_all(rows, specs), type(rows).toArrow, []
 
     def pass_after_loss(sums):
@@ -52,6 +55,18 @@ def test_a_fit_survives_a_loss_before_every_pass(spark, monkeypatch):
     assert len(passes) > 5
 
 
+def test_boosting_survives_the_loss_of_its_cached_samples_and_margins(spark):
+    rows, spec = materialize(spark.createDataFrame(planted_samples(500))), Boosting(trees=12)
+    undisturbed = fit_on_all(rows, [spec])[spec.name]
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+    with ThreadPoolExecutor(1) as pool:
+        fit = pool.submit(fit_on_all, rows, [spec])
+        while wait([fit], timeout=0.5).not_done:
+            for cached in spark._jsc.getPersistentRDDs():
+                blocks.removeRdd(cached, True)
+    assert_same_rows(with_prob_up(rows, fit.result()[spec.name]), with_prob_up(rows, undisturbed))
+
+
 def test_an_upsert_whose_tasks_are_retried_leaves_each_row_once(spark, tmp_path):
     def fail_at_first(batches):
         yield from batches

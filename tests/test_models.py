@@ -3,20 +3,20 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.brute_force import boosted_margins, logistic_optimum, pairwise_auc
 from tests.builders import START, STEP, planted_samples, planted_signal
 from tests.comparing import assert_same_rows
 from wickcast.errors import SchemaError
-from wickcast.models import blocks, fitting
+from wickcast.models import blocks, ensembles, fitting
 from wickcast.models.bundles import POOLED, Bundle, Bundles, from_parameters
 from wickcast.models.fitted import sigmoid
 from wickcast.models.fitting import Cut, fit_models, fit_on_all
-from wickcast.models.forest import as_tree_model
-from wickcast.models.per_series import cross_validate_each, fit_block, fit_each
+from wickcast.models.passes import Census, fit_block, is_running
+from wickcast.models.per_series import cross_validate_each, fit_each
+from wickcast.models.scoring import with_prob_up
 from wickcast.models.specs import CLASSIFIERS, Boosting, Experiment, Forest, Logistic
 from wickcast.operators.folds import fold_bounds
 from wickcast.schema import FEATURES, LABEL, SERIES
@@ -33,9 +33,9 @@ def as_block(samples: pa.Table) -> blocks.Block:
     )
 
 
-def log_loss(model, block):
-    p = model.prob_up(block.x)
-    return -np.log(np.where(block.label, p, 1 - p)).mean()
+def scores_of(spark, model, rows: pa.Table) -> np.ndarray:
+    scored = with_prob_up(spark.createDataFrame(rows), model).select("ts", "prob_up")
+    return scored.toArrow().sort_by("ts")["prob_up"].to_numpy()
 
 
 @pytest.fixture(scope="module")
@@ -49,13 +49,13 @@ def fitted(samples):
 
 
 @pytest.mark.parametrize("spec", CLASSIFIERS, ids=lambda spec: spec.name)
-def test_held_out_accuracy_across_the_cluster_and_in_a_task(fitted, spec):
+def test_held_out_accuracy_across_the_cluster_and_in_a_task(spark, fitted, spec):
     """All come near the true linear signal; boosting also finds the bend and beats it."""
     test, (linear, _) = as_block(HELD_OUT), planted_signal(HELD_OUT.to_pandas())
     margin = {Logistic: -0.01, Forest: -0.005, Boosting: 0.025}[type(spec)]
     least = pairwise_auc(test.label, linear) + margin
     for model in (fitted[spec.name], fit_block(as_block(TRAINING), spec)):
-        assert pairwise_auc(test.label, model.prob_up(test.x)) > least
+        assert pairwise_auc(test.label, scores_of(spark, model, HELD_OUT)) > least
 
 
 def test_logistic_regression_reaches_the_optimum(fitted):
@@ -75,32 +75,34 @@ def test_logistic_regression_with_one_rare_outlying_class():
     np.testing.assert_allclose(fit_block(block, Logistic()).prob_up(block.x), exact, atol=1e-6)
 
 
-def test_boosting_one_tree_at_a_time_is_textbook_boosting():
+def test_pooled_trees_have_their_full_size(fitted):
+    forest, boosted = fitted[Forest.name], fitted[Boosting.name]
+    assert (forest.getNumTrees, boosted.getNumTrees, boosted.getMaxBins()) == (300, 500, 256)
+
+
+def test_boosting_in_a_task_is_textbook_boosting_on_exact_quantiles():
     block = as_block(TRAINING.slice(0, 400))
-    spec = Boosting(
-        trees=6, learning_rate=0.3, row_share=1, feature_share=1, l1=0, bins=8, trees_at_once=1
-    )
-    thresholds = blocks.candidate_thresholds(block.x, spec.bins)
+    spec = Boosting(trees=6, learning_rate=0.3, row_share=1, feature_share=1, l1=0, bins=8)
+    thresholds = np.quantile(block.x, np.arange(1, 8) / 8, axis=0, method="lower").T
     margins = boosted_margins(
         block.x, block.label, thresholds, spec.trees, spec.depth, spec.learning_rate
     )
     np.testing.assert_allclose(fit_block(block, spec).prob_up(block.x), sigmoid(margins), atol=1e-4)
 
 
-def test_growing_trees_together_costs_almost_no_fit():
-    training, test = as_block(TRAINING), as_block(HELD_OUT)
-    together, singly = (
-        fit_block(training, spec) for spec in (Boosting(), Boosting(trees_at_once=1))
-    )
-    assert together.leaves.shape == (500, 8) and together.leaves.any(axis=1).all()
-    assert log_loss(together, training) < 1.05 * log_loss(singly, training)
-    assert log_loss(together, test) < 1.02 * log_loss(singly, test)
+@pytest.mark.parametrize("spec", [Forest(trees=40), Boosting(trees=40)], ids=lambda s: s.name)
+def test_trees_are_the_same_however_their_samples_are_shared_out(spec):
+    block, fit = as_block(TRAINING), Census(spec)
+    shards = [(block.rows(*ends), {}) for ends in ((1_700, 3_000), (0, 3), (3, 1_700))]
+    while is_running(fit):
+        fit = fit.advance(sum(fit.terms(*shard) for shard in shards))
+    np.testing.assert_equal(fit._asdict(), fit_block(block, spec)._asdict())
 
 
-def test_both_forests_agree_and_balance_the_classes(fitted):
+def test_both_forests_agree_and_balance_the_classes(spark, fitted):
     training = as_block(TRAINING)
     across, within = (
-        m.prob_up(training.x) for m in (fitted[Forest.name], fit_block(training, Forest()))
+        scores_of(spark, m, TRAINING) for m in (fitted[Forest.name], fit_block(training, Forest()))
     )
     assert np.abs(across - within).mean() < 0.02
     for p in (across, within):
@@ -108,23 +110,17 @@ def test_both_forests_agree_and_balance_the_classes(fitted):
         assert down + up == pytest.approx(1, abs=0.01)
 
 
-def test_a_converted_forest_scores_like_mllib(samples):
-    rows = samples.withColumn("features", array_to_vector(F.expr(blocks.FEATURE_VECTOR)))
-    forest = RandomForestRegressor(labelCol=LABEL, numTrees=7, minInstancesPerNode=200).fit(rows)
-    scored = forest.transform(rows).select(*FEATURES, "prediction").toPandas()
-    found = as_tree_model(forest).prob_up(scored[list(FEATURES)].to_numpy())
-    np.testing.assert_allclose(found, scored.prediction, atol=1e-12)
-
-
-def test_a_fit_depends_on_neither_later_samples_nor_partitioning(spark, samples, monkeypatch):
-    specs, cut = (Logistic(), Forest(trees=10), Boosting(trees=20)), Cut(1, START + 999 * STEP)
+def test_a_fit_depends_on_neither_later_samples_nor_partitions_nor_cores(spark, samples, monkeypatch):
+    specs, cut = (Logistic(), Forest(trees=10), Boosting(trees=8)), Cut(1, START + 999 * STEP)
+    for module in (fitting, ensembles):
+        monkeypatch.setattr(module, "_TASK_ROWS", (100, 1_000))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     alone = fit_on_all(spark.createDataFrame(TRAINING.slice(0, 1_000)), specs)
-    # So many tasks that their sums are merged in two steps.
-    monkeypatch.setattr(fitting, "_TASK_ROWS", (1, 100))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
     among_more = fit_models(samples.repartition(5), [cut], specs)
-    x = as_block(HELD_OUT).x
     for name, model in alone.items():
-        np.testing.assert_allclose(among_more[cut, name].prob_up(x), model.prob_up(x), atol=1e-7)
+        found, expected = (scores_of(spark, m, HELD_OUT) for m in (among_more[cut, name], model))
+        np.testing.assert_allclose(found, expected, atol=1e-7)
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -147,7 +143,7 @@ def test_a_reloaded_bundle_scores_like_the_model_and_matches_features_by_name(
         )
         bundle = Bundles(spark, str(tmp_path)).load()
         found = bundle.score(rows).toPandas().sort_values("ts").prob_up
-        np.testing.assert_allclose(found, model.prob_up(as_block(HELD_OUT).x), atol=1e-14)
+        np.testing.assert_allclose(found, scores_of(spark, model, HELD_OUT), atol=1e-14)
         assert bundle.metadata["best_ml_model"] == name
 
     assert bundle.metadata["feature_list"] == list(FEATURES)
@@ -175,7 +171,7 @@ def test_an_incomplete_version_in_a_store_hides_the_score_of_an_older_one(spark,
     bundle = Bundle(model, {"symbol": POOLED, "interval_name": "15m", "feature_list": FEATURES})
     found = bundle.score_store(store).toPandas().sort_values("ts")
     assert list(found.ts) == [START + STEP, START + 2 * STEP]
-    np.testing.assert_allclose(found.prob_up, model.prob_up(as_block(rows).x)[1:], atol=1e-14)
+    np.testing.assert_allclose(found.prob_up, scores_of(spark, model, rows)[1:], atol=1e-14)
 
 
 @pytest.fixture(scope="module")
@@ -192,11 +188,10 @@ def opposed(spark):
 
 
 def test_a_long_series_is_validated_like_a_short_one(opposed, set_limit):
-    sizes = opposed.groupBy(*SERIES).agg(F.count("*").alias("samples"))
-    bounds = materialize(fold_bounds(opposed, SERIES).join(sizes, list(SERIES)))
-    specs = (Logistic(), Boosting(trees=30))
+    bounds = materialize(fold_bounds(opposed, SERIES))
+    specs = (Logistic(), Forest(trees=2), Boosting(trees=3))
     in_tasks = cross_validate_each(opposed, bounds, specs).toArrow()
-    assert len(in_tasks) == 3 * 5 * (700 // 6 + 500 // 6 + 300 // 6)
+    assert len(in_tasks) == 4 * 5 * (700 // 6 + 500 // 6 + 300 // 6)
     set_limit(TASK_SAMPLES, 400)
     assert_same_rows(cross_validate_each(opposed, bounds, specs), in_tasks, tolerance=1e-6)
 

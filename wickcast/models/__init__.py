@@ -1,6 +1,6 @@
 """The three classifiers: their settings, how they are fitted and how they score.
 
-* ``fitting`` fits on samples spread over the cluster; all folds share the passes over the data.
+* ``fitting`` fits on pooled samples: the trees by MLlib (``ensembles``), the rest by ``newton``.
 * ``per_series`` fits one model per series, many series at once.
 * ``scoring`` applies fitted models, and ``bundles`` saves and loads them.
 """

@@ -1,13 +1,10 @@
-"""Samples as matrices inside tasks, and sums over all of them across the cluster."""
+"""Samples as matrices inside tasks."""
 
-import math
-import pickle
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Hashable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from wickcast.schema import FEATURES, LABEL
 
@@ -16,12 +13,7 @@ DRAW = "shiftrightunsigned(xxhash64(symbol, interval_name, ts), 32)"
 DRAW_RANGE = 2**32
 FEATURE_VECTOR = f"array({', '.join(FEATURES)})"
 PACKED_SAMPLE = f"array(ts, {LABEL}, {DRAW}, {', '.join(FEATURES)}) AS packed"
-
-BLOCK_ROWS = 2_048
-# About this many samples place the candidate thresholds of the trees.
-THRESHOLD_SAMPLES = 10_000
-# Partial sums that one task, or the job itself, adds up.
-_FAN_IN = 8
+PACKED_WIDTH = 3 + len(FEATURES)
 
 Sums = dict[Hashable, np.ndarray]
 
@@ -52,72 +44,10 @@ class Block(NamedTuple):
     def until(self, ts: float) -> "Block":
         return self.rows(0, np.searchsorted(self.ts, ts, side="right"))
 
-    def pieces(self) -> list["Block"]:
-        return [self.rows(at, at + BLOCK_ROWS) for at in range(0, len(self.ts), BLOCK_ROWS)]
-
-
-def threshold_draws(samples: float) -> float:
-    """Of so many samples, those with a draw below this limit place the thresholds."""
-    return DRAW_RANGE * THRESHOLD_SAMPLES / samples
-
-
-def candidate_thresholds(x: np.ndarray, bins: int) -> np.ndarray:
-    """Per feature, the upper ends of ``bins`` equally filled bins; the last one is infinite."""
-    inner = np.quantile(x, np.arange(1, bins) / bins, axis=0, method="lower").T
-    return np.ascontiguousarray(np.column_stack([inner, np.full(len(inner), np.inf)]))
-
-
-def pack_blocks(samples: DataFrame) -> DataFrame:
-    """Rows of ``group_no`` and ``packed`` as one binary matrix per group and Arrow batch.
-
-    Cached in this form, a pass hands the samples to Python without converting single values.
-    """
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups, packed = batch["group_no"].to_numpy(), as_matrix(batch["packed"])
-            present = np.unique(groups)
-            blocks = [pickle.dumps(tuple(Block.of(packed[groups == group]))) for group in present]
-            yield pa.record_batch({"group_no": present, "block": blocks})
-
-    return samples.select("group_no", "packed").mapInArrow(pack, "group_no bigint, block binary")
-
 
 def add_up(terms: Iterable[Sums]) -> Sums:
     total: Sums = {}
     for term in terms:
         for key, values in term.items():
-            total[key] = np.add(total[key], values, dtype=float) if key in total else values
+            total[key] = total[key] + values if key in total else values
     return total
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """The same numbers in half the bytes, if they are all whole and small enough."""
-    if np.abs(values).max() < 2**31 and np.array_equal(whole := values.astype(np.int32), values):
-        return whole
-    return values
-
-
-def sum_over_blocks(blocks: DataFrame, tasks: int, terms: Callable[[int, Block], Sums]) -> Sums:
-    """One pass: add up ``terms(group_no, block)`` over blocks held in ``tasks`` partitions.
-
-    The partial sums are merged as a tree, so no step receives more than a few of them.
-    """
-
-    def as_batch(total: Sums) -> pa.RecordBatch:
-        compact = {key: _narrowed(values) for key, values in total.items()}
-        return pa.record_batch({"total": [pickle.dumps(compact)]})
-
-    def first_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        yield as_batch(add_up(terms(r["group_no"], Block(*pickle.loads(r["block"]))) for r in rows))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = (total for batch in batches for total in batch["total"].to_pylist())
-        yield as_batch(add_up(map(pickle.loads, totals)))
-
-    partial_sums = blocks.mapInArrow(first_sum, "total binary")
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partial_sums = partial_sums.repartition(tasks).mapInArrow(merge, "total binary")
-    return add_up(map(pickle.loads, partial_sums.toArrow()["total"].to_pylist()))

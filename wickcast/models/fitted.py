@@ -1,4 +1,4 @@
-"""Fitted classifiers as plain arrays, the same wherever and however they were fitted."""
+"""Fitted classifiers as plain arrays, small enough to be the cells of a table."""
 
 from typing import NamedTuple
 

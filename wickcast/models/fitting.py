@@ -1,63 +1,45 @@
-"""Fitting classifiers on samples that are spread over the cluster.
+"""Fitting classifiers on pooled samples that are spread over the cluster.
 
-Walk-forward folds train on ever longer beginnings of the same samples. So the samples are cached
-once, and every pass over them advances all folds and all settings of a classifier together. Only
-fixed-size sums leave the executors.
+Each forest and each boosted model is an MLlib job, and these run side by side. The logistic
+regressions of all folds and penalties share their passes, since walk-forward folds train on ever
+longer beginnings of the same samples.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.models import blocks
-from wickcast.models.boosting import BoostingFit
-from wickcast.models.fitted import Model, single_class_model
-from wickcast.models.forest import fit_forest
-from wickcast.models.newton import NewtonFit
+from wickcast.models.ensembles import Ensemble, fit_ensemble
+from wickcast.models.fitted import Model
+from wickcast.models.passes import Census, Fit, is_running
 from wickcast.models.specs import Boosting, Forest, Logistic, Spec
-from wickcast.operators import scaling
-from wickcast.schema import FEATURES, KEY, LABEL
+from wickcast.schema import KEY
 from wickcast.session import concurrently
 
 # Tasks get at least this many samples, so that a pass is not all overhead, and at most that many.
-_TASK_ROWS = (2_000, 250_000)
-_TASK_ROWS_OF_FOREST = (4_000, 50_000)
+_TASK_ROWS = (8_000, 250_000)
 
 
 class Cut(NamedTuple):
-    """A training set: the samples of one group up to a time. Fold 0 stands for all of them."""
+    """A training set: the samples up to a time. Fold 0 stands for all of them."""
 
     fold: int = 0
     train_to: int = 2**63 - 1
-    group_no: int = 0
 
 
 ALL_SAMPLES = Cut()
-Fitted = dict[tuple[Cut, str], Model]
-_Fits = Mapping[tuple[Cut, str], NewtonFit | BoostingFit]
+Classifier = Model | Ensemble
+Fitted = dict[tuple[Cut, str], Classifier]
 
 
-class _Classes(NamedTuple):
-    """Per label: the samples of a cut and their weights."""
-
-    samples: np.ndarray
-    balanced_weight: np.ndarray
-    boosting_weight: np.ndarray
-
-
-def in_groups(samples: DataFrame) -> DataFrame:
-    """Samples without a ``group_no`` are pooled as group 0."""
-    return samples if "group_no" in samples.columns else samples.selectExpr("*", "0L AS group_no")
-
-
-def fit_on_all(samples: DataFrame, specs: Sequence[Spec]) -> dict[str, Model]:
+def fit_on_all(samples: DataFrame, specs: Sequence[Spec]) -> dict[str, Classifier]:
     """Each classifier, by name, fitted on all samples pooled."""
     fitted = fit_models(samples, [ALL_SAMPLES], specs)
     return {spec.name: fitted[ALL_SAMPLES, spec.name] for spec in specs}
@@ -68,163 +50,58 @@ def fit_models(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Spec]) -
 
     ``samples`` is read several times and should be materialized.
     """
-    if not cuts:
-        return {}
-    samples = in_groups(samples)
-    classes = _count_classes(samples, cuts)
-    fitted = {
-        (cut, spec.name): single_class_model(int(counts.samples.argmax()))
-        for cut, counts in classes.items()
-        if not counts.samples.all()
-        for spec in specs
-    }
-    classes = {cut: counts for cut, counts in classes.items() if counts.samples.all()}
-    if not classes:
-        return fitted
-    in_passes = [spec for spec in specs if not isinstance(spec, Forest)]
-    jobs = [partial(_fit_in_passes, samples, classes, in_passes)] if in_passes else []
-    jobs += [
-        partial(_fit_one_forest, samples, cut, classes[cut], spec)
-        for cut in sorted(classes, key=lambda cut: -classes[cut].samples.sum())
-        for spec in specs
-        if isinstance(spec, Forest)
-    ]
-    for models in concurrently(samples.sparkSession, jobs):
-        fitted.update(models)
-    return fitted
-
-
-def _cut_table(spark: SparkSession, cuts: Sequence[Cut], **columns: list) -> DataFrame:
-    """The cuts as rows, each with its place in ``cuts``.
-
-    They may be broadcast: the folds and the size of a wave set their number, not the data.
-    """
-    table = pa.table(
-        {
-            "cut_no": range(len(cuts)),
-            "group_no": [cut.group_no for cut in cuts],
-            "train_to": [cut.train_to for cut in cuts],
-            **columns,
-        }
-    )
-    return spark.createDataFrame(table)
-
-
-def _per_cut(samples: DataFrame, cuts: Sequence[Cut], **columns: list) -> DataFrame:
-    """Each sample once for every cut that trains on it."""
-    listed = F.broadcast(_cut_table(samples.sparkSession, cuts, **columns))
-    return samples.join(listed, "group_no").where("ts <= train_to")
-
-
-def _count_classes(samples: DataFrame, cuts: Sequence[Cut]) -> dict[Cut, _Classes]:
-    classes = defaultdict(lambda: _Classes(*np.zeros((3, 2))))
-    for row in scaling.class_weights(_per_cut(samples, cuts), ["cut_no"]).collect():
-        for name, values in classes[cuts[row.cut_no]]._asdict().items():
-            values[row[LABEL]] = row[name]
-    return dict(classes)
-
-
-def _task_count(samples: DataFrame, rows: float, limits: tuple[int, int]) -> int:
-    least, most = limits
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    return max(min(math.ceil(rows / least), cores), math.ceil(rows / most))
-
-
-def _fit_one_forest(samples: DataFrame, cut: Cut, classes: _Classes, spec: Forest) -> Fitted:
-    # MLlib draws its bootstrap samples by position, so a fixed layout makes the fit repeatable.
-    training = (
-        samples.where(f"group_no = {cut.group_no} AND ts <= {cut.train_to}")
-        .repartition(_task_count(samples, classes.samples.sum(), _TASK_ROWS_OF_FOREST), *KEY)
-        .sortWithinPartitions(*KEY)
-    )
-    return {(cut, spec.name): fit_forest(training, spec, classes.balanced_weight)}
-
-
-def _fit_in_passes(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Spec]) -> Fitted:
-    group_rows: dict[int, float] = defaultdict(float)
-    for cut, counts in classes.items():
-        group_rows[cut.group_no] = max(group_rows[cut.group_no], counts.samples.sum())
-    tasks = _task_count(samples, sum(group_rows.values()), _TASK_ROWS)
-    # A task holds few groups, and a random part of each, so that every fold loads it equally.
-    spread = samples.repartitionByRange(tasks, "group_no", F.expr(blocks.DRAW))
-    packed = spread.sortWithinPartitions("group_no", "ts").selectExpr("*", blocks.PACKED_SAMPLE)
-    cached = blocks.pack_blocks(packed).persist()
-
-    def run(kind: type, prepare: Callable[..., _Fits]) -> Fitted:
-        of_kind = [spec for spec in specs if isinstance(spec, kind)]
-        return _run_passes(cached, tasks, prepare(samples, classes, of_kind)) if of_kind else {}
 
+    def fit_trees(cut: Cut, spec: Forest | Boosting) -> Fitted:
+        return {(cut, spec.name): fit_ensemble(samples.where(f"ts <= {cut.train_to}"), spec)}
+
+    # The longest jobs start first.
+    trees = [spec for kind in (Boosting, Forest) for spec in specs if isinstance(spec, kind)]
+    jobs = [partial(fit_trees, cut, spec) for spec in trees for cut in cuts]
+    linear = [spec for spec in specs if isinstance(spec, Logistic)]
+    if linear and cuts:
+        jobs.append(partial(_fit_linear, samples, cuts, linear))
+    return {key: model for part in concurrently(samples.sparkSession, jobs) for key, model in part.items()}
+
+
+def _fit_linear(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Logistic]) -> Fitted:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cached as whole matrices, samples reach Python without converting single values."""
+        for batch in batches:
+            yield pa.record_batch({"matrix": [blocks.as_matrix(batch["packed"]).tobytes()]})
+
+    rows, cores = samples.count(), samples.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(max(min(rows / _TASK_ROWS[0], cores), rows / _TASK_ROWS[1]))
+    packed = samples.repartition(tasks, *KEY).selectExpr(blocks.PACKED_SAMPLE)
+    cached = packed.mapInArrow(pack, "matrix binary").persist()
+    fits = {(cut, spec.name): Census(spec) for cut in cuts for spec in specs}
     try:
-        jobs = [partial(run, Logistic, _newton_fits), partial(run, Boosting, _boosting_fits)]
-        linear, boosted, _ = concurrently(samples.sparkSession, [*jobs, cached.count])
-        return linear | boosted
+        while running := [key for key, fit in fits.items() if is_running(fit)]:
+            totals = _sum_terms(cached, [(cut.train_to, fits[cut, name]) for cut, name in running])
+            for key, total in zip(running, totals, strict=True):
+                fits[key] = fits[key].advance(total)
+        return fits
     finally:
         cached.unpersist()
 
 
-def _newton_fits(samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Logistic]) -> _Fits:
-    """Start each fit with its cut's standardisation: one aggregated row per cut and feature."""
-    cuts = list(classes)
-    means, scales = np.zeros((2, len(cuts), len(FEATURES)))
-    ends = _cut_table(samples.sparkSession, cuts).withColumnRenamed("train_to", "end_ts")
-    stretches = F.broadcast(scaling.stretches_between(ends, ["group_no"]))
-    moments = scaling.stretch_moments(samples, stretches, ["group_no"])
-    training = _per_cut(moments, cuts).selectExpr("*", "false AS is_test")
-    for row in scaling.feature_scales(training, ["cut_no"]).collect():
-        means[row.cut_no, row.feature_no] = row.train_mean
-        scales[row.cut_no, row.feature_no] = row.train_scale
-    return {
-        (cut, spec.name): NewtonFit(spec, classes[cut].balanced_weight, means[no], scales[no])
-        for no, cut in enumerate(cuts)
-        for spec in specs
-    }
-
-
-def _boosting_fits(
-    samples: DataFrame, classes: dict[Cut, _Classes], specs: list[Boosting]
-) -> _Fits:
-    """Start each fit with thresholds at the quantiles of a bounded draw, as MLlib's trees do."""
-    cuts, bin_counts = list(classes), sorted({spec.bins for spec in specs})
-
-    def place(group: pa.Table) -> pa.Table:
-        x = blocks.as_matrix(group["x"])
-        found = [blocks.candidate_thresholds(x, bins).ravel() for bins in bin_counts]
-        cut_no = [group["cut_no"][0].as_py()] * len(found)
-        return pa.table({"cut_no": cut_no, "bins": bin_counts, "thresholds": found})
-
-    limits = [blocks.threshold_draws(classes[cut].samples.sum()) for cut in cuts]
-    placed = (
-        _per_cut(samples, cuts, draws=limits)
-        .where(f"{blocks.DRAW} < draws")
-        .selectExpr("cut_no", f"{blocks.FEATURE_VECTOR} AS x")
-        .groupBy("cut_no")
-        .applyInArrow(place, "cut_no bigint, bins bigint, thresholds array<double>")
-    )
-    thresholds = {
-        (cuts[row.cut_no], row.bins): np.reshape(row.thresholds, (-1, row.bins))
-        for row in placed.collect()
-    }
-    return {
-        (cut, spec.name): BoostingFit(spec, counts.boosting_weight, thresholds[cut, spec.bins])
-        for cut, counts in classes.items()
-        for spec in specs
-    }
-
-
-def _run_passes(cached: DataFrame, tasks: int, fits: _Fits) -> Fitted:
-    while running := [(cut, fit) for (cut, _), fit in fits.items() if not fit.done]:
-        totals = blocks.sum_over_blocks(cached, tasks, partial(_block_terms, running))
-        for place, (_, fit) in enumerate(running):
-            fit.advance(totals[place])
-    return {key: fit.model() for key, fit in fits.items()}
-
-
-def _block_terms(
-    running: list[tuple[Cut, NewtonFit | BoostingFit]], group_no: int, block: blocks.Block
-) -> blocks.Sums:
-    return blocks.add_up(
-        {place: fit.terms(piece)}
-        for place, (cut, fit) in enumerate(running)
-        if cut.group_no == group_no
-        for piece in block.until(cut.train_to).pieces()
+def _sum_terms(matrices: DataFrame, fits: list[tuple[int, Fit]]) -> list[np.ndarray]:
+    """One pass: each fit's terms, summed over the samples up to its time."""
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cached = (np.frombuffer(matrix) for batch in batches for matrix in batch[0].to_pylist())
+        sums = blocks.add_up(
+            {place: fit.terms(block.until(ts), {}) for place, (ts, fit) in enumerate(fits)}
+            for block in (blocks.Block.of(m.reshape(-1, blocks.PACKED_WIDTH)) for m in cached)
+        )
+        for place, terms in sums.items():
+            yield pa.record_batch({"place": [place], "terms": [terms]})
+
+    totals = (
+        matrices.mapInArrow(task_sums, "place bigint, terms array<double>")
+        .select("place", F.posexplode("terms").alias("term_no", "term"))
+        .groupBy("place", "term_no")
+        .agg(F.sum("term").alias("total"))
+        .toArrow()
+        .sort_by([("place", "ascending"), ("term_no", "ascending")])
     )
+    return np.split(totals["total"].to_numpy(), np.flatnonzero(np.diff(totals["place"])) + 1)

@@ -15,7 +15,7 @@ _TOLERANCE = 1e-10
 
 
 class NewtonFit:
-    """The state of one fit. Tasks compute ``terms``; their sum goes to ``advance``."""
+    """A logistic regression under way; see ``passes``."""
 
     def __init__(
         self, spec: Logistic, class_weights: np.ndarray, means: np.ndarray, scales: np.ndarray
@@ -25,9 +25,8 @@ class NewtonFit:
         self.steps_left = spec.max_iterations
         self.point = self.best_point = np.zeros(len(means) + 1)
         self.best_objective = np.inf
-        self.done = False
 
-    def terms(self, block: Block) -> np.ndarray:
+    def terms(self, block: Block, memo: dict) -> np.ndarray:
         """The block's share of the loss, its gradient and its Hessian, flattened."""
         z = np.column_stack([(block.x - self.means) / self.scales, np.ones(len(block.x))])
         weight, margin = self.class_weights[block.label], z @ self.point
@@ -37,21 +36,23 @@ class NewtonFit:
         hessian = (z.T * (weight * p * (1 - p))) @ z
         return np.concatenate([[loss], gradient, hessian.ravel()])
 
-    def advance(self, total: np.ndarray) -> None:
+    def advance(self, total: np.ndarray) -> "NewtonFit | LinearModel":
+        self.steps_left -= 1
+        if self._step(total) or self.steps_left <= 0:
+            return LinearModel(self.means, self.scales, self.point[:-1], float(self.point[-1]))
+        return self
+
+    def _step(self, total: np.ndarray) -> bool:
+        """Move on from the point at which ``total`` was taken. True once the optimum is reached."""
         size = len(self.point)
         objective = total[0] + self.penalty @ self.point**2 / 2
-        self.steps_left -= 1
-        self.done = self.steps_left <= 0
         if objective > self.best_objective * (1 + _TOLERANCE):
             # The step overshot: try half of it.
             self.point = (self.point + self.best_point) / 2
-            return
+            return False
         gradient = total[1 : size + 1] + self.penalty * self.point
         hessian = total[size + 1 :].reshape(size, size) + np.diag(self.penalty)
         step = np.linalg.lstsq(hessian, gradient)[0]
         self.best_point, self.best_objective = self.point, objective
         self.point = self.point - step
-        self.done |= bool(gradient @ step <= _TOLERANCE * objective)
-
-    def model(self) -> LinearModel:
-        return LinearModel(self.means, self.scales, self.point[:-1], float(self.point[-1]))
+        return bool(gradient @ step <= _TOLERANCE * objective)

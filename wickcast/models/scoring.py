@@ -1,17 +1,18 @@
 """Applying fitted models and the baseline rule to feature rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickcast.functions.calls import MOMENTUM_CALL, class_name, likelier_class
 from wickcast.functions.times import as_time
-from wickcast.models.blocks import FEATURE_VECTOR, as_matrix
-from wickcast.models.fitted import LinearModel, Model
-from wickcast.models.fitting import Cut, Fitted, in_groups
+from wickcast.models.blocks import as_matrix
+from wickcast.models.ensembles import Ensemble, with_ensemble_score
+from wickcast.models.fitted import LinearModel
+from wickcast.models.fitting import Classifier, Cut, Fitted
 from wickcast.schema import FEATURES, KEY, LABEL
 from wickcast.settings import BASELINE, HORIZON, WINDOW
 
@@ -23,71 +24,63 @@ CALL_COLUMNS = (
 )
 
 
-def prob_up(model: Model, features: Sequence[str] = FEATURES) -> Column:
-    """The model's probability of up for complete rows. A linear model never leaves the JVM."""
+def with_prob_up(
+    rows: DataFrame, model: Classifier, features: Sequence[str] = FEATURES, name: str = "prob_up"
+) -> DataFrame:
+    """Add the model's probability of up, which means something only for complete rows.
+
+    Pooled models never leave the JVM.
+    """
+    if isinstance(model, Ensemble):
+        return with_ensemble_score(rows, model, features, name)
     if isinstance(model, LinearModel):
         terms = zip(features, model.means, model.scales, model.coefficients)
         margin = " + ".join(f"({x} - {mean}D) / {scale}D * {by}D" for x, mean, scale, by in terms)
-        return F.expr(f"1 / (1 + exp(-({margin} + {model.intercept}D)))")
+        return rows.withColumn(name, F.expr(f"1 / (1 + exp(-({margin} + {model.intercept}D)))"))
 
     @F.arrow_udf("double")
     def score(vectors: pa.Array) -> pa.Array:
         return pa.array(model.prob_up(as_matrix(vectors)))
 
-    return score(F.expr(f"array({', '.join(features)})"))
+    return rows.withColumn(name, score(F.expr(f"array({', '.join(features)})")))
 
 
 def cut_of(fold: Row) -> Cut:
     """The training side of a row of ``operators.folds.fold_bounds``."""
-    return Cut(fold.fold, fold.train_to, fold.asDict().get("group_no", 0))
+    return Cut(fold.fold, fold.train_to)
 
 
-def score_folds(samples: DataFrame, folds: Sequence[Row], fitted: Fitted) -> DataFrame:
-    """Score each fold's test samples with the baseline and with the models fitted for that fold.
+def score_folds(rows: DataFrame, folds: Sequence[Row], fitted: Fitted) -> DataFrame:
+    """Score the complete rows of each test period with the baseline and with that fold's models.
 
     The result has the key, ``fold``, ``model``, ``y_true``, ``y_pred`` and ``y_prob``.
     """
-    names = sorted({name for _, name in fitted})
-    models = [[fitted[cut_of(fold), name] for name in names] for fold in folds]
-
-    @F.arrow_udf("array<double>")
-    def score(places: pa.Array, vectors: pa.Array) -> pa.Array:
-        places, x = places.to_numpy(), as_matrix(vectors)
-        scores = np.empty((len(x), len(names)))
-        for place in np.unique(places):
-            for column, model in enumerate(models[place]):
-                scores[places == place, column] = model.prob_up(x[places == place])
-        return pa.ListArray.from_arrays(np.arange(len(x) + 1) * len(names), scores.ravel())
-
-    columns = {
-        "place": range(len(folds)),
-        "group_no": [cut_of(fold).group_no for fold in folds],
-        **{name: [fold[name] for fold in folds] for name in ("fold", "test_from", "test_to")},
-    }
-    sides = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
-    by_model = F.map_from_arrays(F.lit([*names, BASELINE]), F.expr("array_append(scores, NULL)"))
-    return (
-        in_groups(samples)
-        .join(F.broadcast(samples.sparkSession.createDataFrame(sides)), "group_no")
-        .where("ts >= test_from AND ts <= test_to")
-        .withColumn("scores", score("place", F.expr(FEATURE_VECTOR)))
-        .select("*", F.explode(by_model).alias("model", "y_prob"))
-        .selectExpr(
-            *KEY,
-            "int(fold) AS fold",
-            "model",
-            f"{LABEL} AS y_true",
-            f"coalesce({likelier_class('y_prob')}, {MOMENTUM_CALL}) AS y_pred",
-            "y_prob",
-        )
+    parts = [score_with_all(rows.limit(0), {}, (*KEY, LABEL)).withColumn("fold", F.lit(0))]
+    for fold in folds:
+        tested = rows.where(F.col("ts").between(fold.test_from, fold.test_to))
+        models = {name: model for (cut, name), model in fitted.items() if cut == cut_of(fold)}
+        scores = score_with_all(tested, models, (*KEY, LABEL))
+        parts.append(scores.withColumn("fold", F.lit(fold.fold)))
+    return reduce(DataFrame.union, parts).selectExpr(
+        *KEY,
+        "fold",
+        "model",
+        f"{LABEL} AS y_true",
+        f"{likelier_class('prob_up')} AS y_pred",
+        f"if(model = '{BASELINE}', NULL, prob_up) AS y_prob",
     )
 
 
-def score_with_all(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def score_with_all(
+    rows: DataFrame, models: Mapping[str, Classifier], kept: Sequence[str] = KEY
+) -> DataFrame:
     """Per complete row, the ``prob_up`` of the baseline and of each named ``model``."""
-    probabilities = [F.expr(f"double({MOMENTUM_CALL})"), *map(prob_up, models.values())]
-    by_model = F.map_from_arrays(F.lit([BASELINE, *models]), F.array(probabilities))
-    return rows.select(*KEY, F.explode(by_model).alias("model", "prob_up"))
+    names = [f"prob_up_{place}" for place in range(len(models))]
+    for name, model in zip(names, models.values()):
+        rows = with_prob_up(rows, model, name=name)
+    probabilities = F.array(F.expr(f"double({MOMENTUM_CALL})"), *names)
+    by_model = F.map_from_arrays(F.lit([BASELINE, *models]), probabilities)
+    return rows.select(*kept, F.explode(by_model).alias("model", "prob_up"))
 
 
 def as_forecasts(scores: DataFrame, step: int, horizon: int = HORIZON) -> DataFrame:

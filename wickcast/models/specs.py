@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from wickcast.schema import FEATURES
 from wickcast.settings import FOLDS, HORIZON, INTERVAL, SEED, THRESHOLD
 
 
@@ -32,10 +33,9 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Second-order gradient boosting with logistic loss; up samples weigh downs / ups.
+    """Gradient boosting with logistic loss, one tree after another; up samples weigh downs / ups.
 
-    ``trees_at_once`` is how many trees may be under construction together. At 1, every tree
-    chooses its splits knowing all earlier trees, and takes ``depth + 1`` passes of its own.
+    The leaf penalties ``l1`` and ``l2`` apply to models per series; MLlib's pooled fit has none.
     """
 
     name: str = "Gradient Boosted Trees"
@@ -47,14 +47,17 @@ class Boosting:
     min_child_weight: float = 3.0
     l1: float = 0.01
     l2: float = 1.0
-    bins: int = 32
+    bins: int = 256
     seed: int = SEED
-    trees_at_once: int = 40
 
     def __post_init__(self) -> None:
         if self.depth > 8 or self.bins > 256 or self.l2 <= 0:
             raise ValueError("boosting needs a depth up to 8, up to 256 bins and a positive l2")
 
+    @property
+    def split_features(self) -> int:
+        return max(1, int(self.feature_share * len(FEATURES)))
+
 
 Spec = Logistic | Forest | Boosting
 CLASSIFIERS: tuple[Spec, ...] = (Logistic(), Forest(), Boosting())

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from wickcast.errors import NotEnoughData
 from wickcast.models.bundles import Bundles
-from wickcast.models.fitted import Model
-from wickcast.models.fitting import ALL_SAMPLES, fit_models, fit_on_all
+from wickcast.models.fitting import ALL_SAMPLES, Classifier, fit_models, fit_on_all
 from wickcast.models.scoring import as_forecasts, cut_of, score_folds, score_with_all
 from wickcast.models.specs import Experiment, Spec
 from wickcast.operators import metrics
@@ -34,11 +33,11 @@ class Validation(NamedTuple):
 
     bounds: DataFrame
     scores: DataFrame
-    final_models: dict[str, Model]
+    final_models: dict[str, Classifier]
 
     def detail(self) -> DataFrame:
         """Per model and fold, the confusion counts, the metrics and the fold's extent."""
-        evaluated = metrics.evaluate(self.scores, ["model", "fold"])
+        evaluated = metrics.evaluate(materialize(self.scores), ["model", "fold"])
         return materialize(evaluated.join(with_fold_times(self.bounds), "fold"))
 
 
@@ -47,7 +46,8 @@ class Selection(NamedTuple):
 
     detail: DataFrame
     summary: DataFrame
-    final_models: dict[str, Model]
+    final_models: dict[str, Classifier]
+    samples: int
 
 
 def load_labelled(store: DataFrame, steps: Steps, experiment: Experiment) -> DataFrame:
@@ -60,18 +60,31 @@ def load_samples(store: DataFrame, steps: Steps, experiment: Experiment) -> Data
     return materialize(samples_of(load_labelled(store, steps, experiment)))
 
 
-def walk_forward(samples: DataFrame, experiment: Experiment, *, refit: bool = False) -> Validation:
+def pooled_bounds(samples: DataFrame, experiment: Experiment) -> DataFrame:
+    """The experiment's folds, with limits that all its symbols share."""
+    bounds = fold_bounds(samples, ["interval_name"], experiment.folds, experiment.horizon)
+    return materialize(bounds.drop("interval_name"))
+
+
+def walk_forward(
+    samples: DataFrame,
+    experiment: Experiment,
+    *,
+    refit: bool = False,
+    tested: DataFrame | None = None,
+) -> Validation:
     """Score each fold with models fitted on its past alone. Without folds there are no scores.
 
-    With ``refit``, the same passes also fit every classifier on all samples.
+    With ``refit``, every classifier is fitted on all samples at the same time. ``tested`` gives
+    other complete rows to score in the test periods than the samples themselves.
     """
-    bounds = fold_bounds(samples, ["interval_name"], experiment.folds, experiment.horizon)
-    bounds = materialize(bounds.drop("interval_name"))
+    bounds = pooled_bounds(samples, experiment)
     folds = bounds.collect()
     cuts = [*map(cut_of, folds), *([ALL_SAMPLES] if refit and folds else [])]
     fitted = fit_models(samples, cuts, experiment.classifiers)
     final = {name: model for (cut, name), model in fitted.items() if cut == ALL_SAMPLES}
-    return Validation(bounds, score_folds(samples, folds, fitted), final)
+    scores = score_folds(samples if tested is None else tested, folds, fitted)
+    return Validation(bounds, scores, final)
 
 
 def write_evaluation(
@@ -123,8 +136,8 @@ def select_model(
 ) -> Selection:
     """Rank the baseline and the classifiers, and save the best classifier fitted on all samples.
 
-    Only the winner is refitted, unless ``refit_all`` has every classifier refitted in the passes
-    that fit the folds.
+    Only the winner is refitted, unless ``refit_all`` has every classifier refitted side by side
+    with the folds.
     """
     counts = require_both_classes(samples)
     validation = walk_forward(samples, experiment, refit=refit_all)
@@ -133,7 +146,7 @@ def select_model(
     detail = validation.detail()
     summary = materialize(metrics.leaderboard(detail))
 
-    def save_winner() -> dict[str, Model]:
+    def save_winner() -> dict[str, Classifier]:
         best = metrics.best_models(summary).first()
         log.info("best model: %s; best classifier: %s", best.best_overall_model, best.best_ml_model)
         winner = [spec for spec in experiment.classifiers if spec.name == best.best_ml_model]
@@ -151,7 +164,7 @@ def select_model(
 
     writes = [save_winner, partial(write_evaluation, detail, summary, output)]
     final_models, _ = concurrently(samples.sparkSession, writes)
-    return Selection(detail, summary, final_models)
+    return Selection(detail, summary, final_models, counts.samples)
 
 
 def fit_and_save(
@@ -211,11 +224,14 @@ def train(
         partial(forecast_inputs, labelled),
         write_label_distribution,
     ]
-    (detail, summary, models), newest, _ = concurrently(store.sparkSession, preparations)
+    (detail, summary, models, size), newest, _ = concurrently(store.sparkSession, preparations)
     writes = [
         partial(publish_forecasts, score_with_all(newest, models), output, steps, experiment),
         partial(write_last_fold_report, detail, summary, output, experiment.folds),
     ]
     forecasts, _ = concurrently(store.sparkSession, writes)
     results = (*metrics.SELECTION_ORDER, "model_rank", "saved")
-    return forecasts.join(summary, "model").select(*forecasts.columns, *results)
+    ranked = forecasts.join(summary, "model")
+    return ranked.selectExpr(
+        "symbol", "model", f"{size}L AS samples", *forecasts.drop("symbol", "model").columns, *results
+    )

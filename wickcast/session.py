@@ -1,18 +1,24 @@
 """The Spark session, and intermediate results that survive the loss of an executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from threading import Thread
 from typing import TypeVar
 from weakref import WeakSet
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wickcast.settings import BROADCAST_ROWS
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -78,6 +84,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/wickcast/{name}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """``output``, or without one a fresh location in the shared folder, which is logged."""
+    path = output or scratch_path(spark, name)
+    log.info("writing to %s", path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for several readers."""
     if rows not in _materialized:
@@ -87,13 +100,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def broadcast_if_small(lookup: DataFrame, row_weight: int = 1) -> DataFrame:
-    """Mark a materialized table for broadcast if its counted size allows it.
+def as_materialized(view: DataFrame) -> DataFrame:
+    """Declare a cheap view of materialized rows, so that ``materialize`` does not copy it."""
+    _materialized.add(view)
+    return view
+
+
+def broadcast_if_small(lookup: DataFrame, row_weight: int = 1, rows: int | None = None) -> DataFrame:
+    """Mark a materialized table for broadcast if its count of ``rows`` allows it.
 
     A wide row counts as ``row_weight`` narrow ones. A larger table is joined through a shuffle,
     where adaptive execution splits hot keys.
     """
-    small = lookup.count() * row_weight <= BROADCAST_ROWS.of(lookup.sparkSession)
+    rows = lookup.count() if rows is None else rows
+    small = rows * row_weight <= BROADCAST_ROWS.of(lookup.sparkSession)
     return F.broadcast(lookup) if small else lookup
 
 
@@ -103,10 +123,33 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether so few of a scan's splits hold rows that it leaves most cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) >= cores:
+        return False
+    return 2 * len(scan.select(F.spark_partition_id()).distinct().take(cores)) < cores
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan of few splits among the cores. One that already keeps them busy is not moved."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if is_narrow(scan) else scan
+
+
+def logging_totals(rows: DataFrame, message: str, *totals: Column) -> DataFrame:
+    """The same rows. Once they have been computed, their ``totals`` are logged in ``message``."""
+    observation = Observation()
+    observed = rows.observe(observation, *totals)
+
+    def report() -> None:
+        # The session may end before anything has read the rows.
+        with suppress(Py4JError):
+            log.info(message, *observation.get.values())
+
+    if log.isEnabledFor(logging.INFO):
+        Thread(target=report, daemon=True).start()
+    return observed
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -51,9 +51,12 @@ class Limit(NamedTuple):
 SEGMENT_ROWS = Limit("spark.wickcast.segmentRows", 65_536)
 # Rows of a narrow lookup table that may be broadcast.
 BROADCAST_ROWS = Limit("spark.wickcast.broadcastRows", 1_000_000)
-# Samples of one series that may be fitted inside a single task.
+# Samples of one series that one task sums over. Models do not depend on it.
 TASK_SAMPLES = Limit("spark.wickcast.taskSamples", 100_000)
-# Days per partition of a new keyed table.
+# Days per period of a new keyed table. Its files are sorted by period, then by series.
 TABLE_PERIOD_DAYS = Limit("spark.wickcast.table.periodDays", 30)
-# A new keyed table gets one symbol bucket for this many cores of the cluster.
-TABLE_CORES_PER_BUCKET = Limit("spark.wickcast.table.coresPerBucket", 16)
+# About the most rows in a file of a keyed table, which is what one changed row rewrites.
+TABLE_FILE_ROWS = Limit("spark.wickcast.table.fileRows", 500_000)
+# Partitions of the score monitor's state, fixed at its first start. Allow one for every ten
+# million scores that it will ever see.
+MONITOR_PARTITIONS = Limit("spark.wickcast.monitor.statePartitions", 16)
