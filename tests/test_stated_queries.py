@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows, run_sql
 from tests.stated_queries import STATED_QUERIES
 from wickcast.queries import features, feed, jobs, live, samples, scores, store
-from wickcast.settings import BROADCAST_ROWS, SEGMENT_ROWS, TABLE_CORES_PER_BUCKET
+from wickcast.settings import BROADCAST_ROWS, SEGMENT_ROWS, TABLE_FILE_ROWS
 
 # Between them, these pass through every operator that cuts long series or checks a broadcast.
 SCALE_SENSITIVE = [
@@ -34,6 +34,8 @@ SCALE_SENSITIVE = [
     samples.training_readiness,
     samples.last_fold_holdout,
     samples.baseline_walk_forward,
+    samples.feature_label_auc,
+    scores.fold_roc_auc,
     scores.last_fold_class_report,
     live.stream_label_maturation,
 ]
@@ -73,7 +75,7 @@ def awkward_dir(data_dir, tmp_path_factory) -> str:
 def test_paths_for_large_input_give_the_same_rows(spark, awkward_dir, set_limit, query):
     set_limit(SEGMENT_ROWS, 70)
     set_limit(BROADCAST_ROWS, 1)
-    set_limit(TABLE_CORES_PER_BUCKET, max(1, spark.sparkContext.defaultParallelism // 2))
+    set_limit(TABLE_FILE_ROWS, 2_000)
     expected = run_sql(awkward_dir, STATED_QUERIES[query])
     assert len(expected) > 0
     assert_same_rows(query(spark, awkward_dir), expected)

@@ -1,69 +1,53 @@
 """Keyed upserts into Parquet, which has no MERGE.
 
-Rows are partitioned by period of time and bucket of symbols. An upsert merges the partitions that
-its batch touches into a fresh folder, then publishes a small manifest that says which folder holds
-each partition. Nothing is overwritten, so a write that fails or is stopped leaves the table as it
-was, and a reader keeps the state it started with. One job writes to a table at a time.
-
-A partition that is sent the same rows as last time is left alone. So a retry writes nothing, and a
-daily run that sends a whole year of features rewrites only that year's two ends. Rows later than
-those stored are added as a further *part* of their partition, so a live feed does not rewrite the
-whole period with every batch.
+A small manifest lists the table's files, each with the range of keys that it holds. An upsert opens
+the files whose ranges its batch meets, rewrites those in which a row really changes, adds new keys
+as new files, and then publishes the next manifest. So its cost follows the batch: a late row
+rewrites one file, later rows none, and a repeated batch writes nothing.
+
+Nothing is overwritten, so a write that fails or is stopped leaves the table as it was, and a reader
+keeps the state it started with. One job writes to a table at a time.
 """
 
 import json
 import math
 import uuid
-import zlib
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import dropwhile, starmap
+from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickcast.functions.numbers import floor_divide, named
+from wickcast.functions.numbers import floor_divide
 from wickcast.schema import KEY, require_columns
-from wickcast.session import materialize
-from wickcast.settings import DAY, TABLE_CORES_PER_BUCKET, TABLE_PERIOD_DAYS
-
-_PARTITION = ("table_period", "table_bucket")
-# The period and bucket of a partition.
-Place = tuple[int, int]
-
-
-class Part(NamedTuple):
-    """A stretch of time in one partition, its folder, and the hash of the rows last sent to it."""
-
-    period: int
-    bucket: int
-    folder: str
+from wickcast.session import broadcast_if_small, materialize
+from wickcast.settings import DAY, TABLE_FILE_ROWS, TABLE_PERIOD_DAYS
+
+# Rows are sorted by *cell*: their period of time, then one of so many hashes of their first key.
+_CELLS_PER_PERIOD = 2**14
+# Files hold a 256th of the table, but no fewer rows than this unless the session asks for it.
+_FILES, _LEAST_FILE_ROWS = 256, 8_192
+# Once so many files have under a quarter of that size, the next write merges them.
+_MOST_SMALL_FILES = 16
+# Tells a stored row's file from all others. New rows have the origin 0.
+_ORIGIN = "xxhash64(_metadata.file_name)"
+
+
+class File(NamedTuple):
+    """A Parquet file below the table's ``data`` folder, and the ranges of its rows."""
+
+    path: str
+    origin: int
+    rows: int
+    first_cell: int
+    last_cell: int
     first_ts: int
     last_ts: int
-    last_sent: int
-
-    @property
-    def place(self) -> Place:
-        return self.period, self.bucket
-
-
-def absorb(stored: Sequence[Part], sent: Part) -> tuple[list[Part], Part]:
-    """Of a partition's parts, oldest first, those to merge with the rows sent, and the outcome.
-
-    A part stays if it ends before these rows and is longer than all that follows it. So no key is
-    in two parts, and as the parts at least halve, even a period filled row by row has only a few.
-    """
-    last_ts = max(part.last_ts for part in (*stored, sent))
-
-    def stays(part: Part) -> bool:
-        is_long = part.last_ts - part.first_ts > last_ts - part.last_ts
-        return is_long and part.last_ts < sent.first_ts
-
-    merged = list(dropwhile(stays, stored))
-    first_ts = min(part.first_ts for part in (*merged, sent))
-    return merged, sent._replace(first_ts=first_ts, last_ts=last_ts)
 
 
 @dataclass(frozen=True)
@@ -72,11 +56,9 @@ class Manifest:
 
     number: int
     period_seconds: int
-    buckets: int
     # SQL types by lower-case column name, in table order.
     columns: dict[str, str]
-    # In the order of their writing.
-    parts: list[Part]
+    files: list[File]
 
 
 class KeyedTable:
@@ -85,7 +67,7 @@ class KeyedTable:
     With ``version`` columns, the row with the greatest version wins whenever it arrives, so
     batches may be repeated and reordered. Without them the latest upsert wins.
 
-    The first key chooses a row's bucket, and ``time_key``, in epoch seconds, its period. A table
+    Rows of one first key lie together within each period of ``time_key``, in epoch seconds. A table
     without that key has a single period.
     """
 
@@ -117,34 +99,26 @@ class KeyedTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return manifest
 
-    def period_seconds(self) -> int:
-        """The length of the table's periods, or what it will be once the table is created."""
-        return self._widened(self._manifests.newest(), ()).period_seconds
-
     def read(self) -> DataFrame:
         manifest = self.manifest()
-        return self._read(manifest, manifest.parts)
+        return self._read(manifest, manifest.files)
 
     def read_one(self, value: str | int) -> DataFrame:
-        """The rows whose first key, usually the symbol, has this value. Opens only its bucket."""
+        """The rows whose first key, usually the symbol, has this value. Opens only their files."""
         manifest, name = self.manifest(), self.keys[0]
         wanted = self.spark.range(1).select(F.lit(value).alias(name))
-        (bucket,) = wanted.selectExpr(self._bucket(manifest)).first()
-        rows = self._read(manifest, [p for p in manifest.parts if p.bucket == bucket])
-        return rows.where(F.col(name) == value)
-
-    def read_near(self, rows: DataFrame, *, and_later: bool = False) -> DataFrame:
-        """The partitions where the keys of ``rows`` belong, and if asked all later ones.
+        (place,) = wanted.selectExpr(self._place_in_period(manifest)).first()
+        files = [
+            file
+            for file in manifest.files
+            if (place - file.first_cell) % _CELLS_PER_PERIOD <= file.last_cell - file.first_cell
+        ]
+        return self._read(manifest, files).where(F.col(name) == value)
 
-        Parts that end before the earliest of those keys are not opened.
-        """
+    def read_near(self, rows: DataFrame, seconds: int = 1) -> DataFrame:
+        """The files that may hold each row's first key in so many ``seconds`` from its time."""
         manifest = self.manifest()
-        starts = self._starts(manifest, rows)
-        if and_later:
-            first = {bucket: ts for (_, bucket), ts in sorted(starts.items(), reverse=True)}
-            starts = {p.place: first[p.bucket] for p in manifest.parts if p.bucket in first}
-        near = [p for p in manifest.parts if p.last_ts >= starts.get(p.place, math.inf)]
-        return self._read(manifest, near)
+        return self._read(manifest, _files_meeting(manifest, self._spans(manifest, rows), seconds))
 
     def widen(self, columns: Iterable[tuple[str, str]]) -> None:
         """Create the table if it is absent and add the ``(name, type)`` columns that it lacks.
@@ -164,29 +138,24 @@ class KeyedTable:
         """
         batch = materialize(require_columns(batch, {*self.keys, *self.version, *batch.columns}))
         manifest = self._widened(self._manifests.newest(), batch.dtypes)
-        folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
-        sent = self._as_parts(manifest, batch, folder)
-        known = {p.place: p.last_sent for p in manifest.parts}
-        changed = {p.place: p for p in sent if p.last_sent != known.get(p.place)}
-        if not changed:
+        changes, counts = self._changes(manifest, batch)
+        if not counts:
             self.widen(batch.dtypes)
             return
-        if len(changed) < len(sent):
-            batch = batch.where(self._lies_in(manifest, changed))
-        stored, parts = _rearranged(manifest.parts, changed)
-        # Measured values hardly repeat, so a dictionary of them would be built only to be dropped.
-        plain = {
-            f"parquet.enable.dictionary#{name}": False
-            for name, sql_type in manifest.columns.items()
-            if sql_type == "double"
-        }
-        writer = self._merge(manifest, stored, batch).write.options(**plain)
-        writer.partitionBy(*_PARTITION).parquet(f"{self.path}/data/{folder}")
-        self._publish(replace(manifest, parts=parts))
+
+        total = counts.get(0, 0) + sum(file.rows for file in manifest.files)
+        file_rows = min(max(total // _FILES, _LEAST_FILE_ROWS), TABLE_FILE_ROWS.of(self.spark))
+        small = [file for file in manifest.files if 4 * file.rows < file_rows]
+        pooled = set(small if len(small) >= _MOST_SMALL_FILES else ())
+        changed = {file for file in manifest.files if file.origin in counts} - pooled
+        new_files = math.ceil((counts.get(0, 0) + sum(file.rows for file in pooled)) / file_rows)
+        written = self._write(manifest, self._merge(manifest, changes, changed, pooled, new_files))
+        staying = set(manifest.files) - changed - pooled
+        self._publish(replace(manifest, files=sorted([*staying, *written])))
 
     def live_paths(self) -> list[str]:
-        """The folders that hold the current rows. Other data is history and may be expired."""
-        return list(map(self._path_of, self.manifest().parts))
+        """The files that hold the current rows. Other data is history and may be expired."""
+        return [f"{self.path}/data/{file.path}" for file in self.manifest().files]
 
     def _publish(self, manifest: Manifest) -> None:
         self._manifests.add(manifest)
@@ -195,105 +164,136 @@ class KeyedTable:
         if current is None:
             if self._manifests.siblings() - {"data", "manifests"}:
                 raise FileExistsError(f"{self.path} holds other files, which a table would hide")
-            cores = self.spark.sparkContext.defaultParallelism
-            buckets = math.ceil(cores / TABLE_CORES_PER_BUCKET.of(self.spark))
-            current = Manifest(0, TABLE_PERIOD_DAYS.of(self.spark) * DAY, buckets, {}, [])
+            current = Manifest(0, TABLE_PERIOD_DAYS.of(self.spark) * DAY, {}, [])
         offered = {name.lower(): sql_type for name, sql_type in columns}
         added = {name: kind for name, kind in offered.items() if name not in current.columns}
         return replace(current, number=current.number + 1, columns={**current.columns, **added})
 
-    def _partition_columns(self, manifest: Manifest) -> list[str]:
-        return named(dict(zip(_PARTITION, (self._period(manifest), self._bucket(manifest)))))
-
-    def _lies_in(self, manifest: Manifest, places: Iterable[Place]) -> str:
-        numbers = ", ".join(f"{period * manifest.buckets + bucket}L" for period, bucket in places)
-        number = f"{self._period(manifest)} * {manifest.buckets} + {self._bucket(manifest)}"
-        return f"{number} IN ({numbers})"
+    def _place_in_period(self, manifest: Manifest) -> str:
+        leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
+        return f"pmod(xxhash64({leading_key}), {_CELLS_PER_PERIOD})"
+
+    def _cell(self, manifest: Manifest) -> str:
+        period = floor_divide(self._time, manifest.period_seconds)
+        return f"{period} * {_CELLS_PER_PERIOD} + {self._place_in_period(manifest)}"
+
+    def _spans(self, manifest: Manifest, rows: DataFrame) -> pa.Table:
+        """The count and time span of ``rows`` in each cell. The calendar bounds the cells."""
+        spans = rows.groupBy(F.expr(f"{self._cell(manifest)} AS cell")).agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"min({self._time}) AS first_ts"),
+            F.expr(f"max({self._time}) AS last_ts"),
+        )
+        return spans.toArrow().sort_by("cell")
 
-    def _period(self, manifest: Manifest) -> str:
-        return floor_divide(self._time, manifest.period_seconds)
+    def _read(self, manifest: Manifest, files: Iterable[File]) -> DataFrame:
+        return self._scan(manifest, *(file.path for file in files))
 
-    def _bucket(self, manifest: Manifest) -> str:
-        leading_key = f"cast({self.keys[0]} AS {manifest.columns[self.keys[0]]})"
-        return f"pmod(xxhash64({leading_key}), {manifest.buckets})"
+    def _scan(self, manifest: Manifest, *paths: str) -> DataFrame:
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in manifest.columns.items())
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/data/{path}" for path in paths))
 
-    def _per_partition(self, manifest: Manifest, rows: DataFrame, *aggregates: str) -> list[Row]:
-        """One row per partition of ``rows``. The calendar and the buckets bound their number."""
-        partitions = rows.groupBy(*map(F.expr, self._partition_columns(manifest)))
-        return sorted(partitions.agg(*map(F.expr, aggregates)).collect())
+    def _changes(self, manifest: Manifest, batch: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+        """The batch's rows that are new or differ, with their ``table_origin``; and its counts.
 
-    def _starts(self, manifest: Manifest, rows: DataFrame) -> dict[Place, int]:
-        starts = self._per_partition(manifest, rows, f"min({self._time})")
-        return {(period, bucket): first_ts for period, bucket, first_ts in starts}
+        Only keys and a hash of the values are shuffled to tell.
+        """
+        # Each needless alias doubles the constraints that Spark derives from a wide filter.
+        sent = batch.selectExpr(
+            *(
+                f"`{name}`"
+                if manifest.columns.get(name) == sql_type
+                else f"cast(`{name}` AS {manifest.columns[name.lower()]}) AS `{name.lower()}`"
+                for name, sql_type in batch.dtypes
+            )
+        )
+        spans = self._spans(manifest, sent)
+        if not (near := _files_meeting(manifest, spans)):
+            counts = {0: int(spans["rows"].to_numpy().sum())} if len(spans) else {}
+            return sent.selectExpr("*", "0L AS table_origin"), counts
 
-    def _as_parts(self, manifest: Manifest, batch: DataFrame, folder: str) -> list[Part]:
-        """The batch's share of each partition, with a hash that ignores the order of the rows."""
         # Spark's hash skips NULL, so every value follows its column's number.
-        cells = ", ".join(
+        values = ", ".join(
             f"{number}, to_json(`{name}`)" if "<" in sql_type else f"{number}, `{name}`"
-            for number, (name, sql_type) in enumerate(batch.dtypes)
+            for number, (name, sql_type) in enumerate(sent.dtypes)
         )
-        layout = zlib.crc32(str(batch.dtypes).encode())
-        total = f"sum(cast(xxhash64({layout}L, {cells}) AS decimal(28)))"
-        span = f"min({self._time})", f"max({self._time})"
-        return [
-            Part(period, bucket, folder, *times, int(hashed))
-            for period, bucket, *times, hashed in self._per_partition(manifest, batch, *span, total)
-        ]
-
-    def _path_of(self, part: Part) -> str:
-        partition = f"table_period={part.period}/table_bucket={part.bucket}"
-        return f"{self.path}/data/{part.folder}/{partition}"
-
-    def _read(self, manifest: Manifest, parts: Sequence[Part]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in manifest.columns.items())
-        return self.spark.read.schema(schema).parquet(*map(self._path_of, parts))
-
-    def _merge(self, manifest: Manifest, stored: Sequence[Part], batch: DataFrame) -> DataFrame:
-        """The content of the new parts, in one shuffle and one sort.
-
-        Ranges of keys spread a hot series over many tasks, bring the versions of a key together
-        and leave each file in key order, so that readers skip row groups by series and time.
+        key, rank = f"struct({', '.join(self.keys)}) AS table_key", ", ".join(["0", *self.version])
+        state = f"struct(xxhash64({values}) AS digest, struct({rank}) AS version)"
+        stored = self._read(manifest, near).selectExpr(key, f"{state} old", f"{_ORIGIN} origin")
+        changes = materialize(
+            sent.selectExpr(key, f"{state} AS new")
+            .join(stored, "table_key", "left")
+            .where("origin IS NULL OR (new.digest != old.digest AND new.version >= old.version)")
+            .selectExpr("table_key", "ifnull(origin, 0L) AS table_origin")
+        )
+        if not (counts := dict(changes.groupBy("table_origin").count().collect())):
+            return sent.limit(0), {}
+        lookup = broadcast_if_small(changes, rows=sum(counts.values()))
+        return sent.selectExpr("*", key).join(lookup, "table_key").drop("table_key"), counts
+
+    def _merge(
+        self, manifest: Manifest, changes: DataFrame, changed: set[File], pooled: set[File], new: int
+    ) -> DataFrame:
+        """The rows to write, sorted within each ``table_origin``, in one shuffle.
+
+        Each ``changed`` file is written again with its own keys, so its ranges stay as narrow. New
+        rows and the ``pooled`` files are cut into ``new`` ranges, which spreads a hot series.
         """
-        given = {name.lower(): sql_type for name, sql_type in batch.dtypes}
-        exact = set(batch.dtypes)
-
-        def conformed(name: str, sql_type: str) -> str:
-            # Each needless alias doubles the constraints that Spark derives from a wide filter.
-            if (name, sql_type) in exact:
-                return f"`{name}`"
-            return f"cast({f'`{name}`' if name in given else 'NULL'} AS {sql_type}) AS `{name}`"
-
-        partition = self._partition_columns(manifest)
-        columns = starmap(conformed, manifest.columns.items())
-        rows = batch.selectExpr(*columns, *partition, "true AS is_incoming")
-        if stored:
-            rows = rows.union(self._read(manifest, stored).selectExpr("*", *partition, "false"))
-
-        place = (*_PARTITION, *self.keys)
-        newest_first = ", ".join(f"{name} DESC" for name in (*self.version, "is_incoming"))
-        versions = f"OVER (PARTITION BY {', '.join(place)} ORDER BY {newest_first})"
-        kept = {
-            name: F.expr(f"coalesce(`{name}`, lead(`{name}`) {versions})")
-            for name in manifest.columns.keys() - given.keys()
+        place = ("table_cell", *self.keys)
+
+        def versions(incoming: DataFrame, files: set[File]) -> DataFrame:
+            rows = incoming.selectExpr("*", "true AS is_incoming")
+            if files:
+                old = self._read(manifest, files).selectExpr("*", f"{_ORIGIN} AS table_origin")
+                rows = old.unionByName(rows, allowMissingColumns=True)
+            return rows.selectExpr("*", f"{self._cell(manifest)} AS table_cell")
+
+        def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            newest_first = ", ".join(f"{name} DESC" for name in (*self.version, "is_incoming"))
+            over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
+            unsent = manifest.columns.keys() & set(rows.columns) - set(changes.columns)
+            kept = {name: F.expr(f"coalesce(`{name}`, lead(`{name}`) {over})") for name in unsent}
+            ranked = rows.withColumns({**kept, "recency": F.expr(f"row_number() {over}")})
+            return ranked.where("recency = 1").drop("recency", "is_incoming")
+
+        parts, is_pooled = [], F.col("table_origin").isin(0, *(file.origin for file in pooled))
+        if changed:
+            rows = versions(changes.where(~is_pooled), changed)
+            rows = rows.repartition(len(changed), "table_origin")
+            parts.append(newest(rows, ("table_origin", *place)))
+        if new:
+            rows = versions(changes.where(is_pooled), pooled).repartitionByRange(new, *place)
+            parts.append(newest(rows, place).withColumn("table_origin", F.expr("0L")))
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return together.sortWithinPartitions("table_origin", *place).drop("table_cell")
+
+    def _write(self, manifest: Manifest, rows: DataFrame) -> list[File]:
+        """Write into a fresh folder, and read the keys back to learn each file's ranges."""
+        folder = f"{manifest.number:08d}-{uuid.uuid4().hex}"
+        # Measured values hardly repeat, so a dictionary of them would be built only to be dropped.
+        plain = {
+            f"parquet.enable.dictionary#{name}": False
+            for name, sql_type in manifest.columns.items()
+            if sql_type == "double"
         }
-        return (
-            rows.repartitionByRange(*place)
-            .withColumns({**kept, "recency": F.expr(f"row_number() {versions}")})
-            .where("recency = 1")
-            .drop("recency", "is_incoming")
-        )
+        writer = rows.write.options(**plain).partitionBy("table_origin")
+        writer.parquet(f"{self.path}/data/{folder}")
+        file = ("substring_index(_metadata.file_path, '/', -3)", _ORIGIN)
+        ranges = [f"{end}({x})" for x in (self._cell(manifest), self._time) for end in ("min", "max")]
+        files = self._scan(manifest, folder).groupBy(*map(F.expr, file))
+        return list(starmap(File, files.agg(F.count("*"), *map(F.expr, ranges)).collect()))
+
+
+def _files_meeting(manifest: Manifest, spans: pa.Table, seconds: int = 1) -> list[File]:
+    """The files whose ranges meet one of the sorted ``spans``, if each time lasts ``seconds``."""
+    cells, first, last = (spans[name].to_numpy() for name in ("cell", "first_ts", "last_ts"))
 
+    def meets(file: File) -> bool:
+        own = slice(*np.searchsorted(cells, [file.first_cell, file.last_cell + 1]))
+        return ((first[own] <= file.last_ts) & (last[own] > file.first_ts - seconds)).any()
 
-def _rearranged(parts: Sequence[Part], sent: Mapping[Place, Part]) -> tuple[list[Part], list[Part]]:
-    """The stored parts that a batch is merged with, and the table's parts afterwards."""
-    by_place = defaultdict(list)
-    for part in parts:
-        by_place[part.place].append(part)
-    outcomes = [absorb(by_place[place], part) for place, part in sent.items()]
-    merged = {part for absorbed, _ in outcomes for part in absorbed}
-    staying = [part for part in parts if part not in merged]
-    return sorted(merged), staying + [written for _, written in outcomes]
+    return list(filter(meets, manifest.files))
 
 
 class _ManifestFolder:
@@ -345,5 +345,5 @@ class _ManifestFolder:
             content = json.loads(stream.readAllBytes())
         finally:
             stream.close()
-        parts = list(starmap(Part, content.pop("parts")))
-        return Manifest(**content, parts=parts)
+        files = list(starmap(File, content.pop("files")))
+        return Manifest(**content, files=files)
