@@ -6,7 +6,7 @@ from tests.brute_force import pairwise_auc
 from tests.builders import table
 from wickcast.operators import metrics
 from wickcast.operators.auc import binned_auc, exact_auc
-from wickcast.settings import BASELINE
+from wickcast.settings import BASELINE, SEGMENT_ROWS
 
 SCORES = "model string, y_true int, y_pred int, y_prob double"
 SUMMARY = "run_id int, model string, macro_f1 double, balanced_accuracy double, roc_auc double"
@@ -28,14 +28,15 @@ def evaluated(spark, rows):
 
 
 @pytest.fixture
-def many_ranges(spark):
-    """Keep small shuffles in several partitions, as large ones would be."""
+def many_ranges(spark, set_limit):
+    """Cut small groups and keep small shuffles in several partitions, as large ones would be."""
+    set_limit(SEGMENT_ROWS, 100)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
-def test_known_confusion_matrices(spark):
+def test_known_confusion_matrices(spark, many_ranges):
     rows = [
         (str(cells), truth, prediction, None)
         for cells in KNOWN_RESULTS

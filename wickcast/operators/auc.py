@@ -10,22 +10,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.session import materialize
+from wickcast.settings import SEED, SEGMENT_ROWS
 
 _BINS = 2**14
+# A large group is cut into so many ranges of scores, placed by about so many rows each.
+_RANGES = 2**10
+_ROWS_PER_CUT = 50
 
 
-def ranked_area(tallies: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
-    """The exact ``roc_auc`` per group, from one row of ``ups`` and ``downs`` per ``score``.
+def ranked_area(
+    rows: DataFrame, keys: Sequence[str], totals: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
+    """The exact ``roc_auc`` per group, from rows with a ``score`` and their ``ups`` and ``downs``.
+
+    The rows are shuffled once. A large group is cut into ranges of scores; pairs are counted within
+    each range, then between the ranges' totals. A frequent score is a range of its own, which needs
+    no order and is shared among tasks. The columns in ``totals`` are summed along the way. The
+    area is NULL if a class is absent.
 
-    A group may have any number of scores, distributed in any way. They are split into ranges of
-    equal size; pairs are counted within each range, then between the ranges' totals. The columns
-    in ``totals`` are summed along the way. The area is NULL if a class is absent.
+    The cuts only route rows. They come from earlier passes over ``like``, a cheaper table with
+    similar keys and scores, or else over ``rows``, which should then be materialized.
     """
-    ranges = tallies.repartitionByRange(*keys, "score").selectExpr(
-        "*", "spark_partition_id() AS score_range", "double(ups) * downs / 2 AS wins"
+    cuts = _score_cuts(rows if like is None else like, keys)
+    if cuts is None:
+        return _with_area(_rank_within(rows, keys, totals))
+    parts = _rank_within(_in_ranges(rows, cuts, keys), [*keys, "score_range", "salt"], totals)
+    ranges = parts.groupBy(*keys, "score_range").agg(
+        *(F.sum(name).alias(name) for name in ("ups", "downs", *totals)),
+        F.expr("if(score_range % 2 = 0, sum(wins), double(sum(ups)) * sum(downs) / 2) AS wins"),
     )
-    within = _add_wins(ranges, [*keys, "score_range"], "score", totals)
-    return _with_area(_add_wins(within, keys, "score_range", totals))
+    return _with_area(_add_wins(ranges, keys, "score_range", totals))
+
+
+def _score_cuts(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ascending ``cuts`` of the groups that are too large for a task; None if there are none.
+
+    Such a group has a set share of all rows, so there are fewer than ``_RANGES`` to broadcast.
+    """
+    sizes = rows.groupBy(*keys).count()
+    total, largest = sizes.selectExpr("ifnull(sum(count), 0)", "ifnull(max(count), 0)").first()
+    limit = max(SEGMENT_ROWS.of(rows.sparkSession), total // _RANGES)
+    if largest <= limit:
+        return None
+    shares = f"transform(sequence(1, {_RANGES - 1}), cut -> cut / {_RANGES}D)"
+    cuts = (
+        rows.join(F.broadcast(materialize(sizes.where(f"count > {limit}"))), list(keys))
+        .where(f"rand({SEED}) * count < {_RANGES * _ROWS_PER_CUT} AND NOT isnan(score)")
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(score)) AS drawn"))
+        .selectExpr(*keys, f"transform({shares}, at -> get(drawn, int(at * size(drawn)))) AS cuts")
+    )
+    return F.broadcast(materialize(cuts))
+
+
+def _in_ranges(rows: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``score_range`` by binary search: odd on a cut or without a score, even between cuts."""
+    placed, step = rows.join(cuts, list(keys), "left").withColumn("below", F.lit(0)), _RANGES
+    while step := step // 2:
+        further = f"below + if(get(cuts, below + {step - 1}) < score, {step}, 0)"
+        placed = placed.withColumn("below", F.expr(further))
+    number = "if(score IS NULL OR isnan(score), -1, 2 * below + int(get(cuts, below) <=> score))"
+    return placed.selectExpr(*rows.columns, f"{number} AS score_range").selectExpr(
+        "*", "if(score_range % 2 = 0, 0, spark_partition_id()) AS salt"
+    )
+
+
+def _rank_within(rows: DataFrame, keys: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """One shuffle by ``keys`` serves the tally per score and the running sum over the tallies."""
+    tallies = (
+        rows.repartition(*keys)
+        .groupBy(*keys, "score")
+        .agg(*(F.sum(name).alias(name) for name in ("ups", "downs", *totals)))
+        .selectExpr("*", "double(ups) * downs / 2 AS wins")
+    )
+    return _add_wins(tallies, keys, "score", totals)
 
 
 def _add_wins(
@@ -49,10 +107,8 @@ def _with_area(groups: DataFrame) -> DataFrame:
 
 def exact_auc(rows: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
     """Per group: ``ups``, ``downs`` and the exact ``roc_auc`` of a finite score."""
-    tallies = rows.groupBy(*keys, F.col(score).alias("score")).agg(
-        F.expr(f"count_if({label} = 1) AS ups"), F.expr(f"count_if({label} = 0) AS downs")
-    )
-    return ranked_area(tallies, keys)
+    classes = f"int({label} = 1) AS ups", f"int({label} = 0) AS downs"
+    return ranked_area(rows.selectExpr(*keys, f"{score} AS score", *classes), keys)
 
 
 def binned_auc(

@@ -65,26 +65,28 @@ def with_metrics(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *named(_PER_CLASS)).selectExpr("*", *named(overall))
 
 
-def evaluate(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the confusion counts and all ``METRICS``, in one pass over the scores.
+def evaluate(scores: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Per group, the confusion counts and all ``METRICS``, from one shuffle of the scores.
 
     A group without any probability has ``hard_scores``: its predictions serve as scores. A group
-    in which only some probabilities are usable has no ROC area.
+    in which only some probabilities are usable has no ROC area. See ``ranked_area`` for ``like``.
     """
-    tallies = (
-        scores.groupBy(*keys, F.col("y_prob").alias("score"))
-        .agg(*confusion_cells())
-        .selectExpr(
-            "*",
-            "fn + tp AS ups",
-            "tn + fp AS downs",
-            "int(score IS NOT NULL) AS given",
-            f"int(NOT {is_finite('score')}) AS unusable",
-        )
+    cells = {
+        cell: f"int(y_true <=> {actual} AND y_pred <=> {predicted})"
+        for cell, (actual, predicted) in CELLS.items()
+    }
+    tallies = scores.selectExpr(*keys, "y_prob AS score", *named(cells)).selectExpr(
+        "*",
+        "fn + tp AS ups",
+        "tn + fp AS downs",
+        "int(score IS NOT NULL) AS given",
+        f"int(NOT {is_finite('score')}) AS unusable",
     )
+    if like is not None:
+        like = like.selectExpr(*keys, "y_prob AS score")
     area = f"CASE WHEN given = 0 THEN {HARD_SCORE_AUC} WHEN unusable = 0 THEN roc_auc END"
     return (
-        with_metrics(ranked_area(tallies, keys, (*CELLS, "given", "unusable")))
+        with_metrics(ranked_area(tallies, keys, (*CELLS, "given", "unusable"), like))
         .withColumns({"hard_scores": F.expr("given = 0"), "roc_auc": F.expr(area)})
         .drop("given", "unusable")
     )
@@ -175,3 +177,24 @@ def baseline_lift(detail: DataFrame, within: Sequence[str], margin: float = 1e-9
             F.expr("min(f1_gain) AS worst_macro_f1_gain"),
         )
     )
+
+
+def calibration(scores: DataFrame, keys: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and ``band`` of probabilities, what was forecast beside how often the price rose.
+
+    ``calibration_error`` is the group's mean distance between the two, weighted by rows.
+    """
+    band = F.expr(f"int(least(floor(y_prob * {bands}D), {bands - 1})) AS band")
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    distance = f"sum(scored_rows * abs(mean_prob - up_share)) {group} / sum(scored_rows) {group}"
+    return (
+        scores.where("y_prob >= 0 AND y_prob <= 1")
+        .groupBy(*keys, band)
+        .agg(
+            F.expr("count(*) AS scored_rows"),
+            F.expr("avg(y_prob) AS mean_prob"),
+            F.expr("avg(y_true) AS up_share"),
+            F.expr("avg(pow(y_prob - y_true, 2)) AS brier_score"),
+        )
+        .selectExpr("*", f"{distance} AS calibration_error")
+    )

@@ -47,7 +47,7 @@ def feature_quantiles(rows: DataFrame) -> DataFrame:
 
 def label_separation(samples: DataFrame) -> DataFrame:
     """Per interval, the exact ROC area of each feature when it alone is the score."""
-    values = samples.selectExpr("interval_name", LABEL, EACH_FEATURE)
+    values = materialize(samples).selectExpr("interval_name", LABEL, EACH_FEATURE)
     areas = exact_auc(values, ["interval_name", "feature_no"], LABEL, "value")
     return areas.selectExpr("interval_name", FEATURE_NAME, "ups", "downs", "roc_auc")
 
