@@ -1,7 +1,5 @@
 """What the collector delivered: landed pages and the raw candle feed."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wickcast.operators import candles, klines
@@ -9,34 +7,36 @@ from wickcast.operators.cleaning import keep_latest, usable_arrivals
 from wickcast.plans.feature_job import quarantine_faults
 from wickcast.queries import AS_OF
 from wickcast.schema import KEY, RAW_VALUES
-from wickcast.session import materialize, scratch_path
+from wickcast.session import logging_totals, output_path
 from wickcast.sources.files import land_pages, read_pages
 from wickcast.sources.tables import read_steps, read_table
 
-log = logging.getLogger(__name__)
-
 
 def kline_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed entry of the readable pages as a typed candle. Logs what is left out."""
     pages = klines.distinct_pages(read_table(spark, data_dir, "kline_pages"))
-    entries = materialize(klines.parse_entries(pages))
-    log.info("left out %d pages and %d entries", *klines.count_faults(klines.faults_of(entries)))
+    message = "left out %d pages and %d entries"
+    entries = logging_totals(klines.parse_entries(pages), message, *klines.fault_counts())
     return klines.candles_of(entries).drop("fetched_at")
 
 
-def kline_closed_range(spark: SparkSession, data_dir: str, as_of: int = AS_OF) -> DataFrame:
+def kline_closed_range(
+    spark: SparkSession, data_dir: str, as_of: int = AS_OF, output: str | None = None
+) -> DataFrame:
     """Land the pages by series, then read each series' last two years of closed candles."""
-    landing = scratch_path(spark, "pages")
+    landing = output_path(spark, output, "pages")
     land_pages(read_table(spark, data_dir, "kline_pages"), landing)
     decoded = klines.candles_of(klines.parse_entries(read_pages(spark, landing)))
     closed = klines.in_closed_range(decoded, read_steps(spark, data_dir), as_of)
     return keep_latest(closed, *klines.ENTRY_ORDER).select(*KEY, "iso", *RAW_VALUES)
 
 
-def kline_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def kline_quarantine(
+    spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Failed fetches, unreadable pages and malformed entries, as set aside with their reasons."""
     entries = klines.landed_entries(read_table(spark, data_dir, "kline_pages"))
-    faults = quarantine_faults(entries, scratch_path(spark, "faults"), strict=strict)
+    faults = quarantine_faults(entries, output_path(spark, output, "faults"), strict=strict)
     return faults.drop("raw_text", "fetched_at")
 
 

@@ -14,6 +14,7 @@ from wickcast.operators.cleaning import (
     usable_arrivals,
     with_step,
 )
+from wickcast.plans.feature_job import quarantine_faults, quarantine_table
 from wickcast.plans.refresh import FeatureTable, LabelTable
 from wickcast.schema import CANDLE_SCHEMA, KEY, PAGE_SCHEMA, RAW_VALUES, SERIES
 from wickcast.session import concurrently, materialize
@@ -31,15 +32,13 @@ class PageIngest(StreamJob):
         super().__init__(spark, location)
         self.steps = steps
         self.candles = KeyedTable(spark, f"{location}/candles", version=klines.ENTRY_ORDER)
-        fault_key = (*klines.ENTRY_ORDER, "fetch_ts")
-        self.faults = KeyedTable(spark, f"{location}/quarantine", fault_key, time_key="fetch_ts")
+        self.faults = quarantine_table(spark, location)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         entries = materialize(klines.landed_entries(batch))
         closed = klines.closed_when_fetched(klines.candles_of(entries), self.steps)
         latest = keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
-        faults = klines.faults_of(entries).selectExpr("*", "unix_seconds(fetched_at) AS fetch_ts")
-        writes = [lambda: self.faults.upsert(faults), lambda: self.candles.upsert(latest)]
+        writes = [lambda: quarantine_faults(entries, self.location), lambda: self.candles.upsert(latest)]
         concurrently(self.spark, writes)
 
     def read(self) -> DataFrame:
@@ -67,11 +66,11 @@ class LiveResample(StreamJob):
         bucket = f"{floor_to_grid('ts', self.step)} AS bucket_start"
         changed = news.selectExpr(*SERIES, bucket).distinct()
         # A bucket may reach over several of the table's periods.
-        period, last = self.bars.period_seconds(), f"bucket_start + {self.step - 1}"
+        period, last = self.bars.manifest().period_seconds, f"bucket_start + {self.step - 1}"
         times = f"explode(sequence({floor_to_grid('bucket_start', period)}, {last}, {period}L))"
         periods = changed.selectExpr("*", f"{times} AS period_ts")
         starts = periods.selectExpr(*SERIES, "greatest(period_ts, bucket_start) AS ts")
-        near = self.bars.read_near(starts)
+        near = self.bars.read_near(starts, self.step)
         members = near.selectExpr("*", bucket).join(changed, [*SERIES, "bucket_start"], "left_semi")
         self.buckets.upsert(roll_up(members, self.step))
 
@@ -132,7 +131,8 @@ class LiveMomentum(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.calls.exists():
             batch = materialize(batch)
-            changed = self.calls.read().join(batch.select(*SERIES).distinct(), list(SERIES))
+            series = batch.select(*SERIES).distinct()
+            changed = self.calls.read_near(batch).join(series, list(SERIES), "left_semi")
             batch = batch.unionByName(changed.selectExpr(*SERIES, "inline(bars)"))
         windows = (
             keep_greatest(keep_latest(batch, "arrival_id"), WINDOW, ["ts"], SERIES)
