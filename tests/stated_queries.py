@@ -78,6 +78,7 @@ STATED_QUERIES = {
     scores.best_model_choice: scores_sql.BEST_MODELS,
     scores.last_fold_class_report: scores_sql.CLASS_REPORTS,
     scores.lift_over_baseline: scores_sql.BASELINE_LIFT,
+    scores.probability_calibration: scores_sql.CALIBRATION,
     live.stream_kline_ingest: live_sql.INGESTED_CANDLES,
     live.stream_candle_resample: live_sql.FOUR_HOUR_CANDLES,
     live.stream_feature_table: features_sql.FEATURE_TABLE,

@@ -1,10 +1,13 @@
-"""The model queries with their real settings, against a slow solver and their own laws."""
+"""The model queries, against a slow solver and their own laws."""
+
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.brute_force import logistic_optimum, pairwise_auc
+from tests.builders import QUICK_CLASSIFIERS
 from tests.comparing import run_sql
 from wickcast.models.specs import CLASSIFIERS, Boosting, Forest, Logistic
 from wickcast.operators.metrics import METRICS, SELECTION_ORDER
@@ -105,7 +108,8 @@ def test_trees_keep_up_with_the_logistic_regression(spark, data_dir, fold_optimu
 
 
 def test_walk_forward_evaluation(spark, data_dir, fold_optimum):
-    found, exact = classifiers.walk_forward_evaluation(spark, data_dir).toPandas(), fold_optimum()
+    found = classifiers.walk_forward_evaluation(spark, data_dir, specs=QUICK_CLASSIFIERS).toPandas()
+    exact = fold_optimum()
     assert len(found) == 20 and set(found.model) == MODELS
     assert found[list(METRICS)].stack().between(0, 1).all()
     found = found.set_index(["model", "fold"]).sort_index()
@@ -126,8 +130,11 @@ def test_penalty_search(spark, data_dir, fold_optimum):
         )
 
 
-def test_tree_search(spark, small_data_dir):
-    found = classifiers.tree_parameter_search(spark, small_data_dir).toPandas()
+def test_tree_search(spark, data_dir):
+    specs = tuple(replace(spec, trees=spec.trees // 50) for spec in classifiers.TREE_CANDIDATES)
+    found = classifiers.tree_parameter_search(spark, data_dir, specs=specs).toPandas()
+    trees = found[found.model != BASELINE]
+    assert trees.roc_auc.is_unique and trees.roc_auc.mean() > 0.55
     assert len(found) == len(classifiers.TREE_CANDIDATES) + 1
     assert sorted(found[found.best_of_family].family) == [Boosting.name, Forest.name, BASELINE]
     assert_ranked(found)
@@ -153,7 +160,7 @@ def test_a_saved_model_scores_every_complete_row(
 
 
 def test_final_model_bundle(spark, data_dir, quarter_hours):
-    (bundle,) = classifiers.final_model_bundle(spark, data_dir).collect()
+    (bundle,) = classifiers.final_model_bundle(spark, data_dir, specs=QUICK_CLASSIFIERS).collect()
     means = run_sql(data_dir, scores_sql.LEADERBOARD).to_pandas().groupby("model").macro_f1.mean()
     assert bundle[:2] == (means.idxmax(), means.drop(BASELINE).idxmax())
     assert bundle[2:5] == ("15m", len(quarter_hours(samples_sql.SAMPLES)), ",".join(FEATURES))
@@ -163,7 +170,7 @@ def test_final_model_bundle(spark, data_dir, quarter_hours):
 
 @pytest.mark.parametrize("query", [classifiers.latest_forecast, jobs.train_select_forecast])
 def test_forecasts(spark, data_dir, quarter_hours, optimum, query):
-    found = query(spark, data_dir).toArrow().to_pandas()
+    found = query(spark, data_dir, specs=QUICK_CLASSIFIERS).toArrow().to_pandas()
     newest = quarter_hours(store_sql.NEWEST_COMPLETE)
     assert_forecasts(found, newest)
     assert_close(by_candle(found[found.model == Logistic.name]).prob_up, optimum(newest))
@@ -174,7 +181,8 @@ def test_forecasts(spark, data_dir, quarter_hours, optimum, query):
 def test_both_jobs_forecast_from_the_store_as_built(spark, data_dir, quarter_hours):
     complete = quarter_hours(jobs_sql.BUILT_STORE, store_sql.IS_COMPLETE)
     newest = complete.sort_values("ts").groupby("symbol").tail(1)
-    assert_forecasts(jobs.pages_to_forecast(spark, data_dir).toArrow().to_pandas(), newest)
+    found = jobs.pages_to_forecast(spark, data_dir, specs=QUICK_CLASSIFIERS)
+    assert_forecasts(found.toArrow().to_pandas(), newest)
 
 
 def test_per_series_logistic_forecast(spark, data_dir):
@@ -220,3 +228,14 @@ def test_per_series_model_selection(spark, data_dir, quarter_hours):
     for _, summary in found.groupby("symbol"):
         assert set(summary.model) == MODELS
         assert_ranked(summary)
+
+    areas = found.pivot(index="symbol", columns="model", values="roc_auc")
+    assert (areas.drop(columns=BASELINE).mean() > 0.52).all()
+    for symbol, own in quarter_hours(samples_sql.SERIES_SIDES).groupby("symbol"):
+        sides = [(fold[~fold.is_test], fold[fold.is_test]) for _, fold in own.groupby("fold")]
+        if all(side[LABEL].nunique() == 2 for pair in sides for side in pair):
+            exact = [
+                pairwise_auc(test[LABEL], logistic_optimum(train[X], train[LABEL], test[X]))
+                for train, test in sides
+            ]
+            assert areas[Logistic.name][symbol] == pytest.approx(np.mean(exact), abs=1e-3)

@@ -5,13 +5,21 @@ import re
 import pytest
 
 from tests.builders import page, table
-from wickcast.operators.klines import landed_entries
-from wickcast.queries import features, feed, samples, scores, store
+from wickcast.models.specs import Experiment
+from wickcast.operators import segments
+from wickcast.operators.klines import distinct_pages, landed_entries
+from wickcast.plans.training_job import load_labelled
+from wickcast.queries import SYMBOL, features, feed, samples, scores, store
 from wickcast.schema import PAGE_SCHEMA
+from wickcast.settings import SEGMENT_ROWS, STANDARD_STEPS
+from wickcast.sources.tables import read_table
 
 
 @pytest.fixture
-def plan_of(spark, small_data_dir, capsys):
+def plan_of(spark, small_data_dir, capsys, monkeypatch):
+    """Plans with several partitions: a single one would serve any grouping, however keyed."""
+    monkeypatch.setattr(segments, "_LEAST_TASK_ROWS", 1)
+
     def plan(query) -> str:
         query(spark, small_data_dir).explain("formatted")
         return capsys.readouterr().out
@@ -23,6 +31,10 @@ def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
 
 
+def shuffled_columns(plan: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+
+
 def test_labels_read_only_the_close(plan_of):
     expected = {"store_id", "symbol", "interval_name", "ts", "close"}
     assert columns_read(plan_of(samples.forward_labels)) == expected
@@ -55,8 +67,34 @@ def test_pages_are_moved_only_if_their_files_would_leave_cores_idle(spark, tmp_p
         (samples.label_distribution, 1),
         (feed.candle_resample, 2),
         (scores.fold_metrics, 2),
+        (scores.fold_roc_auc, 2),
         (store.store_upsert_counts, 3),
     ],
 )
 def test_number_of_shuffles(plan_of, query, shuffles):
-    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query), re.MULTILINE)) == shuffles
+    plan = plan_of(query)
+    assert len(shuffled_columns(plan)) == shuffles and "SinglePartition" not in plan
+
+
+def test_the_scores_of_large_groups_are_shuffled_once(plan_of, set_limit):
+    set_limit(SEGMENT_ROWS, 70)
+    shuffles = shuffled_columns(plan_of(samples.feature_label_auc))
+    assert ["score#" in columns for columns in shuffles] == [True, False, False]
+
+
+def test_only_the_text_of_repeated_pages_is_shuffled(spark, tmp_path, plan_of):
+    numbers = [0, *range(spark.sparkContext.defaultParallelism)]
+    pages = table(spark, PAGE_SCHEMA, [page(number, []) for number in numbers]).coalesce(1)
+    pages.write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/pages")
+    unique = distinct_pages(spark.read.parquet(f"{tmp_path}/pages"))
+    tree = plan_of(lambda *_: unique).partition("\n\n")[0]
+    assert tree.index("LeftAnti") < tree.index("- Exchange") < tree.index("LeftSemi")
+    assert tree.count("- Exchange") == 1 and unique.count() == len(numbers) - 1
+
+
+def test_the_symbol_filter_of_a_training_run_reaches_the_scan(plan_of):
+    def labelled(spark, data_dir):
+        rows = read_table(spark, data_dir, "feature_store")
+        return load_labelled(rows, STANDARD_STEPS, Experiment(symbol=SYMBOL))
+
+    assert f"EqualTo(symbol,{SYMBOL})" in plan_of(labelled)

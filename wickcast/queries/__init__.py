@@ -1,11 +1,14 @@
 """Ready-made reports and jobs over a folder of input tables, each a function of
 ``(spark, data_dir)`` that returns a DataFrame.
 
-Whatever a query writes goes to a fresh location in the session's shared folder. Beside most
-modules, a ``*_sql`` module states the same results in plain DuckDB SQL, for the tests to compare.
+A query that writes takes an ``output`` folder; without one it logs a fresh location in the session's
+shared folder. One that compares classifiers takes their settings as ``specs``. Beside most modules,
+a ``*_sql`` module states the same results in plain DuckDB SQL, for the tests to compare.
 """
 
 from datetime import UTC, datetime
 
 # The moment at which the queries look at the feed, in epoch seconds. Jobs take it as an argument.
 AS_OF = int(datetime(2024, 12, 31, 22, 7, 30, tzinfo=UTC).timestamp())
+# The symbol that a query about a single series takes by default.
+SYMBOL = "GUPEBAXQD"

@@ -15,10 +15,11 @@ from wickcast.models.specs import CLASSIFIERS, Boosting, Experiment, Forest, Log
 from wickcast.operators import metrics
 from wickcast.operators.auc import exact_auc
 from wickcast.operators.labels import require_both_classes
-from wickcast.plans import series_training, training_job
+from wickcast.operators.trades import TradingRules
+from wickcast.plans import appraisal, series_training, training_job
 from wickcast.queries.scores import logged_detail
 from wickcast.schema import FEATURES, LABEL
-from wickcast.session import materialize, scratch_path
+from wickcast.session import materialize, output_path
 from wickcast.settings import BASELINE
 from wickcast.sources.files import write_table
 from wickcast.sources.tables import read_steps, read_table, table_path
@@ -29,7 +30,6 @@ TREE_CANDIDATES = (
     Forest("forest, depth 5, leaves of 30"),
     Forest("forest, depth 3, leaves of 100", depth=3, min_leaf=100),
     Boosting("boosting, depth 3, rate 0.04"),
-    Boosting("boosting, depth 2, rate 0.04", depth=2),
     Boosting("boosting, depth 2, rate 0.01", depth=2, learning_rate=0.01),
 )
 
@@ -65,18 +65,46 @@ def boosted_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, Boosting())
 
 
-def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    specs: tuple[Spec, ...] = CLASSIFIERS,
+) -> DataFrame:
     """The baseline and the three classifiers on each fold. Writes the detail and summary files."""
-    detail = training_job.walk_forward(_samples(spark, data_dir), Experiment()).detail()
-    output = scratch_path(spark, "evaluation")
+    experiment = Experiment(classifiers=specs)
+    detail = training_job.walk_forward(_samples(spark, data_dir), experiment).detail()
+    output = output_path(spark, output, "evaluation")
     training_job.write_evaluation(detail, metrics.leaderboard(detail), output)
     return detail.select(*training_job.DETAIL_COLUMNS)
 
 
+def walk_forward_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    rules: TradingRules = TradingRules(),
+    output: str | None = None,
+    specs: tuple[Spec, ...] = CLASSIFIERS,
+) -> DataFrame:
+    """Every model's out-of-sample calls as trades with costs, a stop-loss and a take-profit."""
+    store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
+    output = output_path(spark, output, "backtest")
+    return appraisal.backtest(store, output, steps, Experiment(classifiers=specs), rules)
+
+
+def feature_importance(
+    spark: SparkSession, data_dir: str, specs: tuple[Spec, ...] = CLASSIFIERS
+) -> DataFrame:
+    """How much each classifier's ROC area on the last fold falls when one feature is shuffled."""
+    store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
+    return appraisal.last_fold_importance(store, steps, Experiment(classifiers=specs))
+
+
 def logistic_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic regression's penalties, ranked by walk-forward validation."""
-    specs = (Logistic(str(penalty), penalty) for penalty in PENALTIES)
-    detail = metrics.evaluate(_classifier_scores(spark, data_dir, *specs), ["model", "fold"])
+    candidates = (Logistic(str(penalty), penalty) for penalty in PENALTIES)
+    scores = materialize(_classifier_scores(spark, data_dir, *candidates))
+    detail = metrics.evaluate(scores, ["model", "fold"])
     best_first = ", ".join(f"{name} DESC NULLS LAST" for name in metrics.SELECTION_ORDER)
     return (
         detail.groupBy(F.expr("int(model) AS penalty"))
@@ -88,20 +116,25 @@ def logistic_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tree_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_parameter_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    specs: tuple[Spec, ...] = TREE_CANDIDATES,
+) -> DataFrame:
     """Forest and boosting settings ranked against the baseline; the best is refitted and saved."""
     selection = training_job.select_model(
         _samples(spark, data_dir),
-        scratch_path(spark, "tree-search"),
+        output_path(spark, output, "tree-search"),
         read_steps(spark, data_dir),
-        Experiment(classifiers=TREE_CANDIDATES),
+        Experiment(classifiers=specs),
         table_path(data_dir, "feature_store"),
     )
     settings = {
-        "model": [spec.name for spec in TREE_CANDIDATES],
-        "family": [type(spec).name for spec in TREE_CANDIDATES],
+        "model": [spec.name for spec in specs],
+        "family": [type(spec).name for spec in specs],
         **{
-            name: [getattr(spec, name, None) for spec in TREE_CANDIDATES]
+            name: [getattr(spec, name, None) for spec in specs]
             for name in ("trees", "depth", "min_leaf", "learning_rate")
         },
     }
@@ -133,37 +166,45 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(pa.table(terms))
 
 
-def saved_logistic(spark: SparkSession, data_dir: str) -> Bundle:
+def saved_logistic(spark: SparkSession, data_dir: str, output: str) -> Bundle:
     """The logistic regression on all samples, as loaded again after saving."""
-    output, source = scratch_path(spark, "model"), table_path(data_dir, "feature_store")
+    source = table_path(data_dir, "feature_store")
     samples, steps = _samples(spark, data_dir), read_steps(spark, data_dir)
     training_job.fit_and_save(samples, Logistic(), output, steps, Experiment(), source)
     return Bundles(spark, output).load()
 
 
-def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every complete stored row, labelled or not, scored in bulk by a model loaded from disk."""
-    bundle, store = saved_logistic(spark, data_dir), read_table(spark, data_dir, "feature_store")
+    output = output_path(spark, output, "scoring")
+    bundle = saved_logistic(spark, data_dir, output)
+    store = read_table(spark, data_dir, "feature_store")
     scores = bundle.score_store(store).selectExpr("symbol", "ts", *CALL_COLUMNS)
-    written = write_table(scores, scratch_path(spark, "scoring"), "scores")
+    written = write_table(scores, output, "scores")
     return written.select("symbol", "ts", "prob_down", "prob_up", "prediction")
 
 
-def final_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_model_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    specs: tuple[Spec, ...] = CLASSIFIERS,
+) -> DataFrame:
     """Fit and save the classifier that did best over the logged runs; describe what was saved."""
     per_run = metrics.mean_over_folds(logged_detail(spark, data_dir), ["run_id", "model"])
     ranked = materialize(metrics.leaderboard(per_run)).orderBy("model_rank")
-    specs = {spec.name: spec for spec in CLASSIFIERS}
-    best = ranked.where(F.col("model").isin(*specs)).first()
+    by_name = {spec.name: spec for spec in specs}
+    best = ranked.where(F.col("model").isin(*by_name)).first()
     if best is None:
         raise NotEnoughData("the logged runs hold no classifier")
 
     samples, steps = _samples(spark, data_dir), read_steps(spark, data_dir)
-    output, source = scratch_path(spark, "model"), table_path(data_dir, "feature_store")
+    output, source = output_path(spark, output, "model"), table_path(data_dir, "feature_store")
     bundles = training_job.fit_and_save(
-        samples, specs[best.model], output, steps, Experiment(), source, ranked.first().model
+        samples, by_name[best.model], output, steps, Experiment(), source, ranked.first().model
     )
-    fit_quality = exact_auc(bundles.load().score(samples), ["interval_name"], LABEL, "prob_up")
+    scores = materialize(bundles.load().score(samples).select("interval_name", LABEL, "prob_up"))
+    fit_quality = exact_auc(scores, ["interval_name"], LABEL, "prob_up")
     return (
         bundles.find()
         .join(fit_quality, "interval_name")
@@ -187,29 +228,41 @@ def final_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    specs: tuple[Spec, ...] = CLASSIFIERS,
+) -> DataFrame:
     """Each symbol's direction four hours ahead, by the baseline and by every classifier."""
     store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
-    return training_job.forecast_latest(store, scratch_path(spark, "forecast"), steps)
+    output = output_path(spark, output, "forecast")
+    return training_job.forecast_latest(store, output, steps, Experiment(classifiers=specs))
 
 
-def per_series_logistic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_series_logistic_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each series of any interval, forecast by a logistic regression on its own samples."""
     store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
-    return series_training.logistic_per_series(store, scratch_path(spark, "forecast"), steps)
+    return series_training.logistic_per_series(store, output_path(spark, output, "forecast"), steps)
 
 
-def per_series_latest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_series_latest_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Like ``latest_forecast``, but each symbol's classifiers see only that symbol's samples."""
     store, steps = read_table(spark, data_dir, "feature_store"), read_steps(spark, data_dir)
-    return series_training.forecast_per_series(store, scratch_path(spark, "forecast"), steps)
+    return series_training.forecast_per_series(store, output_path(spark, output, "forecast"), steps)
 
 
-def per_series_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_series_model_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each symbol's own ranking of the four models, on its own folds; its winner is saved."""
     summary = series_training.select_per_series(
         read_table(spark, data_dir, "feature_store"),
-        scratch_path(spark, "selection"),
+        output_path(spark, output, "selection"),
         read_steps(spark, data_dir),
         source=table_path(data_dir, "feature_store"),
     )

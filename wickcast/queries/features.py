@@ -15,7 +15,7 @@ from wickcast.operators.labels import with_labels
 from wickcast.plans.refresh import FeatureTable
 from wickcast.queries import AS_OF
 from wickcast.schema import EXPORT_COLUMNS, KEY, LABEL, SERIES, require_columns
-from wickcast.session import broadcast_if_small, materialize, scratch_path
+from wickcast.session import broadcast_if_small, materialize, output_path
 from wickcast.settings import DAY, STANDARD_STEPS
 from wickcast.sources.tables import read_steps, read_table
 
@@ -99,7 +99,9 @@ def approx_latest_ema(spark: SparkSession, data_dir: str) -> DataFrame:
     return exponential.latest_averages(_arrivals(spark, data_dir), version=_VERSION)
 
 
-def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_feature_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the features known at midnight, take in the day's arrivals, and show what was redone.
 
     The refresh is repeated, as a retry would. The result is each series from its earliest new
@@ -108,7 +110,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     arrivals = _arrivals(spark, data_dir)
     is_new = f"unix_seconds(received_at) >= {AS_OF - AS_OF % DAY}"
     news = arrivals.where(is_new)
-    table = FeatureTable(spark, scratch_path(spark, "features"))
+    table = FeatureTable(spark, output_path(spark, output, "features"))
     for batch in (arrivals.where(f"NOT {is_new}"), news, news):
         table.refresh(batch)
     starts = materialize(news.groupBy(*SERIES).agg(F.min("ts").alias("start_ts")))

@@ -63,7 +63,7 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold
             FROM ({SAMPLES})))
 WHERE m > 0 AND n - 5 * m - 17 >= 0 AND (place <= s - 17 OR place BETWEEN s AND s + m - 1)
 """
-_SERIES_SIDES = _SIDES_BY.format(keys="symbol, interval_name")
+SERIES_SIDES = _SIDES_BY.format(keys="symbol, interval_name")
 POOLED_SIDES = _SIDES_BY.format(keys="interval_name")
 
 _EXTENT = """
@@ -72,7 +72,7 @@ min(iso) FILTER (is_test) AS test_from, max(iso) FILTER (is_test) AS test_to,
 count(*) FILTER (NOT is_test) AS train_size, count(*) FILTER (is_test) AS test_size
 """
 
-SERIES_FOLDS = f"SELECT symbol, interval_name, fold, {_EXTENT} FROM ({_SERIES_SIDES}) GROUP BY ALL"
+SERIES_FOLDS = f"SELECT symbol, interval_name, fold, {_EXTENT} FROM ({SERIES_SIDES}) GROUP BY ALL"
 
 POOLED_FOLDS = f"SELECT interval_name, fold, {_EXTENT} FROM ({POOLED_SIDES}) GROUP BY ALL"
 
@@ -83,7 +83,7 @@ WITH counts AS (
     FROM ({STORED}) LEFT JOIN ({SAMPLES}) USING (symbol, interval_name, ts) GROUP BY ALL),
 first_fold AS (
     SELECT symbol, interval_name, count(DISTINCT target_up_4h) AS classes
-    FROM ({_SERIES_SIDES}) WHERE fold = 1 AND NOT is_test GROUP BY ALL)
+    FROM ({SERIES_SIDES}) WHERE fold = 1 AND NOT is_test GROUP BY ALL)
 SELECT counts.*, CASE WHEN samples = 0 THEN 'no_samples' WHEN least(ups, downs) = 0 THEN 'one_class'
                       WHEN classes IS NULL THEN 'too_short' WHEN classes = 1 THEN 'one_class_fold'
                       ELSE 'ready' END AS status
@@ -123,7 +123,7 @@ WHERE fold = 5
 _BASELINE_CELLS = f"""
 SELECT symbol, interval_name, fold, {CELLS}, {_EXTENT}
 FROM (SELECT *, if(is_test, target_up_4h, NULL) AS y_true, (window_return > 0)::INTEGER AS y_pred
-      FROM ({_SERIES_SIDES}))
+      FROM ({SERIES_SIDES}))
 GROUP BY ALL
 """
 

@@ -8,7 +8,7 @@ from wickcast.operators import metrics
 from wickcast.operators.auc import binned_auc
 from wickcast.operators.cleaning import keep_latest
 from wickcast.plans.training_job import write_evaluation
-from wickcast.session import materialize, scratch_path
+from wickcast.session import materialize, output_path
 from wickcast.sources.files import write_table
 from wickcast.sources.tables import read_table
 
@@ -28,7 +28,8 @@ def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logged_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and all metrics of every logged run, model and fold."""
-    return metrics.evaluate(_scores(spark, data_dir), _FOLD)
+    logged = read_table(spark, data_dir, "fold_scores")
+    return metrics.evaluate(metrics.valid_scores(logged), _FOLD, like=logged)
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,18 +49,18 @@ def fold_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(_counts(spark, data_dir), _FOLD)
 
 
-def cv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's models with their mean metrics and rank. Writes the detail and summary files."""
     detail = materialize(logged_detail(spark, data_dir))
     summary = materialize(metrics.leaderboard(detail, _RUN))
-    write_evaluation(detail, summary, scratch_path(spark, "leaderboard"), _RUN)
+    write_evaluation(detail, summary, output_path(spark, output, "leaderboard"), _RUN)
     return summary.drop("saved")
 
 
-def best_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_choice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's best model and the classifier to keep. Runs without one are reported."""
     ranked = metrics.leaderboard(logged_detail(spark, data_dir), _RUN)
-    best, output = materialize(metrics.best_models(ranked, _RUN)), scratch_path(spark, "choice")
+    best, output = materialize(metrics.best_models(ranked, _RUN)), output_path(spark, output, "choice")
     lacking = write_table(best.where("best_ml_model IS NULL"), output, "runs_without_classifier")
     log.info("%d runs have no classifier to keep; see %s", lacking.count(), output)
     return best
@@ -84,3 +85,8 @@ def approx_pooled_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC area over all logged probabilities, within 0.002 and without a sort."""
     scores = _scores(spark, data_dir).where("y_prob >= 0 AND y_prob <= 1")
     return binned_auc(scores, ["model"], "y_true", "y_prob", tolerance=0.002)
+
+
+def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's and model's probabilities in ten bands, beside how often the price really rose."""
+    return metrics.calibration(_scores(spark, data_dir), (*_RUN, "model"))
