@@ -1,5 +1,8 @@
 """Streams fed out of order, with repeats and revisions, by a new job object after every stop."""
 
+from pathlib import Path
+
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,9 +24,10 @@ from wickcast.models.specs import Experiment, Logistic
 from wickcast.operators.cleaning import usable_arrivals
 from wickcast.operators.features import compute_features
 from wickcast.plans.refresh import FeatureTable
+from wickcast.queries import live
 from wickcast.schema import FEATURES
 from wickcast.session import materialize
-from wickcast.settings import DAY, STANDARD_STEPS
+from wickcast.settings import DAY, STANDARD_STEPS, TABLE_FILE_ROWS
 from wickcast.streaming.candles import (
     LiveFeatures,
     LiveLabels,
@@ -72,7 +76,7 @@ def test_features_survive_disorder_pauses_and_a_failed_batch(spark, deliver):
         assert_same_rows(deliver(LiveFeatures, landed), expected)
 
 
-def test_a_refresh_leaves_older_partitions_alone_and_a_repeat_writes_nothing(spark, tmp_path):
+def test_a_refresh_leaves_older_files_alone_and_a_repeat_writes_nothing(spark, tmp_path):
     bars = [{**bar, "ts": START + place * DAY} for place, bar in enumerate(wandering(300))]
     features = FeatureTable(spark, str(tmp_path))
     features.refresh(candles(spark, bars[:-1]))
@@ -87,6 +91,26 @@ def test_a_refresh_leaves_older_partitions_alone_and_a_repeat_writes_nothing(spa
     assert features.rows.manifest() == manifest
 
 
+@pytest.mark.parametrize("other_series", [5, 25])
+def test_one_late_candle_costs_the_same_however_large_the_table(
+    spark, tmp_path, set_limit, monkeypatch, other_series
+):
+    file_rows, hot = 400, wandering(3_000, "HOT")
+    set_limit(TABLE_FILE_ROWS, file_rows)
+    others = [bar for seed in range(other_series) for bar in wandering(150, f"S{seed}", seed)]
+    features, late = FeatureTable(spark, str(tmp_path)), hot.pop(-20)
+    features.refresh(candles(spark, hot + others))
+
+    before, opened, read = set(features.rows.manifest().files), set(), features.rows._read
+    monkeypatch.setattr(
+        features.rows, "_read", lambda manifest, files: opened.update(files) or read(manifest, files)
+    )
+    features.refresh(candles(spark, [late]))
+    written = set(features.rows.manifest().files) - before
+    assert sum(file.rows for file in opened) < 3.5 * file_rows
+    assert 20 <= sum(file.rows for file in written) < 2.5 * file_rows
+
+
 def test_a_page_that_lands_again_repeats_neither_candles_nor_faults(spark, deliver, tmp_path):
     later = page(2, [entry(candle(0, 102)), []])
     deliver(PageIngest, [later])
@@ -157,7 +181,8 @@ def test_the_monitor_counts_a_repeat_from_a_later_batch_once(deliver):
 
 
 def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, deliver):
-    history = materialize(compute_features(candles(spark, wandering(900, "OLD", seed=5))))
+    earlier = [{**bar, "ts": bar["ts"] - 900 * STEP} for bar in wandering(900, "OLD", seed=5)]
+    history = materialize(compute_features(candles(spark, earlier)))
     bars = wandering(520)
 
     def forecaster(session, location):
@@ -165,10 +190,12 @@ def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, del
             session, location, history, experiment=Experiment(classifiers=(Logistic(),))
         )
 
-    for part in (bars[:150], bars[140:400], bars[400:]):
+    revised = {**bars[200], "arrival_id": 900, "received_at": bars[450]["received_at"]}
+    for part in (bars[:150], bars[140:400], [*bars[400:], revised]):
         found = deliver(forecaster, part).toPandas().sort_values("ts")
     assert list(found.ts) == [bar["ts"] for bar in bars[98:]]
     assert list(found.model_version) == [1] * (400 - 98) + [2] * 120
+    assert list(found[found.arrival_id == 900].model_version) == [1]
     rose = [later["close"] > bar["close"] for bar, later in zip(bars[98:], bars[98 + 16 :])]
     assert ((found.prediction[: len(rose)] == "UP") == rose).mean() > 0.55
 
@@ -178,3 +205,21 @@ def test_without_history_the_forecaster_starts_once_the_feed_can_train_it(spark,
     arguments = (history, STANDARD_STEPS, Experiment(classifiers=(Logistic(),)))
     assert deliver(LiveForecaster, bars[:300], *arguments).isEmpty()
     assert deliver(LiveForecaster, bars[300:], *arguments).count() == 20
+
+
+def test_later_store_rows_do_not_change_earlier_live_forecasts(spark, data_dir, tmp_path):
+    def forecasts(folder):
+        return live.stream_retrain_forecast(spark, str(folder), specs=(Logistic(),))
+
+    before = forecasts(data_dir)
+    assert before.where(f"unix_seconds(trained_through) > ts + {STEP}").isEmpty()
+    first, second = sorted(before.selectExpr("unix_seconds(trained_through)").distinct().collect())
+    for name in ("candles", "bar_intervals"):
+        (tmp_path / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+    store = duckdb.read_parquet(f"{data_dir}/feature_store.parquet")
+    changed = store.select(f"* REPLACE (if(ts >= {first[0] + 30 * DAY}, rsi ^ 2, rsi) AS rsi)")
+    changed.write_parquet(f"{tmp_path}/feature_store.parquet")
+
+    after, is_early = forecasts(tmp_path), f"ts + {STEP} < {second[0]}"
+    assert_same_rows(after.where(is_early), before.where(is_early))
+    assert not after.subtract(before).isEmpty()
