@@ -28,6 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         (None, prose(50, 9), "xa", None),
     ]
     docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "length(text) AS n_chars"))
+    docs = docs.selectExpr("*", "'extra' AS removed_chunks")
     columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

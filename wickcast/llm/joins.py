@@ -15,6 +15,12 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def row_hash(docs: DataFrame, qualifier: str = "") -> Column:
     """A hash of all columns that Spark can hash."""
     columns = [

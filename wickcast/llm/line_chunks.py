@@ -64,14 +64,16 @@ def line_chunks(text: Column, min_lines: int = 2, hash_lines: int = 2) -> Column
     return let(F.split(or_empty(text), _LINE_BREAK), chunks)
 
 
-def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int = 2) -> DataFrame:
-    """Every row of ``docs``, its ``text`` less the chunks seen before, and ``removed_chunks``.
+def remove_repeated_chunks(
+    docs: DataFrame, min_lines: int = 2, hash_lines: int = 2, count_as: str = "removed_chunks"
+) -> DataFrame:
+    """Every row of ``docs``, its ``text`` less the chunks seen before, and the count of those.
 
     Of equal chunks the first stays: by ``doc_id``, NULL last, then by place in the text. A text
     that loses all its chunks becomes empty. NULL, empty and one-line texts are left as they are,
     and long ones are chunked whole. Identical rows are one document and get the same result; rows
     that share only their id are separate documents. Other columns pass through, except that one
-    named ``removed_chunks`` is replaced. An empty table gives an empty one.
+    named as ``count_as`` is replaced. An empty table gives an empty one.
     """
 
     def chunks_of(text: str) -> Column:
@@ -96,7 +98,7 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, hash_lines: int
     updated = (
         F.col("row")
         .withField("text", F.col("result.text"))
-        .withField("removed_chunks", F.col("result.removed"))
+        .withField(count_as, F.col("result.removed"))
     )
     return (
         with_findings(docs, unique=unique, first=first)
