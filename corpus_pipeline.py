@@ -3,44 +3,68 @@
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
 session's shared folder and read again as the next stage's documents, so that a lost executor
 never costs more than the running stage.
+
+Every stage reads long texts whole, passes further columns through whatever their names, and turns
+an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickcast.llm import line_chunks, mixing, quality, simhash, unigram
+from wickcast.llm.joins import unused_name
 from wickcast.llm.queries import TEXT_SETTINGS, load_vocabulary, read_texts, standard_mix
 from wickcast.session import scratch_path, set_defaults, spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or the limits of their language and source."""
+    """Drop the documents that fail the base rules or the limits of their language and source.
+
+    NULL and empty texts go. A NULL id, language or source is no fault, a value on a limit passes,
+    and repeated rows stay or go together.
+    """
     return quality.keep_passing(docs, quality.judge_quality(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines, and the documents that consisted of nothing else."""
-    cleaned = line_chunks.remove_repeated_chunks(docs).where("removed_chunks = 0 OR text != ''")
+    """Remove repeated chunks of lines, and the documents that consisted of nothing else.
+
+    The smallest id keeps a chunk, NULL last. NULL, empty and one-line texts stay as they are, and
+    identical rows share one result. ``n_chars`` follows a shortened text.
+    """
+    removed = unused_name(docs, "removed_chunks")
+    cleaned = line_chunks.remove_repeated_chunks(docs, count_as=removed)
     if "n_chars" in docs.columns:
-        n_chars = F.expr("if(removed_chunks = 0, n_chars, length(text))")
-        cleaned = cleaned.withColumn("n_chars", n_chars)
-    return cleaned if "removed_chunks" in docs.columns else cleaned.drop("removed_chunks")
+        cleaned = cleaned.withColumn("n_chars", F.expr(f"if({removed} = 0, n_chars, length(text))"))
+    return cleaned.where(f"{removed} = 0 OR text != ''").drop(removed)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose 4-word SimHashes link within 4 bits."""
+    """Keep the first of each group of documents whose 4-word SimHashes link within 4 bits.
+
+    The smallest id stays, NULL last, and the row's hash breaks a tie. A repeated row stays once.
+    All NULL and empty texts are one group.
+    """
     set_defaults(spark, TEXT_SETTINGS)
     components = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
     return simhash.keep_one_per_component(docs, components)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that every source meets its share of the words."""
+    """Drop or repeat documents so that every source meets its share of the words.
+
+    A repeated document keeps its id. NULL is a source of its own, texts without words go, a NULL or
+    shared id makes no difference, and identical rows are taken equally often.
+    """
     return mixing.apply_mix(docs, standard_mix(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ``token_ids`` and their count, ``n_tokens``.
+
+    Every row is encoded on its own, repeated or not. A NULL text has NULL ids and an empty one none.
+    Columns that already have one of the two names are replaced.
+    """
     set_defaults(spark, TEXT_SETTINGS)
     return unigram.tokenize(docs, load_vocabulary()).drop("text")
 
