@@ -6,8 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import documents, in_any_order, prose, with_clashing_columns
 from wickcast.llm.block_names import exact_duplicates
+from wickcast.llm.queries import exact_copies
+from wickcast.llm.queries_sql import EXACT_COPIES
 
 
 def grouped_directly(rows):
@@ -34,6 +37,10 @@ def test_names_tell_all_different_texts_apart(spark, monkeypatch, hash_values):
     assert in_any_order(found.collect()) == grouped_directly(rows)
 
 
+def test_the_query_equals_its_sql(spark, small_data_dir):
+    assert_same_rows(exact_copies(spark, small_data_dir), run_sql(small_data_dir, EXACT_COPIES))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(60_000, 0)
     rows = [(1, None), (2, ""), (3, " "), (4, "\r\n"), (5, "a"), (5, "a"), (5, "b"), (None, "a")]

@@ -16,6 +16,10 @@ EVENTS = (
 )
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def read_back(spark, events):
     examples = format_chats(with_clashing_columns(table(spark, EVENTS, events))).collect()
     return {row.conv_id: list(Template().parse(row.formatted)) for row in examples}
@@ -63,8 +67,7 @@ def test_control_strings_in_texts_forge_no_turn_and_are_read_back(spark):
     def digests(conv_id, turns):
         learned = "".join(text for role, text in turns if role == "assistant")
         spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
-        spoken_hash, learned_hash = (hashlib.sha256(t.encode()).hexdigest() for t in (spoken, learned))
-        return conv_id, len(turns), spoken_hash, len(learned), learned_hash
+        return conv_id, len(turns), sha256(spoken), len(learned), sha256(learned)
 
     found = audit_chats(examples).drop("formatted_chars").collect()
     assert in_any_order(found) == in_any_order(digests(*chat) for chat in chats.items())

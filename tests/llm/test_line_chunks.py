@@ -53,7 +53,8 @@ def test_exactly_the_later_equal_chunks_go(spark, monkeypatch, hash_values):
 
 def test_odd_rows_and_clashing_columns(spark):
     pair, long = "one\ntwo", "\n".join(made_up_lines(5_000, 0))
-    same = [(1, pair), (1, pair), (1, "a\nb"), (2, None), (3, ""), (4, "one"), (5, "one"), (6, long)]
+    same = [(1, pair), (1, pair), (1, "a\nb"), (2, None), (3, "")]
+    same += [(4, "one"), (5, "one"), (6, long)]
     emptied = [(None, pair), (7, pair), (8, long)]
     docs = with_clashing_columns(documents(spark, same + emptied))
     cleaned = remove_repeated_chunks(docs.withColumn("removed_chunks", F.lit("old"))).collect()

@@ -49,7 +49,8 @@ def test_a_deep_tree_keeps_the_total_and_each_chance_whatever_the_partitioning(s
 
 
 def test_the_last_undecided_document_keeps_its_chance(spark):
-    docs = documents(spark, [(n, "w " * (1 + 9 * (n % 2)), None, str(n // 2)) for n in range(4_000)])
+    pairs = [(n, "w " * (1 + 9 * (n % 2)), None, str(n // 2)) for n in range(4_000)]
+    docs = documents(spark, pairs)
     plan = plan_mix(docs, cyclic_weights(docs, [1]), 0.3).toPandas()
     assert list(plan.groupby("size").copies.mean()) == pytest.approx([0.3, 0.3], abs=0.035)
 

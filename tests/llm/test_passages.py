@@ -79,10 +79,11 @@ def test_the_first_chain_is_the_best_of_all_ordered_subsets(drawn):
 
 def test_an_edited_passage_is_found_whole_and_short_ones_are_left(spark):
     passage = made_up_words(200, "passage")
-    edited = [*passage[:40], "new", *passage[41:85], "two", "more", *passage[85:120], *passage[123:]]
+    edited = [*passage[:40], "new", *passage[41:85], "two", "more", *passage[85:120]]
+    edited += passage[123:]
     edited[165] = "changed"
-    parts = [passage, edited, passage[:49], passage[:50]]
-    rows = [(n, f"{prose(70 + n, n)} {' '.join(p)} {prose(70, f'after {n}')}") for n, p in enumerate(parts)]
+    parts = map(" ".join, [passage, edited, passage[:49], passage[:50]])
+    rows = [(n, f"{prose(70 + n, n)} {part} {prose(70, 9 + n)}") for n, part in enumerate(parts)]
     found = find_passages(documents(spark, rows)).collect()
     assert in_any_order(found) == [(1, 0, 71, 270, 70, 270, 7), (3, 0, 73, 123, 70, 120, 0)]
 

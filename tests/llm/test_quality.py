@@ -43,7 +43,7 @@ def test_counts_equal_direct_counting(spark):
     texts += [f"p q r s t {prose(filler, 2)} p q r s t" for filler in (39, 40)]
     texts += ["".join(chance.choices(pieces, k=chance.randrange(90))) for _ in range(200)]
     measured = quality.measure(documents(spark, enumerate(texts))).orderBy("doc_id")
-    assert list(map(tuple, measured.select(*COUNTS).collect())) == list(map(counted_directly, texts))
+    assert measured.select(*COUNTS).collect() == list(map(counted_directly, texts))
 
 
 def test_limits_follow_the_group_and_small_groups_borrow_their_language(spark):

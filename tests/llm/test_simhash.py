@@ -52,7 +52,8 @@ def test_the_index_loses_no_link_even_where_lists_are_sliced(spark, key_bytes, l
     chance, nodes = random.Random(0), [2**63]
     while len(nodes) < 300:
         positions = chance.sample(range(8), chance.choice([limit, limit + 1]))
-        nodes.append(chance.choice(nodes) ^ sum(1 << 8 * at + chance.randrange(8) for at in positions))
+        flips = sum(1 << 8 * at + chance.randrange(8) for at in positions)
+        nodes.append(chance.choice(nodes) ^ flips)
     nodes = {node - 2**63 for node in nodes}
     links = close_links(table(spark, "node long", zip(nodes)), limit, 16, key_bytes).collect()
     close = [pair for pair in combinations(nodes, 2) if distance(*pair) <= limit]

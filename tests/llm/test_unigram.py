@@ -58,7 +58,7 @@ def test_the_trie_finds_every_key_and_nothing_else(keys, data):
         np.frombuffer(text, np.uint8), starts, np.full(len(text), len(text))
     )
     assert sorted(found.T.tolist()) == sorted(
-        [at, at + len(key), values[key]] for key in keys for at in starts if text.startswith(key, at)
+        [i, i + len(key), values[key]] for key in keys for i in starts if text.startswith(key, i)
     )
 
 

@@ -99,13 +99,13 @@ def format_chats(
     """Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
     A span gives the ``start`` and ``end`` of one learned text in code points, counted from 0.
-    ``parts`` is the number of parts that the conversation's log has.
+    ``parts`` is the number of parts that the conversation's log has; NULL positions are one more.
 
     A NULL text or role is empty. A NULL ``conv_id`` or ``message_id`` is an id like any other, a
-    NULL position or ``seq`` comes last, and events of a NULL or unknown kind are ignored. Long texts
-    are kept whole. An event delivered twice counts once. Of events with one ``seq``, deltas come
-    last; messages at one position are ordered by role and text. Other columns are ignored, and a
-    log without surviving messages gives no rows.
+    NULL position or ``seq`` comes last, and events of a NULL or unknown kind are ignored. Long
+    texts are kept whole. An event delivered twice counts once. Of events with one ``seq``, deltas
+    come last; messages at one position are ordered by role and text. Other columns are ignored,
+    and a log without surviving messages gives no rows.
     """
     log = (
         events.where(F.col("kind").isin(*EVENT_KINDS))
