@@ -1,20 +1,22 @@
 """From raw documents to a tokenized training mix.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the
-session's shared folder and read again as the next stage's documents, so that a lost executor
-never costs more than the running stage.
+Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
+again as the next stage's documents, so that a lost executor never costs more than one stage.
 
 Every stage reads long texts whole, passes further columns through whatever their names, and turns
 an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickcast.llm import line_chunks, mixing, quality, simhash, unigram
 from wickcast.llm.joins import unused_name
-from wickcast.llm.queries import TEXT_SETTINGS, load_vocabulary, read_texts, standard_mix
-from wickcast.session import scratch_path, set_defaults, spread
+from wickcast.llm.queries import TEXT_SETTINGS, load_vocabulary, standard_mix
+from wickcast.session import create_session, output_path, set_defaults, spread
+from wickcast.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ``token_ids`` and their count, ``n_tokens``.
 
-    Every row is encoded on its own, repeated or not. A NULL text has NULL ids and an empty one none.
-    Columns that already have one of the two names are replaced.
+    Every row is encoded on its own, repeated or not. A NULL text has NULL ids, and an empty one
+    none. Columns that already have one of the two names are replaced.
     """
     set_defaults(spark, TEXT_SETTINGS)
     return unigram.tokenize(docs, load_vocabulary()).drop("text")
@@ -78,11 +80,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder ``sf_dir``."""
-    docs, folder = read_texts(spark, sf_dir), scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in the folder ``sf_dir``.
+
+    Each stage's result goes to a new folder of its name, in ``output`` or else the shared folder.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), output_path(spark, output, "corpus")
     for name, stage in STAGES:
         result = stage(spark, spread(docs, "doc_id"), sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the results of the stages")
+    options = parser.parse_args()
+    run(create_session(), options.data, options.output)
