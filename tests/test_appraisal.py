@@ -21,10 +21,10 @@ BARS = "symbol string, interval_name string, ts bigint, high double, low double,
 
 
 def walk_to_exit(bars: pd.DataFrame, ts: int, price: float, direction: int) -> tuple | None:
-    outcome = None
+    outcome, lower, upper = None, price * 0.99, price * 1.01
     for bar in bars[(bars.ts > ts) & (bars.ts <= ts + 14_400)].sort_values("ts").itertuples():
         if bar.high > 0 and bar.low > 0 and bar.close > 0:
-            levels = [(price * 0.99, bar.low <= price * 0.99), (price * 1.01, bar.high >= price * 1.01)]
+            levels = [(lower, bar.low <= lower), (upper, bar.high >= upper)]
             for (level, is_reached), reason in zip(levels[::direction], ("stop", "target")):
                 if is_reached:
                     return bar.ts, level, reason
@@ -41,9 +41,11 @@ def test_exits_at_levels_in_time_and_across_window_partitions(spark):
         "none": [(1, None, 99.0, 100.0)],
     }
     rows = [(name, "15m", edge - 1, None, None, 100.0) for name in paths]
-    rows += [(name, "15m", edge - 1 + at, *bar) for name, path in paths.items() for at, *bar in path]
+    rows += [(name, "15m", edge - 1 + at, *bar) for name in paths for at, *bar in paths[name]]
     bars, rules = table(spark, BARS, rows), TradingRules(cost=0.001)
-    calls = bars.where(f"ts = {edge - 1}").selectExpr("*", "'m' model", "1 fold", "explode(array(0, 1)) y_pred")
+    calls = bars.where(f"ts = {edge - 1}").selectExpr(
+        "*", "'m' AS model", "1 AS fold", "explode(array(0, 1)) AS y_pred"
+    )
     trades = trade_calls(calls, trade_exits(bars, 14_400, rules), rules).collect()
     assert {(t.symbol, t.direction): (t.exit_reason, round(t.net_return, 9)) for t in trades} == {
         ("both", 1): ("stop", -0.011),
@@ -63,10 +65,10 @@ def test_the_backtest_trades_every_complete_test_row(spark, data_dir, tmp_path):
         run_sql(data_dir, f"FROM ({sql}) WHERE interval_name = '15m'").to_pandas()
         for sql in (store_sql.STORED, samples_sql.POOLED_SIDES)
     )
-    expected = []
+    expected, complete = [], bars[bars.close > 0].dropna(subset=X)
     for fold, own in sides.groupby("fold"):
         train, times = own[~own.is_test], own[own.is_test].ts
-        entries = bars[bars.ts.between(times.min(), times.max()) & (bars.close > 0)].dropna(subset=X)
+        entries = complete[complete.ts.between(times.min(), times.max())]
         is_up = logistic_optimum(train[X], train[LABEL], entries[X]) > 0.5
         for model, calls in ((BASELINE, entries.window_return > 0), (Logistic.name, is_up)):
             for row, side in zip(entries.itertuples(), np.where(calls, 1, -1)):
@@ -84,7 +86,8 @@ def test_the_backtest_trades_every_complete_test_row(spark, data_dir, tmp_path):
 def test_each_shuffle_is_a_permutation_that_partitioning_does_not_change(spark):
     samples, place = materialize(spark.createDataFrame(planted_samples(300))), FEATURES.index("rsi")
     pairs, again = (
-        with_donors(rows, 3).selectExpr("shuffle", f"x[{place}] own", f"donor[{place}] donor")
+        with_donors(rows, 3)
+        .selectExpr("shuffle", f"x[{place}] own", f"donor[{place}] donor")
         .orderBy("shuffle", "own")
         .toPandas()
         for rows in (samples, samples.repartition(3))

@@ -110,7 +110,7 @@ def test_both_forests_agree_and_balance_the_classes(spark, fitted):
         assert down + up == pytest.approx(1, abs=0.01)
 
 
-def test_a_fit_depends_on_neither_later_samples_nor_partitions_nor_cores(spark, samples, monkeypatch):
+def test_a_fit_ignores_later_samples_partitions_and_cores(spark, samples, monkeypatch):
     specs, cut = (Logistic(), Forest(trees=10), Boosting(trees=8)), Cut(1, START + 999 * STEP)
     for module in (fitting, ensembles):
         monkeypatch.setattr(module, "_TASK_ROWS", (100, 1_000))

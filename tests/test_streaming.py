@@ -102,9 +102,12 @@ def test_one_late_candle_costs_the_same_however_large_the_table(
     features.refresh(candles(spark, hot + others))
 
     before, opened, read = set(features.rows.manifest().files), set(), features.rows._read
-    monkeypatch.setattr(
-        features.rows, "_read", lambda manifest, files: opened.update(files) or read(manifest, files)
-    )
+
+    def watched_read(manifest, files):
+        opened.update(files)
+        return read(manifest, files)
+
+    monkeypatch.setattr(features.rows, "_read", watched_read)
     features.refresh(candles(spark, [late]))
     written = set(features.rows.manifest().files) - before
     assert sum(file.rows for file in opened) < 3.5 * file_rows

@@ -60,7 +60,8 @@ def fit_models(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Spec]) -
     linear = [spec for spec in specs if isinstance(spec, Logistic)]
     if linear and cuts:
         jobs.append(partial(_fit_linear, samples, cuts, linear))
-    return {key: model for part in concurrently(samples.sparkSession, jobs) for key, model in part.items()}
+    parts = concurrently(samples.sparkSession, jobs)
+    return {key: model for part in parts for key, model in part.items()}
 
 
 def _fit_linear(samples: DataFrame, cuts: Sequence[Cut], specs: Sequence[Logistic]) -> Fitted:

@@ -52,7 +52,8 @@ class TreeFit:
             self.quantiles |= digits << self.open_bits
             return self
         self._split(total)
-        self.tree, self.level = divmod(self.tree * self.spec.depth + self.level + 1, self.spec.depth)
+        self.level = (self.level + 1) % self.spec.depth
+        self.tree += self.level == 0
         return self if self.tree < self.spec.trees else self.model
 
     def _count_below(self, block: Block, memo: dict) -> np.ndarray:
@@ -66,7 +67,8 @@ class TreeFit:
     def _histograms(self, block: Block, memo: dict) -> np.ndarray:
         """Per sum, node of the level, offered feature and bin. The last sum is a node's size."""
         if "bins" not in memo:
-            bins = np.column_stack(list(map(np.searchsorted, _as_doubles(self.quantiles), block.x.T)))
+            thresholds = _as_doubles(self.quantiles)
+            bins = np.column_stack(list(map(np.searchsorted, thresholds, block.x.T)))
             memo.update(sorted=None, bins=bins.astype(np.uint8), margin=0.0, trees=0)
         salt = np.random.default_rng([self.spec.seed, self.tree]).integers(DRAW_RANGE) | 1
         lots = block.draw.astype(np.uint32) * np.uint32(salt) / DRAW_RANGE
@@ -101,7 +103,8 @@ class TreeFit:
                 left = left[:, cuts]
                 gains = self._gain(left) + self._gain(whole[:, None] - left) - self._gain(whole)
                 if gains.max(initial=0) > 0:
-                    goes_left, (choice, last) = left[:, gains.argmax()], divmod(cuts[gains.argmax()], bins)
+                    goes_left = left[:, gains.argmax()]
+                    choice, last = divmod(cuts[gains.argmax()], bins)
                     self.model.split_features[at] = feature = offered[node, choice]
                     self.model.thresholds[at] = _as_doubles(self.quantiles[feature])[last]
             if self.level == self.spec.depth - 1:

@@ -231,7 +231,6 @@ def train(
     ]
     forecasts, _ = concurrently(store.sparkSession, writes)
     results = (*metrics.SELECTION_ORDER, "model_rank", "saved")
+    calls = forecasts.drop("symbol", "model").columns
     ranked = forecasts.join(summary, "model")
-    return ranked.selectExpr(
-        "symbol", "model", f"{size}L AS samples", *forecasts.drop("symbol", "model").columns, *results
-    )
+    return ranked.selectExpr("symbol", "model", f"{size}L AS samples", *calls, *results)

@@ -1,9 +1,9 @@
 """Ready-made reports and jobs over a folder of input tables, each a function of
 ``(spark, data_dir)`` that returns a DataFrame.
 
-A query that writes takes an ``output`` folder; without one it logs a fresh location in the session's
-shared folder. One that compares classifiers takes their settings as ``specs``. Beside most modules,
-a ``*_sql`` module states the same results in plain DuckDB SQL, for the tests to compare.
+A query that writes takes an ``output`` folder; without one it logs a fresh location in the shared
+folder. One that compares classifiers takes their settings as ``specs``. Beside most modules, a
+``*_sql`` module states the same results in plain DuckDB SQL, for the tests to compare.
 """
 
 from datetime import UTC, datetime

@@ -60,7 +60,8 @@ def cv_leaderboard(spark: SparkSession, data_dir: str, output: str | None = None
 def best_model_choice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each run's best model and the classifier to keep. Runs without one are reported."""
     ranked = metrics.leaderboard(logged_detail(spark, data_dir), _RUN)
-    best, output = materialize(metrics.best_models(ranked, _RUN)), output_path(spark, output, "choice")
+    best = materialize(metrics.best_models(ranked, _RUN))
+    output = output_path(spark, output, "choice")
     lacking = write_table(best.where("best_ml_model IS NULL"), output, "runs_without_classifier")
     log.info("%d runs have no classifier to keep; see %s", lacking.count(), output)
     return best

@@ -125,7 +125,7 @@ WITH bands AS (
     SELECT run_id, model, least(floor(y_prob * 10), 9)::INT AS band, count(*) AS scored_rows,
            avg(y_prob) AS mean_prob, avg(y_true) AS up_share,
            avg((y_prob - y_true) ^ 2) AS brier_score
-    FROM ({VALID}) WHERE y_prob BETWEEN 0 AND 1 GROUP BY ALL),
+    FROM ({VALID}) WHERE isfinite(y_prob) AND y_prob BETWEEN 0 AND 1 GROUP BY ALL),
 errors AS (
     SELECT run_id, model, weighted_avg(abs(mean_prob - up_share), scored_rows) AS calibration_error
     FROM bands GROUP BY ALL)

@@ -106,7 +106,9 @@ def as_materialized(view: DataFrame) -> DataFrame:
     return view
 
 
-def broadcast_if_small(lookup: DataFrame, row_weight: int = 1, rows: int | None = None) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, row_weight: int = 1, rows: int | None = None
+) -> DataFrame:
     """Mark a materialized table for broadcast if its count of ``rows`` allows it.
 
     A wide row counts as ``row_weight`` narrow ones. A larger table is joined through a shuffle,

@@ -233,7 +233,12 @@ class KeyedTable:
         return sent.selectExpr("*", key).join(lookup, "table_key").drop("table_key"), counts
 
     def _merge(
-        self, manifest: Manifest, changes: DataFrame, changed: set[File], pooled: set[File], new: int
+        self,
+        manifest: Manifest,
+        changes: DataFrame,
+        changed: set[File],
+        pooled: set[File],
+        new: int,
     ) -> DataFrame:
         """The rows to write, sorted within each ``table_origin``, in one shuffle.
 
@@ -280,7 +285,8 @@ class KeyedTable:
         writer = rows.write.options(**plain).partitionBy("table_origin")
         writer.parquet(f"{self.path}/data/{folder}")
         file = ("substring_index(_metadata.file_path, '/', -3)", _ORIGIN)
-        ranges = [f"{end}({x})" for x in (self._cell(manifest), self._time) for end in ("min", "max")]
+        cell = self._cell(manifest)
+        ranges = [f"{end}({value})" for value in (cell, self._time) for end in ("min", "max")]
         files = self._scan(manifest, folder).groupBy(*map(F.expr, file))
         return list(starmap(File, files.agg(F.count("*"), *map(F.expr, ranges)).collect()))
 

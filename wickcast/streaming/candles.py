@@ -38,7 +38,10 @@ class PageIngest(StreamJob):
         entries = materialize(klines.landed_entries(batch))
         closed = klines.closed_when_fetched(klines.candles_of(entries), self.steps)
         latest = keep_latest(closed.drop("fetched_at"), *klines.ENTRY_ORDER)
-        writes = [lambda: quarantine_faults(entries, self.location), lambda: self.candles.upsert(latest)]
+        writes = [
+            lambda: quarantine_faults(entries, self.location),
+            lambda: self.candles.upsert(latest),
+        ]
         concurrently(self.spark, writes)
 
     def read(self) -> DataFrame:
