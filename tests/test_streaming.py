@@ -27,7 +27,7 @@ from wickcast.plans.refresh import FeatureTable
 from wickcast.queries import live
 from wickcast.schema import FEATURES
 from wickcast.session import materialize
-from wickcast.settings import DAY, STANDARD_STEPS, TABLE_FILE_ROWS
+from wickcast.settings import BASELINE, DAY, STANDARD_STEPS, TABLE_FILE_ROWS
 from wickcast.streaming.candles import (
     LiveFeatures,
     LiveLabels,
@@ -203,11 +203,12 @@ def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, del
     assert ((found.prediction[: len(rose)] == "UP") == rose).mean() > 0.55
 
 
-def test_without_history_the_forecaster_starts_once_the_feed_can_train_it(spark, deliver):
+def test_without_history_the_baseline_serves_until_the_feed_can_train(spark, deliver):
     history, bars = compute_features(candles(spark, [])), wandering(320)
     arguments = (history, STANDARD_STEPS, Experiment(classifiers=(Logistic(),)))
-    assert deliver(LiveForecaster, bars[:300], *arguments).isEmpty()
-    assert deliver(LiveForecaster, bars[300:], *arguments).count() == 20
+    deliver(LiveForecaster, bars[:300], *arguments)
+    found = deliver(LiveForecaster, bars[300:], *arguments)
+    assert dict(found.groupBy("model").count().collect()) == {BASELINE: 300 - 98, Logistic.name: 20}
 
 
 def test_later_store_rows_do_not_change_earlier_live_forecasts(spark, data_dir, tmp_path):
@@ -216,7 +217,8 @@ def test_later_store_rows_do_not_change_earlier_live_forecasts(spark, data_dir,
 
     before = forecasts(data_dir)
     assert before.where(f"unix_seconds(trained_through) > ts + {STEP}").isEmpty()
-    first, second = sorted(before.selectExpr("unix_seconds(trained_through)").distinct().collect())
+    times = before.where("model_version > 0").selectExpr("unix_seconds(trained_through)")
+    first, second = sorted(times.distinct().collect())
     for name in ("candles", "bar_intervals"):
         (tmp_path / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
     store = duckdb.read_parquet(f"{data_dir}/feature_store.parquet")
