@@ -87,6 +87,8 @@ def _estimator(spec: Forest | Boosting) -> RandomForestRegressor | GBTClassifier
         subsamplingRate=spec.row_share,
         # A sample of weight 1 adds at most a quarter to a child's weight.
         minInstancesPerNode=max(1, math.ceil(4 * spec.min_child_weight)),
+        # Every task carries the trees grown since the last checkpoint.
+        checkpointInterval=5,
         predictionCol="",
         **common,
     )

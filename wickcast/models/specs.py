@@ -51,8 +51,8 @@ class Boosting:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.depth > 8 or self.bins > 256 or self.l2 <= 0:
-            raise ValueError("boosting needs a depth up to 8, up to 256 bins and a positive l2")
+        if self.l2 <= 0:
+            raise ValueError("boosting needs a positive l2")
 
     @property
     def split_features(self) -> int:

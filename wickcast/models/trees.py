@@ -38,6 +38,7 @@ class TreeFit:
             self.weights, self.chances = counts.sum() / (2 * counts), _POISSON
             self.least, self.l1, self.l2 = spec.min_leaf, 0.0, np.finfo(float).tiny
         self.model = TreeModel.unsplit(spec.trees, spec.depth)._replace(is_boosted=is_boosted)
+        self.last_left = np.full(self.model.thresholds.shape, spec.bins - 1, np.int32)
         self.ranks = (counts.sum() - 1) * np.arange(1, spec.bins) // spec.bins
         self.quantiles = np.zeros((len(FEATURES), spec.bins - 1), np.uint64)
         self.open_bits, self.tree, self.level = 64, 0, 0
@@ -67,25 +68,26 @@ class TreeFit:
     def _histograms(self, block: Block, memo: dict) -> np.ndarray:
         """Per sum, node of the level, offered feature and bin. The last sum is a node's size."""
         if "bins" not in memo:
-            thresholds = _as_doubles(self.quantiles)
-            bins = np.column_stack(list(map(np.searchsorted, thresholds, block.x.T)))
-            memo.update(sorted=None, bins=bins.astype(np.uint8), margin=0.0, trees=0)
+            columns = list(map(np.searchsorted, _as_doubles(self.quantiles), block.x.T))
+            bins = np.column_stack(columns).astype(np.min_scalar_type(self.spec.bins - 1))
+            memo.update(sorted=None, bins=bins, margin=0.0, trees=0)
+        bins = memo["bins"]
         salt = np.random.default_rng([self.spec.seed, self.tree]).integers(DRAW_RANGE) | 1
         lots = block.draw.astype(np.uint32) * np.uint32(salt) / DRAW_RANGE
         copies = np.searchsorted(self.chances, lots, side="right")
         weight = copies * self.weights[block.label]
         if self.model.is_boosted:
             for tree in range(memo["trees"], self.tree):
-                memo["margin"] += self.model.leaves[tree, self._nodes(block, tree, self.spec.depth)]
+                memo["margin"] += self.model.leaves[tree, self._nodes(bins, tree, self.spec.depth)]
             memo["trees"], p = self.tree, sigmoid(memo["margin"])
             values = weight * (block.label - p), weight * p * (1 - p)
         else:
             values = weight * block.label, weight, copies
 
-        nodes, offered = self._nodes(block, self.tree, self.level), self._offered()
+        nodes, offered = self._nodes(bins, self.tree, self.level), self._offered()
         first_cells = np.arange(offered.size).reshape(offered.shape) * self.spec.bins
         places = offered[nodes] + len(FEATURES) * np.arange(len(nodes))[:, None]
-        cells = (first_cells[nodes] + memo["bins"].take(places)).ravel()
+        cells = (first_cells[nodes] + bins.take(places)).ravel()
         rounded = (np.rint(np.array(values) / _UNIT) * _UNIT).repeat(offered.shape[1], axis=1)
         sums = [np.bincount(cells, value, offered.size * self.spec.bins) for value in rounded]
         return np.reshape(sums, (len(sums), *offered.shape, self.spec.bins))
@@ -105,6 +107,7 @@ class TreeFit:
                 if gains.max(initial=0) > 0:
                     goes_left = left[:, gains.argmax()]
                     choice, last = divmod(cuts[gains.argmax()], bins)
+                    self.last_left[at] = last
                     self.model.split_features[at] = feature = offered[node, choice]
                     self.model.thresholds[at] = _as_doubles(self.quantiles[feature])[last]
             if self.level == self.spec.depth - 1:
@@ -125,12 +128,12 @@ class TreeFit:
         shuffled = random.random((2**self.level, len(FEATURES))).argsort()
         return np.sort(shuffled[:, : self.spec.split_features])
 
-    def _nodes(self, block: Block, tree: int, level: int) -> np.ndarray:
+    def _nodes(self, bins: np.ndarray, tree: int, level: int) -> np.ndarray:
         """The node of the level that each sample reaches."""
-        rows, nodes = np.arange(len(block.x)), np.zeros(len(block.x), np.intp)
+        rows, nodes = np.arange(0, bins.size, len(FEATURES)), np.zeros(len(bins), np.intp)
         for _ in range(level):
-            values = block.x[rows, self.model.split_features[tree, nodes]]
-            nodes = 2 * nodes + 1 + (values > self.model.thresholds[tree, nodes])
+            own_bin = bins.take(rows + self.model.split_features[tree][nodes])
+            nodes = 2 * nodes + 1 + (own_bin > self.last_left[tree][nodes])
         return nodes - (2**level - 1)
 
 
