@@ -128,9 +128,11 @@ def full_parallelism(spark: SparkSession) -> int:
 def is_narrow(scan: DataFrame) -> bool:
     """Whether so few of a scan's splits hold rows that it leaves most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) >= cores:
-        return False
-    return 2 * len(scan.select(F.spark_partition_id()).distinct().take(cores)) < cores
+    if not (files := scan.inputFiles()):
+        return 2 * scan.rdd.getNumPartitions() < cores
+    # A file may be cut into many splits and still have all its rows in one row group.
+    filled = scan.select(F.spark_partition_id()).distinct()
+    return 2 * len(files) < cores and 2 * len(filled.take(cores)) < cores
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
