@@ -20,18 +20,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickcast.llm.batches import Texts, enumerate_members, offsets_of, row_slices, text_slices
+from wickcast.llm.batches import Texts, enumerate_members, row_slices, text_slices
 from wickcast.llm.chaining import Alignment, Match, align_chain, chain_matches
 from wickcast.llm.joins import ids_and_texts
 from wickcast.session import broadcast_if_small, full_parallelism, materialize
 
 _BLOCK_WORDS = 64
-# Any odd number serves as the base of the polynomial hash of a run of words.
+# An odd number with well-mixed bits, for hashing: 2**64 divided by the golden ratio.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 _SEEDS = "seed long, doc_id long, start int"
@@ -232,13 +231,22 @@ def _merge_runs(anchors: DataFrame, run_words: int) -> DataFrame:
 
 
 def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word, and where each text's words begin."""
+    """A hash per word, and where each text's words begin. Words are read eight bytes at a time."""
     texts = Texts.of(column)
     words = texts.words()
-    packed = Texts(texts.data[~texts.is_space()], offsets_of(words.ends - words.starts))
-    encoded = packed.to_arrow().dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, encoded.dictionary.to_pylist()), np.uint64)
-    return hashes[encoded.indices.to_numpy()], words.offsets
+    padded, lengths = np.pad(texts.data, (0, 8)), words.ends - words.starts
+    from_each_byte = np.ndarray(len(texts.data), "<u8", padded, strides=(1,))
+    word, place = enumerate_members(-(-lengths // 8))
+    surplus_bits = 8 * np.maximum(8 * (place + 1) - lengths[word], 0)
+    pieces = from_each_byte[words.starts[word] + 8 * place] << surplus_bits.view(np.uint64)
+    pieces = _scrambled(pieces + (64 * place + surplus_bits).view(np.uint64) * _HASH_BASE)
+    return np.add.reduceat(pieces, np.flatnonzero(place == 0)), words.offsets
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values = (values ^ values >> 32) * _HASH_BASE
+    return values ^ values >> 32
 
 
 def _run_hashes(values: np.ndarray, length: int) -> np.ndarray:
