@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import ne
 from typing import NamedTuple
 
 # An extension gives up once it has fallen this many edits behind its best score.
@@ -114,9 +115,11 @@ def align_chain(
 
 
 def edit_distance(words: list[int], source: list[int]) -> int:
-    """Levenshtein distance, with a column of the table in the bits of two integers (Myers, 1999)."""
+    """Levenshtein distance, with the table's column in the bits of two integers (Myers, 1999)."""
     if words == source:
         return 0
+    if len(words) == len(source) and sum(map(ne, words, source)) == 1:
+        return 1
     places: dict[int, int] = {}
     for place, word in enumerate(words):
         places[word] = places.get(word, 0) | 1 << place
@@ -142,19 +145,23 @@ def _extend(
     For each number of edits it follows every diagonal as far as the words agree (Ukkonen, 1985).
     """
     room, source_room = (len(words) - i, len(source) - j) if step > 0 else (i + 1, j + 1)
-    best_score, best, front, edits = 0.0, (0, 0, 0), {0: 0}, 0
-    while front:
-        reached: dict[int, int] = {}
-        for shift, taken in front.items():
-            limit = min(room, source_room - shift)
-            while taken < limit and words[i + step * taken] == source[j + step * (taken + shift)]:
+    best_score, best, edits = 0.0, (0, 0, 0), 0
+    # The words taken on the diagonals from ``lowest`` up; negative where one has been given up.
+    front, lowest = [0], 0
+    while True:
+        for place, taken in enumerate(front):
+            shift = lowest + place
+            limit, facing = min(room, source_room - shift), j + step * shift
+            while 0 <= taken < limit and words[i + step * taken] == source[facing + step * taken]:
                 taken += 1
             score = taken - edit_cost * edits
-            if taken > limit or score < best_score - _EDITS_BEHIND * edit_cost:
-                continue
-            if score > best_score:
+            if not 0 <= taken <= limit or score <= best_score - _EDITS_BEHIND * edit_cost:
+                taken = -2
+            elif score > best_score:
                 best_score, best = score, (taken, taken + shift, edits)
-            for moved, further in ((shift, taken + 1), (shift - 1, taken + 1), (shift + 1, taken)):
-                reached[moved] = max(reached.get(moved, 0), further)
-        front, edits = reached, edits + 1
-    return best
+            front[place] = taken
+        if not (alive := [place for place, taken in enumerate(front) if taken >= 0]):
+            return best
+        kept = [-2, -2, *front[alive[0] : alive[-1] + 1], -2, -2]
+        front = [max(a, b + 1, c + 1) for a, b, c in zip(kept, kept[1:], kept[2:])]
+        lowest, edits = lowest + alive[0] - 1, edits + 1

@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     NULL and empty texts are left as they are, long ones are searched whole, and a whole copy
     becomes empty. A row without an id takes no part. Rows equal in id and text are one document; of
     different texts under one id, the least takes part and the others are left alone. Columns with
-    the two output names are replaced and all others pass through. An empty table gives an empty one.
+    the two output names are replaced and all others pass through. An empty table stays empty.
     """
 
     @F.arrow_udf("text string, removed long")
@@ -192,10 +192,11 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
             ),
         )
 
-    def stretch(side: int) -> Column:
-        return F.sort_array(
-            F.collect_set(F.when(F.col("side") == side, F.struct("block_no", "signatures")))
-        )
+    def stretch(side: int, name: str) -> list[Column]:
+        own = F.collect_set(F.when(F.col("side") == side, F.struct("block_no", "signatures")))
+        joined = F.array_join(F.sort_array(own)["signatures"].cast("array<string>"), "")
+        first = F.array_min(own["block_no"]) * _BLOCK_WORDS
+        return [first.alias(f"{name}_at"), joined.cast("binary").alias(name)]
 
     blocks = texts.mapInArrow(_signature_blocks, "holder long, block_no long, signatures binary")
     requests = chains.select(
@@ -207,7 +208,8 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
         requests.join(blocks, ["holder", "block_no"])
         .repartition(full_parallelism(texts.sparkSession), "doc_id", "source_id", "at")
         .groupBy("doc_id", "source_id", "at")
-        .agg(F.max("matches").alias("matches"), stretch(0).alias("own"), stretch(1).alias("source"))
+        .agg(F.max("matches").alias("matches"), *stretch(0, "own"), *stretch(1, "source"))
+        .drop("at")
     )
 
 
@@ -349,22 +351,16 @@ def _align_chains(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_align(search, **chain) for chain in batch.drop_columns("at").to_pylist()]
+        rows = [_align(search, chain) for chain in batch.to_pylist()]
         if rows := [row for row in rows if row["spans"] or row["seed"]]:
             yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
 
 
-def _align(
-    search: PassageSearch, doc_id: int, source_id: int, matches: list, own: list, source: list
-) -> dict:
+def _align(search: PassageSearch, row: dict) -> dict:
     """A chain's passages, and the hashes of the runs that it had to check and found different."""
-    (at, words), (source_at, source_words) = (
-        (
-            blocks[0]["block_no"] * _BLOCK_WORDS,
-            np.frombuffer(b"".join(block["signatures"] for block in blocks), "<u2"),
-        )
-        for blocks in (own, source)
-    )
+    doc_id, source_id, matches = row["doc_id"], row["source_id"], row["matches"]
+    at, source_at = row["own_at"], row["source_at"]
+    words, source_words = (np.frombuffer(row[side], "<u2") for side in ("own", "source"))
     chain = [Match(i - at, j - source_at, reach) for i, j, reach, _, _ in matches]
     result = {"doc_id": doc_id, "source_id": source_id, "spans": [], "seed": [], "start": []}
     if doc_id == source_id:
