@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.llm.joins import ROW_KEY, keyed, with_findings
@@ -131,17 +131,27 @@ def sketch(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def quartiles(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the sketches that agree in ``keys``, and read their ``quartiles``."""
-    merged = sketches.groupBy(*keys, "bucket").agg(F.sum("documents").alias("documents"))
-    group = Window.partitionBy(*keys)
-    share = F.sum("documents").over(group.orderBy("bucket")) / F.sum("documents").over(group)
-    lower, upper = (
-        F.pow(F.lit(_GROWTH), F.min(F.when(F.col("share") >= rank, F.col("bucket"))))
-        for rank in (0.25, 0.75)
-    )
-    found = F.struct(
-        F.sum("documents").alias("documents"), lower.alias("lower"), upper.alias("upper")
+
+    def quantile(rank: float) -> Column:
+        def step(so_far: Column, entry: Column) -> Column:
+            further = entry.withField("documents", so_far["documents"] + entry["documents"])
+            is_short = so_far["documents"] < rank * F.col("documents")
+            return F.when(is_short, further).otherwise(so_far)
+
+        start = F.col("buckets")[0].withField("documents", F.lit(0).cast("long"))
+        return F.pow(F.lit(_GROWTH), F.aggregate("buckets", start, step)["bucket"])
+
+    found = F.struct("documents", quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+    return (
+        sketches.groupBy(*keys, "bucket")
+        .agg(F.sum("documents").alias("documents"))
+        .groupBy(*keys)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("bucket", "documents"))).alias("buckets"),
+            F.sum("documents").alias("documents"),
+        )
+        .select(*keys, found.alias("quartiles"))
     )
-    return merged.withColumn("share", share).groupBy(*keys).agg(found.alias("quartiles"))
 
 
 def group_limits(
