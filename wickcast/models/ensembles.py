@@ -19,7 +19,7 @@ Ensemble = RandomForestRegressionModel | GBTClassificationModel
 
 _VECTOR, _SCORE = "ensemble_input", "ensemble_score"
 # Tasks grow with the square root of the samples, from the first of these sizes to the second.
-_TASK_ROWS = (8_000, 250_000)
+_TASK_ROWS = (32_000, 250_000)
 
 
 def fit_ensemble(samples: DataFrame, spec: Forest | Boosting) -> Ensemble | Model:
