@@ -7,6 +7,7 @@ from tests.builders import table
 from tests.llm.corpora import assert_clashing_columns_intact, documents, with_clashing_columns
 from wickcast.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from wickcast.llm.queries import source_mix
+from wickcast.session import session_defaults
 
 WEIGHTS = "source string, weight double"
 
@@ -60,6 +61,25 @@ def test_weights_go_by_code_point_with_null_last(spark):
     assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == {"Z": 5, "b": 2, "é": 1, None: 5}
 
 
+def test_many_sources_are_ranked_and_capped_across_partitions(spark):
+    chance = random.Random(0)
+    sizes = {f"{n:04}": int(chance.lognormvariate(2, 1.5)) for n in range(2_000)}
+    docs = documents(spark, [(int(name), "w " * size, None, name) for name, size in sizes.items()])
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = cyclic_weights(docs, (5, 2, 1))
+        targets = plan_mix(docs, weights, 1.5).select("source", "target").collect()
+    expected = {name: (5, 2, 1)[int(name) % 3] for name in sizes}
+    assert weights.rdd.getNumPartitions() > 1
+    assert dict(weights.collect()) == expected
+    assert dict(targets) == pytest.approx(shared_out(sizes, expected, 1.5 * sum(sizes.values()), 2))
+
+
+def test_each_of_identical_rows_is_planned_within_the_cap(spark):
+    docs = documents(spark, 3 * [(1, "a b")])
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), budget=5, max_repeats=2)
+    assert plan.select("size", "source_size", "taken").collect() == 3 * [(2, 6, 4)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     taken = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (2, "w " * 100_000)]
     left = [(3, None), (4, " "), (5, "e", None, "unweighted"), (6, "", None, "empty")]

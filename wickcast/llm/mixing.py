@@ -9,8 +9,9 @@ one moves up a reduction tree, so a source ends within one document of its targe
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.llm.joins import ROW_KEY, keyed, with_findings
@@ -18,12 +19,20 @@ from wickcast.llm.text import WORD, count_matches, let
 from wickcast.session import broadcast_if_small, materialize
 from wickcast.settings import SEED
 
+# Spark numbers the rows of partition ``n`` from ``n`` times this.
+_IDS_PER_PARTITION = 2**33
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: ``cycle`` repeated over the names by code point, NULL last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    names = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    names = materialize(names.withColumn("row_id", F.monotonically_increasing_id()))
+    partition = F.expr(f"int(row_id div {_IDS_PER_PARTITION})")
+    counts = dict(names.groupBy(partition).count().collect())
+    before = accumulate((counts.get(n, 0) for n in range(max(counts, default=0))), initial=0)
+    place = F.lit(list(before))[partition] + F.col("row_id") % _IDS_PER_PARTITION
     weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return names.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -34,7 +43,7 @@ def plan_mix(
     seed: int = SEED,
     fan_in: int = 64,
 ) -> DataFrame:
-    """How many ``copies`` of each document the mix takes, and so how many words (``taken``).
+    """Per row of ``docs``, how many ``copies`` the mix takes, and so how many words (``taken``).
 
     The sources share ``budget`` times the corpus's words by their ``weight`` in ``weights``. No
     ``target`` exceeds ``max_repeats`` times the ``source_size``; the excess goes to the others.
@@ -42,36 +51,31 @@ def plan_mix(
 
     NULL is a source like any other, and a source without a positive weight gives nothing. A NULL
     or empty text has ``size`` 0 and no copies. A long text is taken whole or not at all. Identical
-    rows are planned as one, with their number in ``rows``; a NULL or shared id makes no
-    difference. Other columns are ignored, and an empty table gives an empty one.
+    rows each count and are taken equally often; a NULL or shared id makes no difference. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     if fan_in < 2:
         raise ValueError("the reduction tree needs a fan-in of two or more")
-    sized = materialize(
-        keyed(docs, "source", count_matches("text", WORD).alias("size"))
-        .groupBy(*ROW_KEY, "source", "size")
-        .agg(F.count("*").alias("rows"))
-    )
-    targets = materialize(source_targets(sized, weights, budget, max_repeats))
-    lookup = broadcast_if_small(targets.withColumnRenamed("source", "of_source"))
+    sized = materialize(keyed(docs, "source", count_matches("text", WORD).alias("size")))
+    targets = source_targets(sized, weights, budget, max_repeats)
+    sources, largest = targets.selectExpr("count(*)", "ifnull(max(documents), 0)").first()
+    lookup = broadcast_if_small(targets.withColumnRenamed("source", "of_source"), rows=sources)
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sized.join(lookup, F.expr("source <=> of_source")).withColumn("rate", rate)
 
-    largest = targets.agg(F.max("documents")).first()[0] or 0
-    extra = _pivotal_winners(rated, largest, seed, fan_in)
-    extra = extra.toDF("extra_hash", "extra_id")
+    extra = _pivotal_winners(rated, largest, seed, fan_in).toDF("extra_hash", "extra_id")
     copies = F.floor("rate") + F.col("extra_hash").isNotNull().cast("long")
     return (
         rated.join(extra, F.expr("row_hash = extra_hash AND doc_id <=> extra_id"), "left")
-        .select(*ROW_KEY, "source", "rows", "size", "source_size", "target", copies.alias("copies"))
-        .withColumn("taken", F.expr("rows * size * copies"))
+        .select(*ROW_KEY, "source", "size", "source_size", "target", copies.alias("copies"))
+        .withColumn("taken", F.expr("size * copies"))
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of ``docs``, unchanged, as many times as ``plan_mix(docs, ...)`` takes it."""
     copies = F.explode(F.array_repeat(F.lit(True), F.col("plan.copies").cast("int")))
-    planned = with_findings(docs, plan=plan.select(*ROW_KEY, "copies"))
+    planned = with_findings(docs, plan=plan.select(*ROW_KEY, "copies").distinct())
     return planned.select(F.struct("doc.*").alias("row"), copies).select("row.*")
 
 
@@ -80,27 +84,31 @@ def source_targets(
 ) -> DataFrame:
     """Per source, its ``documents``, ``source_size`` and ``target``.
 
-    Sources reach their cap in the order of cap per weight. Capping the first few and sharing the
-    rest gives a number of words per unit of weight, and the right choice makes that the highest.
+    Each pass over the table of sources caps those above their limit and shares the rest anew. That
+    is Newton's method for the words per unit of weight, so even very many sources take few passes.
     """
     weights = weights.groupBy(F.col("source").alias("weighed")).agg(F.max("weight").alias("weight"))
-    sources = (
+    sources = materialize(
         sized.groupBy("source")
-        .agg(F.count("*").alias("documents"), F.sum(F.expr("rows * size")).alias("source_size"))
+        .agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
         .join(weights, F.expr("source <=> weighed"), "left")
-        .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
-        .withColumn("cap", F.col("source_size") * float(max_repeats))
-    )
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    words = F.sum("source_size").over(order.rowsBetween(start, end)) * float(budget)
-    capped = F.coalesce(F.sum("cap").over(order.rowsBetween(start, -1)), F.lit(0.0))
-    per_weight = F.try_divide(words - capped, F.sum("weight").over(order.rowsBetween(0, end)))
-    highest = F.coalesce(F.max("per_weight").over(order.rowsBetween(start, end)), F.lit(0.0))
-    target = F.least("cap", F.col("weight") * highest)
-    return sources.withColumn("per_weight", per_weight).select(
-        "source", "documents", "source_size", target.alias("target")
+        # Unlike doubles, decimals add up to the same sum in any order.
+        .withColumn("weight", F.greatest("weight", F.lit(0)).cast("decimal(38, 18)"))
     )
+    cap, weight = F.col("source_size") * float(max_repeats), F.col("weight").cast("double")
+    per_weight = 0.0
+    while True:
+        is_capped = weight * per_weight >= cap
+        words, capped, free_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(~is_capped, F.col("weight"))),
+        ).first()
+        reshared = free_weight and (budget * words - max_repeats * capped) / float(free_weight)
+        if not reshared or reshared <= per_weight:
+            target = F.least(cap, weight * per_weight)
+            return sources.select("source", "documents", "source_size", target.alias("target"))
+        per_weight = reshared
 
 
 def _pivotal_winners(rated: DataFrame, largest: int, seed: int, fan_in: int) -> DataFrame:
@@ -113,8 +121,11 @@ def _pivotal_winners(rated: DataFrame, largest: int, seed: int, fan_in: int) ->
         F.expr("rows * size * (rate - floor(rate))").alias("expected"),
     )
     leaf = F.pmod(lot, F.ceil(F.col("documents") / fan_in))
-    undecided = rated.where("rate > floor(rate)").select(
-        "source", leaf.alias("node"), unit.alias("unit")
+    undecided = (
+        rated.where("rate > floor(rate)")
+        .groupBy(*ROW_KEY, "source", "documents", "size", "rate")
+        .agg(F.count("*").alias("rows"))
+        .select("source", leaf.alias("node"), unit.alias("unit"))
     )
     winners, level = [], 0
     while level == 0 or fan_in**level < largest:
