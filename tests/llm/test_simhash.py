@@ -14,9 +14,10 @@ from tests.llm.corpora import (
     split_words,
     with_clashing_columns,
 )
+from wickcast.llm.byte_index import close_links
 from wickcast.llm.components import connected_components
 from wickcast.llm.queries import near_copies
-from wickcast.llm.simhash import close_links, keep_one_per_component, near_duplicates
+from wickcast.llm.simhash import keep_one_per_component, near_duplicates
 
 
 def fingerprint_of(text):
@@ -47,19 +48,36 @@ def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     assert in_any_order(near_copies(spark, data_dir).collect()) == in_any_order(expected)
 
 
-@pytest.mark.parametrize(("key_bytes", "limit"), [(1, 4), (2, 4), (4, 4), (3, 7), (2, 2)])
-def test_the_index_loses_no_link_even_where_lists_are_sliced(spark, key_bytes, limit):
+def borderline_family(size, limit):
+    """Each fingerprint is just within, or just beyond, the limit of an earlier one."""
     chance, nodes = random.Random(0), [2**63]
-    while len(nodes) < 300:
+    while len(nodes) < size:
         positions = chance.sample(range(8), chance.choice([limit, limit + 1]))
         flips = sum(1 << 8 * at + chance.randrange(8) for at in positions)
         nodes.append(chance.choice(nodes) ^ flips)
-    nodes = {node - 2**63 for node in nodes}
-    links = close_links(table(spark, "node long", zip(nodes)), limit, 16, key_bytes).collect()
+    return {node - 2**63 for node in nodes}
+
+
+def assert_connected_as_by_all_pairs(spark, nodes, limit, **layout):
+    links = close_links(table(spark, "node long", zip(nodes)), limit, **layout).collect()
     close = [pair for pair in combinations(nodes, 2) if distance(*pair) <= limit]
     assert least_reachable(nodes, links) == least_reachable(nodes, close)
 
 
+@pytest.mark.parametrize(("key_bytes", "limit"), [(1, 4), (2, 4), (4, 4), (3, 7), (2, 2)])
+def test_the_index_loses_no_link_even_where_lists_are_sliced(spark, key_bytes, limit):
+    nodes = borderline_family(300, limit)
+    assert_connected_as_by_all_pairs(spark, nodes, limit, slice_length=16, key_bytes=key_bytes)
+
+
+@pytest.mark.parametrize(
+    ("size", "limit", "crowd_length"), [(4_200, 4, 1), (600, 4, 30), (300, 5, 1), (300, 1, 1)]
+)
+def test_the_index_loses_no_link_in_crowded_lists(spark, size, limit, crowd_length):
+    nodes = borderline_family(size, limit)
+    assert_connected_as_by_all_pairs(spark, nodes, limit, slice_length=1, crowd_length=crowd_length)
+
+
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
     chance = random.Random(0)
     path = chance.sample(range(60), 60)

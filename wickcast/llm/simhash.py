@@ -1,15 +1,9 @@
-"""Near-duplicate detection by SimHash, with an inverted index of positional bytes.
+"""Near-duplicate detection by SimHash.
 
-Two 64-bit fingerprints within ``d`` bits agree in at least ``8 - d`` of their eight bytes. The
-index lists fingerprints by the bytes they have at given positions. Within a list, each pair's
-shared bytes are tallied, pairs below that minimum are dropped, and the rest are verified bit by
-bit. Pairs never leave a task: it returns only enough links to connect what it found.
+Each text is reduced to 64 bits where it is read. ``byte_index`` links the distinct fingerprints
+that are close, and the connected components of those links are the groups of near copies.
 """
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,14 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickcast.llm.batches import Texts, enumerate_members, offsets_of, row_slices
-from wickcast.llm.components import connected_components, unite
+from wickcast.llm.byte_index import BYTES, close_links
+from wickcast.llm.components import connected_components
 from wickcast.llm.joins import ROW_KEY, keyed, salted_lookup, with_findings
-from wickcast.session import broadcast_if_small, materialize
+from wickcast.session import materialize
 
 HASH_SEED = 42
-_BYTES = 8
-# Lists are keyed by as many bytes as keep those of unrelated texts about this short.
-_LIST_LENGTH = 64
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -97,48 +89,6 @@ def keep_one_per_component(docs: DataFrame, components: DataFrame) -> DataFrame:
     return single.union(repeated.select("row.*"))
 
 
-def close_links(
-    fingerprints: DataFrame, max_distance: int, slice_length: int, key_bytes: int | None = None
-) -> DataFrame:
-    """Links that connect exactly those distinct ``node`` values that close pairs connect.
-
-    A list of one byte holds a 256th of all fingerprints, so a larger index intersects ``key_bytes``
-    such lists in its key. That loses no pair: the first ``key_bytes`` shared bytes of a close pair
-    lie among the first ``max_distance + key_bytes`` positions. A list longer than ``slice_length``
-    is cut into slices, and every two of them are a unit of work of their own.
-    """
-    if not 0 <= max_distance < _BYTES:
-        raise ValueError("close fingerprints share a byte only up to a distance of 7")
-    if key_bytes is None:
-        lists = fingerprints.count() // _LIST_LENGTH
-        key_bytes = max(1, -(-lists.bit_length() // 8))
-    key_bytes = min(key_bytes, _BYTES - max_distance)
-    masks = [
-        int.from_bytes([0xFF * (at in positions) for at in range(_BYTES)], "little", signed=True)
-        for positions in combinations(range(max_distance + key_bytes), key_bytes)
-    ]
-    postings = fingerprints.select(
-        "node", F.explode(F.lit(masks).cast("array<long>")).alias("positions")
-    ).withColumn("bytes", F.expr("node & positions"))
-    key = ["positions", "bytes"]
-    long_lists = materialize(
-        postings.groupBy(*key)
-        .agg(F.ceil(F.count("*") / slice_length).alias("slices"))
-        .where("slices > 1")
-    )
-    own = F.pmod(F.xxhash64("node"), F.col("slices"))
-    others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
-    return (
-        postings.join(broadcast_if_small(long_lists), key, "left")
-        .select(*key, "node", own.alias("own"), F.explode_outer(others).alias("other"))
-        .groupBy(*key, F.least("own", "other"), F.greatest("own", "other"))
-        .agg(F.collect_list("node").alias("members"))
-        .where("size(members) > 1")
-        .select("members")
-        .mapInArrow(partial(_link_members, max_distance), "node long, parent long")
-    )
-
-
 def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
     texts = Texts.of(pc.ascii_lower(column)).single_spaced()
     words = texts.words()
@@ -154,33 +104,11 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
 
     prints, filled = np.zeros(len(n_words), np.uint64), np.flatnonzero(n_shingles)
     starts = offsets_of(n_shingles)[filled]
-    for bit in map(np.uint64, range(8 * _BYTES)):
+    for bit in map(np.uint64, range(8 * BYTES)):
         votes = np.add.reduceat((hashes >> bit) & np.uint64(1), starts)
         prints[filled] |= (2 * votes > n_shingles[filled]).astype(np.uint64) << bit
     return prints.view(np.int64)
 
 
-def _link_members(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each list's members, those equally far apart in all lists at once."""
-    for batch in batches:
-        members = batch["members"].flatten().to_numpy()
-        lengths = batch["members"].value_lengths().to_numpy()
-        nodes, node_no = np.unique(members, return_inverse=True)
-        roots = np.arange(len(nodes))
-        list_no, place = enumerate_members(lengths)
-        following = lengths[list_no] - place - 1
-        at = np.arange(len(members))
-        for step in range(1, lengths.max(initial=0)):
-            at = at[following[at] >= step]
-            difference = members[at] ^ members[at + step]
-            shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
-            candidates = np.flatnonzero(shared_bytes >= _BYTES - max_distance)
-            distance = np.bitwise_count(difference[candidates].view(np.uint64))
-            close = at[candidates[distance <= max_distance]]
-            unite(roots, node_no[close], node_no[close + step])
-        linked = roots != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
-
-
 def _as_hex(column: str) -> Column:
-    return F.lower(F.lpad(F.hex(column), 2 * _BYTES, "0"))
+    return F.lower(F.lpad(F.hex(column), 2 * BYTES, "0"))
