@@ -1,4 +1,5 @@
 import random
+import time
 from itertools import combinations, pairwise
 
 import pytest
@@ -126,3 +127,19 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_the_search_frees_its_shuffle_files_and_leaves_the_session_as_it_was(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllBlocks().mkString(" ").split() if "shuffle" in name}
+
+    before, settings = shuffle_files(), spark.conf.getAll
+    found = find_passages(documents(spark, [(n, prose(80, 0)) for n in range(3)]))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert spark.conf.getAll == settings
+    assert sorted(row.doc_id for row in found.collect()) == [1, 2]

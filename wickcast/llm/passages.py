@@ -27,12 +27,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wickcast.llm.batches import Texts, enumerate_members, row_slices, text_slices
 from wickcast.llm.chaining import Alignment, Match, align_chain, chain_matches
 from wickcast.llm.joins import ids_and_texts
-from wickcast.session import broadcast_if_small, full_parallelism, materialize
+from wickcast.session import broadcast_if_small, full_parallelism, materialize, session_defaults
 
 _BLOCK_WORDS = 64
 # An odd number with well-mixed bits, for hashing: 2**64 divided by the golden ratio.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+# Each phase of the search ends in a checkpoint. With this setting its shuffle files go at once,
+# and not at some later garbage collection, so executors need disk for one phase only.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _SEEDS = "seed long, doc_id long, start int"
 _SPAN = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 # A match lists its own fields, then the range of starts of the runs that it has to check.
@@ -81,9 +85,11 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         slices = row_slices(pc.binary_length(texts))
         return pa.concat_arrays([_cut_words(texts[rows], spans[rows]) for rows in slices])
 
-    ambiguous = _ambiguous_ids(docs)
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        ambiguous = _ambiguous_ids(docs)
+        spans = _find(docs, ambiguous, search)
     passages = F.sort_array(F.collect_list(F.struct(*Alignment._fields, "source_id")))
-    found = _find(docs, ambiguous, search).groupBy("doc_id").agg(passages.alias("passages"))
+    found = spans.groupBy("doc_id").agg(passages.alias("passages"))
     own = F.when(F.expr("chosen IS NULL OR chosen = xxhash64(row.text)"), F.col("passages"))
     affected_text = F.when(F.size("passages") > 0, F.col("row.text"))
     updated = (
@@ -109,7 +115,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     It has the word ranges in both documents, counted from 0 and open at the end, and the ``edits``
     between them. Passages may overlap, but none lies inside another.
     """
-    return _find(docs, _ambiguous_ids(docs), search)
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        return _find(docs, _ambiguous_ids(docs), search)
 
 
 def _ambiguous_ids(docs: DataFrame) -> DataFrame:
