@@ -1,6 +1,6 @@
 import random
 import time
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from hypothesis import given
@@ -107,6 +107,26 @@ def test_no_repeat_is_lost_when_earlier_documents_hold_its_fragments(spark):
     assert_sound_and_complete(remove_repeated_passages(docs).collect(), texts)
 
 
+def test_an_edited_passage_is_found_behind_earlier_holders_of_its_fragments(spark):
+    """Fragments stand in documents of their own, or in one, in their order or against it."""
+    texts, expected = [], []
+    for length, layout in product((70, 200, 600), ("apart", "in order", "reversed")):
+        name = f"{length} {layout}"
+        passage = made_up_words(length, name)
+        fragments = [
+            passage[at : at + 35] + made_up_words(40, f"{name} {at}") for at in range(0, length, 10)
+        ]
+        ordered = fragments[::-1] if layout == "reversed" else fragments
+        texts += fragments if layout == "apart" else [sum(ordered, [])]
+        edited = ["changed" if at % 40 == 30 else word for at, word in enumerate(passage)]
+        for words in (passage, edited):
+            texts.append(made_up_words(60, len(texts)) + words + made_up_words(60, f"{len(texts)}"))
+        place = (60, 60 + length)
+        expected.append((len(texts) - 1, len(texts) - 2, *place, *place, edited.count("changed")))
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_the_query_cuts_all_repeats_and_nothing_else(spark, data_dir):
     stored = run_sql(data_dir, "SELECT doc_id, text FROM documents").to_pylist()
     texts = {row["doc_id"]: split_words(row["text"]) for row in stored}

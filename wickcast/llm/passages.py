@@ -7,6 +7,8 @@
 4. A seed's first holder may have only a fragment of what two later documents share. So wherever
    a run of words could be a repeat but differs from its source, that run is compared by its own
    hash. No verbatim repeat is lost.
+5. For edited repeats behind such fragments, seeds a passage's length apart whose anchors disagree
+   are *paired*. No fragment holds both, so the pair's first holder is chained and aligned as well.
 
 Text is not shuffled to find passages: alignment reads a 16-bit signature per word.
 """
@@ -15,6 +17,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickcast.llm.batches import Texts, enumerate_members, row_slices, text_slices
+from wickcast.llm.batches import Texts, enumerate_members, offsets_of, row_slices, text_slices
 from wickcast.llm.chaining import Alignment, Match, align_chain, chain_matches
 from wickcast.llm.joins import ids_and_texts
 from wickcast.session import broadcast_if_small, full_parallelism, materialize, session_defaults
@@ -40,17 +43,11 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _SEEDS = "seed long, doc_id long, start int"
 _SPAN = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 # A match lists its own fields, then the range of starts of the runs that it has to check.
-_CHAINS = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))}
-)
+_CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
+_FURTHER_SEEDS = {"seed": pa.list_(pa.int64()), "start": pa.list_(pa.int32())}
+_CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), **_FURTHER_SEEDS})
 _ALIGNED = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "source_id": pa.int64(),
-        "spans": pa.list_(_SPAN),
-        "seed": pa.list_(pa.int64()),
-        "start": pa.list_(pa.int32()),
-    }
+    {"doc_id": pa.int64(), "source_id": pa.int64(), "spans": pa.list_(_SPAN), **_FURTHER_SEEDS}
 )
 
 
@@ -141,21 +138,13 @@ def _find(docs: DataFrame, ambiguous: DataFrame, search: PassageSearch) -> DataF
         .drop("chosen")
     )
     seeds = texts.mapInArrow(partial(_pick_seeds, search), _SEEDS)
-    chains = (
-        _anchor(seeds)
-        .repartition(full_parallelism(docs.sparkSession), "doc_id")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.array("start", "source_id", "source_start")).alias("anchors"))
-        .mapInArrow(partial(_chain_anchors, search), from_arrow_schema(_CHAINS))
-    )
     aligned = materialize(
-        _with_words(chains, texts, search.min_words).mapInArrow(
+        _with_words(_chains(seeds, search), texts, search.min_words).mapInArrow(
             partial(_align_chains, search), from_arrow_schema(_ALIGNED)
         )
     )
-    unsettled = aligned.select("doc_id", F.inline(F.arrays_zip("seed", "start")))
     passages = aligned.select("doc_id", "source_id", F.inline("spans")).unionByName(
-        _merge_runs(_anchor(unsettled), search.min_words)
+        _merge_runs(_anchor(_further_seeds(aligned)), search.min_words)
     )
     earlier = (
         Window.partitionBy("doc_id")
@@ -185,8 +174,40 @@ def _anchor(seeds: DataFrame) -> DataFrame:
     return seeds.join(shared, "seed").where("doc_id != source_id OR start != source_start")
 
 
-def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """Give each chain the blocks of word signatures around it, in its document and its source."""
+def _further_seeds(rows: DataFrame) -> DataFrame:
+    return rows.select("doc_id", F.inline(F.arrays_zip("seed", "start")))
+
+
+def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """The chains into the first holders of seeds and, with a negative ``chain_no``, of pairs."""
+    tasks = full_parallelism(seeds.sparkSession)
+    anchor = F.array("start", "source_id", "source_start").alias("anchor")
+
+    def chain(anchors: DataFrame) -> DataFrame:
+        by_document = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        return by_document.mapInArrow(partial(_chain_anchors, search), from_arrow_schema(_CHAINED))
+
+    direct = _anchor(seeds).repartition(tasks, "doc_id").select("doc_id", anchor)
+    direct = materialize(chain(direct))
+    # A seed may be in several pairs. The latest of their first holders is least likely a fragment.
+    paired = chain(
+        _anchor(_further_seeds(direct))
+        .where("doc_id != source_id")
+        .repartition("doc_id")
+        .groupBy("doc_id", "start")
+        .agg(F.max(anchor).alias("anchor"))
+    )
+    direct, paired = (rows.select("doc_id", F.inline("chains")) for rows in (direct, paired))
+    start = F.col("matches")[0][0]
+    return direct.withColumn("chain_no", start).union(paired.withColumn("chain_no", -1 - start))
+
+
+def _with_words(chains: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Give each chain the blocks of word signatures around it, in its document and its source.
+
+    Where seeds are missing inside a chain, they may be missing at its ends too, so it gets more.
+    """
+    margin = F.expr("if(size(matches) > 1 OR chain_no < 0, 3, 1)") * min_words
 
     def wanted(holder: str, field: int) -> Column:
         first, last = F.col("matches")[0], F.element_at("matches", -1)
@@ -208,15 +229,13 @@ def _with_words(chains: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
     blocks = texts.mapInArrow(_signature_blocks, "holder long, block_no long, signatures binary")
     requests = chains.select(
         "*", F.posexplode(F.concat(wanted("doc_id", 0), wanted("source_id", 1)))
-    ).selectExpr(
-        "doc_id", "source_id", "matches[0][0] AS at", "if(pos = 0, matches, NULL) matches", "col.*"
-    )
+    ).selectExpr("doc_id", "source_id", "chain_no", "if(pos = 0, matches, NULL) matches", "col.*")
     return (
         requests.join(blocks, ["holder", "block_no"])
-        .repartition(full_parallelism(texts.sparkSession), "doc_id", "source_id", "at")
-        .groupBy("doc_id", "source_id", "at")
+        .repartition(full_parallelism(texts.sparkSession), "doc_id", "source_id", "chain_no")
+        .groupBy("doc_id", "source_id", "chain_no")
         .agg(F.max("matches").alias("matches"), *stretch(0, "own"), *stretch(1, "source"))
-        .drop("at")
+        .drop("chain_no")
     )
 
 
@@ -311,14 +330,38 @@ def _chain_anchors(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         anchors = batch["anchors"].flatten().flatten().to_numpy().reshape(-1, 3)
-        ends = batch["anchors"].value_lengths().to_numpy().cumsum()
-        rows = [
-            (doc_id, *chain)
-            for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(anchors, ends[:-1]))
-            for chain in _document_chains(sorted(own.tolist()), search)
+        counts = batch["anchors"].value_lengths().to_numpy()
+        row, _ = enumerate_members(counts)
+        anchors = anchors[np.lexsort((anchors[:, 0], row))]
+        chains = [
+            list(_document_chains(anchors[first:end].tolist(), search))
+            for first, end in pairwise(offsets_of(counts))
         ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=_CHAINS)
+        members, seeds = _pair_seeds(row, anchors, search)
+        offsets = np.searchsorted(row[members], np.arange(len(counts) + 1))
+        pairs = (pa.ListArray.from_arrays(offsets, part) for part in (seeds, anchors[members, 0]))
+        yield pa.record_batch([batch["doc_id"], chains, *pairs], schema=_CHAINED)
+
+
+def _pair_seeds(
+    row: np.ndarray, anchors: np.ndarray, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of anchors in text order, both members of each pair and a new seed for either.
+
+    An anchor's partner is the first that ends a passage's length on or, if none is near, the last
+    before that. Two that lie about as far apart in one source are no pair: they chain already.
+    """
+    starts, source_ids, source_starts = anchors.T
+    places = row << 32 | starts
+    first_far = np.searchsorted(places, places + search.min_words - search.seed_words)
+    partner = np.minimum(first_far, np.searchsorted(places, places + 2 * search.min_words) - 1)
+    apart, source_apart = starts[partner] - starts, source_starts[partner] - source_starts
+    is_alike = (source_apart == 0) | (abs(apart - source_apart) <= (1 - search.similarity) * apart)
+    own = np.flatnonzero((source_ids != source_ids[partner]) | ~is_alike)
+    members = np.column_stack([own, partner[own]])
+    names = _scrambled(source_ids[members].view(np.uint64)) + source_starts[members].view(np.uint64)
+    pair_names = _scrambled(_scrambled(names[:, 0]) + names[:, 1])
+    return members.ravel(), np.column_stack([pair_names, ~pair_names]).ravel().view(np.int64)
 
 
 def _document_chains(anchors: list[list[int]], search: PassageSearch) -> Iterator[tuple[int, list]]:
