@@ -9,10 +9,11 @@ from typing import BinaryIO, NamedTuple
 
 # The header line of an ARC record by format version. Old crawlers left spaces in URLs and content
 # types, so fields are found from the date and from the end of the line.
-_ARC_LEAD = r"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<content_type>.*)"
+_ARC_LEAD = r"(?>(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8,17}) )(?P<content_type>.*)"
+_ARC_LENGTH = r" (?P<length>\d{1,18})"
 _ARC_HEADERS = {
-    b"1": re.compile(_ARC_LEAD + r" (?P<length>\d+)", re.ASCII),
-    b"2": re.compile(_ARC_LEAD + r" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d+)", re.ASCII),
+    b"1": re.compile(_ARC_LEAD + _ARC_LENGTH, re.ASCII),
+    b"2": re.compile(_ARC_LEAD + r" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+" + _ARC_LENGTH, re.ASCII),
 }
 _LONGEST_LINE = 2**20
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
@@ -32,20 +33,33 @@ class ArcRecord(NamedTuple):
     block: bytes
 
 
-def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
-    """All records of an ARC file. The first is its version block, which sets the header layout."""
-    layout = None
+def arc_records(stream: BinaryIO, faults: list[str] | None = None) -> Iterator[ArcRecord]:
+    """All records of an ARC file. The first is its version block, which sets the header layout.
+
+    Given a list of ``faults``, each damaged stretch after the version block is noted there and
+    reading goes on at the next header. Any other damage is an error.
+    """
+    layout, is_searching = None, False
     for line in _lines_between_records(stream):
-        declared = line.rpartition(" ")[2]
-        if not declared.isdecimal() or not (layout or line.startswith("filedesc:")):
-            raise DamagedArchive(f"not an ARC header: {line[:80]!r}")
-        block = _read_exactly(stream, int(declared))
-        if line.startswith("filedesc:"):
-            layout = _ARC_HEADERS.get(block.lstrip().partition(b" ")[0])
-        if not layout or not (header := layout.fullmatch(line)):
-            raise DamagedArchive(f"not a header of a known ARC version: {line[:80]!r}")
-        date = _iso_date(header["date"])
-        yield ArcRecord(header["url"], header["ip"], date, header["content_type"], block)
+        try:
+            if line.startswith("filedesc:"):
+                # Every version ends its headers with the length.
+                block = _read_exactly(stream, int(_header(line, _ARC_HEADERS[b"1"])["length"]))
+                layout = _ARC_HEADERS.get(block.lstrip().partition(b" ")[0])
+                header = _header(line, layout)
+            else:
+                header = _header(line, layout)
+                block = _read_exactly(stream, int(header["length"]))
+            date = _iso_date(header["date"])
+        except DamagedArchive as damage:
+            if faults is None or layout is None:
+                raise
+            if not is_searching:
+                faults.append(str(damage))
+            is_searching = True
+        else:
+            is_searching = False
+            yield ArcRecord(header["url"], header["ip"], date, header["content_type"], block)
 
 
 def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -79,6 +93,12 @@ def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _header(line: str, layout: re.Pattern | None) -> re.Match:
+    if not layout or not (header := layout.fullmatch(line)):
+        raise DamagedArchive(f"not a header of a known ARC version: {line[:80]!r}")
+    return header
+
+
 def _lines_between_records(stream: BinaryIO) -> Iterator[str]:
     while line := stream.readline(_LONGEST_LINE):
         if line := line.strip():

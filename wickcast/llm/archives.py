@@ -9,12 +9,12 @@ import gzip
 import hashlib
 import io
 import posixpath
+import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -34,6 +34,7 @@ from wickcast.llm.archive_records import (
     warc_record,
     warc_records,
 )
+from wickcast.llm.batches import SLICE_BYTES
 from wickcast.llm.joins import salted_lookup
 from wickcast.session import full_parallelism, materialize
 
@@ -50,7 +51,8 @@ _RECORDS = (
     " payload_digest string, http_head string, payload_bytes long, payload binary"
 )
 _DAMAGE = (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error)
-_BATCH_ROWS = 256
+# Hadoop's names for the scheme that Arrow calls ``s3``.
+_HADOOP_S3 = re.compile("^s3[an]://")
 
 
 def convert_arc(
@@ -70,8 +72,8 @@ def convert_arc(
 
     An empty payload is one like any other, and long ones are kept whole. A missing address or type
     (``-``) is left out. NULL precedence comes last, and ties go by path and place. A repeated
-    record is a revisit. A damaged file is converted up to the damage, which the manifest gives as
-    ``fault``. Without files, the manifest is empty.
+    record is a revisit. A damaged stretch is skipped up to the next header, and broken compression
+    ends its file; the manifest gives a file's first ``fault``. Without files, it is empty.
     """
     files = _list_files(spark, source, "*.{arc,arc.gz}")
     revisits = find_revisits(materialize(index_arc(files)), min_revisit_bytes, precedence)
@@ -215,10 +217,10 @@ def _as_capture(record: ArcRecord, info_id: str, original: dict | None) -> tuple
 
 
 def _identified_records(path: str, faults: list[str]) -> Iterator[tuple[int, str, ArcRecord]]:
-    """A file's records with their numbers and new identifiers. Damage ends them, in ``faults``."""
+    """A file's records with their numbers and new identifiers. Damage is noted in ``faults``."""
     try:
         with _reading(path) as stream:
-            for number, record in enumerate(arc_records(stream)):
+            for number, record in enumerate(arc_records(stream, faults)):
                 name = f"{path} {number} {record.url} {record.date}"
                 yield number, f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>", record
     except _DAMAGE as damage:
@@ -239,13 +241,27 @@ def _flat_map(rows: DataFrame, expand: Callable[..., Iterator[tuple]], ddl: str)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (out for batch in batches for row in batch.to_pylist() for out in expand(**row))
-        for some in batched(results, _BATCH_ROWS):
+        for some in _in_slices(results):
             yield pa.record_batch(list(zip(*some)), schema=schema)
 
     return rows.mapInArrow(run, ddl)
 
 
+def _in_slices(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Lists of about ``SLICE_BYTES``, so that long payloads never pile up in a task."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if size >= SLICE_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
+    path = _HADOOP_S3.sub("s3://", path)
     return FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else posixpath.abspath(path))
 
 
