@@ -127,6 +127,22 @@ def test_an_edited_passage_is_found_behind_earlier_holders_of_its_fragments(spar
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_passages_with_an_edit_in_a_tenth_of_their_words_are_found(spark):
+    chance, texts, planted = random.Random(0), [], set()
+    for number in range(40):
+        passage, edited = made_up_words(300, f"passage {number}"), []
+        places = chance.sample(range(300), 30)
+        for at, word in enumerate(passage):
+            edited += chance.choice([[], ["other"], [word, "more"]]) if at in places else [word]
+        for words in (passage, edited):
+            texts.append(made_up_words(80, len(texts)) + words + made_up_words(80, f"{len(texts)}"))
+        planted.update((len(texts) - 1, 80 + at) for at in range(len(edited)))
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.start, row.end)}
+    assert {(row.doc_id, row.source_id) for row in found} == {(n + 1, n) for n in range(0, 80, 2)}
+    assert len(cut & planted) > 0.95 * len(planted) and len(cut - planted) < 0.001 * len(planted)
+
+
 def test_the_query_cuts_all_repeats_and_nothing_else(spark, data_dir):
     stored = run_sql(data_dir, "SELECT doc_id, text FROM documents").to_pylist()
     texts = {row["doc_id"]: split_words(row["text"]) for row in stored}
