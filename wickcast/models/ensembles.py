@@ -26,7 +26,8 @@ def fit_ensemble(samples: DataFrame, spec: Forest | Boosting) -> Ensemble | Mode
     """Fit on all ``samples``, of one interval, with their classes weighted to equal totals.
 
     MLlib draws rows by their position. The layout here follows from the samples alone, so the
-    model is the same on any cluster.
+    model is the same on any cluster. It takes its candidate thresholds from a draw of about
+    ``spec.bins`` squared rows, and 10,000 at least.
     """
     classes = sorted(class_weights(samples, ["interval_name"]).collect(), key=lambda c: c[LABEL])
     if len(classes) == 1:
