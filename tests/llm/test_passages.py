@@ -143,6 +143,37 @@ def test_passages_with_an_edit_in_a_tenth_of_their_words_are_found(spark):
     assert len(cut & planted) > 0.95 * len(planted) and len(cut - planted) < 0.001 * len(planted)
 
 
+def words_left(spark, pairs):
+    """Per pair of a passage and its edited copy, the words of the copy that are not found."""
+    texts = [
+        made_up_words(80, f"before {n}") + words + made_up_words(80, f"after {n}")
+        for n, words in enumerate(words for pair in pairs for words in pair)
+    ]
+    left = [set(range(80, 80 + len(edited))) for _, edited in pairs]
+    for row in find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect():
+        words = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_id][row.source_start : row.source_end]
+        assert edit_distance(words, source) <= row.edits <= len(words) / 5 and len(words) >= 50
+        left[row.doc_id // 2] -= set(range(row.start, row.end))
+    return list(map(len, left))
+
+
+def test_short_passages_with_many_edits_are_found_whole(spark):
+    # The edits are made up for the test.
+    chance, pairs = random.Random(0), []
+    for length, percent, _ in product((50, 60, 100), (10, 15, 18, 20), range(20)):
+        edited, passage = made_up_words(length, len(pairs)), []
+        places = chance.sample(range(4, length - 4), length * percent // 100)
+        for at, word in enumerate(edited):
+            passage += chance.choice([[], ["other"], [word, "more"]]) if at in places else [word]
+        pairs.append((passage, edited))
+    for length in (50, 100, 1_000):
+        passage = made_up_words(length, f"even {length}")
+        pairs.append((passage, ["other" if at % 5 == 2 else w for at, w in enumerate(passage)]))
+    left = words_left(spark, pairs)
+    assert not any(left), f"{sum(left)} words of {sum(map(bool, left))} passages are left"
+
+
 def test_the_query_cuts_all_repeats_and_nothing_else(spark, data_dir):
     stored = run_sql(data_dir, "SELECT doc_id, text FROM documents").to_pylist()
     texts = {row["doc_id"]: split_words(row["text"]) for row in stored}

@@ -1,14 +1,14 @@
 """Collinear chaining of seed matches between two texts, and the alignment of a chain."""
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from operator import ne
 from typing import NamedTuple
 
-# An extension gives up once it has fallen this many edits behind its best score.
-_EDITS_BEHIND = 3
+# What an edit costs where a passage's ends are placed: it goes on while half its words agree.
+_END_EDIT_COST = 2
 
 
 class Match(NamedTuple):
@@ -29,6 +29,15 @@ class Alignment(NamedTuple):
     edits: int
 
 
+class _End(NamedTuple):
+    """A place where an extension may stop, by the words and edits that it takes to get there."""
+
+    words: int
+    source_words: int
+    edits: int
+    score: float
+
+
 class PrefixMaxima:
     """A Fenwick tree of (score, owner) entries."""
 
@@ -80,12 +89,17 @@ def chain_matches(
 
 
 def align_chain(
-    chain: Sequence[Match], words: list[int], source: list[int], seed_words: int, edit_cost: float
+    chain: Sequence[Match],
+    words: list[int],
+    source: list[int],
+    seed_words: int,
+    edit_cost: float,
+    min_words: int,
 ) -> Iterator[Alignment]:
-    """The best-scoring stretches along a chain, extended at both ends.
+    """The passages of ``min_words`` or more around the best-scoring stretches of a chain.
 
-    A word scores 1 and an edit costs ``edit_cost``, so no stretch has more than one edit per so
-    many words. A gap is bridged only if the stretches on both sides can pay for it.
+    A word scores 1 and an edit costs ``edit_cost``. A stretch is extended at both ends as far as
+    its score can pay, so no passage has more than one edit per so many words.
     """
     points = []
     for start, source_start, reach in chain:
@@ -106,12 +120,20 @@ def align_chain(
                 first = stretches.pop()[0]
             stretches.append((first, last))
 
+    finished = 0
     for first, last in stretches:
         (i, j), (end_i, end_j) = points[first], points[last]
-        back = _extend(words, source, i - 1, j - 1, -1, edit_cost)
-        on = _extend(words, source, end_i, end_j, 1, edit_cost)
-        total = back[2] + edits[last] - edits[first] + on[2]
-        yield Alignment(i - back[0], end_i + on[0], j - back[1], end_j + on[1], total)
+        if end_i < finished:
+            continue
+        score = scores[last] - scores[first]
+        backs = _extend(words, source, i - 1, j - 1, -1, score, edit_cost, min_words)
+        ons = _extend(words, source, end_i, end_j, 1, score, edit_cost, min_words)
+        for back, on in _widest_ends(backs, ons, score, min_words - (end_i - i)):
+            total = back.edits + edits[last] - edits[first] + on.edits
+            source_range = j - back.source_words, end_j + on.source_words
+            yield Alignment(i - back.words, end_i + on.words, *source_range, total)
+            if on == ons[-1]:
+                finished = end_i + on.words
 
 
 def edit_distance(words: list[int], source: list[int]) -> int:
@@ -137,31 +159,54 @@ def _gap(before: Match, after: Match) -> int:
     return max(after.start - before.start, after.source_start - before.source_start) - before.reach
 
 
+def _widest_ends(
+    backs: list[_End], ons: list[_End], score: float, min_words: int
+) -> set[tuple[_End, _End]]:
+    """Of the pairs of ends that ``score`` pays for, those that reach furthest back and on."""
+    least_debts = list(accumulate((-on.score for on in reversed(ons)), min))[::-1]
+    pairs = []
+    for back in reversed(backs):
+        affordable = bisect_right(least_debts, score + back.score)
+        if affordable and back.words + ons[affordable - 1].words >= min_words:
+            pairs.append((back, ons[affordable - 1]))
+    return {pairs[0], max(pairs, key=lambda pair: pair[1].words)} if pairs else set()
+
+
 def _extend(
-    words: list[int], source: list[int], i: int, j: int, step: int, edit_cost: float
-) -> tuple[int, int, int]:
-    """How many words of each text, and edits, the best alignment from ``i`` and ``j`` on takes.
+    words: list[int],
+    source: list[int],
+    i: int,
+    j: int,
+    step: int,
+    credit: float,
+    edit_cost: float,
+    min_words: int,
+) -> list[_End]:
+    """Where an alignment from ``i`` and ``j`` on may end, nearest first.
 
     For each number of edits it follows every diagonal as far as the words agree (Ukkonen, 1985).
+    A diagonal is given up once it is behind the best end, or beyond the ``credit`` it began with,
+    by more than all the edits of a passage of ``min_words``.
     """
     room, source_room = (len(words) - i, len(source) - j) if step > 0 else (i + 1, j + 1)
-    best_score, best, edits = 0.0, (0, 0, 0), 0
+    best, ends, edits = 0, [], 0
     # The words taken on the diagonals from ``lowest`` up; negative where one has been given up.
     front, lowest = [0], 0
     while True:
+        level = best + _END_EDIT_COST * edits
+        needed = max(0, level - min_words / edit_cost * _END_EDIT_COST)
+        needed = max(needed, edit_cost * edits - credit - min_words)
         for place, taken in enumerate(front):
             shift = lowest + place
             limit, facing = min(room, source_room - shift), j + step * shift
             while 0 <= taken < limit and words[i + step * taken] == source[facing + step * taken]:
                 taken += 1
-            score = taken - edit_cost * edits
-            if not 0 <= taken <= limit or score <= best_score - _EDITS_BEHIND * edit_cost:
-                taken = -2
-            elif score > best_score:
-                best_score, best = score, (taken, taken + shift, edits)
-            front[place] = taken
+            front[place] = taken if needed <= taken <= limit else -2
         if not (alive := [place for place, taken in enumerate(front) if taken >= 0]):
-            return best
+            return ends
+        if (taken := max(front)) >= level:
+            best, shift = taken - _END_EDIT_COST * edits, lowest + front.index(taken)
+            ends.append(_End(taken, taken + shift, edits, taken - edit_cost * edits))
         kept = [-2, -2, *front[alive[0] : alive[-1] + 1], -2, -2]
         front = [max(a, b + 1, c + 1) for a, b, c in zip(kept, kept[1:], kept[2:])]
         lowest, edits = lowest + alive[0] - 1, edits + 1

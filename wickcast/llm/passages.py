@@ -9,6 +9,8 @@
    hash. No verbatim repeat is lost.
 5. For edited repeats behind such fragments, seeds a passage's length apart whose anchors disagree
    are *paired*. No fragment holds both, so the pair's first holder is chained and aligned as well.
+6. Close edits can break all those seeds, but must leave some shorter runs of words whole. *Every*
+   run of that length is anchored too, and aligned wherever enough are shared to make a passage.
 
 Text is not shuffled to find passages: alignment reads a 16-bit signature per word.
 """
@@ -16,8 +18,8 @@ Text is not shuffled to find passages: alignment reads a 16-bit signature per wo
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +41,10 @@ _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # Each phase of the search ends in a checkpoint. With this setting its shuffle files go at once,
 # and not at some later garbage collection, so executors need disk for one phase only.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# There is a short seed for every word. They are anchored in this many phases, a share in each.
+_SHORT_SEED_SHARES = 3
+# Documents whose short anchors a task works on at once.
+_CHAINED_AT_ONCE = 128
 
 _SEEDS = "seed long, doc_id long, start int"
 _SPAN = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
@@ -46,6 +52,7 @@ _SPAN = pa.struct(dict.fromkeys(Alignment._fields, pa.int32()))
 _CHAIN = pa.struct({"source_id": pa.int64(), "matches": pa.list_(pa.list_(pa.int32()))})
 _FURTHER_SEEDS = {"seed": pa.list_(pa.int64()), "start": pa.list_(pa.int32())}
 _CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), **_FURTHER_SEEDS})
+_SHORT_CHAINED = pa.schema([("doc_id", pa.int64()), *_CHAIN])
 _ALIGNED = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "spans": pa.list_(_SPAN), **_FURTHER_SEEDS}
 )
@@ -54,8 +61,8 @@ _ALIGNED = pa.schema(
 class PassageSearch(NamedTuple):
     """A passage has ``min_words`` words or more, and an edit in at most ``1 - similarity`` of them.
 
-    One with edits is sure to be seeded if it has ``seed_words + window - 1`` unedited words in a
-    row, and likely to be with far fewer.
+    Every passage shares a run of ``short_seed_words`` with its source, and all such runs are seeds.
+    ``seed_words`` and ``window`` set the longer seeds, which fewer unrelated documents hold.
     """
 
     min_words: int = 50
@@ -64,6 +71,17 @@ class PassageSearch(NamedTuple):
     window: int = 18
     gap_cost: float = 0.1
 
+    @property
+    def edit_cost(self) -> float:
+        """The words that a passage needs for each edit."""
+        return round(1 / (1 - self.similarity), 9)
+
+    @property
+    def short_seed_words(self) -> int:
+        """The unedited words in a row that every passage has, wherever its edits fall."""
+        lengths = range(self.min_words, 2 * self.min_words)
+        return min(words // (int(words / self.edit_cost) + 1) for words in lengths)
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row of ``docs``, its ``text`` less what an earlier document has, and what that was.
@@ -137,9 +155,8 @@ def _find(docs: DataFrame, ambiguous: DataFrame, search: PassageSearch) -> DataF
         .where("doc_id IS NOT NULL AND (chosen IS NULL OR chosen = xxhash64(text))")
         .drop("chosen")
     )
-    seeds = texts.mapInArrow(partial(_pick_seeds, search), _SEEDS)
     aligned = materialize(
-        _with_words(_chains(seeds, search), texts, search.min_words).mapInArrow(
+        _with_words(_chains(texts, search), texts).mapInArrow(
             partial(_align_chains, search), from_arrow_schema(_ALIGNED)
         )
     )
@@ -178,8 +195,13 @@ def _further_seeds(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", F.inline(F.arrays_zip("seed", "start")))
 
 
-def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """The chains into the first holders of seeds and, with a negative ``chain_no``, of pairs."""
+def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The chains into the first holders of seeds, of pairs and of short seeds.
+
+    ``margin`` is the words to fetch on both sides. Where seeds are missing inside a chain, they may
+    be missing at its ends too, so it gets more.
+    """
+    seeds = texts.mapInArrow(partial(_pick_seeds, search), _SEEDS)
     tasks = full_parallelism(seeds.sparkSession)
     anchor = F.array("start", "source_id", "source_start").alias("anchor")
 
@@ -198,16 +220,43 @@ def _chains(seeds: DataFrame, search: PassageSearch) -> DataFrame:
         .agg(F.max(anchor).alias("anchor"))
     )
     direct, paired = (rows.select("doc_id", F.inline("chains")) for rows in (direct, paired))
-    start = F.col("matches")[0][0]
-    return direct.withColumn("chain_no", start).union(paired.withColumn("chain_no", -1 - start))
+    kinds = [direct, paired, _short_chains(texts, search)]
+    chains = reduce(DataFrame.union, (c.withColumn("kind", F.lit(n)) for n, c in enumerate(kinds)))
+    return chains.withColumns(
+        {
+            "chain_no": F.col("matches")[0][0].cast("long") * len(kinds) + F.col("kind"),
+            "margin": F.expr("if(size(matches) > 1 OR kind = 1, 3L, 1L)") * search.min_words,
+        }
+    ).drop("kind")
+
+
+def _short_chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    def anchored(share: int) -> DataFrame:
+        seeds = texts.mapInArrow(partial(_short_seeds, search.short_seed_words, share), _SEEDS)
+        fields = ("start", "source_id", "source_start")
+        lists = F.struct(*(F.col("anchors")[field].alias(field) for field in fields))
+        return materialize(
+            _anchor(seeds)
+            .where("doc_id != source_id")
+            .repartition(tasks, "doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct(*fields)).alias("anchors"))
+            .select("doc_id", lists.alias("share"))
+        )
 
+    tasks = full_parallelism(texts.sparkSession)
+    return (
+        reduce(DataFrame.union, map(anchored, range(_SHORT_SEED_SHARES)))
+        .repartition(tasks, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_list("share").alias("shares"))
+        .mapInArrow(partial(_chain_short_anchors, search), from_arrow_schema(_SHORT_CHAINED))
+    )
 
-def _with_words(chains: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """Give each chain the blocks of word signatures around it, in its document and its source.
 
-    Where seeds are missing inside a chain, they may be missing at its ends too, so it gets more.
-    """
-    margin = F.expr("if(size(matches) > 1 OR chain_no < 0, 3, 1)") * min_words
+def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each chain the blocks of word signatures around it, in its document and its source."""
+    margin = F.col("margin")
 
     def wanted(holder: str, field: int) -> Column:
         first, last = F.col("matches")[0], F.element_at("matches", -1)
@@ -315,6 +364,24 @@ def _pick_seeds(
         )
 
 
+def _short_seeds(
+    length: int, share: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        hashes, offsets = _word_hashes(batch["text"])
+        row, place = enumerate_members(np.diff(offsets))
+        kmers = _run_hashes(hashes, length)
+        at = np.flatnonzero(kmers % _SHORT_SEED_SHARES == share)
+        at = at[row[at] == row[at + length - 1]]
+        yield pa.record_batch(
+            {
+                "seed": kmers[at].view(np.int64),
+                "doc_id": batch["doc_id"].take(row[at]),
+                "start": place[at].astype(np.int32),
+            }
+        )
+
+
 def _signature_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         hashes, offsets = _word_hashes(batch["text"])
@@ -397,6 +464,73 @@ def _document_chains(anchors: list[list[int]], search: PassageSearch) -> Iterato
             yield source_id, [with_runs(match) for match in chain]
 
 
+def _chain_short_anchors(
+    search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    settings = search.short_seed_words, search.gap_cost, 2 * search.min_words
+    step = _CHAINED_AT_ONCE
+    for batch in (rows[at : at + step] for rows in batches for at in range(0, len(rows), step)):
+        fields = batch["shares"].flatten().flatten()
+        row, _ = enumerate_members(batch["shares"].value_lengths().to_numpy())
+        row = np.repeat(row, fields[0].value_lengths().to_numpy())
+        anchors = np.column_stack([row, *(field.flatten().to_numpy() for field in fields)])
+        doc_ids, chains = batch["doc_id"].to_pylist(), []
+        for (row, source_id), own in groupby(_short_matches(anchors, search), lambda m: m[:2]):
+            for chain in chain_matches([Match(*match[2:]) for match in own], *settings):
+                # The range of runs to check is empty: the longer seeds see to those.
+                matches = [[*match, match.start, match.start - 1] for match in chain]
+                chains.append({"doc_id": doc_ids[row], "source_id": source_id, "matches": matches})
+        yield pa.RecordBatch.from_pylist(chains, _SHORT_CHAINED)
+
+
+def _short_matches(anchors: np.ndarray, search: PassageSearch) -> list[list[int]]:
+    """Row, source and match, in that order, for the sources with which a row may share a passage.
+
+    A source can hold only the seeds whose first holder is no later than itself. So a document's
+    sources are set aside from the latest on, and the others must do without their anchors.
+    """
+    anchors = anchors[np.lexsort(anchors.T[[1, 2, 0]])]
+    # A repeated row gives each of its anchors again.
+    anchors = anchors[np.append(True, (anchors[1:] != anchors[:-1]).any(axis=1))]
+    row, start, source_id, source_start = anchors.T
+    is_new = np.append(True, (row[1:] != row[:-1]) | (source_id[1:] != source_id[:-1]))
+    pair = np.cumsum(is_new) - 1
+    later_sources = pair[np.searchsorted(row, row, "right") - 1] - pair
+    places, is_possible = row << 32 | start, np.zeros(pair[-1] + 1, bool)
+    left, set_aside = np.argsort(places), 1
+    while len(left):
+        left = left[_may_lie_in_passage(places[left], search)]
+        is_latest = later_sources[left] < set_aside
+        is_possible[pair[left[is_latest]]] = True
+        left, set_aside = left[~is_latest], 2 * set_aside
+    is_new[1:] |= (np.diff(start) != 1) | (np.diff(source_start) != 1)
+    first = np.flatnonzero(is_new)
+    reach = np.diff(first, append=len(row)) - 1
+    matches = np.column_stack([*(c[first] for c in (row, source_id, start, source_start)), reach])
+    return matches[is_possible[pair[first]]].tolist()
+
+
+def _may_lie_in_passage(places: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Which short anchors, at these ascending places, lie in a range that needs few enough edits.
+
+    A seed without an anchor holds an edit, and one edit breaks a seed's length of them at most.
+    Ranges of up to twice ``min_words`` will do, as a longer passage has such a part that is one.
+    """
+    length, longest = search.short_seed_words, 2 * search.min_words
+    at = longest + offsets_of(np.minimum(np.diff(places), longest))
+    starts = np.arange(at[-1] + longest)
+    broken = starts.copy()
+    broken[at] = starts[-1]
+    next_broken = np.minimum.accumulate(broken[::-1])[::-1]
+    after_edit = next_broken.take(starts + length, mode="clip")
+    stops, ends = next_broken, np.zeros_like(starts)
+    for edits in range(int(longest / search.edit_cost) + 1):
+        words = max(search.min_words, int(edits * search.edit_cost))
+        np.copyto(ends, stops, where=stops - starts > words - length)
+        stops = after_edit[stops]
+    return np.maximum.accumulate(ends)[at] > at
+
+
 def _align_chains(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -416,13 +550,12 @@ def _align(search: PassageSearch, row: dict) -> dict:
     if doc_id == source_id:
         source_words = source_words[:0]
     else:
-        texts, edit_cost = (words.tolist(), source_words.tolist()), 1 / (1 - search.similarity)
+        texts = words.tolist(), source_words.tolist()
         result["spans"] = [
             (at + start, at + end, source_at + source_start, source_at + source_end, edits)
             for start, end, source_start, source_end, edits in align_chain(
-                chain, *texts, search.seed_words, edit_cost
+                chain, *texts, search.seed_words, search.edit_cost, search.min_words
             )
-            if end - start >= search.min_words
         ]
     for match, (*_, first, last) in zip(chain, matches):
         runs = words[first - at : max(0, last - at + search.min_words)]
