@@ -174,6 +174,18 @@ def test_short_passages_with_many_edits_are_found_whole(spark):
     assert not any(left), f"{sum(left)} words of {sum(map(bool, left))} passages are left"
 
 
+def test_a_passage_is_followed_far_beyond_its_last_anchor(spark):
+    """Only its middle is anchored to its source: an earlier document has all its other seeds."""
+    passage = made_up_words(4_007, "long")
+    # The edits are made up for the test.
+    edited = [w if at % 6 < 5 or 1_000 < at < 1_040 else "other" for at, w in enumerate(passage)]
+    pieces = [passage[at : at + 5] for at in range(0, len(passage), 6)]
+    texts = [[word for piece in pieces[::-1] for word in (*piece, "gap")]]
+    texts += [made_up_words(70, 1) + passage, made_up_words(89, 2) + edited]
+    found = find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    assert in_any_order(found) == [(2, 1, 89, 4_096, 70, 4_077, edited.count("other"))]
+
+
 def test_the_query_cuts_all_repeats_and_nothing_else(spark, data_dir):
     stored = run_sql(data_dir, "SELECT doc_id, text FROM documents").to_pylist()
     texts = {row["doc_id"]: split_words(row["text"]) for row in stored}

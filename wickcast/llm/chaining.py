@@ -4,7 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
-from operator import ne
+from operator import and_, ne
 from typing import NamedTuple
 
 # What an edit costs where a passage's ends are placed: it goes on while half its words agree.
@@ -38,6 +38,10 @@ class _End(NamedTuple):
     score: float
 
 
+class OutOfWords(Exception):
+    """An extension was still alive where the words given end, but their text goes on."""
+
+
 class PrefixMaxima:
     """A Fenwick tree of (score, owner) entries."""
 
@@ -95,11 +99,16 @@ def align_chain(
     seed_words: int,
     edit_cost: float,
     min_words: int,
+    more_before: tuple[bool, bool],
+    more_after: tuple[bool, bool],
 ) -> Iterator[Alignment]:
     """The passages of ``min_words`` or more around the best-scoring stretches of a chain.
 
     A word scores 1 and an edit costs ``edit_cost``. A stretch is extended at both ends as far as
     its score can pay, so no passage has more than one edit per so many words.
+
+    ``more_before`` and ``more_after`` say of either text whether it goes on beyond the words given.
+    An extension that reaches such an edge raises ``OutOfWords``.
     """
     points = []
     for start, source_start, reach in chain:
@@ -126,8 +135,8 @@ def align_chain(
         if end_i < finished:
             continue
         score = scores[last] - scores[first]
-        backs = _extend(words, source, i - 1, j - 1, -1, score, edit_cost, min_words)
-        ons = _extend(words, source, end_i, end_j, 1, score, edit_cost, min_words)
+        backs = _extend(words, source, i - 1, j - 1, -1, score, edit_cost, min_words, more_before)
+        ons = _extend(words, source, end_i, end_j, 1, score, edit_cost, min_words, more_after)
         for back, on in _widest_ends(backs, ons, score, min_words - (end_i - i)):
             total = back.edits + edits[last] - edits[first] + on.edits
             source_range = j - back.source_words, end_j + on.source_words
@@ -181,6 +190,7 @@ def _extend(
     credit: float,
     edit_cost: float,
     min_words: int,
+    has_more: tuple[bool, bool],
 ) -> list[_End]:
     """Where an alignment from ``i`` and ``j`` on may end, nearest first.
 
@@ -201,6 +211,10 @@ def _extend(
             limit, facing = min(room, source_room - shift), j + step * shift
             while 0 <= taken < limit and words[i + step * taken] == source[facing + step * taken]:
                 taken += 1
+            if 0 <= taken == limit:
+                at_edge = taken == room, taken + shift == source_room
+                if any(map(and_, at_edge, has_more)):
+                    raise OutOfWords
             front[place] = taken if needed <= taken <= limit else -2
         if not (alive := [place for place, taken in enumerate(front) if taken >= 0]):
             return ends

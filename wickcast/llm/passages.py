@@ -4,6 +4,7 @@
 2. A shared seed *anchors* each of its occurrences to its first one. A passage in a million
    documents thus gives a million anchors per seed, not their square.
 3. A document's anchors into one source are chained, and the words around each chain are aligned.
+   An alignment that reaches the edge of those words is done again with more, until it ends.
 4. A seed's first holder may have only a fragment of what two later documents share. So wherever
    a run of words could be a repeat but differs from its source, that run is compared by its own
    hash. No verbatim repeat is lost.
@@ -30,11 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickcast.llm.batches import Texts, enumerate_members, offsets_of, row_slices, text_slices
-from wickcast.llm.chaining import Alignment, Match, align_chain, chain_matches
+from wickcast.llm.chaining import Alignment, Match, OutOfWords, align_chain, chain_matches
 from wickcast.llm.joins import ids_and_texts
 from wickcast.session import broadcast_if_small, full_parallelism, materialize, session_defaults
 
 _BLOCK_WORDS = 64
+# How many times wider the margin is in each further pass over an unfinished alignment.
+_MARGIN_GROWTH = 8
 # An odd number with well-mixed bits, for hashing: 2**64 divided by the golden ratio.
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,7 +57,14 @@ _FURTHER_SEEDS = {"seed": pa.list_(pa.int64()), "start": pa.list_(pa.int32())}
 _CHAINED = pa.schema({"doc_id": pa.int64(), "chains": pa.list_(_CHAIN), **_FURTHER_SEEDS})
 _SHORT_CHAINED = pa.schema([("doc_id", pa.int64()), *_CHAIN])
 _ALIGNED = pa.schema(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "spans": pa.list_(_SPAN), **_FURTHER_SEEDS}
+    {
+        "doc_id": pa.int64(),
+        "source_id": pa.int64(),
+        "spans": pa.list_(_SPAN),
+        **_FURTHER_SEEDS,
+        "unfinished": pa.list_(_CHAIN["matches"].type),
+        "margin": pa.int64(),
+    }
 )
 
 
@@ -155,11 +165,7 @@ def _find(docs: DataFrame, ambiguous: DataFrame, search: PassageSearch) -> DataF
         .where("doc_id IS NOT NULL AND (chosen IS NULL OR chosen = xxhash64(text))")
         .drop("chosen")
     )
-    aligned = materialize(
-        _with_words(_chains(texts, search), texts).mapInArrow(
-            partial(_align_chains, search), from_arrow_schema(_ALIGNED)
-        )
-    )
+    aligned = _align_to_the_end(_chains(texts, search), texts, search)
     passages = aligned.select("doc_id", "source_id", F.inline("spans")).unionByName(
         _merge_runs(_anchor(_further_seeds(aligned)), search.min_words)
     )
@@ -198,8 +204,8 @@ def _further_seeds(rows: DataFrame) -> DataFrame:
 def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The chains into the first holders of seeds, of pairs and of short seeds.
 
-    ``margin`` is the words to fetch on both sides. Where seeds are missing inside a chain, they may
-    be missing at its ends too, so it gets more.
+    ``margin`` is the words to fetch at first on both sides. Where seeds are missing inside a chain,
+    they may be missing at its ends too, so it gets more.
     """
     seeds = texts.mapInArrow(partial(_pick_seeds, search), _SEEDS)
     tasks = full_parallelism(seeds.sparkSession)
@@ -226,8 +232,9 @@ def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
         {
             "chain_no": F.col("matches")[0][0].cast("long") * len(kinds) + F.col("kind"),
             "margin": F.expr("if(size(matches) > 1 OR kind = 1, 3L, 1L)") * search.min_words,
+            "chains": F.array("matches"),
         }
-    ).drop("kind")
+    ).drop("kind", "matches")
 
 
 def _short_chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -254,13 +261,36 @@ def _short_chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
-def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each chain the blocks of word signatures around it, in its document and its source."""
-    margin = F.col("margin")
+def _align_to_the_end(chains: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Align the chains, and those that run out of words again with more, until none is left.
+
+    Unfinished chains between two documents go on together, so they fetch their words only once.
+    """
+    blocks = materialize(
+        texts.mapInArrow(_signature_blocks, "holder long, block_no long, signatures binary")
+    )
+    align, passes = partial(_align_chains, search), []
+    while True:
+        aligned = _with_words(chains, blocks).mapInArrow(align, from_arrow_schema(_ALIGNED))
+        passes.append(materialize(aligned))
+        unfinished = passes[-1].where("unfinished IS NOT NULL")
+        # ``isEmpty`` would run a shuffle of its own, whose files are not freed.
+        if not unfinished.select("doc_id").take(1):
+            return reduce(DataFrame.union, passes)
+        chains = unfinished.groupBy("doc_id", "source_id").agg(
+            F.lit(0).alias("chain_no"),
+            (F.max("margin") * _MARGIN_GROWTH).alias("margin"),
+            F.sort_array(F.flatten(F.collect_list("unfinished"))).alias("chains"),
+        )
+
+
+def _with_words(chains: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each row the blocks of word signatures around its chains, in both documents."""
 
     def wanted(holder: str, field: int) -> Column:
-        first, last = F.col("matches")[0], F.element_at("matches", -1)
-        start, end = F.greatest(first[field] - margin, F.lit(0)), last[field] + last[2] + margin
+        first = F.array_min(F.transform(F.flatten("chains"), lambda match: match[field]))
+        last = F.array_max(F.transform(F.flatten("chains"), lambda match: match[field] + match[2]))
+        start, end = F.greatest(first - F.col("margin"), F.lit(0)), last + F.col("margin")
         numbers = F.sequence(*(F.floor(word / _BLOCK_WORDS) for word in (start, end)))
         return F.transform(
             numbers,
@@ -275,15 +305,15 @@ def _with_words(chains: DataFrame, texts: DataFrame) -> DataFrame:
         first = F.array_min(own["block_no"]) * _BLOCK_WORDS
         return [first.alias(f"{name}_at"), joined.cast("binary").alias(name)]
 
-    blocks = texts.mapInArrow(_signature_blocks, "holder long, block_no long, signatures binary")
+    key = ("doc_id", "source_id", "chain_no")
     requests = chains.select(
         "*", F.posexplode(F.concat(wanted("doc_id", 0), wanted("source_id", 1)))
-    ).selectExpr("doc_id", "source_id", "chain_no", "if(pos = 0, matches, NULL) matches", "col.*")
+    ).selectExpr(*key, "margin", "if(pos = 0, chains, NULL) chains", "col.*")
     return (
         requests.join(blocks, ["holder", "block_no"])
-        .repartition(full_parallelism(texts.sparkSession), "doc_id", "source_id", "chain_no")
-        .groupBy("doc_id", "source_id", "chain_no")
-        .agg(F.max("matches").alias("matches"), *stretch(0, "own"), *stretch(1, "source"))
+        .repartition(full_parallelism(blocks.sparkSession), *key)
+        .groupBy(*key, "margin")
+        .agg(F.max("chains").alias("chains"), *stretch(0, "own"), *stretch(1, "source"))
         .drop("chain_no")
     )
 
@@ -535,38 +565,61 @@ def _align_chains(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_align(search, chain) for chain in batch.to_pylist()]
-        if rows := [row for row in rows if row["spans"] or row["seed"]]:
+        rows = []
+        for row in batch.to_pylist():
+            try:
+                result = _align(search, row)
+            except OutOfWords:
+                result = {"unfinished": row["chains"], "margin": row["margin"]}
+            if any(result.values()):
+                rows.append({"doc_id": row["doc_id"], "source_id": row["source_id"], **result})
+        if rows:
             yield pa.RecordBatch.from_pylist(rows, _ALIGNED)
 
 
 def _align(search: PassageSearch, row: dict) -> dict:
-    """A chain's passages, and the hashes of the runs that it had to check and found different."""
-    doc_id, source_id, matches = row["doc_id"], row["source_id"], row["matches"]
+    """The chains' passages, and hashes of the runs that they had to check and found different."""
     at, source_at = row["own_at"], row["source_at"]
     words, source_words = (np.frombuffer(row[side], "<u2") for side in ("own", "source"))
-    chain = [Match(i - at, j - source_at, reach) for i, j, reach, _, _ in matches]
-    result = {"doc_id": doc_id, "source_id": source_id, "spans": [], "seed": [], "start": []}
-    if doc_id == source_id:
+
+    def may_go_on(field: int, end: int) -> bool:
+        last = max(match[field] + match[2] for matches in row["chains"] for match in matches)
+        return end % _BLOCK_WORDS == 0 and end > last + row["margin"]
+
+    align = partial(
+        align_chain,
+        words=words.tolist(),
+        source=source_words.tolist(),
+        seed_words=search.seed_words,
+        edit_cost=search.edit_cost,
+        min_words=search.min_words,
+        more_before=(at > 0, source_at > 0),
+        more_after=(may_go_on(0, at + len(words)), may_go_on(1, source_at + len(source_words))),
+    )
+    if is_own := row["doc_id"] == row["source_id"]:
         source_words = source_words[:0]
-    else:
-        texts = words.tolist(), source_words.tolist()
-        result["spans"] = [
-            (at + start, at + end, source_at + source_start, source_at + source_end, edits)
-            for start, end, source_start, source_end, edits in align_chain(
-                chain, *texts, search.seed_words, search.edit_cost, search.min_words
-            )
-        ]
-    for match, (*_, first, last) in zip(chain, matches):
-        runs = words[first - at : max(0, last - at + search.min_words)]
-        if len(runs) >= search.min_words:
-            opposite = first - at + match.source_start - match.start + np.arange(len(runs))
-            differs = (opposite < 0) | (opposite >= len(source_words))
-            differs[~differs] = runs[~differs] != source_words[opposite[~differs]]
-            starts = np.flatnonzero(_sliding(np.maximum, differs, search.min_words))
-            if len(starts):
-                result["seed"] += _run_hashes(runs, search.min_words)[starts].view("i8").tolist()
-                result["start"] += (first + starts).tolist()
+    result, is_cut = {"spans": [], "seed": [], "start": []}, np.zeros(len(words), bool)
+    for matches in row["chains"]:
+        chain = [Match(i - at, j - source_at, reach) for i, j, reach, _, _ in matches]
+        near = max(0, chain[0].start - search.min_words)
+        far = chain[-1].start + chain[-1].reach + search.min_words
+        # Text that repeats one phrase has a chain at every repetition, all within one passage.
+        if not is_own and not is_cut[near:far].all():
+            for start, end, source_start, source_end, edits in align(chain):
+                is_cut[start:end] = True
+                source_range = source_at + source_start, source_at + source_end
+                result["spans"].append((at + start, at + end, *source_range, edits))
+        for match, (*_, first, last) in zip(chain, matches):
+            runs = words[first - at : max(0, last - at + search.min_words)]
+            if len(runs) >= search.min_words:
+                opposite = first - at + match.source_start - match.start + np.arange(len(runs))
+                differs = (opposite < 0) | (opposite >= len(source_words))
+                differs[~differs] = runs[~differs] != source_words[opposite[~differs]]
+                starts = np.flatnonzero(_sliding(np.maximum, differs, search.min_words))
+                if len(starts):
+                    hashes = _run_hashes(runs, search.min_words)[starts]
+                    result["seed"] += hashes.view("i8").tolist()
+                    result["start"] += (first + starts).tolist()
     return result
 
 
