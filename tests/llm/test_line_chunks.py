@@ -51,6 +51,22 @@ def test_exactly_the_later_equal_chunks_go(spark, monkeypatch, hash_values):
     assert sum(removed for _, removed in expected) > 30
 
 
+def test_short_blocks_between_differing_lines_mostly_stay(spark):
+    lengths, texts, blocks = (2, 3, 4, 5, 6, 10, 30), [], {}
+    for length in lengths * 100:
+        block = blocks[len(texts) + 1] = made_up_lines(length, f"block {len(texts)}")
+        for n in (len(texts), len(texts) + 1):
+            texts.append(made_up_lines(5, f"before {n}") + block + made_up_lines(5, f"after {n}"))
+    removed = dict.fromkeys(lengths, 0)
+    for row in remove_repeated_chunks(documents(spark, enumerate(map("\n".join, texts)))).collect():
+        gone = set(texts[row.doc_id]) - set(row.text.split("\n"))
+        assert gone <= set(blocks.get(row.doc_id, ()))
+        if gone:
+            removed[len(blocks[row.doc_id])] += len(gone)
+    share = {length: lines / (100 * length) for length, lines in removed.items()}
+    assert share[2] < share[5] < 0.5 < share[10] < 0.8 < share[30]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     pair, long = "one\ntwo", "\n".join(made_up_lines(5_000, 0))
     same = [(1, pair), (1, pair), (1, "a\nb"), (2, None), (3, "")]
