@@ -75,6 +75,21 @@ def test_control_strings_in_texts_forge_no_turn_and_are_read_back(spark):
     assert [(row.n_turns, row.parts) for row in longest] == [(10, 3), (10, 3), (4, 3)]
 
 
+@pytest.mark.parametrize("part_positions", [1, 1_000])
+def test_parts_join_to_the_same_text_at_any_size(spark, part_positions):
+    events = [
+        (1, 0, 0, 0, "delete", None, None),
+        (1, 1, 1, 1, "open", "assistant", "a"),
+        (1, 1_000, 2, 2, "open", "user", "b"),
+        (1, None, 3, 3, "open", "assistant", "c"),
+    ]
+    examples = format_chats(table(spark, EVENTS, events), part_positions=part_positions).collect()
+    examples.sort(key=lambda row: (row.part is None, row.part))
+    joined = "".join(row.formatted for row in examples)
+    learned = [row.formatted[slice(*span)] for row in examples for span in row.loss_spans]
+    assert (joined, learned) == ("<s>[REPLY]a</s>[INST]b[/INST][REPLY]c</s>", ["a", "c"])
+
+
 def test_odd_events_and_clashing_columns(spark):
     long = "word " * 200_000
     events = [

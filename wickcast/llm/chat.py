@@ -100,6 +100,7 @@ def format_chats(
 
     A span gives the ``start`` and ``end`` of one learned text in code points, counted from 0.
     ``parts`` is the number of parts that the conversation's log has; NULL positions are one more.
+    Only its first example has ``template.start``, so they join to one text at any part size.
 
     A NULL text or role is empty. A NULL ``conv_id`` or ``message_id`` is an id like any other, a
     NULL position or ``seq`` comes last, and events of a NULL or unknown kind are ignored. Long
@@ -116,11 +117,26 @@ def format_chats(
         F.count_distinct(F.struct("part")).alias("parts")
     )
     split = broadcast_if_small(materialize(split.where("parts > 1")))
+    is_split = F.expr("conv_id <=> split_id")
+    # The first part of a log gives no example if all its messages were withdrawn.
+    firsts = (
+        fold_events(log.join(split, is_split, "semi"))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("first_part"))
+    )
+    split = broadcast_if_small(materialize(firsts.join(split, is_split).drop("conv_id")))
+    start = F.when(F.expr("parts IS NULL OR part <=> first_part"), template.start).otherwise("")
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[edge] + F.length(start)).alias(edge) for edge in ("start", "end")))
+
     return (
         render(fold_events(log.repartition(*_PART)), template)
-        .join(split, F.expr("conv_id <=> split_id"), "left")
+        .join(split, is_split, "left")
+        .withColumn("formatted", F.concat(start, "formatted"))
+        .withColumn("loss_spans", F.transform("loss_spans", shifted))
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .drop("split_id")
+        .drop("split_id", "first_part")
     )
 
 
@@ -159,7 +175,7 @@ def fold_events(log: DataFrame) -> DataFrame:
 
 
 def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """Each part's messages as one example."""
+    """Each part's messages as one example, without ``template.start``."""
     opener, closer = template.marks(F.col("role"))
     marked = messages.withColumns(
         {"opener": opener, "body": template.escape(F.col("text")), "closer": closer}
@@ -170,7 +186,7 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     turn = F.concat("opener", "body", "closer")
-    end = len(template.start) + F.sum(F.length(turn)).over(so_far) - F.length("closer")
+    end = F.sum(F.length(turn)).over(so_far) - F.length("closer")
     placed = marked.withColumn("end", end).select(
         *_PART,
         F.struct("end", turn.alias("text")).alias("turn"),
@@ -182,6 +198,6 @@ def render(messages: DataFrame, template: Template = Template()) -> DataFrame:
     turns = F.sort_array(F.collect_list("turn"))["text"]
     return placed.groupBy(*_PART).agg(
         F.count("*").alias("n_turns"),
-        F.concat_ws("", F.lit(template.start), turns).alias("formatted"),
+        F.concat_ws("", turns).alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )
