@@ -130,6 +130,12 @@ def test_penalty_search(spark, data_dir, fold_optimum):
         )
 
 
+def test_boosting_candidates_vary_depth_and_rate_one_at_a_time():
+    boosted = [spec for spec in classifiers.TREE_CANDIDATES if isinstance(spec, Boosting)]
+    settings = [(spec.depth, spec.learning_rate) for spec in boosted]
+    assert settings == [(3, 0.04), (2, 0.04), (2, 0.01)]
+
+
 def test_tree_search(spark, data_dir):
     specs = tuple(replace(spec, trees=spec.trees // 50) for spec in classifiers.TREE_CANDIDATES)
     found = classifiers.tree_parameter_search(spark, data_dir, specs=specs).toPandas()
