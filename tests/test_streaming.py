@@ -18,6 +18,7 @@ from tests.builders import (
     wandering,
 )
 from tests.comparing import assert_same_rows
+from wickcast.models import fitting
 from wickcast.models.bundles import POOLED, Bundle
 from wickcast.models.fitted import single_class_model
 from wickcast.models.specs import Experiment, Logistic
@@ -203,6 +204,20 @@ def test_the_forecaster_retrains_only_once_enough_labels_have_matured(spark, del
     assert ((found.prediction[: len(rose)] == "UP") == rose).mean() > 0.55
 
 
+def test_a_retraining_refits_only_the_classifier_that_it_saves(spark, tmp_path, monkeypatch):
+    def recorded(samples, cuts, specs):
+        refitted.extend(spec.name for spec in specs if fitting.ALL_SAMPLES in cuts)
+        return fit_linear(samples, cuts, specs)
+
+    refitted, fit_linear = [], fitting._fit_linear
+    monkeypatch.setattr(fitting, "_fit_linear", recorded)
+    history = materialize(compute_features(candles(spark, wandering(500))))
+    experiment = Experiment(classifiers=(Logistic("loose"), Logistic("tight", 1_000)))
+    job = LiveForecaster(spark, str(tmp_path), history, experiment=experiment)
+    job._train(START + 500 * STEP, 1)
+    assert refitted == [job.bundles.load().metadata["best_ml_model"]]
+
+
 def test_without_history_the_baseline_serves_until_the_feed_can_train(spark, deliver):
     history, bars = compute_features(candles(spark, [])), wandering(320)
     arguments = (history, STANDARD_STEPS, Experiment(classifiers=(Logistic(),)))
