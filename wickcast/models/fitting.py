@@ -23,8 +23,9 @@ from wickcast.models.specs import Boosting, Forest, Logistic, Spec
 from wickcast.schema import KEY
 from wickcast.session import concurrently
 
-# Tasks get at least this many samples, so that a pass is not all overhead, and at most that many.
-_TASK_ROWS = (8_000, 250_000)
+# Tasks get at least this many samples, so that a pass is not all overhead, and at most that many,
+# which bounds what a Python worker holds at 20 MB.
+_TASK_ROWS = (8_000, 50_000)
 
 
 class Cut(NamedTuple):
@@ -89,7 +90,7 @@ def _sum_terms(matrices: DataFrame, fits: list[tuple[int, Fit]]) -> list[np.ndar
     """One pass: each fit's terms, summed over the samples up to its time."""
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached = (np.frombuffer(matrix) for batch in batches for matrix in batch[0].to_pylist())
+        cached = (np.frombuffer(matrix.as_buffer()) for batch in batches for matrix in batch[0])
         sums = blocks.add_up(
             {place: fit.terms(block.until(ts), {}) for place, (ts, fit) in enumerate(fits)}
             for block in (blocks.Block.of(m.reshape(-1, blocks.PACKED_WIDTH)) for m in cached)
