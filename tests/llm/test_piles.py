@@ -81,3 +81,24 @@ def test_matches_aligned_in_step_end_where_they_do_one_by_one():
 
 def edited(word, share, chance):
     return chance.choice([[], [1_000], [word, 1_001]]) if chance.random() < share else [word]
+
+
+def test_shuffle_partitions_do_not_multiply_the_piles(spark):
+    texts, setting = documents(spark, [(1, "one short text")]), "spark.sql.shuffle.partitions"
+    usual, before = piles.pile_count(texts), spark.conf.get(setting)
+    spark.conf.set(setting, 5_000)
+    try:
+        assert piles.pile_count(texts) == usual
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_a_task_sends_one_cell_to_a_pile_however_many_piles_it_anchors():
+    count, places = 30, np.arange(100_000)
+    names = (places % 1_000).astype(np.uint64) * piles.HASH_BASE
+    seeds = np.rec.fromarrays([names, places % 1_000, places // 1_000], piles.SEED)
+    dealt = pa.Table.from_batches(piles._deal([seeds], count))
+    gathered = dealt.take(np.argsort(dealt["pile"].to_numpy() % count, kind="stable"))
+    cells = pa.Table.from_batches(piles._anchor(count, gathered.to_batches()))
+    assert len(cells) <= count
+    assert sum(map(len, cells["records"].to_pylist())) == 99_000 * piles.ANCHOR.itemsize
