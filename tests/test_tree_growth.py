@@ -37,3 +37,27 @@ def test_a_memo_from_an_earlier_pass_gives_the_same_trees(block, spec, stored_ev
         memo = deepcopy(stored) if next(passes) % stored_every else stored
         fit = fit.advance(fit.terms(block, memo))
     np.testing.assert_equal(fit._asdict(), fit_block(block, spec)._asdict())
+
+
+def test_a_short_series_grows_its_forest_in_few_passes_and_as_if_tree_by_tree(block, monkeypatch):
+    passes, terms, spec = [], trees.TreeFit.terms, Forest(trees=50)
+    monkeypatch.setattr(trees.TreeFit, "terms", lambda *given: passes.append(1) or terms(*given))
+    abreast = fit_block(block, spec)
+    assert len(passes) == 3 * spec.depth
+    monkeypatch.setattr(trees, "_MOST_ABREAST", 1)
+    np.testing.assert_equal(abreast._asdict(), fit_block(block, spec)._asdict())
+
+
+def test_boosting_skips_only_runs_of_bins_that_cannot_hold_the_best_cut(block, monkeypatch):
+    spec, run_gains = Boosting(trees=60), trees.TreeFit._run_gains
+    skipping = fit_block(block, spec)
+    monkeypatch.setattr(trees.TreeFit, "_run_gains", lambda *given: (run_gains(*given)[0], np.inf))
+    np.testing.assert_equal(skipping._asdict(), fit_block(block, spec)._asdict())
+
+
+@pytest.mark.parametrize("spec", [Forest(trees=8), Boosting(trees=12)], ids=lambda s: s.name)
+def test_series_share_their_random_choices(block, spec, monkeypatch):
+    alone, draws = fit_block(block, spec), {}
+    fit_block(block.rows(0, 200), spec, draws)
+    monkeypatch.delattr(np.random, "default_rng")
+    np.testing.assert_equal(fit_block(block, spec, draws)._asdict(), alone._asdict())
