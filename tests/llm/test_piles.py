@@ -102,3 +102,32 @@ def test_a_task_sends_one_cell_to_a_pile_however_many_piles_it_anchors():
     cells = pa.Table.from_batches(piles._anchor(count, gathered.to_batches()))
     assert len(cells) <= count
     assert sum(map(len, cells["records"].to_pylist())) == 99_000 * piles.ANCHOR.itemsize
+
+
+def test_repeats_within_the_first_holder_are_anchored_only_if_another_document_shares_them():
+    by_task = [[(7, 0, 1), (7, 5, 1), (8, 1, 1), (8, 6, 1), (7, 3, 2)], [(7, 9, 1), (8, 8, 1)]]
+    cells = [cell for own in by_task for cell in piles._deal([np.array(own, piles.SEED)], 2)]
+    gathered = pa.Table.from_batches(cells).sort_by("pile").to_batches()
+    anchors = np.concatenate(list(piles._anchors_by_pile(2, gathered, within_documents=True)))
+    assert sorted(anchors.tolist()) == [(1, 5, 1, 0), (1, 9, 1, 0), (2, 3, 1, 0)]
+
+
+def test_unrelated_texts_shuffle_no_row_for_a_seed(spark, monkeypatch):
+    counts, anchor = [], passages._anchor
+    monkeypatch.setattr(
+        passages, "_anchor", lambda seeds: counts.append(seeds.count()) or anchor(seeds)
+    )
+    docs = documents(spark, [(n, " ".join(made_up_words(500, n))) for n in range(4)])
+    assert passages.find_passages(docs).isEmpty()
+    assert counts == [0]
+
+
+def test_runs_merge_only_at_consecutive_words_of_one_diagonal():
+    anchors = [(2, 11, 1, 1), (2, 10, 1, 0), (2, 11, 1, 1), (2, 12, 1, 7), (2, 14, 1, 9)]
+    (merged,) = passages._merge_runs(50, np.array([*anchors, (3, 15, 1, 10)], piles.ANCHOR))
+    assert [tuple(row.values()) for row in merged.to_pylist()] == [
+        (2, 1, 10, 61, 0, 51, 0),
+        (2, 1, 12, 62, 7, 57, 0),
+        (2, 1, 14, 64, 9, 59, 0),
+        (3, 1, 15, 65, 10, 60, 0),
+    ]
